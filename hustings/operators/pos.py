@@ -32,10 +32,14 @@ def _first_match(token: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*[F.when(token.rlike(pattern), tag) for pattern, tag in rules])
 
 
-def shape_tag(token: Column, opens_sentence: Column) -> Column:
-    """The tag of punctuation, numbers and names, which their shape gives away; otherwise null."""
-    is_name = ~opens_sentence & token.rlike(r"\A\p{Lu}")
-    return F.coalesce(_first_match(token, _SYMBOL_TAGS), F.when(is_name, "NNP"))
+def symbol_tag(token: Column) -> Column:
+    """The tag of punctuation, symbols and numbers; null for words."""
+    return _first_match(token, _SYMBOL_TAGS)
+
+
+def is_capitalized(token: Column) -> Column:
+    """Whether a token starts with a capital letter."""
+    return token.rlike(r"\A\p{Lu}")
 
 
 def opens_sentence(previous: Column) -> Column:
@@ -72,7 +76,8 @@ def tag_pos(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     token = F.col("token")
     tag = F.coalesce(
         "listed_tag",
-        shape_tag(token, opens_sentence(F.col("previous"))),
+        symbol_tag(token),
+        F.when(is_capitalized(token) & ~opens_sentence(F.col("previous")), "NNP"),
         _first_match(token, _ENDING_TAGS),
         F.lit("NN"),
     )

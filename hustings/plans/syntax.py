@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators import pos
+from hustings.operators.context_tagger import context_tag_counts
 from hustings.operators.segmentation import tokenized_sentences
 from hustings.plans.study import COMMUNITY, TARGET, community_mentions, target_comments
 from hustings.sources.tables import Tables
@@ -40,3 +41,13 @@ def candidate_pos_counts(
     mentions = community_mentions(tables, community)
     counts = pos.tagged_word_counts(mentions, tables.read("tag_lexicon"), ["candidate"])
     return pos.terms_by_pos(counts, tags, tables.read("stopwords"))
+
+
+def context_pos_tagging(spark: SparkSession, data: str) -> DataFrame:
+    """Tag the whole archive with a model that uses context, and count each word under each tag.
+
+    `listed_tag` is null for the words that the lexicon lacks, and differs from `tag` where the
+    model overruled it. The noun and adjective counts are the rows of `NN` and `JJ`.
+    """
+    tables = Tables(spark, data)
+    return context_tag_counts(spread(tables.comments()), "body", tables.read("tag_lexicon"))

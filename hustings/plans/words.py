@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.functions.predicates import lowered_terms
 from hustings.functions.text import alnum_words, loose_words, plain_words
@@ -17,8 +18,9 @@ from hustings.operators.filters import (
     filter_tracked,
     within_years,
 )
-from hustings.operators.mentions import candidate_table
+from hustings.operators.mentions import candidate_table, with_mentions
 from hustings.operators.ranking import most_first, top_k
+from hustings.operators.themes import Themes
 from hustings.plans.study import COMMUNITY, TERMS, YEARS, community_mentions
 from hustings.sources.stopwords import tweet_stopwords
 from hustings.sources.tables import Tables
@@ -107,6 +109,23 @@ def candidate_distinctive_words(
     )
 
 
+def candidate_themes(
+    spark: SparkSession, data: str, *, years: Sequence[int] = YEARS, themes: int = 8
+) -> DataFrame:
+    """The themes of the comments on the candidates, and each theme's share per candidate and year.
+
+    All candidates share one set of themes, so that their shares can be compared. Their names
+    are left out of the vocabulary, or the themes would merely tell the candidates apart.
+    """
+    tables = Tables(spark, data)
+    candidates = tables.read("candidates")
+    comments = with_mentions(within_years(tables.comments(), years), candidates)
+    texts = comments.where(F.size("mentions") > 0).select("mentions", "year", "body")
+    names = keywords.explode_words(candidates, alnum_words, text="candidate")
+    model = Themes.fit(texts, "body", tables.read("stopwords").unionByName(names), themes)
+    return model.shares([F.explode("mentions").alias("candidate"), "year"])
+
+
 def topic_words_across_sources(
     spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS
 ) -> DataFrame:
