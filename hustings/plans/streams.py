@@ -22,8 +22,6 @@ from hustings.streaming import rollups, stateful, windows
 from hustings.streaming.trend_stream import LOGGED_TEXTS, TrendLog, TrendStream
 from hustings.workspace import scratch_folder
 
-LENGTH, SLIDE = Windows().length, Windows().slide
-
 
 def _tweets(spark: SparkSession, data: str, terms: Sequence[str]) -> DataFrame:
     return filter_tracked(Tables(spark, data).stream("tweets"), terms)
@@ -42,8 +40,9 @@ def trend_stream(
     data: str,
     *,
     terms: Sequence[str] = TERMS,
-    length: int = LENGTH,
-    slide: int = SLIDE,
+    length: int = Windows.length,
+    slide: int = Windows.slide,
+    trigger: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Count keywords, places, texts and hashtags in sliding windows, and save their snapshots."""
@@ -53,7 +52,7 @@ def trend_stream(
         windows=Windows(length, slide),
         stopwords=_stopwords(spark, data, terms),
     )
-    return job.refreshed(_tweets(spark, data, terms))
+    return job.refreshed(_tweets(spark, data, terms), trigger)
 
 
 def trend_log_stream(
@@ -87,7 +86,7 @@ def stream_to_peak_hours(
     job = TrendStream(
         spark, _folder(spark, output), windows=Windows(HOUR, HOUR), kinds=("tweets", "hashtags")
     )
-    job.catch_up(_tweets(spark, data, terms))
+    job.run(_tweets(spark, data, terms))
     snapshots = job.saved_snapshots()
     peaks = reports.hour_context(reports.busiest_hours(snapshots, k), snapshots, k, ["hashtags"])
     return peaks.withColumnRenamed("hour", "window_end")

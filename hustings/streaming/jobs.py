@@ -57,13 +57,13 @@ class StreamJob(ABC):
         writer = stream.writeStream.outputMode("update").foreachBatch(self.process)
         return with_progress(writer, self.folder, trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all input that has arrived since the last run, and stop."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, trigger: str | None = None) -> None:
+        """`start` and wait: until stopped, or without a trigger until all input is processed."""
+        self.start(stream, trigger).awaitTermination()
 
-    def refreshed(self, stream: DataFrame) -> DataFrame:
-        """`catch_up` with a stream, then `read`."""
-        self.catch_up(stream)
+    def refreshed(self, stream: DataFrame, trigger: str | None = None) -> DataFrame:
+        """`run`, then `read`."""
+        self.run(stream, trigger)
         return self.read()
 
 
