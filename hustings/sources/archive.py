@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ _RECORD_SCHEMA = (
     "id variant, parent_id variant, author string, subreddit string, created_utc string, "
     "retrieved_on variant, body string"
 )
-_ENVELOPE_SCHEMA = f"records array<struct<{_RECORD_SCHEMA}>>, seal bigint, error string"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,6 +33,20 @@ def file_month() -> Column:
     return F.nullif(F.regexp_extract("path", rf"{MONTHLY_FILE}\z", 1), F.lit(""))
 
 
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add `record`: the parsed line if it is exactly one JSON object, otherwise null."""
+    # Spark's parser stops after the first value and ignores what follows. Put in an envelope whose
+    # keys no line can guess, the seal comes second only if the line was one well-formed value.
+    values, seal = (f"{key}_{secrets.token_hex(8)}" for key in ("values", "seal"))
+    envelope = F.concat(F.lit(f'{{"{values}":['), "line", F.lit(f',{{"{seal}":true}}]}}'))
+    schema = f"{values} array<struct<{_RECORD_SCHEMA}, {seal} boolean>>, error string"
+    # Filters can't move past a generator, so none of them repeats the parsing.
+    parsed = F.explode(F.array(F.from_json(envelope, schema, _STANDARD_JSON)))
+    first, second = (F.get(f"opened.{values}", index) for index in (0, 1))
+    record = F.when(second[seal] & F.col("opened.error").isNull(), first)
+    return lines.withColumn("opened", parsed).withColumn("record", record)
+
+
 def _integer(field: str) -> Column:
     value = F.col(f"record.{field}")
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint")).alias(field)
@@ -51,26 +66,13 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     A line is a `record` if it is exactly one valid JSON object, `blank` if it holds only white
     space, and otherwise `rejected`. If `strict`, a rejected line fails the job.
     """
-    # Spark's parser stops after the first value and ignores what follows. Within an envelope, it
-    # reaches the seal at the end only if all of the line was well-formed.
-    seal = F.xxhash64("line")
-    envelope = F.concat(F.lit('{"records":['), "line", F.lit('],"seal":'), seal, F.lit("}"))
-    # Filters can't move past a generator, so none of them repeats the parsing.
-    opened = lines.withColumn(
-        "envelope", F.explode(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STANDARD_JSON)))
-    )
-    intact = (
-        F.col("envelope.error").isNull()
-        & (F.col("envelope.seal") == seal)
-        & (F.size("envelope.records") == 1)
-    )
     refusal = F.raise_error(F.format_string("Not a JSON object in %s: %.200s", "path", "line"))
     status = (
         F.when(F.col("record").isNotNull(), RECORD)
         .when(~has_content("line"), BLANK)
         .otherwise(refusal if strict else REJECTED)
     )
-    return opened.withColumn("record", F.when(intact, F.get("envelope.records", 0))).select(
+    return _with_record(lines).select(
         *lines.columns,
         status.alias("status"),
         _integer("id"),

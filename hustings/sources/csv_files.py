@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings.operators.labeling import drop_unlabeled, has_label
+from hustings.sources.lines import read_lines
 
 logger = logging.getLogger(__name__)
 
@@ -18,7 +19,7 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,12 +27,14 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files. Their names keep the order of a sorted `df`."""
-    df.write.options(**_DIALECT).csv(path, mode=mode)
+    df.write.options(**_DIALECT).csv(path, mode=mode, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType, line_end: str = "\n"
+) -> DataFrame:
     """Read CSV files, naming the columns by position whatever their header says."""
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=True)
+    return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=True, lineSep=line_end)
 
 
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -49,7 +52,10 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Dat
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a sheet whose first column is the `label` and whose second is the `text`."""
-    return read_csv(spark, path, "label double, text string")
+    # A sheet that has been through a spreadsheet program often ends its rows in CRLF.
+    header = read_lines(spark, path).first()
+    line_end = "\r\n" if header and header.line.endswith("\r") else "\n"
+    return read_csv(spark, path, "label double, text string", line_end)
 
 
 def load_labeled_csv(spark: SparkSession, path: str) -> DataFrame:

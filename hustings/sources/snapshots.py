@@ -28,9 +28,10 @@ logger = logging.getLogger(__name__)
 SNAPSHOT_SCHEMA = "path string, kind string, window_end timestamp, item string, n bigint"
 
 _KIND = f"(?:{'|'.join(KINDS)})"
-_SNAPSHOT_FILE = (
-    rf"/(?:{_KIND}/[khtp]-[0-9]{{13}}/part-[0-9]+"
-    rf"|kind={_KIND}/window_ms=-?[0-9]+/part-[^/]+\.txt)\z"
+# Each layout's paths and counts. In the first, a count of over nine digits is a damaged line.
+_LAYOUTS = (
+    (rf"/{_KIND}/[khtp]-[0-9]{{13}}/part-[0-9]+\z", r"\A[0-9]{1,9} *\z"),
+    (rf"/kind={_KIND}/window_ms=-?[0-9]+/part-[^/]+\.txt\z", r"\A[0-9]{1,18} *\z"),
 )
 
 
@@ -40,8 +41,8 @@ def parse_counted_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     folders = F.substring_index("path", "/", -3)
     kind = F.substring_index(F.substring_index(folders, "/", 1), "=", -1)
     millis = F.regexp_extract(folders, "[-=](-?[0-9]+)/", 1).try_cast("bigint")
-    counted = F.col("line").contains("\t") & count.rlike(r"\A[0-9]{1,9} *\z")
-    return lines.where(F.col("path").rlike(_SNAPSHOT_FILE) & counted).select(
+    first, second = (F.col("path").rlike(path) & count.rlike(digits) for path, digits in _LAYOUTS)
+    return lines.where(F.col("line").contains("\t") & (first | second)).select(
         "path",
         *keep,
         kind.alias("kind"),

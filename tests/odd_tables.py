@@ -18,10 +18,10 @@ from hustings.sources.tables import SCHEMAS
 WORDS = (
     "Orvel Gask|Orvel Gask|Orvel Gask's|GASK (orvel)|gask|gasket|J.R. Osztévane|JxRx Osztévane|Cher|"
     "good|GOOD|great|bad|awful|not|never|isn't|DON'T|don’t|it's's|hardly|the|The|being|Being|plan|"
-    "Plan|winning|linux|Linux|well-known|u.s.a.|and/or|x_y|3.14|1,000|café|投票|🙂|￮|.|!|?!|,|"
+    "Plan|winning|linux|Linux|well-known|u.s.a.|and/or|x_y|3.14|1,000|café|投票|🙂|\uffee|.|!|?!|,|"
     "\"|'|\\|\\\"|:|#Vote|#vote|#vote,|#|#a\tb|#a\nb|x#y|@desk|a@b|http://t.example/ab|&gt;|null"
 ).split("|")
-GAPS = (" ",) * 14 + ("", "  ", ". ", ". ", "\t", "\n", "\r\n", "\r", "\n \n", " ", "\x0b")
+GAPS = (" ",) * 14 + ("", "  ", ". ", ". ", "\t", "\n", "\r\n", "\r", "\n \n", "\u00a0", "\x0b")
 COMMUNITIES = ("politics",) * 8 + ("Politics", "politics ", "ukpolitics", "GasketRepair", "", None)
 AUTHORS = ("ann", "Ann", "bo", "cy", "", "[deleted]", None)
 TIMES = (
