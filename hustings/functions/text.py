@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 Text = Column | str
 Tokenizer = Callable[[Text], Column]
 
+# No tokenizer yields the empty string, so it is free to stand for the text as a whole.
+TEXT_MARKER = ""
+
 # The English clitics, where they end a word.
 _CLITIC = r"(?i)(?:n't|'(?:s|re|ve|ll|d|m))(?:[^\p{L}\p{N}]|$)"
 _WORD_CHARACTER = r"[\p{L}\p{N}_/]"
@@ -34,6 +37,11 @@ def matches(text: Text, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def first_match(text: Text, pattern: str, group: int = 0) -> Column:
+    """The first match of a regular expression; null if there is none."""
+    return F.get(matches(text, pattern, group), 0)
+
+
 def _detach_clitics(text: Text) -> Column:
     detached = F.when(F.contains(text, F.lit("'")), F.regexp_replace(text, _CLITIC, " $0"))
     return F.coalesce(detached, text)
@@ -80,6 +88,20 @@ def cleaned_tokens(text: Text) -> Column:
     return matches(text, r"\p{Alnum}+(?:\.\p{Alnum}+)*+|[.:]")
 
 
+def with_text_marker(tokenizer: Tokenizer) -> Tokenizer:
+    """Add one `TEXT_MARKER` to every text, even a null one, so counting tokens counts texts too."""
+    return lambda text: F.array_append(F.coalesce(tokenizer(text), F.array()), TEXT_MARKER)
+
+
+def spaced_pieces(text: Text) -> Column:
+    """The pieces between spaces, each with the spaces around it.
+
+    Every tokenizer here gives the same tokens for the pieces as for the whole text.
+    """
+    without_separator = F.replace(text, F.lit("\f"), F.lit(" "))
+    return F.split(F.replace(without_separator, F.lit(" "), F.lit(" \f ")), "\f")
+
+
 def sentences(text: Text) -> Column:
     """Pieces that end at white space directly after a full stop, `!` or `?`."""
     return F.split(text, r"\s(?<=[.!?]\s)\s*")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hustings.functions.text import Text, first_match
+
 Time = Column | str
 
 MINUTE = 60
@@ -12,12 +14,12 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def epoch_seconds(created: Column | str) -> Column:
+def epoch_seconds(created: Text) -> Column:
     """A comment's time field as a number; null unless it is one to ten ASCII digits."""
-    return F.regexp_extract(created, r"\A[0-9]{1,10}\z", 0).try_cast("bigint")
+    return first_match(created, r"\A[0-9]{1,10}\z").cast("bigint")
 
 
-def comment_time(created: Column | str = "created_utc") -> Column:
+def comment_time(created: Text = "created_utc") -> Column:
     """A comment's time field as a timestamp; null where it is unusable."""
     return F.timestamp_seconds(epoch_seconds(created))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hustings.functions.text import Text, matches
+from hustings.functions.text import Text, first_match, matches
 
 NO_PLACE = "None"
 
@@ -31,5 +31,5 @@ def place_label() -> Column:
 
 
 def retweeted_account(text: Text) -> Column:
-    """The lower-cased account that a retweet quotes; empty for other tweets."""
-    return F.lower(F.regexp_extract(text, r"\ART @([A-Za-z0-9_]+):", 1))
+    """The lower-cased account that a retweet quotes; null for other tweets."""
+    return F.lower(first_match(text, r"\ART @([A-Za-z0-9_]+):", 1))

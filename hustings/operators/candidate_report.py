@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import constant
 from hustings.operators.keywords import remove_stopwords
-from hustings.operators.lookups import constant
 from hustings.operators.mentions import mention_totals, tag_mentions, yearly_mentions
 from hustings.operators.pos import tagged_word_counts
 from hustings.operators.ranking import most_first, top_k_per_group

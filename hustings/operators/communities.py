@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import constant_table
 from hustings.functions.predicates import contains_all
 from hustings.functions.times import utc_month
 from hustings.operators.filters import filter_terms, filter_topic
@@ -55,7 +56,7 @@ def monthly_growth(comments: DataFrame, first_month: date, last_month: date) ->
     """`posts` in every month of a span, and their relative `growth` over the month before."""
     first, last = first_month.replace(day=1), last_month.replace(day=1)
     span = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))
-    months = comments.sparkSession.range(1, numPartitions=1).select(F.explode(span).alias("month"))
+    months = constant_table(comments.sparkSession, F.explode(span).alias("month"))
     volume = (
         comments.select("ts", utc_month("ts").alias("month"))
         .where(F.col("month").between(first, last))

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import constant
 from hustings.functions.text import Text
-from hustings.operators.lookups import TEXT_KEY, constant, join_by_text
+from hustings.operators.lookups import TEXT_KEY, join_by_text
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.pos import (
     explode_tokens,

@@ -15,12 +15,14 @@ HOPS_PER_CONTRACTION = 4
 
 def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each `node`'s `leader`: the first node within a few hops, in an order set by `seed`."""
-    both_ends = F.explode(F.array("node", "neighbour")).alias("node")
+    both_ends = F.explode(F.array("node", "neighbour")).alias("end")
     offers = edges.withColumn("leader", F.struct(F.xxhash64(F.lit(seed), "node"), "node"))
     for _ in range(HOPS_PER_CONTRACTION):
-        best = offers.select(both_ends, "leader").groupBy("node").agg(F.min("leader").alias("leader"))
-        offers = edges.join(best, "node")
-    return best.select("node", F.col("leader.node").alias("leader"))
+        best = offers.select(both_ends, "leader").groupBy("end").agg(F.min("leader").alias("leader"))
+        # On the bare key, Spark would reuse the grouping's partitions, and then couldn't split
+        # the edges of a hub over several tasks.
+        offers = edges.join(best, F.array("node") == F.array("end"))
+    return best.select("end", "leader.node").toDF("node", "leader")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -8,20 +8,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.text import Tokenizer, alnum_words, plain_words
-from hustings.operators.lookups import constant
+from hustings.functions.expressions import string_table
+from hustings.functions.text import (
+    TEXT_MARKER,
+    Tokenizer,
+    alnum_words,
+    plain_words,
+    spaced_pieces,
+    with_text_marker,
+)
 from hustings.operators.mentions import mentions_and_overall, with_mentions
 from hustings.operators.ranking import most_first, ranked_list, top_k, top_k_per_group, with_totals
 from hustings.workspace import checkpoint
 
-# No tokenizer yields the empty word. Added once per text, it counts the texts in the same pass.
-_WHOLE_TEXT = ""
-
 
 def extend_stopwords(stopwords: DataFrame, extra: Sequence[str]) -> DataFrame:
     """The set union of a stop list and some more words."""
-    words = F.explode(constant(list(extra), "array<string>")).alias("word")
-    added = stopwords.sparkSession.range(1, numPartitions=1).select(words)
+    added = string_table(stopwords.sparkSession, "word", extra)
     return stopwords.select("word").unionByName(added).distinct()
 
 
@@ -37,12 +40,9 @@ def remove_stopwords(words: DataFrame, stopwords: DataFrame) -> DataFrame:
     return words.join(stopwords, "word", "left_anti").select(words.columns)
 
 
-def explode_words(
-    df: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = (), text: str = "body"
-) -> DataFrame:
-    """One row per lower-cased `word` of each text, beside the columns to `keep`."""
-    words = df.select(*keep, F.explode(tokenizer(text)).alias("word"))
-    return words.withColumn("word", F.lower("word"))
+def explode_words(df: DataFrame, words: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per lower-cased `word` of an array, beside the columns to `keep`."""
+    return df.select(*keep, F.explode(words).alias("word")).withColumn("word", F.lower("word"))
 
 
 def keyword_counts(
@@ -53,7 +53,7 @@ def keyword_counts(
     text: str = "body",
 ) -> DataFrame:
     """The occurrences `n` of each lower-cased `word` that is no stop word, per group."""
-    words = remove_stopwords(explode_words(df, tokenizer, by, text), stopwords)
+    words = remove_stopwords(explode_words(df, tokenizer(text), by), stopwords)
     return words.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
@@ -71,11 +71,10 @@ def word_ranking(counts: DataFrame, k: int) -> DataFrame:
 
 def keyword_summary(df: DataFrame, stopwords: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """Per group: its `posts`, the size of its `vocabulary`, and its `k` `top_words` as a list."""
-    words = F.array_append(F.coalesce(plain_words("body"), F.array()), _WHOLE_TEXT)
-    real_stopwords = stopwords.where(F.col("word") != _WHOLE_TEXT)
-    counts = checkpoint(keyword_counts(df, real_stopwords, by, tokenizer=lambda _: words))
+    real_stopwords = stopwords.where(F.col("word") != TEXT_MARKER)
+    counts = checkpoint(keyword_counts(df, real_stopwords, by, with_text_marker(plain_words)))
 
-    is_word = F.col("word") != _WHOLE_TEXT
+    is_word = F.col("word") != TEXT_MARKER
     sizes = counts.groupBy(*by).agg(
         F.sum(F.when(~is_word, F.col("n"))).alias("posts"), F.count_if(is_word).alias("vocabulary")
     )
@@ -88,14 +87,16 @@ def compare_tokenizers(
     df: DataFrame, stopwords: DataFrame, tokenizers: Mapping[str, Tokenizer]
 ) -> DataFrame:
     """Each word's occurrences `n_<name>` under several tokenizers, from one scan."""
-    variants = F.array(*[tokenizer("body") for tokenizer in tokenizers.values()])
-    tokenized = df.select(F.posexplode(variants).alias("variant", "words"))
-    words = remove_stopwords(explode_words(tokenized, F.col, ["variant"], "words"), stopwords)
+    # Cutting at spaces is cheap, and the tokenizers then see each distinct piece only once.
+    pieces = df.select(F.explode(spaced_pieces("body")).alias("piece")).groupBy("piece").count()
+    variants = F.array(*[tokenizer("piece") for tokenizer in tokenizers.values()])
+    tokenized = pieces.select("count", F.posexplode(variants).alias("variant", "words"))
+    words = explode_words(tokenized, F.col("words"), ["variant", "count"])
     counts = [
-        F.count_if(F.col("variant") == index).alias(f"n_{name}")
+        F.sum(F.when(F.col("variant") == index, F.col("count")).otherwise(0)).alias(f"n_{name}")
         for index, name in enumerate(tokenizers)
     ]
-    return words.groupBy("word").agg(*counts)
+    return remove_stopwords(words, stopwords).groupBy("word").agg(*counts)
 
 
 def compare_sources(sources: Mapping[str, DataFrame], stopwords: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def compare_sources(sources: Mapping[str, DataFrame], stopwords: DataFrame) -> D
         DataFrame.unionByName,
         [df.select("text", F.lit(name).alias("source")) for name, df in sources.items()],
     )
-    words = remove_stopwords(explode_words(texts, alnum_words, ["source"], "text"), stopwords)
+    words = remove_stopwords(explode_words(texts, alnum_words("text"), ["source"]), stopwords)
     counts = words.groupBy("word").agg(
         *[F.count_if(F.col("source") == name).alias(f"{name}_n") for name in sources]
     )
@@ -121,7 +122,7 @@ def distinctive_words(
     `ratio` divides the smoothed share of the candidate's comments that have the word (`posts`)
     by that of the remaining comments (`other_posts`).
     """
-    present = F.array_append(F.coalesce(alnum_words("body"), F.array()), _WHOLE_TEXT)
+    present = with_text_marker(alnum_words)("body")
     overall = F.max("posts").over(Window.partitionBy("word"))
     counts = checkpoint(
         with_mentions(comments, candidates)
@@ -132,12 +133,12 @@ def distinctive_words(
         .withColumn("other_posts", overall - F.col("posts"))
         .dropna(subset="candidate")
     )
-    sizes = counts.where(F.col("word") == _WHOLE_TEXT).select(
+    sizes = counts.where(F.col("word") == TEXT_MARKER).select(
         "candidate", ((F.col("other_posts") + 1) / (F.col("posts") + 1)).alias("scale")
     )
     # The scale is the same for all words of a candidate. Ranking without it takes one division,
     # so equal fractions are equal numbers and tie exactly.
     odds = (F.col("posts") + 0.5) / (F.col("other_posts") + 0.5)
-    words = remove_stopwords(counts.where(F.col("word") != _WHOLE_TEXT), stopwords)
+    words = remove_stopwords(counts.where(F.col("word") != TEXT_MARKER), stopwords)
     leaders = top_k_per_group(words, ["candidate"], most_first(odds, "word"), k)
     return leaders.join(sizes, "candidate").withColumn("ratio", odds * F.col("scale")).drop("scale")

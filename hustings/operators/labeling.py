@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.lookups import constant
+from hustings.functions.expressions import string_table
 from hustings.operators.ordering import number_rows
 from hustings.operators.sentiment import Lexicon, score_targeted
 from hustings.workspace import checkpoint
@@ -65,9 +63,8 @@ def label_agreement(annotated: DataFrame, target: str, lexicon: Lexicon) -> Data
     pairs = weak_labels(texts, "text", target, lexicon).select(
         "annotated", label_name("label").alias("derived"), F.lit(1).alias("n")
     )
-    cells = [{"annotated": a, "derived": d, "n": 0} for a, d in product(LABEL_NAMES, repeat=2)]
-    empty_matrix = annotated.sparkSession.range(1, numPartitions=1).select(
-        F.inline(constant(cells, "array<struct<annotated string, derived string, n int>>"))
+    empty_matrix = string_table(annotated.sparkSession, "annotated", LABEL_NAMES).select(
+        "annotated", F.explode(F.lit(list(LABEL_NAMES))).alias("derived"), F.lit(0).alias("n")
     )
     matrix = pairs.unionByName(empty_matrix).groupBy("annotated", "derived")
     return matrix.agg(F.sum("n").alias("n"))

@@ -6,13 +6,13 @@ A larger one is joined to the distinct texts, and the result is joined back to t
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
+from hustings.functions.expressions import constant
 from hustings.functions.text import fingerprint
 from hustings.workspace import stage
 
@@ -25,11 +25,6 @@ def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
-def constant(value: list | dict, data_type: DataType | str) -> Column:
-    """A nested literal. It is sent in one piece, where `lit` makes a JVM call per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def inline_lookup(table: DataFrame, key: str, max_rows: int) -> Callable[[Column], Column] | None:
     """An expression from a string key to a struct of the table's other columns.
 

@@ -6,26 +6,28 @@ candidate, once at most, if its body contains the name in the same case.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import string_table
 from hustings.functions.times import opens_year, utc_month
 from hustings.operators.filters import within_years
-from hustings.operators.lookups import TEXT_KEY, collect_if_small, constant, join_by_text
+from hustings.operators.lookups import TEXT_KEY, collect_if_small, join_by_text
 from hustings.operators.ranking import most_first, top_k_per_group
 
 # Up to this many names, searching every body for each name is cheaper than a join.
-MAX_INLINE_NAMES = 200
+MAX_INLINE_NAMES = 64
 MAX_JOIN_KEY_LENGTH = 8
 ANONYMOUS_AUTHORS = ("", "[deleted]")
 
 
 def candidate_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """A `candidates` table from a list of names."""
-    distinct = constant(sorted(set(names)), "array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(distinct).alias("candidate"))
+    return string_table(spark, "candidate", sorted(set(names)))
 
 
 def known_author() -> Column:
@@ -33,13 +35,18 @@ def known_author() -> Column:
     return F.when(~F.col("author").isin(*ANONYMOUS_AUTHORS), F.col("author"))
 
 
-def _search_names(candidates: DataFrame) -> Column | None:
-    """The sorted names that a body contains, or None if there are too many to search for."""
+def _name_tests(candidates: DataFrame) -> dict[str, Column] | None:
+    """A test of the body for each name in sorted order, or None if there are too many names."""
     rows = collect_if_small(candidates.select("candidate"), MAX_INLINE_NAMES)
     if rows is None:
         return None
-    names = constant(sorted(row.candidate for row in rows), "array<string>")
-    return F.filter(names, lambda name: F.contains("body", name))
+    body = F.col("body")
+    return {name: body.contains(name) for (name,) in sorted(rows)}
+
+
+def _names_found(tests: Mapping[str, Column]) -> Column:
+    names = F.array(*[F.when(test, name) for name, test in tests.items()])
+    return F.array_compact(names.cast("array<string>"))
 
 
 def _join_names(comments: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -59,17 +66,19 @@ def _join_names(comments: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def tag_mentions(comments: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per comment and `candidate` that it mentions. Works on streams too."""
-    found = _search_names(candidates)
-    if found is None:
+    tests = _name_tests(candidates)
+    if tests is None:
         return _join_names(comments, candidates)
-    return comments.withColumn("candidate", F.explode(found))
+    # Most comments name nobody. This filter stops them at the scan, ahead of any later ones.
+    names_anyone = reduce(operator.or_, tests.values(), F.lit(False))
+    return comments.where(names_anyone).withColumn("candidate", F.explode(_names_found(tests)))
 
 
 def with_mentions(comments: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add `mentions`, the sorted and possibly empty array of the candidates a comment names."""
-    found = _search_names(candidates)
-    if found is not None:
-        return comments.withColumn("mentions", found)
+    tests = _name_tests(candidates)
+    if tests is not None:
+        return comments.withColumn("mentions", _names_found(tests))
 
     def names_per_body(bodies: DataFrame) -> DataFrame:
         names = F.sort_array(F.collect_list("candidate")).alias("mentions")

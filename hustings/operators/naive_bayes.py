@@ -15,19 +15,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.text import Tokenizer, presence_features
+from hustings.functions.expressions import constant_table
+from hustings.functions.text import TEXT_MARKER, Tokenizer, presence_features, with_text_marker
 from hustings.operators.ranking import most_first, top_k
 from hustings.workspace import stage
 
-# Every text is given the empty feature, so that feature's counts are the sizes of the classes.
-EVERY_TEXT = ""
 TIE_TOLERANCE = 1e-9
 _SAVED_SCHEMA = "feature string, texts array<bigint>, labels array<string>"
 
 
 def _explode_features(text: str, featurizer: Tokenizer) -> Column:
-    features = F.coalesce(featurizer(text), F.array())
-    return F.explode(F.array_append(features, EVERY_TEXT)).alias("feature")
+    """A text's features and the `TEXT_MARKER`, whose counts are the sizes of the classes."""
+    return F.explode(with_text_marker(featurizer)(text)).alias("feature")
 
 
 def _count_features(
@@ -40,8 +39,8 @@ def _count_features(
         .select("group", _explode_features(text, featurizer))
     )
     # Keeps the row of class sizes in the model when there is nothing to train on.
-    nothing = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(0).alias("group"), F.lit(EVERY_TEXT).alias("feature")
+    nothing = constant_table(
+        examples.sparkSession, F.lit(0).alias("group"), F.lit(TEXT_MARKER).alias("feature")
     )
     counts = [F.count_if(F.col("group") == number + 1) for number in range(groups)]
     return occurrences.unionByName(nothing).groupBy("feature").agg(F.array(*counts).alias("texts"))
@@ -65,11 +64,11 @@ def _classify(
     )
 
     having = [F.col("texts")[index] for index in range(len(labels))]
-    copies = F.count_if(F.col("feature") == EVERY_TEXT)
+    copies = F.count_if(F.col("feature") == TEXT_MARKER)
     known_features = F.count("texts") / copies - 1
 
     def log_odds(k: Column) -> Column:
-        # The numerators include the prior through the empty feature, whose count is the largest.
+        # The numerators include the prior through the marker, whose count is the largest.
         numerators = F.sum(F.log((k + 0.5) / (having[0] + 0.5))) / copies
         return numerators - known_features * F.log((F.max(k) + 1) / (F.max(having[0]) + 1))
 
@@ -123,11 +122,11 @@ class NaiveBayes:
 
     def class_sizes(self) -> list[int]:
         """The number of training texts of each label."""
-        return self.counts.where(F.col("feature") == EVERY_TEXT).first().texts
+        return self.counts.where(F.col("feature") == TEXT_MARKER).first().texts
 
     def features(self) -> DataFrame:
         """The rows of `counts` for the features proper."""
-        return self.counts.where(F.col("feature") != EVERY_TEXT)
+        return self.counts.where(F.col("feature") != TEXT_MARKER)
 
     def predict(self, texts: DataFrame, text: str = "text") -> DataFrame:
         """Replace `text` by the `predicted` label and the classes' `scores`.
@@ -184,7 +183,7 @@ class NaiveBayes:
             if size:
                 expected = sum(having) * (size / sum(sizes))
                 chi_square += (observed - expected) ** 2 / expected
-        telling = (F.col("feature") == EVERY_TEXT) | (chi_square >= min_chi_square)
+        telling = (F.col("feature") == TEXT_MARKER) | (chi_square >= min_chi_square)
         return replace(self, counts=self.counts.where(telling))
 
 
@@ -230,10 +229,9 @@ def cross_validate(
         return F.struct(F.lit(fold + 1).alias("fold"), F.array(*texts).alias("texts"))
 
     models = cells.select("feature", F.inline(F.array(*map(model_without, range(folds)))))
-    seen = models.where((F.array_max("texts") > 0) | (F.col("feature") == EVERY_TEXT))
+    seen = models.where((F.array_max("texts") > 0) | (F.col("feature") == TEXT_MARKER))
     predictions = _classify(examples, text, featurizer, stage(seen), labels)
-    every_fold = examples.sparkSession.range(1, folds + 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("fold")
-    )
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
+    every_fold = constant_table(examples.sparkSession, numbers)
     padded = predictions.unionByName(every_fold, allowMissingColumns=True)
     return classifier_accuracy(padded, ["fold"])

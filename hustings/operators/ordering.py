@@ -27,9 +27,10 @@ def number_pieces(df: DataFrame, by: Sequence[str], piece: Column, name: str) ->
     """Number the rows of each group from 1, given that they already lie in order.
 
     A group consists of pieces, ordered by `piece`. The rows of a piece must be adjacent in one
-    partition, and `df` must yield the same partitions whenever it is read.
+    partition.
     """
-    slotted = df.withColumns(
+    # File splits and range boundaries can differ from one read to the next, so they are fixed.
+    slotted = checkpoint(df).withColumns(
         {"_piece": F.struct(*by, piece.alias("_order")), "_slot": F.monotonically_increasing_id()}
     )
     pieces = slotted.groupBy("_piece").agg(F.count("*").alias("size"), F.max("_slot").alias("last"))
@@ -41,13 +42,11 @@ def number_pieces(df: DataFrame, by: Sequence[str], piece: Column, name: str) ->
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """`row_number` as a bigint, for groups of any size. Without `by`, all rows are one group."""
-    # Range boundaries come from a sample, so the sorted rows are fixed before they are counted.
-    ordered = checkpoint(sort_evenly(df, [*by, *order]))
-    return number_pieces(ordered, by, F.spark_partition_id(), name)
+    return number_pieces(sort_evenly(df, [*by, *order]), by, F.spark_partition_id(), name)
 
 
 def carry_forward(
-    df: DataFrame, value: str, by: Sequence[str], position: str, chunk_size: int = 100_000
+    df: DataFrame, value: str, by: Sequence[str], position: str, chunk_size: int = 10_000
 ) -> DataFrame:
     """Fill each null `value` with the last one before it in its group.
 

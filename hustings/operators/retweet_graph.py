@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def retweet_links(tweets: DataFrame) -> DataFrame:
     links = tweets.select(
         F.lower("author").alias("source"), retweeted_account("text").alias("target")
     )
-    return links.where((F.col("source") != "") & (F.col("target") != ""))
+    return links.where((F.col("source") != "") & F.col("target").isNotNull())
 
 
 def _transitions(links: DataFrame, links_per_shard: int) -> DataFrame:
@@ -53,13 +55,22 @@ def _step(
         keys.append("shard")
         ranks = ranks.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
     flows = transitions.join(ranks.select(*keys, "rank"), keys)
-    return flows.groupBy(F.col("target").alias("node")).agg(
+    return flows.groupBy(F.col("target").alias("source")).agg(
         F.expr(f"{base!r}D + {damping!r}D * sum(share * rank) AS rank"),
         F.expr("max(rank) FILTER (WHERE source = target) AS last_rank"),
         F.expr("max(degree) FILTER (WHERE source = target) AS degree"),
         F.expr("max(shards) FILTER (WHERE source = target) AS shards"),
         F.expr("count(*) - 1 AS incoming"),
-    ).withColumnRenamed("node", "source")
+    )
+
+
+def _error_growth(nodes: int, damping: float) -> float:
+    """A bound on any rank's relative error, as a multiple of the largest relative change.
+
+    A change can come back in full at each later step, but only until damping has shrunk the total
+    of all ranks to the size of the smallest. From there on it fades geometrically.
+    """
+    return math.log((1 - damping) / nodes, damping) + 1 / (1 - damping)
 
 
 def page_rank(
@@ -73,8 +84,8 @@ def page_rank(
     Repeated links count once and links to oneself not at all. Nodes without outgoing links
     share their rank with everyone. Every rank is within the relative `tolerance` of the limit.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("Damping must lie in [0, 1), and the tolerance must be positive")
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("Damping must lie between 0 and 1, and the tolerance must be positive")
     transitions = _transitions(links.select("source", "target"), links_per_shard)
     ranks = transitions.where("source = target").selectExpr(
         "source", "1D AS rank", "0D AS last_rank", "degree", "shards", "0L AS incoming"
@@ -84,18 +95,15 @@ def page_rank(
             "count(*)",
             "sum(rank)",
             "sum(if(degree = 0, rank, 0))",
-            "max(abs(rank - last_rank))",
+            "max(abs(rank - last_rank) / rank)",
             "max(shards)",
         ).first()
-        if not nodes:
+        # Dividing by the total at the end can double the error.
+        if not nodes or change * _error_growth(nodes, damping) <= tolerance / (2 + tolerance):
             break
         # What every node gets without a link. Any positive value leads to the same proportions,
         # so it can stay fixed over several steps; this one keeps the total and converges fastest.
         base = ((1 - damping) * total + damping * stranded) / nodes
-        # If no rank moves by more than a fraction of the base, none is further than that
-        # fraction from its limit. Dividing by the total can double the error.
-        if change <= base * tolerance / (2 + tolerance):
-            break
         for _ in range(STEPS_PER_CHECK):
             ranks = _step(ranks, transitions, base, damping, sharded=shards > 1)
         ranks = stage(ranks)

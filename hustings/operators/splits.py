@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate, groupby
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.ordering import number_rows
+from hustings.operators.ordering import sort_evenly
+from hustings.workspace import checkpoint
+
+
+def _last_keys(keys: DataFrame, folds: int) -> list[tuple[str, int, Any]]:
+    """The label, number and last key of each fold, in order, from a table of labels and keys.
+
+    What is collected is one row per class and partition, and then one per class and fold.
+    """
+    ordered = checkpoint(sort_evenly(keys, keys.columns)).toDF("label", "key")
+    slotted = ordered.withColumns(
+        {"partition": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}
+    )
+    pieces = slotted.groupBy("label", "partition").agg(F.min("slot"), F.max("slot")).collect()
+
+    ends = []
+    for label, own_pieces in groupby(sorted(pieces), lambda piece: piece.label):
+        runs = [range(first, last + 1) for _, _, first, last in own_pieces]
+        rows_so_far = list(accumulate(map(len, runs)))
+        for fold in range(1, folds + 1):
+            if number := fold * rows_so_far[-1] // folds:
+                run = bisect_left(rows_so_far, number)
+                ends.append((label, fold, runs[run][number - rows_so_far[run] - 1]))
+
+    at_ends = slotted.where(F.col("slot").isin([slot for _, _, slot in ends]))
+    key_at = dict(at_ends.select("slot", "key").collect())
+    return [(label, fold, key_at[slot]) for label, fold, slot in ends]
 
 
 def assign_folds(examples: DataFrame, key: str, labels: Sequence[str], folds: int) -> DataFrame:
@@ -17,19 +46,9 @@ def assign_folds(examples: DataFrame, key: str, labels: Sequence[str], folds: in
     sorted. The last key of each fold is then compared with, so the texts are never shuffled.
     """
     labelled = examples.where(F.col("label").isin(*labels))
-    keys = labelled.select("label", key)
-    sizes = keys.groupBy("label").count()
-    # Both the broadcast and the collected rows are bounded by the arguments: labels times folds.
-    last_keys = (
-        number_rows(keys, ["label"], [key], "number")
-        .join(F.broadcast(sizes), "label")
-        .groupBy("label", F.ceil(F.col("number") * folds / F.col("count")).alias("fold"))
-        .agg(F.max(key))
-        .collect()
-    )
     choices = [
         F.when((F.col("label") == label) & (F.col(key) <= last), fold)
-        for label, fold, last in sorted(last_keys)
+        for label, fold, last in _last_keys(labelled.select("label", key), folds)
     ]
     return labelled.withColumn("fold", F.coalesce(*choices, F.lit(folds)))
 

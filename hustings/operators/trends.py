@@ -138,10 +138,16 @@ def window_counts(panes: DataFrame, windows: Windows) -> DataFrame:
     return windows.totals(panes, ["kind", "item"], ["n"])
 
 
-def window_cardinalities(snapshots: DataFrame) -> DataFrame:
+def window_cardinalities(panes: DataFrame, windows: Windows) -> DataFrame:
     """Per `window_end`, the number of distinct items of each kind in a column of that name."""
-    sizes = [F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS]
-    return snapshots.groupBy("window_end").agg(*sizes)
+    # An item counts in a window at its first pane there, that is, if its previous pane lies before
+    # the window. So only counts of items are repeated per window, never the items themselves.
+    previous = F.lag("pane").over(Window.partitionBy("kind", "item").orderBy("pane"))
+    returns = panes.withColumn("previous", previous).groupBy("kind", "pane", "previous").count()
+    start = shift_time("window_end", -windows.length)
+    firsts = windows.assign(returns).where(F.col("previous").isNull() | (F.col("previous") < start))
+    sizes = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)) for kind in KINDS]
+    return firsts.groupBy("window_end").agg(*sizes).toDF("window_end", *KINDS)
 
 
 def window_leaders(snapshots: DataFrame, kind: str, k: int) -> DataFrame:

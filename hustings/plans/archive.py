@@ -28,7 +28,7 @@ def archive_records(spark: SparkSession, data: str) -> DataFrame:
 
 def archive_validation(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Quarantine and list the lines that would stop or distort an analysis, with their fault."""
-    lines = Tables(spark, data).read("archive_lines")
+    lines = spread(Tables(spark, data).read("archive_lines"))
     quarantine = validate_archive(lines, output or scratch_folder(spark, "validation"))
     return quarantine.select("path", "line_no", "fault")
 

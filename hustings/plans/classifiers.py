@@ -20,7 +20,7 @@ from hustings.operators.naive_bayes import (
 from hustings.operators.splits import assign_folds, split_by_class, train_and_test
 from hustings.plans.study import COMMUNITY, TARGET, YEARS, all_mentions, lexicon, target_comments
 from hustings.sources.tables import Tables
-from hustings.workspace import checkpoint, scratch_folder
+from hustings.workspace import checkpoint, scratch_folder, spread
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ REVIEW_LABELS = ("pos", "neg")
 
 
 def _split_reviews(spark: SparkSession, data: str) -> DataFrame:
-    return split_by_class(Tables(spark, data).read("corpus_files"), "file_id", REVIEW_LABELS)
+    files = Tables(spark, data).read("corpus_files")
+    return spread(split_by_class(files, "file_id", REVIEW_LABELS))
 
 
 def _train_on_reviews(spark: SparkSession, data: str) -> tuple[NaiveBayes, DataFrame]:
@@ -97,14 +98,14 @@ def informative_words(spark: SparkSession, data: str, *, k: int = 10) -> DataFra
 def classifier_cross_validation(spark: SparkSession, data: str, *, folds: int = 4) -> DataFrame:
     """The review classifier's accuracy on each fold in turn, to show how stable it is."""
     files = Tables(spark, data).read("corpus_files")
-    examples = assign_folds(files, "file_id", REVIEW_LABELS, folds)
+    examples = spread(assign_folds(files, "file_id", REVIEW_LABELS, folds))
     return cross_validate(examples, REVIEW_LABELS, folds).withColumnRenamed("tested", "test_files")
 
 
 def polarity_classifier(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
     """Learn and save a negative, neutral or positive classifier, and test it on held-out texts."""
     examples = polarity.coded_examples(Tables(spark, data).read("labeled_texts"))
-    train, test = train_and_test(split_by_class(examples, "sample_id", polarity.POLARITIES))
+    train, test = train_and_test(spread(split_by_class(examples, "sample_id", polarity.POLARITIES)))
     model = _saved(spark, polarity.train_polarity_model(train), output)
     predictions = checkpoint(model.predict(test))
     quality = classifier_accuracy(predictions).first()
@@ -119,7 +120,7 @@ def learned_candidate_sentiment(
 ) -> DataFrame:
     """Each candidate's positive and negative comments per year, by a model of annotated texts."""
     tables = Tables(spark, data)
-    model = polarity.train_stance_model(tables.read("labeled_texts"))
+    model = polarity.train_stance_model(spread(tables.read("labeled_texts")))
     mentions = within_years(all_mentions(tables), years).select("candidate", "year", "body")
     predictions = model.predict(mentions, "body")
     return predictions.groupBy("candidate", "year").agg(*count_predicted(model.labels))

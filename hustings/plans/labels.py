@@ -8,7 +8,7 @@ from hustings.operators import labeling
 from hustings.plans.study import COMMUNITY, TARGET, lexicon, target_comments
 from hustings.sources.csv_files import export_tables, load_labeled_csv
 from hustings.sources.tables import Tables
-from hustings.workspace import scratch_folder
+from hustings.workspace import scratch_folder, spread
 
 
 def labeling_batches(
@@ -59,7 +59,7 @@ def weak_label_export(
 def weak_label_agreement(spark: SparkSession, data: str, *, target: str = TARGET) -> DataFrame:
     """How the labels derived from targeted sentiment compare with an annotator's."""
     tables = Tables(spark, data)
-    return labeling.label_agreement(tables.read("labeled_texts"), target, lexicon(tables))
+    return labeling.label_agreement(spread(tables.read("labeled_texts")), target, lexicon(tables))
 
 
 def polarity_code_summary(

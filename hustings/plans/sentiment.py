@@ -120,7 +120,7 @@ def external_scorer_batches(
         F.col("body").alias("text"),
     )
     tweets = (
-        parse_counted_lines(tables.read("snapshot_lines"), keep=["line_no"])
+        parse_counted_lines(tables.read("snapshot_lines"))
         .where(F.col("kind") == "tweets")
         .select(F.lit("snapshots"), F.concat_ws(":", "path", "line_no"), "item")
     )

@@ -20,7 +20,7 @@ from hustings.sources.stopwords import tweet_stopwords
 from hustings.sources.tables import Tables, with_comment_time
 from hustings.streaming import rollups, stateful, windows
 from hustings.streaming.trend_stream import LOGGED_TEXTS, TrendLog, TrendStream
-from hustings.workspace import scratch_folder
+from hustings.workspace import scratch_folder, spread
 
 
 def _tweets(spark: SparkSession, data: str, terms: Sequence[str]) -> DataFrame:
@@ -180,7 +180,7 @@ def stream_classified_tweets(
 ) -> DataFrame:
     """Classify tweets as they arrive with a model of the annotated texts, and count them by hour."""
     job = rollups.ClassifiedTweets(spark, _folder(spark, output))
-    job.train_once(Tables(spark, data).read("labeled_texts"))
+    job.train_once(spread(Tables(spark, data).read("labeled_texts")))
     return job.refreshed(_tweets(spark, data, terms))
 
 

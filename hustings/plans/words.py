@@ -121,7 +121,7 @@ def candidate_themes(
     candidates = tables.read("candidates")
     comments = with_mentions(within_years(tables.comments(), years), candidates)
     texts = comments.where(F.size("mentions") > 0).select("mentions", "year", "body")
-    names = keywords.explode_words(candidates, alnum_words, text="candidate")
+    names = keywords.explode_words(candidates, alnum_words("candidate"))
     model = Themes.fit(texts, "body", tables.read("stopwords").unionByName(names), themes)
     return model.shares([F.explode("mentions").alias("candidate"), "year"])
 

@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.text import fingerprint, has_content, matches
+from hustings.functions.expressions import computed_once
+from hustings.functions.text import fingerprint, first_match, has_content, matches
 from hustings.functions.times import utc_day
 from hustings.sources.lines import Paths, read_lines
 from hustings.sources.tables import with_comment_time
@@ -30,7 +31,7 @@ _STANDARD_JSON = {
 
 def file_month() -> Column:
     """The `YYYY-MM` of a monthly file's `path`; null for other paths."""
-    return F.nullif(F.regexp_extract("path", rf"{MONTHLY_FILE}\z", 1), F.lit(""))
+    return first_match("path", rf"{MONTHLY_FILE}\z", 1)
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ def _with_record(lines: DataFrame) -> DataFrame:
     values, seal = (f"{key}_{secrets.token_hex(8)}" for key in ("values", "seal"))
     envelope = F.concat(F.lit(f'{{"{values}":['), "line", F.lit(f',{{"{seal}":true}}]}}'))
     schema = f"{values} array<struct<{_RECORD_SCHEMA}, {seal} boolean>>, error string"
-    # Filters can't move past a generator, so none of them repeats the parsing.
-    parsed = F.explode(F.array(F.from_json(envelope, schema, _STANDARD_JSON)))
+    parsed = computed_once(F.from_json(envelope, schema, _STANDARD_JSON))
     first, second = (F.get(f"opened.{values}", index) for index in (0, 1))
     record = F.when(second[seal] & F.col("opened.error").isNull(), first)
     return lines.withColumn("opened", parsed).withColumn("record", record)
@@ -114,7 +114,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("line_no") > F.col("first_line_no"), "repeat")
     )
     parsed = with_comment_time(parse_lines(keyed.join(repeated, ["path", "digest"], "left")))
-    return parsed.select("path", "line_no", "line", fault.alias("fault")).dropna(subset="fault")
+    checked = parsed.select("path", "line_no", "line", computed_once(fault).alias("fault"))
+    return checked.dropna(subset="fault")
 
 
 def validate_archive(lines: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.times import epoch_seconds, utc_year
 from hustings.operators.ordering import sort_evenly
+from hustings.operators.ranking import top_k_per_group
 from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.sources.archive import BLANK, RECORD, parse_lines
 from hustings.sources.commits import Commits
@@ -21,9 +22,8 @@ _CONTENT = ("body", "created_utc", "subreddit", "author", "parent_id")
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per `id`: the one fetched last, then the one from the archive, then by content."""
-    precedence = F.struct("retrieved_on", F.col("source") == ARCHIVE, *_CONTENT, "source")
-    winners = versions.groupBy("id").agg(F.max(precedence).alias("winner"))
-    return winners.select("id", *[f"winner.{name}" for name in ("retrieved_on", *_CONTENT, "source")])
+    precedence = ["retrieved_on", F.col("source") == ARCHIVE, *_CONTENT]
+    return top_k_per_group(versions, ["id"], [*map(F.desc_nulls_last, precedence)], 1).drop("rank")
 
 
 def _as_versions(comments: DataFrame, source: str) -> DataFrame:
@@ -65,7 +65,7 @@ class CommentStore:
             incoming = incoming.unionByName(_as_versions(stored, STORED))
         # Comments without a new version pass through. If the delivery's ids are few enough for
         # Spark to broadcast, the table isn't shuffled at all.
-        current, ids = self.comments(), incoming.select("id")
+        current, ids = self.comments(), incoming.select("id").distinct()
         contested = current.join(ids, "id", "left_semi").unionByName(incoming)
         merged = current.join(ids, "id", "left_anti").unionByName(latest_versions(contested))
 

@@ -32,7 +32,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """`read_lines` with `line_no` from 1 in each file.
 
-    A large file is still read in parallel blocks; a first scan counts the lines of each block.
+    A large file is still read in parallel blocks, which are then counted and joined up.
     """
     blocks = _scan(spark, paths).select(
         file_path(), "_metadata.file_block_start", F.col("value").alias("line")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import filesystem
+from hustings.functions.expressions import string_table
 from hustings.operators.filters import filter_community
-from hustings.operators.lookups import constant
 from hustings.operators.mentions import monthly_mentions, tag_mentions
 from hustings.sources.archive import parse_comments
 from hustings.sources.commits import Commits
@@ -41,8 +41,8 @@ class MentionVolume:
 
     def add_files(self, pattern: str) -> None:
         """Count the archive files that match a pattern. Those counted before aren't opened."""
-        listing = constant(filesystem.matching(self._spark, pattern), "array<string>")
-        new_files = self._uncounted(self._spark.range(1).select(F.explode(listing).alias("path")))
+        listing = string_table(self._spark, "path", filesystem.matching(self._spark, pattern))
+        new_files = self._uncounted(listing)
         paths = [row.path for row in new_files.collect()]
         if paths:
             self._count(read_lines(self._spark, paths), new_files)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import filesystem
+from hustings.functions.expressions import string_table
 from hustings.functions.times import epoch_seconds
 from hustings.sources.archive import BLANK, MONTHLY_FILE, RECORD, REJECTED, file_month, parse_lines
 from hustings.sources.lines import read_lines
@@ -19,7 +20,7 @@ from hustings.workspace import task_count
 
 logger = logging.getLogger(__name__)
 
-LINES_PER_PIECE = 200_000
+LINES_PER_PIECE = 10_000
 
 
 class MonthlyTable:
@@ -82,8 +83,7 @@ class MonthlyTable:
             {"month": file_month(), "line": F.when(F.col("status") == REJECTED, F.col("line"))}
         )
         replacing_partitions(parsed, ["status", "month"]).parquet(self._lines)
-        done = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(months)).alias("month"))
-        done.write.mode("append").parquet(self._loaded)
+        string_table(self._spark, "month", months).write.mode("append").parquet(self._loaded)
         logger.info("Loaded %d months into %s", len(months), self._lines)
 
     def comments(self) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.text import matches, on_one_line
+from hustings.functions.text import first_match, matches, on_one_line
 from hustings.functions.times import DAY, HOUR, floor_time, shift_time, utc_clock, utc_day
 from hustings.operators.ordering import carry_forward
 from hustings.operators.trends import KINDS
@@ -38,8 +38,7 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
     A line's entry is its last count and decimal score. Lines before the first date have none.
     """
-    date = F.nullif(F.regexp_extract("line", _DATE_LINE, 1), F.lit(""))
-    zoned = F.concat(date, F.lit(f" {_ZONE_HOURS:+03d}"))
+    zoned = F.concat(first_match("line", _DATE_LINE, 1), F.lit(f" {_ZONE_HOURS:+03d}"))
     parts = lines.select(
         "path",
         "line_no",

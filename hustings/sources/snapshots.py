@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.text import on_one_line
+from hustings.functions.expressions import computed_once
+from hustings.functions.text import first_match, on_one_line
 from hustings.operators.trends import KINDS
 from hustings.sources.commits import FileTable
 from hustings.sources.lines import Paths, read_lines
@@ -28,34 +29,42 @@ logger = logging.getLogger(__name__)
 SNAPSHOT_SCHEMA = "path string, kind string, window_end timestamp, item string, n bigint"
 
 _KIND = f"(?:{'|'.join(KINDS)})"
-# Each layout's paths and counts. In the first, a count of over nine digits is a damaged line.
-_LAYOUTS = (
-    (rf"/{_KIND}/[khtp]-[0-9]{{13}}/part-[0-9]+\z", r"\A[0-9]{1,9} *\z"),
-    (rf"/kind={_KIND}/window_ms=-?[0-9]+/part-[^/]+\.txt\z", r"\A[0-9]{1,18} *\z"),
-)
-
-
-def parse_counted_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Every line of a snapshot file that ends in a count, even if its item is empty or has tabs."""
-    count = F.substring_index("line", "\t", -1)
-    folders = F.substring_index("path", "/", -3)
-    kind = F.substring_index(F.substring_index(folders, "/", 1), "=", -1)
-    millis = F.regexp_extract(folders, "[-=](-?[0-9]+)/", 1).try_cast("bigint")
-    first, second = (F.col("path").rlike(path) & count.rlike(digits) for path, digits in _LAYOUTS)
-    return lines.where(F.col("line").contains("\t") & (first | second)).select(
-        "path",
-        *keep,
-        kind.alias("kind"),
-        F.timestamp_millis(millis).alias("window_end"),
-        F.left("line", F.length("line") - F.length(count) - 1).alias("item"),
-        count.try_cast("bigint").alias("n"),
+_PLAIN_PATH = rf"/{_KIND}/[khtp]-([0-9]{{13}})/part-[0-9]+\z"
+_PARTITION_PATH = rf"/kind={_KIND}/window_ms=(-?[0-9]{{1,14}})/part-[^/]+\.txt\z"
+# In the plain layout, a count with more digits than this marks a damaged line.
+_MAX_PLAIN_DIGITS = 9
+
+
+def parse_counted_lines(lines: DataFrame) -> DataFrame:
+    """Replace `line` by `kind`, `window_end`, `item` and `n`, even if the item is empty or has tabs.
+
+    Stray files give no rows, nor do lines that don't end in a count.
+    """
+    kind_folder = F.substring_index(F.substring_index("path", "/", -3), "/", 1)
+    millis = F.coalesce(first_match("path", _PLAIN_PATH, 1), first_match("path", _PARTITION_PATH, 1))
+    ending = F.substring_index("line", "\t", -1)
+    fields = F.struct(
+        F.timestamp_millis(millis.cast("bigint")).alias("window_end"),
+        F.left("line", F.length("line") - F.length(ending) - 1).alias("item"),
+        first_match(ending, r"\A([0-9]{1,18}) *\z", 1).alias("n"),
+    )
+    credible = (F.length("n") <= _MAX_PLAIN_DIGITS) | F.col("path").rlike(_PARTITION_PATH)
+    # The kind is cheap and comes first, so a filter on it spares the other kinds the patterns.
+    return (
+        lines.where(F.col("line").contains("\t"))
+        .withColumn("kind", F.substring_index(kind_folder, "=", -1))
+        .withColumn("fields", computed_once(fields))
+        .select(*lines.drop("line").columns, "kind", "fields.*")
+        .where(F.col("window_end").isNotNull() & F.col("n").isNotNull() & credible)
+        .withColumn("n", F.col("n").cast("bigint"))
     )
 
 
 def parse_snapshots(lines: DataFrame) -> DataFrame:
-    """The lines of snapshot files that are exactly an item and a count. Stray files give none."""
+    """The lines of snapshot files that are exactly an item and a count, as `SNAPSHOT_SCHEMA`."""
     item = F.col("item")
-    return parse_counted_lines(lines).where((item != "") & ~item.contains("\t"))
+    counted = parse_counted_lines(lines.select("path", "line"))
+    return counted.where((item != "") & ~item.contains("\t"))
 
 
 def read_snapshots(spark: SparkSession, roots: Paths) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,16 @@ from hustings.sources.partitions import read_table, replacing_partitions
 from hustings.streaming.jobs import StreamJob, with_progress
 
 
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each task's Arrow batches, as a stream's `distinct` shuffles them all."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+
+
 @dataclass(kw_only=True)
 class MentionTotals(StreamJob):
     """Running totals per candidate and year: posts, exact distinct authors, and the last time."""
@@ -28,9 +39,8 @@ class MentionTotals(StreamJob):
         mentions = within_years(tag_mentions(stream, self.candidates), self.years)
         # A stream can't count distinct values, but it can pass on each author's first comment.
         # That state is keyed by author, so it spreads evenly however popular a candidate is.
-        newcomers = (
-            mentions.select("candidate", "year", known_author().alias("author")).dropna().distinct()
-        )
+        authors = mentions.select("candidate", "year", known_author().alias("author")).dropna()
+        newcomers = _thin_out_copies(authors).distinct()
         totals = (
             mentions.select("candidate", "year", "ts")
             .unionByName(newcomers, allowMissingColumns=True)

@@ -33,7 +33,7 @@ class TrendLog(WindowCounts):
         counts = trends.window_counts(panes, self.windows).where(stale)
         top_texts = checkpoint(trends.window_top_sentiment(counts, self.lexicon, self.k))
         self.replace(top_texts)
-        sizes = trends.window_cardinalities(counts)
+        sizes = trends.window_cardinalities(panes, self.windows).where(stale)
         write_sentiment_log(sizes, top_texts, f"{self.folder}/log", self.period)
 
 

@@ -68,8 +68,7 @@ class WindowCardinalities(WindowCounts):
     schema = "window_end timestamp, hashtags bigint, places bigint, keywords bigint, texts bigint"
 
     def finish(self, panes: DataFrame) -> DataFrame:
-        sizes = trends.window_cardinalities(super().finish(panes))
-        return sizes.withColumnRenamed("tweets", "texts")
+        return trends.window_cardinalities(panes, self.windows).withColumnRenamed("tweets", "texts")
 
 
 @dataclass(kw_only=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_TASKS_PER_SPLIT = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,12 +52,13 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    """Share out a scan that would leave most cores idle. Larger scans pass unchanged."""
+    cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if 0 < 2 * splits <= cores:
+        return df.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits))
+    return df
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle that feeds slow work and must not be merged by size."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
