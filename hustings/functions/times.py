@@ -70,3 +70,15 @@ def utc_clock(time: Time) -> Column:
     return F.format_string(
         "%02d:%02d:%02d", F.floor(second / HOUR), F.floor(second % HOUR / MINUTE), second % MINUTE
     )
+
+
+def _twelve_hour_clock(time: Time) -> Column:
+    hour = F.pmod(F.floor(F.unix_seconds(time) / HOUR), F.lit(24))
+    return F.format_string("%d%s", (hour + 11) % 12 + 1, F.when(hour < 12, "am").otherwise("pm"))
+
+
+def hour_ending_label(time: Time) -> Column:
+    """The UTC hour that ends at `time`, for readers: `Apr 15 11am-12pm`."""
+    start = shift_time(time, -HOUR)
+    day = F.date_format(utc_day(start), "MMM dd")
+    return F.format_string("%s %s-%s", day, _twelve_hour_clock(start), _twelve_hour_clock(time))

@@ -20,6 +20,11 @@ def count_posts(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return posts.groupBy(*by).agg(F.count("*").alias("posts"))
 
 
+def distinct_keys(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number of rows as `posts`, and the exact number of a column's distinct `keys`."""
+    return df.groupBy(*by).agg(F.count("*").alias("posts"), F.count_distinct(column).alias("keys"))
+
+
 def community_ranking(comments: DataFrame, k: int) -> DataFrame:
     """The `k` largest communities, with the number of all comments and of all communities."""
     sizes = count_posts(comments, ["subreddit"])

@@ -18,7 +18,8 @@ def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     both_ends = F.explode(F.array("node", "neighbour")).alias("end")
     offers = edges.withColumn("leader", F.struct(F.xxhash64(F.lit(seed), "node"), "node"))
     for _ in range(HOPS_PER_CONTRACTION):
-        best = offers.select(both_ends, "leader").groupBy("end").agg(F.min("leader").alias("leader"))
+        received = offers.select(both_ends, "leader")
+        best = received.groupBy("end").agg(F.min("leader").alias("leader"))
         # On the bare key, Spark would reuse the grouping's partitions, and then couldn't split
         # the edges of a hub over several tasks.
         offers = edges.join(best, F.array("node") == F.array("end"))

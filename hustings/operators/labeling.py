@@ -76,7 +76,7 @@ def has_unknown_code() -> Column:
 
 
 def recode_polarity(df: DataFrame, strict: bool = False) -> DataFrame:
-    """Add `polarity` -1, 0 or 1 from `polarity_code`. Unknown codes give null, or fail if strict."""
+    """Add `polarity` -1, 0 or 1 from `polarity_code`. Other codes give null, or fail if strict."""
     code = F.col("polarity_code")
     recoding = F.map_from_arrays(
         F.lit(list(POLARITY_OF_CODE)), F.lit(list(POLARITY_OF_CODE.values()))

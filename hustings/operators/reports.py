@@ -8,9 +8,8 @@ several times, and tumbling ones give true totals.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.text import cleaned_tokens
@@ -22,7 +21,6 @@ from hustings.workspace import checkpoint
 
 # Mean scores that agree in this many decimals are tied, whatever order they were summed in.
 SENTIMENT_DECIMALS = 9
-_LEADER_COLUMNS = {"keywords": "top_keyword", "hashtags": "top_hashtag", "places": "top_place"}
 
 
 def _hourly(snapshots: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
@@ -101,64 +99,16 @@ def peak_hours(snapshots: DataFrame, sentiment: DataFrame, k: int) -> DataFrame:
     )
 
 
-def extreme_hours(snapshots: DataFrame, sentiment: DataFrame, k: int, positive: bool) -> DataFrame:
-    """The `k` hours of highest or lowest `hourly_sentiment`, with their keywords and hashtags."""
+def rank_by_sentiment(hours: DataFrame, k: int, positive: bool) -> DataFrame:
+    """The `k` hours of highest or lowest `sentiment`, among those that have one."""
     level = F.round("sentiment", SENTIMENT_DECIMALS)
-    rated = sentiment.select("hour", "sentiment").dropna()
-    extremes = top_k(rated, [level.desc() if positive else level, "hour"], k)
-    return hour_context(extremes, snapshots, k)
-
+    return top_k(hours.dropna(subset="sentiment"), [level.desc() if positive else level, "hour"], k)
 
-def _condense(snapshots: DataFrame) -> DataFrame:
-    """Snapshots merged by the hour, with all of an hour's texts as one nameless item."""
-    item = F.when(F.col("kind") != "tweets", F.col("item")).alias("item")
-    hours = snapshots.groupBy("kind", utc_hour("window_end").alias("window_end"), item)
-    return hours.agg(F.sum("n").alias("n"))
 
-
-def _overview(condensed: DataFrame, sentiment: DataFrame) -> DataFrame:
-    def of_kind(kind: str, column: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.col(column)))
-
-    leaders = [of_kind(kind, "item").alias(name) for kind, name in _LEADER_COLUMNS.items()]
-    return (
-        hourly_rankings(condensed, 1)
-        .groupBy("hour")
-        .agg(of_kind("tweets", "n").alias("volume"), *leaders)
-        .join(sentiment, "hour", "full")
-        .select("hour", "volume", "sentiment", *_LEADER_COLUMNS.values())
-        .fillna({"volume": 0, "sentiment": 0.0})
-        .orderBy("hour")
-    )
-
-
-@dataclass(frozen=True)
-class TrendReport:
-    """The hourly overview and the lists drawn from it."""
-
-    overview: DataFrame
-    daily_top_keywords: DataFrame
-    peak_hours: DataFrame
-    most_positive_hours: DataFrame
-    most_negative_hours: DataFrame
-
-    def tables(self) -> dict[str, DataFrame]:
-        """The parts of the report by name."""
-        return {field.name: getattr(self, field.name) for field in fields(self)}
-
-
-def trend_report(
-    snapshots: DataFrame, entries: DataFrame, top: int = 10, extremes: int = 5
-) -> TrendReport:
-    """Build all parts of the report from hourly totals, which are computed once."""
-    condensed, sentiment = checkpoint(_condense(snapshots)), checkpoint(hourly_sentiment(entries))
-    return TrendReport(
-        _overview(condensed, sentiment),
-        daily_top_keywords(condensed, top).orderBy("day", "rank"),
-        peak_hours(condensed, sentiment, top).orderBy("rank"),
-        extreme_hours(condensed, sentiment, extremes, positive=True).orderBy("rank"),
-        extreme_hours(condensed, sentiment, extremes, positive=False).orderBy("rank"),
-    )
+def extreme_hours(snapshots: DataFrame, sentiment: DataFrame, k: int, positive: bool) -> DataFrame:
+    """The `k` hours of highest or lowest `hourly_sentiment`, with their keywords and hashtags."""
+    extremes = rank_by_sentiment(sentiment.select("hour", "sentiment"), k, positive)
+    return hour_context(extremes, snapshots, k)
 
 
 def coverage_gaps(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
@@ -178,10 +128,11 @@ def coverage_gaps(snapshots: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("source", F.explode(F.lit([*KINDS, "log"])))
     )
     following = F.lead("hour").over(Window.partitionBy("source").orderBy("hour"))
+    hours_apart = (F.unix_seconds(following) - F.unix_seconds("hour")) / HOUR
     gaps = covered.unionByName(fences).select(
         "source",
         shift_time("hour", HOUR).alias("first_hour"),
         shift_time(following, -HOUR).alias("last_hour"),
-        ((F.unix_seconds(following) - F.unix_seconds("hour")) / HOUR - 1).cast("int").alias("hours"),
+        (hours_apart - 1).cast("int").alias("hours"),
     )
     return gaps.where(F.col("hours") > 0)

@@ -113,7 +113,8 @@ class Themes:
         seed: int = 0,
     ) -> Themes:
         """Fit several random starts side by side, in the same passes, and keep the likeliest."""
-        tokenized = checkpoint(df.withColumn("words", F.array_distinct(alnum_words(text))).drop(text))
+        words = F.array_distinct(alnum_words(text))
+        tokenized = checkpoint(df.withColumn("words", words).drop(text))
         vocabulary = _vocabulary(tokenized, stopwords, vocabulary_size)
         rank_of = inline_lookup(vocabulary.select("word", "rank"), "word", vocabulary_size)
         numbers = F.array_compact(F.transform("words", lambda word: rank_of(word)["rank"] - 1))

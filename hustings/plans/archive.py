@@ -70,7 +70,7 @@ def incremental_mention_volume(
 def monthly_file_summary(
     spark: SparkSession, data: str, *, community: str = COMMUNITY, k: int = 10
 ) -> DataFrame:
-    """Each monthly file's number of comments, and one community's vocabulary and top words in it."""
+    """Each monthly file's number of comments, and one community's vocabulary and top words."""
     tables = Tables(spark, data)
     comments = parse_comments(spread(tables.read("archive_lines")))
     relevant_body = F.when(F.col("subreddit") == community, F.col("body"))

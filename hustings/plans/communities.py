@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.functions.times import utc_month
 from hustings.operators import communities
 from hustings.operators.filters import filter_community, filter_time_range
 from hustings.plans.study import COMMUNITY, FIRST_MONTH, LAST_MONTH, TERMS
@@ -20,6 +21,13 @@ def community_ranking(spark: SparkSession, data: str, *, k: int = 100) -> DataFr
     return communities.community_ranking(Tables(spark, data).comments(), k)
 
 
+def monthly_communities(spark: SparkSession, data: str) -> DataFrame:
+    """The exact numbers of comments and of active communities per month, null for the undated."""
+    comments = Tables(spark, data).comments().withColumn("month", utc_month("ts"))
+    sizes = communities.distinct_keys(comments, "subreddit", ["month"])
+    return sizes.withColumnRenamed("keys", "communities")
+
+
 def topic_communities(
     spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS, k: int = 100
 ) -> DataFrame:

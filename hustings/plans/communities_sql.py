@@ -9,6 +9,11 @@ SELECT rank, subreddit, posts, (SELECT count(*) FROM forum_comments) AS total_po
     (SELECT count(*) FROM sizes) AS communities
 FROM {ranked("sizes", "posts DESC, subreddit", 100)}"""
 
+MONTHLY_COMMUNITIES = f"""
+SELECT date_trunc('month', ts)::DATE AS month, count(*) AS posts,
+    count(DISTINCT subreddit) AS communities
+FROM {COMMENTS} GROUP BY ALL"""
+
 TOPIC_COMMUNITIES = f"""
 WITH sizes AS (
     SELECT subreddit, count(*) AS posts, count(*) FILTER ({BODY_ON_TOPIC}) AS body_posts

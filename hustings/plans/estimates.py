@@ -15,7 +15,7 @@ from hustings.workspace import scratch_folder, spread
 def approx_unique_authors(
     spark: SparkSession, data: str, *, years: Sequence[int] = YEARS, output: str | None = None
 ) -> DataFrame:
-    """Save a sketch of each candidate's authors per month, and estimate years and totals from it."""
+    """Save monthly sketches of each candidate's authors; estimate years and totals from them."""
     table = f"{output or scratch_folder(spark, 'sketches')}/monthly_authors"
     monthly = sketches.monthly_author_sketches(all_mentions(Tables(spark, data)), years)
     monthly.write.parquet(table, mode="overwrite")

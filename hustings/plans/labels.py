@@ -47,7 +47,7 @@ def weak_label_export(
     target: str = TARGET,
     output: str | None = None,
 ) -> DataFrame:
-    """Label comments by their sentiment toward the target, save them as CSV, and load the usable."""
+    """Label comments by sentiment toward the target, save them as CSV, and load the usable ones."""
     tables = Tables(spark, data)
     texts = target_comments(tables, community, target).withColumnRenamed("body", "text")
     labelled = labeling.weak_labels(texts, "text", target, lexicon(tables))

@@ -18,7 +18,7 @@ from hustings.sources.csv_files import load_labeled_csv
 from hustings.sources.lines import read_lines, read_numbered_lines
 from hustings.sources.mention_volume import MentionVolume
 from hustings.sources.monthly_table import MonthlyTable
-from hustings.sources.report_files import run_trend_report
+from hustings.sources.report_files import export_trend_report
 from hustings.sources.stopwords import tweet_stopwords
 from hustings.streaming.feed import read_post_stream
 from hustings.streaming.rollups import TweetCapture
@@ -136,4 +136,5 @@ def capture_tweets(
 
 def report_trends(spark: SparkSession, snapshot_root: str, logs: str, output: str) -> DataFrame:
     """Export the trend report from the stream's snapshot folders and log files."""
-    return run_trend_report(spark, snapshot_root, logs, output)
+    entries = sentiment_log.read_sentiment_log(spark, logs)
+    return export_trend_report(snapshots.read_snapshots(spark, snapshot_root), entries, output)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.operators import reports
 from hustings.plans.study import lexicon
 from hustings.sources import sentiment_log, snapshots
-from hustings.sources.report_files import save_trend_report
+from hustings.sources.report_files import export_trend_report
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder, spread
 
@@ -28,16 +28,16 @@ def snapshot_table_load(spark: SparkSession, data: str, *, output: str | None =
 
 
 def sentiment_log_load(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
-    """Load the raw logs into a table of timed, scored entries; a log loaded again replaces its own."""
+    """Load the logs into a table of timed, scored entries; a log loaded again replaces its own."""
     folder = output or scratch_folder(spark, "log")
     sentiment_log.load_log(Tables(spark, data).read("log_lines"), folder)
     return sentiment_log.entry_table(spark, folder).read()
 
 
 def trend_report(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
-    """Save the hourly overview with the daily keywords and the notable hours; return the overview."""
-    report = reports.trend_report(_snapshots(spark, data), _entries(spark, data))
-    return save_trend_report(report, output or scratch_folder(spark, "report"))
+    """Save the daily keywords, the notable hours and the hourly overview, and return the last."""
+    folder = output or scratch_folder(spark, "report")
+    return export_trend_report(_snapshots(spark, data), _entries(spark, data), folder)
 
 
 def daily_top_keywords(

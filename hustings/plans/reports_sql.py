@@ -63,7 +63,8 @@ SELECT hour, sum(n)::BIGINT AS volume, count(DISTINCT window_end) AS snapshots
 FROM {_COUNTED_TEXTS} GROUP BY ALL"""
 
 HOURLY_POLARITY = f"""
-SELECT hour, sum(if(tone > 0, n, 0))::BIGINT AS positive, sum(if(tone = 0, n, 0))::BIGINT AS neutral,
+SELECT hour, sum(if(tone > 0, n, 0))::BIGINT AS positive,
+    sum(if(tone = 0, n, 0))::BIGINT AS neutral,
     sum(if(tone < 0, n, 0))::BIGINT AS negative,
     (positive - negative) / nullif(sum(n), 0) AS polarity
 FROM {toned(_COUNTED_TEXTS, "[cleaned]", _CLEANED_TOKENS)} GROUP BY hour"""
@@ -92,7 +93,8 @@ FROM saved FULL JOIN ({HOURLY_SENTIMENT}) USING (hour)"""
 
 REPORT_COVERAGE_GAPS = f"""
 WITH covered AS (
-    SELECT kind AS source, hour FROM {SNAPSHOTS} UNION SELECT 'log', hour FROM ({HOURLY_SENTIMENT})),
+    SELECT kind AS source, hour FROM {SNAPSHOTS}
+    UNION SELECT 'log', hour FROM ({HOURLY_SENTIMENT})),
 missing AS (
     SELECT * FROM (SELECT unnest(['keywords', 'hashtags', 'tweets', 'places', 'log']) AS source),
         (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM covered)

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.functions.times import HOUR, MINUTE
-from hustings.operators import reports
+from hustings.functions.times import DAY, HOUR, MINUTE
+from hustings.operators import reports, trends
 from hustings.operators.filters import filter_tracked
 from hustings.operators.trends import Windows
 from hustings.plans.study import TERMS, YEARS, lexicon
 from hustings.sources.partitions import read_table
+from hustings.sources.report_files import export_trend_report
 from hustings.sources.stopwords import tweet_stopwords
 from hustings.sources.tables import Tables, with_comment_time
 from hustings.streaming import rollups, stateful, windows
@@ -92,6 +93,40 @@ def stream_to_peak_hours(
     return peaks.withColumnRenamed("hour", "window_end")
 
 
+def stream_to_trend_report(
+    spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS, output: str | None = None
+) -> DataFrame:
+    """From tweets through snapshot and log files to the whole trend report, with true totals.
+
+    The windows are single hours and every tweet counts once, with or without hashtags.
+    """
+    job = TrendStream(
+        spark,
+        _folder(spark, output),
+        windows=Windows(HOUR, HOUR),
+        per_hashtag=False,
+        stopwords=_stopwords(spark, data, terms),
+        lexicon=lexicon(Tables(spark, data)),
+    )
+    job.run(_tweets(spark, data, terms))
+    return export_trend_report(job.saved_snapshots(), job.logged_entries(), f"{job.folder}/report")
+
+
+def trend_backfill(
+    spark: SparkSession,
+    data: str,
+    *,
+    terms: Sequence[str] = TERMS,
+    length: int = DAY,
+    slide: int = 6 * HOUR,
+) -> DataFrame:
+    """Recount the trends of stored tweets in one batch, by posting time and each tweet once."""
+    tweets = filter_tracked(spread(Tables(spark, data).read("tweets")), terms)
+    posted = Windows(length, slide, time="ts")
+    panes = trends.pane_counts(tweets, posted, _stopwords(spark, data, terms), per_hashtag=False)
+    return trends.window_counts(panes, posted)
+
+
 def stream_top_hashtags(
     spark: SparkSession,
     data: str,
@@ -143,7 +178,7 @@ def stream_closed_windows(
     max_delay: int = 10 * MINUTE,
     output: str | None = None,
 ) -> DataFrame:
-    """Append each window's final trend counts to a table, once, when the watermark has passed it."""
+    """Append each window's final trend counts to a table, once the watermark has passed it."""
     folder = _folder(spark, output)
     counts = stateful.closed_window_counts(
         _tweets(spark, data, terms), Windows(), _stopwords(spark, data, terms), max_delay
@@ -178,7 +213,7 @@ def stream_tweet_capture(
 def stream_classified_tweets(
     spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS, output: str | None = None
 ) -> DataFrame:
-    """Classify tweets as they arrive with a model of the annotated texts, and count them by hour."""
+    """Classify arriving tweets with a model of the annotated texts, and count them by hour."""
     job = rollups.ClassifiedTweets(spark, _folder(spark, output))
     job.train_once(spread(Tables(spark, data).read("labeled_texts")))
     return job.refreshed(_tweets(spark, data, terms))

@@ -34,6 +34,36 @@ def _keywords(source: str) -> str:
         AND word NOT IN {STREAM_STOPWORDS})"""
 
 
+def _counted_once(windowed: str) -> str:
+    """The counts of all four kinds, with every tweet counted once."""
+    return f"""
+SELECT window_end, kind, item, count(*) AS n FROM (
+    SELECT window_end, 'hashtags' AS kind, unnest(tags) AS item FROM {windowed}
+    UNION ALL SELECT window_end, 'places', place FROM {windowed}
+    UNION ALL SELECT window_end, 'tweets', lower(text) FROM {windowed}
+    UNION ALL SELECT window_end, 'keywords', word FROM {_keywords(windowed)})
+GROUP BY ALL"""
+
+
+TREND_BACKFILL = f"""
+SELECT * FROM ({_counted_once(_windowed("ts", 24))}) WHERE hour(window_end) IN (0, 6, 12, 18)"""
+
+STREAM_TO_TREND_REPORT = rf"""
+WITH counts AS ({_counted_once(_windowed("received_at", 1))}),
+repeated AS (SELECT * FROM counts WHERE kind = 'tweets'),
+logged AS (
+    SELECT window_end, sum(n * round({SCORE}, 6)) / sum(n) AS sentiment
+    FROM {toned(ranked("repeated", "n DESC, item", 40, "window_end"), "[item]")} GROUP BY ALL),
+saved AS (
+    SELECT window_end, kind, regexp_replace(item, '[\t\n\r]', ' ', 'g') AS line, sum(n) AS n
+    FROM counts WHERE item <> '' GROUP BY ALL)
+SELECT window_end AS hour, (sum(n) FILTER (kind = 'tweets'))::BIGINT AS volume, sentiment,
+    max(line) FILTER (kind = 'keywords' AND rank = 1) AS top_keyword,
+    max(line) FILTER (kind = 'hashtags' AND rank = 1) AS top_hashtag,
+    max(line) FILTER (kind = 'places' AND rank = 1) AS top_place
+FROM {ranked("saved", "n DESC, line", by="window_end, kind")} JOIN logged USING (window_end)
+GROUP BY ALL"""
+
 TREND_STREAM = f"""
 WITH tagged AS (SELECT *, unnest(tags) AS hashtag FROM {_windowed("received_at", 12)})
 SELECT window_end, kind, item, count(*) AS n FROM (

@@ -53,7 +53,7 @@ def _integer(field: str) -> Column:
 
 
 def _created_as_written() -> Column:
-    """The text of `created_utc`. The parser respells fractions, so those are taken from the line."""
+    """The text of `created_utc`. The parser respells fractions, so those come from the line."""
     parsed = F.col("record.created_utc")
     numbers = matches("line", r'"created_utc"\s*:\s*(-?[0-9][-+.0-9Ee]*)', 1)
     equal = F.filter(numbers, lambda text: text.try_cast("double") == parsed.try_cast("double"))

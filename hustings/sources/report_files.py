@@ -1,22 +1,15 @@
-"""The trend report, from the stream's files to CSV tables."""
+"""The trend report as CSV tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from hustings.operators.reports import TrendReport, trend_report
+from hustings.operators.trend_report import trend_report
 from hustings.sources.csv_files import export_tables
-from hustings.sources.lines import Paths
-from hustings.sources.sentiment_log import read_sentiment_log
-from hustings.sources.snapshots import read_snapshots
 
 
-def save_trend_report(report: TrendReport, folder: str) -> DataFrame:
-    """Export every part of a report below `folder`. Returns the saved overview in time order."""
-    return export_tables(report.tables(), folder)["overview"].orderBy("hour")
-
-
-def run_trend_report(spark: SparkSession, snapshots: Paths, logs: Paths, folder: str) -> DataFrame:
-    """Read snapshot folders and log files, and `save_trend_report`."""
-    report = trend_report(read_snapshots(spark, snapshots), read_sentiment_log(spark, logs))
-    return save_trend_report(report, folder)
+def export_trend_report(snapshots: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+    """Write every part of the report to its own subfolder, and return the hourly overview."""
+    report = trend_report(snapshots, entries)
+    export_tables(report._asdict(), folder)
+    return report.overview

@@ -11,7 +11,6 @@ The second is the one written, since Spark can replace such a folder when late t
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +35,12 @@ _MAX_PLAIN_DIGITS = 9
 
 
 def parse_counted_lines(lines: DataFrame) -> DataFrame:
-    """Replace `line` by `kind`, `window_end`, `item` and `n`, even if the item is empty or has tabs.
+    """Replace `line` by `kind`, `window_end`, `n` and an `item` that may be empty or have tabs.
 
     Stray files give no rows, nor do lines that don't end in a count.
     """
     kind_folder = F.substring_index(F.substring_index("path", "/", -3), "/", 1)
-    millis = F.coalesce(first_match("path", _PLAIN_PATH, 1), first_match("path", _PARTITION_PATH, 1))
+    millis = F.coalesce(*[first_match("path", form, 1) for form in (_PLAIN_PATH, _PARTITION_PATH)])
     ending = F.substring_index("line", "\t", -1)
     fields = F.struct(
         F.timestamp_millis(millis.cast("bigint")).alias("window_end"),

@@ -1,18 +1,25 @@
-"""Stop lists from hand-kept text files."""
+"""Stop lists: the standard English one, and those kept by hand in text files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import string_table
 from hustings.functions.predicates import lowered_terms
 from hustings.functions.text import matches
 from hustings.operators.keywords import extend_stopwords
 from hustings.sources.lines import read_lines
 
 
+def english_stopwords(spark: SparkSession) -> DataFrame:
+    """The English stop list that comes with Spark, for a study that has none of its own."""
+    return string_table(spark, "word", StopWordsRemover.loadDefaultStopWords("english"))
+
+
 def parse_stopwords(lines: DataFrame) -> DataFrame:
     """The distinct lower-cased words of a stop file, which may have several on a line."""
     return lines.select(F.explode(matches(F.lower("line"), r"\S+")).alias("word")).distinct()

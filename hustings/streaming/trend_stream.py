@@ -10,7 +10,7 @@ from hustings import filesystem
 from hustings.operators import trends
 from hustings.operators.sentiment import Lexicon
 from hustings.sources.partitions import empty_table
-from hustings.sources.sentiment_log import write_sentiment_log
+from hustings.sources.sentiment_log import ENTRY_SCHEMA, read_sentiment_log, write_sentiment_log
 from hustings.sources.snapshots import SNAPSHOT_SCHEMA, read_snapshots, write_snapshots
 from hustings.streaming.jobs import among
 from hustings.streaming.windows import WindowCounts
@@ -70,3 +70,9 @@ class TrendStream(WindowCounts):
         if not filesystem.exists(self.spark, self.snapshot_root):
             return empty_table(self.spark, SNAPSHOT_SCHEMA)
         return read_snapshots(self.spark, self.snapshot_root)
+
+    def logged_entries(self) -> DataFrame:
+        """The entries of the log files written so far."""
+        if not filesystem.exists(self.spark, f"{self.folder}/log"):
+            return empty_table(self.spark, ENTRY_SCHEMA)
+        return read_sentiment_log(self.spark, f"{self.folder}/log")

@@ -38,7 +38,8 @@ def _sort_key(row: tuple) -> tuple:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples in a fixed order, with times in UTC."""
     table = _without_zones(result if isinstance(result, pa.Table) else result.toArrow())
-    return sorted(zip(*[column.to_pylist() for column in table.columns], strict=True), key=_sort_key)
+    columns = [column.to_pylist() for column in table.columns]
+    return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
 def _same(left: object, right: object) -> bool:

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 from hustings.sources.tables import SCHEMAS
 
 WORDS = (
-    "Orvel Gask|Orvel Gask|Orvel Gask's|GASK (orvel)|gask|gasket|J.R. Osztévane|JxRx Osztévane|Cher|"
+    "Orvel Gask|Orvel Gask|Orvel Gask's|GASK (orvel)|gask|gasket|"
+    "J.R. Osztévane|JxRx Osztévane|Cher|"
     "good|GOOD|great|bad|awful|not|never|isn't|DON'T|don’t|it's's|hardly|the|The|being|Being|plan|"
     "Plan|winning|linux|Linux|well-known|u.s.a.|and/or|x_y|3.14|1,000|café|投票|🙂|\uffee|.|!|?!|,|"
     "\"|'|\\|\\\"|:|#Vote|#vote|#vote,|#|#a\tb|#a\nb|x#y|@desk|a@b|http://t.example/ab|&gt;|null"
@@ -109,7 +110,8 @@ def _snapshot_path(random: Random) -> str:
 
 
 def _snapshot_line(random: Random) -> str:
-    endings = ["\t1", "\t2", "\t2 ", "\t0", "\t007", "\t999999999", "\t1000000000", "\t-1", "\t", ""]
+    counts = ["1", "2", "2 ", "0", "007", "999999999", "1000000000", "-1", ""]
+    endings = [*[f"\t{count}" for count in counts], ""]
     return (odd_text(random, 3) + random.choice([*endings, "\t3\r", "\t 3"])).replace("\n", "")
 
 

@@ -83,7 +83,8 @@ def test_one_unusable_field_leaves_the_others(spark):
         '"\\u0069d": -4': (-4, None),
     }
     records = parsed(spark, [f'{{{text}, "body": "\\u00e9"}}' for text in fields])
-    assert_rows(records.select("id", "created_utc", "body"), [(*row, "é") for row in fields.values()])
+    expected = [(*row, "é") for row in fields.values()]
+    assert_rows(records.select("id", "created_utc", "body"), expected)
 
 
 def test_comments_from_a_file_a_list_or_a_pattern(spark, archive):
@@ -179,7 +180,8 @@ def test_a_merge_is_whole_repeatable_and_never_goes_back(spark, tmp_path, stop_b
 
 def test_each_file_is_counted_once_also_after_a_stop(spark, archive, tmp_path, stop_before_commit):
     def count(pattern):
-        return raw_files.count_new_files(spark, f"{archive}/{pattern}", f"{tmp_path}/v", ["Ann Lee"])
+        files, volume = f"{archive}/{pattern}", f"{tmp_path}/volume"
+        return raw_files.count_new_files(spark, files, volume, ["Ann Lee"])
 
     assert_rows(count("*/RC_2012-04.json"), [("Ann Lee", date(2012, 4, 1), 1)])
     stop_before_commit()

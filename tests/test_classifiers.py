@@ -84,11 +84,12 @@ def test_three_classes_and_long_texts_against_the_formula(spark, as_if_large):
 
 
 def test_negated_words_are_features_of_their_own(spark):
-    (features,) = evaluate(spark, polarity.negation_features("text"), ["It ISN’T good. A good knot"])
+    text = "It ISN’T good. A good knot"
+    (features,) = evaluate(spark, polarity.negation_features("text"), [text])
     assert set(features) == {"it", "is", "not good", ".", "a", "good", "knot"}
 
 
-def test_polarity_model_beats_the_largest_class_on_held_out_texts(spark, large_sample_data, tmp_path):
+def test_polarity_model_on_held_out_texts(spark, large_sample_data, tmp_path):
     rows = rows_of(classifiers.polarity_classifier(spark, large_sample_data, output=str(tmp_path)))
     largest_class = max(Counter(actual for _, actual, _ in rows).values())
     correct = sum(actual == predicted for _, actual, predicted in rows)

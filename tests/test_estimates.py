@@ -1,7 +1,6 @@
 """The estimating jobs stay within their error bounds of the exact numbers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from hustings.operators import sketches
 from hustings.plans import estimates, estimates_sql, streams, streams_sql
@@ -23,7 +22,8 @@ def data(request):
     ids=["authors", "vocabulary", "windows"],
 )
 def test_distinct_counts(spark, data, job, sql):
-    for estimated, exact in zip(rows_of(job(spark, data)), rows_of(run_sql(sql, data)), strict=True):
+    exact_rows = rows_of(run_sql(sql, data))
+    for estimated, exact in zip(rows_of(job(spark, data)), exact_rows, strict=True):
         assert estimated[:2] == exact[:2]
         assert estimated[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 

@@ -11,7 +11,7 @@ from hustings.plans import archive, communities, raw_files, sentiment
 from hustings.sources.csv_files import load_labeled_csv, read_csv, write_csv
 from hustings.sources.lines import read_lines
 from hustings.sources.snapshots import load_snapshots, read_snapshots, write_snapshots
-from hustings.sources.stopwords import read_stopwords
+from hustings.sources.stopwords import english_stopwords, read_stopwords
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import part_lines, shown, utc, write_files
 
@@ -59,19 +59,28 @@ def test_stop_files_may_be_untidy(spark, tmp_path):
     assert_rows(read_stopwords(spark, f"{root}/stop.txt"), [("the",), ("a",), ("it's",)])
 
 
+def test_the_standard_stop_list(spark):
+    assert {("the",), ("not",), ("themselves",)} < set(rows_of(english_stopwords(spark)))
+
+
 def test_corpus_files_are_read_whole_wherever_the_root_lies(spark, tmp_path):
     files = {"pos/a b%.txt": "é🙂\r\n\n", "neg/x/1.txt": " ", "2.txt": "t", "3.txt": "", "4.md": "m"}
     root = write_files(tmp_path / "pos/my corpus+", files)
     assert_rows(
         raw_files.load_documents(spark, f"{root}/", f"{tmp_path}/out"),
-        [("pos/a b%.txt", "pos", "é🙂\r\n\n", 5), ("neg/x/1.txt", "neg", " ", 1), ("2.txt", None, "t", 1)],
+        [
+            ("pos/a b%.txt", "pos", "é🙂\r\n\n", 5),
+            ("neg/x/1.txt", "neg", " ", 1),
+            ("2.txt", None, "t", 1),
+        ],
     )
 
 
 def test_a_large_snapshot_is_written_by_many_tasks_in_order(spark, tmp_path):
     counts = [(f"a\t{number}\n", number * 10**8) for number in range(300, 0, -1)]
     rows = [(utc("2016-04-15 12:00"), "tweets", *count) for count in counts]
-    write_snapshots(spark.createDataFrame(rows[::-1], ["window_end", "kind", "item", "n"]), str(tmp_path))
+    snapshots = spark.createDataFrame(rows[::-1], ["window_end", "kind", "item", "n"])
+    write_snapshots(snapshots, str(tmp_path))
 
     window = tmp_path / "kind=tweets/window_ms=1460721600000"
     blanked = [(item.replace("\t", " ").replace("\n", " "), n) for item, n in counts]
@@ -96,7 +105,11 @@ def test_a_snapshot_file_loaded_again_replaces_its_own_rows(spark, tmp_path):
         loaded = raw_files.load_snapshot_files(spark, [f"{root}/{name}" for name in changed], table)
         assert_rows(
             loaded.select("kind", "item", "n"),
-            [("keywords", "rally", 6), ("tweets", "great\rrally #vote", 3), ("tweets", "later #vote", 8)],
+            [
+                ("keywords", "rally", 6),
+                ("tweets", "great\rrally #vote", 3),
+                ("tweets", "later #vote", 8),
+            ],
         )
 
 
@@ -124,7 +137,10 @@ def test_the_report_from_files(spark, tmp_path):
         return spark.read.csv(f"{tmp_path}/report/{name}", header=True).select("rank", *columns)
 
     assert_rows(saved("daily_top_keywords", "keyword"), [("1", "rally"), ("2", "debate")])
-    assert_rows(saved("peak_hours", "volume"), [("1", "8"), ("2", "3")])
+    assert_rows(
+        saved("peak_hours", "label", "volume"),
+        [("1", "Apr 15 2pm-3pm", "8"), ("2", "Apr 15 1pm-2pm", "3")],
+    )
     for name in ("most_positive_hours", "most_negative_hours"):
         assert_rows(saved(name, "keywords", "hashtags"), [("1", "rally:4 debate:1", "#vote:3")])
 

@@ -50,6 +50,14 @@ def test_tuned_patterns_agree_with_the_plain_definitions(spark):
     assert all(evaluate(spark, cleaned_first == text.cleaned_tokens("text"), texts))
 
 
+@pytest.mark.parametrize("tokenizer", [text.treebank_tokens, text.loose_words, text.alnum_words])
+def test_spaced_pieces_have_the_tokens_of_the_whole_text(spark, tokenizer):
+    random = Random(9)
+    texts = ["".join(random.choices("as',-Σ🙂  \f\n", k=9)) for _ in range(3000)]
+    piecewise = F.flatten(F.transform(text.spaced_pieces("text"), tokenizer))
+    assert evaluate(spark, piecewise, texts) == evaluate(spark, tokenizer("text"), texts)
+
+
 @pytest.mark.parametrize("tokenizer", [text.treebank_tokens, text.plain_words, text.cleaned_tokens])
 def test_a_very_long_token_does_not_hide_the_end_of_its_text(spark, tokenizer):
     (tokens,) = evaluate(spark, tokenizer("text"), ["a." * 200_000 + "a end"])
@@ -104,3 +112,9 @@ def test_calendar_is_utc_in_a_session_that_is_not(spark):
     before, first = evaluate(spark, parts, ["1325375999", "1325376000"])
     assert tuple(before) == (2011, date(2011, 12, 1), "23:59:59", False, date(2012, 1, 1))
     assert tuple(first) == (2012, date(2012, 1, 1), "00:00:00", True, date(2012, 1, 1))
+
+
+def test_hour_labels_at_noon_and_midnight(spark):
+    label = times.hour_ending_label(times.comment_time("text"))
+    labels = evaluate(spark, label, ["1460721600", "1460725200", "1460764800"])
+    assert labels == ["Apr 15 11am-12pm", "Apr 15 12pm-1pm", "Apr 15 11pm-12am"]

@@ -79,7 +79,8 @@ def test_retweet_influence(spark, request, as_if_large, data):
 def test_reply_reach_in_deep_wide_and_circular_threads(spark, as_if_large):
     parent_of = {number: number - 1 for number in range(1, 1100)}
     parent_of |= {number: 5 for number in range(2000, 2400)}
-    parent_of |= {3000: 3001, 3001: 3002, 3002: 3000, 3003: 3002, 4000: 4001, 4001: 4000, 5000: 5000}
+    parent_of |= {3000: 3001, 3001: 3002, 3002: 3000, 3003: 3002}
+    parent_of |= {4000: 4001, 4001: 4000, 5000: 5000}
     named = [(1, "a"), (700, "a"), (2, "b"), (3000, "a"), (5000, "b")]
 
     replies = defaultdict(list)

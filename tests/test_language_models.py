@@ -22,7 +22,8 @@ from tests.comparison import assert_rows, rows_of, run_sql
 
 
 def test_blank_parts_are_dropped_before_numbering(spark):
-    files = spark.createDataFrame([(1, "\n\nHi. Go!?\r\n \r\n\nOk. "), (2, " ")], "file int, text string")
+    rows = [(1, "\n\nHi. Go!?\r\n \r\n\nOk. "), (2, " ")]
+    files = spark.createDataFrame(rows, "file int, text string")
     assert_rows(
         segmentation.split_tokens(files),
         [
@@ -57,7 +58,8 @@ def test_the_same_word_gets_the_tag_that_its_context_calls_for(spark):
         ". Gask is": "NNP",
     }
     texts = [f"the {noun} is" for noun in nouns] + [f"they {verb} it" for verb in verbs]
-    comments = spark.createDataFrame([(text, text) for text in [*texts, *expected]], ["key", "text"])
+    rows = [(text, text) for text in [*texts, *expected]]
+    comments = spark.createDataFrame(rows, ["key", "text"])
 
     contexts = token_contexts(comments, "text", lexicon)
     tagged = ContextTagger.train(contexts).tag(contexts)

@@ -48,7 +48,12 @@ def test_the_first_second_of_a_year_is_only_a_calendar_post(spark, comments):
     assert_rows(mentions.mention_totals(tagged, candidates), [("Ann Lee", 3), ("Cy Oh", 0)])
     assert_rows(
         mentions.yearly_mentions(tagged, candidates, [2011, 2012]),
-        [(2011, "Ann Lee", 1, 1), (2012, "Ann Lee", 1, 2), (2011, "Cy Oh", 0, 0), (2012, "Cy Oh", 0, 0)],
+        [
+            (2011, "Ann Lee", 1, 1),
+            (2012, "Ann Lee", 1, 2),
+            (2011, "Cy Oh", 0, 0),
+            (2012, "Cy Oh", 0, 0),
+        ],
     )
 
 
@@ -62,7 +67,9 @@ def test_few_and_many_names_are_found_alike(spark, odd_data, strangers):
     names = ["Gask", "J.R. Osztévane", "Orvel Gask", "Orvel Gask's", "🙂 "]
     candidates = mentions.candidate_table(spark, names + [f"Orvel {i}x" for i in range(strangers)])
     comments = Tables(spark, odd_data).comments().select("id", "body")
-    found = [(id_, [name for name in names if name in (body or "")]) for id_, body in comments.collect()]
+    found = [
+        (id_, [name for name in names if name in (body or "")]) for id_, body in comments.collect()
+    ]
 
     assert_rows(mentions.with_mentions(comments, candidates).select("id", "mentions"), found)
     assert_rows(

@@ -27,7 +27,8 @@ def numbered(rows):
 
 def test_numbers_run_through_the_pieces_of_a_group(spark, as_if_large, skewed_rows):
     df = spark.createDataFrame(skewed_rows, "group string, value int")
-    assert_rows(number_rows(df, ["group"], [F.desc("value")], "number"), list(numbered(skewed_rows)))
+    result = number_rows(df, ["group"], [F.desc("value")], "number")
+    assert_rows(result, list(numbered(skewed_rows)))
 
 
 @pytest.mark.parametrize("k", [3, 1100, None])

@@ -61,7 +61,8 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, odd_data, le
     comments = tables.comments().select("id", "body")
     joined = Lexicon(tables.read("sentiment_lexicon"), max_inline_words=2)
     assert_rows(
-        score_sentiment(comments, "body", joined), rows_of(score_sentiment(comments, "body", lexicon))
+        score_sentiment(comments, "body", joined),
+        rows_of(score_sentiment(comments, "body", lexicon)),
     )
     assert_rows(
         score_targeted(comments, "body", "gask", joined),
@@ -110,9 +111,10 @@ def test_failed_calls_are_retried_and_then_give_the_default(spark):
 
 
 def test_every_comment_gets_the_score_of_its_own_body(spark, odd_data):
+    scorer = cue_word_scorer()
     scored = external_scorer_batches(spark, odd_data, batch_size=7)
     expected = [
-        ("comments", str(row.id), row.body, cue_word_scorer()([row.body or ""])[0], row.body is not None)
+        ("comments", str(row.id), row.body, scorer([row.body or ""])[0], row.body is not None)
         for row in Tables(spark, odd_data).comments().collect()
     ]
     assert_rows(scored.where(F.col("source") == "comments"), expected)

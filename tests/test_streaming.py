@@ -55,7 +55,7 @@ def deliver(source: str, data: Path, part: int) -> None:
     ],
 )
 def test_a_restart_with_late_rows_ends_like_one_run(spark, odd_data, tmp_path, name):
-    static = {key: rows for key, rows in odd_tables.odd_rows().items() if key not in STREAMED_TABLES}
+    static = odd_tables.odd_rows() | dict.fromkeys(STREAMED_TABLES, ())
     data = odd_tables.write_tables(tmp_path / "data", static)
     for part in (0, 1):
         deliver(odd_data, Path(data), part)
@@ -84,7 +84,8 @@ def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
     job = WindowCounts(
         spark, f"{tmp_path}/job", windows=Windows(3 * HOUR, HOUR), kinds=["hashtags"], period=HOUR
     )
-    early = tweet("gask #a", "01:30:00") + tweet("gask #a", "05:00:00") + tweet("gask #b", "20:00:00")
+    early = tweet("gask #a", "01:30:00") + tweet("gask #a", "05:00:00")
+    early += tweet("gask #b", "20:00:00")
     feed = write_files(tmp_path / "feed", {"1.json": early, "2.json": "not a tweet\n"})
     job.run(read_post_stream(spark, feed, ["gask"], files_per_batch=1))
     before = set(tmp_path.glob("job/table/*/part-*"))
@@ -97,7 +98,7 @@ def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_a_batch_that_fails_midway_is_replayed_without_doubles(spark, odd_data, tmp_path, published):
+def test_a_failed_batch_is_replayed_without_doubles(spark, odd_data, tmp_path, published):
     class Interrupted(WindowCounts):
         def publish(self, changed):
             if published:
@@ -112,7 +113,7 @@ def test_a_batch_that_fails_midway_is_replayed_without_doubles(spark, odd_data,
     assert_rows(counts, rows_of(at_once))
 
 
-def test_the_trend_stream_writes_snapshots_and_a_log_that_reports_can_read(spark, odd_data, tmp_path):
+def test_the_trend_stream_writes_snapshots_and_a_readable_log(spark, odd_data, tmp_path):
     deliveries = [
         tweet("The GOOD\tGask #a #b", "14:10:00") + tweet("no tag, gask", "14:20:00"),
         tweet("gask bad #b", "14:59:59") + tweet("untracked #c", "14:30:00"),
@@ -179,20 +180,24 @@ def test_a_restart_keeps_the_model_that_the_stream_began_with(spark, tmp_path):
 
 def test_closed_windows_are_written_once_and_never_corrected(spark, tmp_path):
     data = odd_tables.write_tables(tmp_path / "data", {})
-    times = map(utc, ["2016-04-15 01:00", "2016-04-15 01:30", "2016-04-16 00:05", "2016-04-16 01:10"])
+    times = [utc(f"2016-04-{time}") for time in ("15 01:00", "15 01:30", "16 00:05", "16 01:10")]
     rows = [(1, time, time, None, "gask #a", None, None) for time in times]
     source = odd_tables.write_tables(tmp_path / "source", {"tweets": rows})
     for part in (0, 1):
         deliver(source, Path(data), part)
         closed = streams.stream_closed_windows(spark, data, output=f"{tmp_path}/job")
-    ends = [shown(f"2016-04-15 {hour:02}:00") for hour in range(2, 14)] + [shown("2016-04-16 01:00")]
+    ends = [shown(f"2016-04-15 {hour:02}:00") for hour in range(2, 14)]
+    ends.append(shown("2016-04-16 01:00"))
     hashtags = closed.where(F.col("kind") == "hashtags").select("window_end", "n")
     assert_rows(hashtags, [(end, 1) for end in ends])
 
 
 def test_mentions_from_a_stream_of_archive_files(spark, odd_data, tmp_path):
     job = MentionTotals(
-        spark, f"{tmp_path}/job", candidates=Tables(spark, odd_data).read("candidates"), years=[2012]
+        spark,
+        f"{tmp_path}/job",
+        candidates=Tables(spark, odd_data).read("candidates"),
+        years=[2012],
     )
     for created in (1336000060, 1336000000):
         record = {"author": "ann", "created_utc": created, "body": "J.R. Osztévane"}
