@@ -26,9 +26,9 @@ def string_table(spark: SparkSession, name: str, values: Sequence[str]) -> DataF
 
 
 def computed_once(value: Column) -> Column:
-    """A costly value that later filters use as it is.
+    """A costly value that later steps use as it is.
 
-    Spark pushes a filter below a projection by copying the projected expression into it. It
-    can't do so past a generator, and this one yields exactly one row.
+    Spark copies a projected expression into the filters and aggregates that follow. It can't do
+    so past a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import computed_once
 from hustings.functions.text import alnum_words, treebank_tokens
 from hustings.functions.times import utc_month
 from hustings.operators.filters import within_years
@@ -93,11 +94,13 @@ def frequent_words(comments: DataFrame, stopwords: DataFrame, min_share: float)
 
 def comment_lengths(comments: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Per community: exact `posts`, and estimated percentiles `p<q>` of tokens per comment."""
-    length = F.size(treebank_tokens("body"))
-    estimates = F.percentile_approx(length, [q / 100 for q in percentiles], QUANTILE_ACCURACY)
+    # With many groups Spark sorts this aggregate's input, which must not hold the bodies then.
+    length = computed_once(F.size(treebank_tokens("body")))
+    estimates = F.percentile_approx("length", [q / 100 for q in percentiles], QUANTILE_ACCURACY)
     columns = [F.col("lengths")[index].alias(f"p{q}") for index, q in enumerate(percentiles)]
     return (
         comments.dropna(subset=["subreddit", "body"])
+        .withColumn("length", length)
         .groupBy("subreddit")
         .agg(F.count("*").alias("posts"), estimates.alias("lengths"))
         .select("subreddit", "posts", *columns)

@@ -113,6 +113,8 @@ class Themes:
         seed: int = 0,
     ) -> Themes:
         """Fit several random starts side by side, in the same passes, and keep the likeliest."""
+        if themes < 1 or passes < 1:
+            raise ValueError("The numbers of themes and of passes must be at least 1")
         words = F.array_distinct(alnum_words(text))
         tokenized = checkpoint(df.withColumn("words", words).drop(text))
         vocabulary = _vocabulary(tokenized, stopwords, vocabulary_size)

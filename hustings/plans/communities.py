@@ -11,7 +11,7 @@ from hustings.functions.times import utc_month
 from hustings.operators import communities
 from hustings.operators.filters import filter_community, filter_time_range
 from hustings.plans.study import COMMUNITY, FIRST_MONTH, LAST_MONTH, TERMS
-from hustings.sources.comment_store import materialize_subset, read_subset
+from hustings.sources.extracts import materialize_subset, read_subset
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder
 

@@ -18,7 +18,7 @@ from hustings.operators.external_scoring import (
 from hustings.operators.filters import filter_phrase, filter_terms, filter_tracked, within_years
 from hustings.operators.sentiment import score_sentiment, score_targeted, summarize_sentiment
 from hustings.plans.study import COMMUNITY, TERMS, YEARS, all_mentions, community_mentions, lexicon
-from hustings.sources.comment_store import write_timeline
+from hustings.sources.extracts import write_timeline
 from hustings.sources.snapshots import parse_counted_lines
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder, spread

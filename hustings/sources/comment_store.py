@@ -1,19 +1,15 @@
-"""Stored comments: the table of latest versions, saved subsets, and the sentiment timeline."""
+"""The table of comments in which each id has its most recently fetched version."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.times import epoch_seconds, utc_year
-from hustings.operators.ordering import sort_evenly
 from hustings.operators.ranking import top_k_per_group
-from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.sources.archive import BLANK, RECORD, parse_lines
 from hustings.sources.commits import Commits
-from hustings.sources.partitions import read_table
 from hustings.sources.tables import COMMENT_SCHEMA
-from hustings.workspace import checkpoint, stage
+from hustings.workspace import stage
 
 STORED, ARCHIVE = "stored", "archive"
 # Versions of a comment are compared by these fields in turn, after fetch time and source.
@@ -31,7 +27,11 @@ def _as_versions(comments: DataFrame, source: str) -> DataFrame:
 
 
 class CommentStore:
-    """A table with the latest version of each comment. Readers see a merge whole or not at all."""
+    """The latest version of each comment. Readers see a merge whole or not at all.
+
+    A merge writes only the comments that it touches, each with the number of the commit whose row
+    it `replaces`. So it costs one scan of the table, and never a rewrite.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._commits = Commits(spark, root)
@@ -42,7 +42,7 @@ class CommentStore:
 
     def comments(self) -> DataFrame:
         """One row per id, with the `source` that its version came from."""
-        return self._commits.read_latest("comments", f"{COMMENT_SCHEMA}, source string")
+        return self._current().drop("commit")
 
     def quarantine(self) -> DataFrame:
         """The distinct delivered lines that were `malformed` or had `no_id`, by `fault`."""
@@ -63,42 +63,21 @@ class CommentStore:
         incoming = _as_versions(parsed.where(~unusable), ARCHIVE)
         if stored is not None:
             incoming = incoming.unionByName(_as_versions(stored, STORED))
-        # Comments without a new version pass through. If the delivery's ids are few enough for
-        # Spark to broadcast, the table isn't shuffled at all.
-        current, ids = self.comments(), incoming.select("id").distinct()
-        contested = current.join(ids, "id", "left_semi").unionByName(incoming)
-        merged = current.join(ids, "id", "left_anti").unionByName(latest_versions(contested))
+        winners = latest_versions(incoming) if self.is_new() else self._contest(incoming)
 
         with self._commits.update() as number:
-            merged.write.parquet(self._commits.folder("comments", number))
+            winners.write.parquet(self._commits.folder("comments", number))
             set_aside.write.parquet(self._commits.folder("quarantine", number))
 
-
-def materialize_subset(comments: DataFrame, folder: str) -> None:
-    """Save comments below `folder` by `year`, in place of the subset saved there before."""
-    # Rebalancing splits a large year over many tasks and merges the small ones.
-    by_year = comments.withColumn("year", utc_year("ts")).hint("rebalance", "year")
-    by_year.write.parquet(f"{folder}/comments", mode="overwrite", partitionBy="year")
-
-
-def read_subset(spark: SparkSession, folder: str) -> DataFrame:
-    """The comments saved by `materialize_subset`. A filter on `year` skips the other folders."""
-    return read_table(spark, f"{folder}/comments", f"{COMMENT_SCHEMA}, ts timestamp, year int")
-
-
-def write_timeline(
-    comments: DataFrame, lexicon: Lexicon, texts_folder: str, scores_folder: str
-) -> DataFrame:
-    """Score comments and write them as JSON lines to two new folders, oldest first.
-
-    One folder gets `created`, `body` and `score`, the other only `created` and `score`. A comment
-    without a usable time has `created` 0. Returns the scored comments.
-    """
-    created = F.coalesce(epoch_seconds("created_utc"), F.lit(0)).alias("created")
-    # Sorting reads its input twice, so it comes after the selection is saved and before scoring.
-    selection = checkpoint(comments.select("id", created, "body"))
-    ordered = sort_evenly(selection, ["created", "id"])
-    timeline = checkpoint(score_sentiment(ordered, "body", lexicon).drop("tone"))
-    timeline.select("created", "body", "score").write.json(texts_folder)
-    timeline.select("created", "score").write.json(scores_folder)
-    return timeline
+    def _contest(self, incoming: DataFrame) -> DataFrame:
+        holders = stage(self._current().join(incoming.select("id").distinct(), "id", "left_semi"))
+        winners = latest_versions(holders.drop("commit").unionByName(incoming))
+        return winners.join(holders.select("id", F.col("commit").alias("replaces")), "id", "left")
+
+    def _current(self) -> DataFrame:
+        schema = f"{COMMENT_SCHEMA}, source string"
+        merges = self._commits.completed()
+        later = self._commits.read("comments", "id bigint, replaces int", merges[1:])
+        replaced = later.select("id", F.col("replaces").alias("commit"))
+        rows = self._commits.read("comments", schema, merges)
+        return rows.join(replaced, ["id", "commit"], "left_anti")

@@ -1,8 +1,7 @@
 """All-or-nothing updates of Parquet tables, for jobs whose output builds on their last output.
 
 An update writes new folders `<table>/commit=<n>` and then one marker file. Readers only see
-marked commits, so a job that stops midway has changed nothing. No file is ever rewritten or
-removed; old commits can be expired by the storage's own retention rules.
+marked commits, so a job that stops midway has changed nothing. No file is rewritten or removed.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hustings.operators.ordering import number_pieces
 
@@ -41,7 +42,12 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return numbered.select("path", "line_no", "line")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every new file. By default, Spark skips those a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_lines(spark: SparkSession, root: str) -> DataFrame:
     """The `path` and `line` of the files that appear in a folder tree, as a stream."""
-    files = spark.readStream.options(**_TEXT_OPTIONS).text(root)
+    files = file_stream(spark).options(**_TEXT_OPTIONS).text(root)
     return files.select(file_path(), F.col("value").alias("line"))

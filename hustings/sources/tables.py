@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.functions.times import comment_time
+from hustings.sources.lines import file_stream
 
 LINES_SCHEMA = "path string, line_no bigint, line string"
 COMMENT_SCHEMA = (
@@ -51,7 +52,7 @@ class Tables:
         """The table as a stream that also picks up files added to it later."""
         # A file stream needs a folder or a pattern; as a pattern, a single file works too.
         pattern = f"{self._folder}/{{{name}.parquet}}"
-        return self._spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        return file_stream(self._spark).schema(SCHEMAS[name]).parquet(pattern)
 
     def comments(self) -> DataFrame:
         """The stored comments with their time `ts`."""

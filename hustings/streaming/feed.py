@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.filters import filter_tracked
 from hustings.sources.archive import parse_comments
-from hustings.sources.lines import stream_lines
+from hustings.sources.lines import file_stream, stream_lines
 from hustings.sources.tables import TWEET_SCHEMA
 
 
@@ -19,7 +19,7 @@ def read_post_stream(
 
     Lines without an id or without their two times, malformed ones included, are no tweets.
     """
-    reader = spark.readStream.schema(TWEET_SCHEMA).option("timeZone", "UTC")
+    reader = file_stream(spark).schema(TWEET_SCHEMA).option("timeZone", "UTC")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return filter_tracked(reader.json(folder).dropna(subset=["id", "ts", "received_at"]), terms)

@@ -13,6 +13,7 @@ from hustings.operators.sentiment import Lexicon
 from hustings.session import build_session
 from hustings.sources.tables import Tables
 from tests import odd_tables
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC and with summer time, so that any use of the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -45,9 +48,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Plan as for large data: join by shuffling, and keep all shuffle partitions."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

@@ -8,6 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# Plan as for large data: join by shuffling, and keep all shuffle partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def evaluate(spark: SparkSession, expression: Column, texts: Sequence[str | None]) -> list:
     """The value of an expression over the column `text`, for each text in turn."""
@@ -43,7 +49,7 @@ def final_plan(df: DataFrame) -> str:
     """The physical plan that a query ends up with when it has run."""
     df.collect()
     lines, skipped_below = [], None
-    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+    for line in df._jdf.queryExecution().executedPlan().toString().split("\n"):
         depth = len(line) - len(line.lstrip(" :+-"))
         if skipped_below is not None and depth >= skipped_below:
             continue

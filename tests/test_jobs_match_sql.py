@@ -1,5 +1,6 @@
 """Every job whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from hustings.cli import JOB_MODULES, jobs_in
 from hustings.plans import raw_files
 from tests.comparison import assert_matches_sql
+from tests.helpers import AS_IF_LARGE
 
 JOBS_WITH_SQL = [
     pytest.param(job, sql, id=name)
@@ -15,15 +17,32 @@ JOBS_WITH_SQL = [
     for name, job in jobs_in(module).items()
     if (sql := getattr(import_module(f"{module.__name__}_sql"), name.upper(), None))
 ]
+# The odd rows are run with the plans that large data would get.
+SETTINGS_FOR = {"sample_data": {}, "odd_data": AS_IF_LARGE}
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL)
-def test_on_sample_tables(spark, sample_data, job, sql):
-    assert_matches_sql(job(spark, sample_data), sql, sample_data)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases' results to come. Small jobs leave most cores idle, so several run."""
+
+    def run(job, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return job(session, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (job, data): pool.submit(run, job, request.getfixturevalue(data), SETTINGS_FOR[data])
+        for job, data in ((case["job"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", SETTINGS_FOR)
 @pytest.mark.parametrize(("job", "sql"), JOBS_WITH_SQL)
-def test_on_odd_rows_without_broadcasts(spark, odd_data, as_if_large, job, sql):
-    result = job(spark, odd_data).toArrow()
+def test_job_matches_sql(request, results, job, sql, data):
+    result = results[job, data].result()
     assert result.num_rows > 0
-    assert_matches_sql(result, sql, odd_data)
+    assert_matches_sql(result, sql, request.getfixturevalue(data))

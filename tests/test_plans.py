@@ -1,7 +1,10 @@
 """Properties of the physical plans that decide whether a job holds up on a large archive."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from hustings.operators.naive_bayes import NaiveBayes
+from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.plans import archive, communities, estimates, mentions, reports, sentiment, words
 from tests.helpers import final_plan
 
@@ -43,6 +46,28 @@ def test_per_row_jobs_do_not_shuffle_a_scan_with_enough_splits(spark, sample_dat
     assert "Exchange" not in final_plan(job(spark, sample_data))
 
 
+@pytest.fixture
+def hot_texts(spark, as_if_large, configure):
+    """Texts of which a third are the same, under settings that make that much count as skew."""
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    text = "if(id % 3 = 0, 'good', string(id % 1000)) AS text"
+    return spark.range(60_000, numPartitions=16).selectExpr("id", text)
+
+
+def test_a_hot_feature_is_split_when_the_model_is_too_large_to_broadcast(hot_texts):
+    model = NaiveBayes.train(hot_texts.withColumn("label", F.lit("a")), ["a", "b"])
+    assert "skew=true" in final_plan(model.predict(hot_texts))
+
+
+def test_a_hot_text_is_split_when_its_score_is_joined_back(spark, hot_texts):
+    words = spark.createDataFrame([("good", 2, False)], ["word", "weight", "negator"])
+    scored = score_sentiment(hot_texts, "text", Lexicon(words, max_inline_words=0))
+    assert "skew=true" in final_plan(scored)
+
+
 def test_a_line_is_parsed_once(spark, sample_data):
     assert final_plan(archive.archive_records(spark, sample_data)).count("from_json") == 1
 

@@ -1,6 +1,7 @@
 """Streams give the same results however their input is cut, delayed, replayed or interrupted."""
 
 import json
+import os
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -91,6 +92,7 @@ def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
     before = set(tmp_path.glob("job/table/*/part-*"))
 
     write_files(tmp_path / "feed", {"3.json": tweet("gask #a", "03:59:59")})
+    os.utime(tmp_path / "feed/3.json", (0, 0))
     counts = job.refreshed(read_post_stream(spark, feed, ["gask"]))
     by_hour = {end.hour: n for end, _, _, n in rows_of(counts)}
     assert by_hour == {2: 1, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1, 8: 1, 21: 1, 22: 1, 23: 1}
