@@ -17,6 +17,7 @@ from hustings.functions.times import HOUR, floor_time, shift_time, utc_hour
 from hustings.functions.tweets import hashtags, place_label, tweet_words
 from hustings.operators.ranking import most_first, top_k_per_group
 from hustings.operators.sentiment import Lexicon, score_sentiment
+from hustings.workspace import task_count
 
 KINDS = ("hashtags", "places", "keywords", "tweets")
 
@@ -67,7 +68,8 @@ class Windows:
     def totals(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """Add up pane counts per `window_end` and key."""
         # A key has one row per pane. Shuffling those first keeps the repeats off the network.
-        windowed = self.assign(panes.repartition(*keys)).groupBy("window_end", *keys)
+        by_key = panes.repartition(task_count(panes.sparkSession), *keys)
+        windowed = self.assign(by_key).groupBy("window_end", *keys)
         return windowed.agg(*[F.sum(name).alias(name) for name in sums])
 
 

@@ -1,4 +1,7 @@
-"""Jobs on the raw monthly files of the comment archive."""
+"""Jobs on the raw monthly files of the comment archive.
+
+They read the table `archive_lines`, or the files themselves where `files` names some.
+"""
 
 from __future__ import annotations
 
@@ -14,15 +17,23 @@ from hustings.plans.study import COMMUNITY, YEARS
 from hustings.sources.archive import parse_comments, validate_archive
 from hustings.sources.comment_store import CommentStore
 from hustings.sources.csv_files import export_tables
+from hustings.sources.lines import read_lines
 from hustings.sources.mention_volume import MentionVolume
 from hustings.sources.monthly_table import MonthlyTable
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder, spread
 
 
-def archive_records(spark: SparkSession, data: str) -> DataFrame:
+def _comments(spark: SparkSession, data: str, files: Sequence[str] | None) -> DataFrame:
+    lines = read_lines(spark, files) if files else Tables(spark, data).read("archive_lines")
+    return parse_comments(spread(lines))
+
+
+def archive_records(
+    spark: SparkSession, data: str, *, files: Sequence[str] | None = None
+) -> DataFrame:
     """The raw JSON lines as typed comment rows."""
-    comments = parse_comments(spread(Tables(spark, data).read("archive_lines")))
+    comments = _comments(spark, data, files)
     return comments.select("path", "id", "author", "subreddit", "created_utc", "ts", "body")
 
 
@@ -68,11 +79,16 @@ def incremental_mention_volume(
 
 
 def monthly_file_summary(
-    spark: SparkSession, data: str, *, community: str = COMMUNITY, k: int = 10
+    spark: SparkSession,
+    data: str,
+    *,
+    files: Sequence[str] | None = None,
+    community: str = COMMUNITY,
+    k: int = 10,
 ) -> DataFrame:
     """Each monthly file's number of comments, and one community's vocabulary and top words."""
     tables = Tables(spark, data)
-    comments = parse_comments(spread(tables.read("archive_lines")))
+    comments = _comments(spark, data, files)
     relevant_body = F.when(F.col("subreddit") == community, F.col("body"))
     return keyword_summary(
         comments.withColumn("body", relevant_body), tables.read("stopwords"), ["path"], k
@@ -83,6 +99,7 @@ def candidate_csv_export(
     spark: SparkSession,
     data: str,
     *,
+    files: Sequence[str] | None = None,
     community: str = COMMUNITY,
     years: Sequence[int] = YEARS,
     k: int = 15,
@@ -91,7 +108,7 @@ def candidate_csv_export(
     """Export each candidate's volume and keywords as CSV, over all communities with a like name."""
     tables = Tables(spark, data)
     candidates = tables.read("candidates")
-    comments = parse_comments(spread(tables.read("archive_lines")))
+    comments = _comments(spark, data, files)
     mentions = report.mentioning_comments(filter_community_like(comments, community), candidates)
     volume = report.volume_with_totals(mentions, candidates, years)
     keywords = top_keywords(mentions, tables.read("stopwords"), ["candidate"], k)
@@ -101,6 +118,7 @@ def candidate_csv_export(
             "keywords": keywords.orderBy("candidate", "rank"),
         },
         output or scratch_folder(spark, "export"),
+        mode="overwrite",
     )
     return report.as_section(exported["volume"], "volume", "year", "posts").unionByName(
         report.as_section(exported["keywords"], "keywords", "word", "n")

@@ -19,6 +19,7 @@ from hustings.operators.naive_bayes import (
 )
 from hustings.operators.splits import assign_folds, split_by_class, train_and_test
 from hustings.plans.study import COMMUNITY, TARGET, YEARS, all_mentions, lexicon, target_comments
+from hustings.sources.models import load_model, save_model
 from hustings.sources.tables import Tables
 from hustings.workspace import checkpoint, scratch_folder, spread
 
@@ -40,8 +41,8 @@ def _train_on_reviews(spark: SparkSession, data: str) -> tuple[NaiveBayes, DataF
 
 def _saved(spark: SparkSession, model: NaiveBayes, output: str | None) -> NaiveBayes:
     folder = output or scratch_folder(spark, "model")
-    model.save(folder)
-    return NaiveBayes.load(spark, folder, model.featurizer)
+    save_model(model, folder)
+    return load_model(spark, folder)
 
 
 def training_examples(spark: SparkSession, data: str) -> DataFrame:

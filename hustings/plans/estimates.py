@@ -18,7 +18,7 @@ def approx_unique_authors(
     """Save monthly sketches of each candidate's authors; estimate years and totals from them."""
     table = f"{output or scratch_folder(spark, 'sketches')}/monthly_authors"
     monthly = sketches.monthly_author_sketches(all_mentions(Tables(spark, data)), years)
-    monthly.write.parquet(table, mode="overwrite")
+    monthly.write.parquet(table)
     return sketches.authors_per_period(spark.read.schema(monthly.schema).parquet(table))
 
 

@@ -69,5 +69,5 @@ def polarity_code_summary(
     annotated = Tables(spark, data).read("labeled_texts")
     folder = output or scratch_folder(spark, "codes")
     unknown = annotated.where(labeling.has_unknown_code())
-    unknown.write.parquet(f"{folder}/unknown_codes", mode="overwrite")
+    unknown.write.parquet(f"{folder}/unknown_codes")
     return labeling.polarity_code_summary(annotated, strict)

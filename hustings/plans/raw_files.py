@@ -11,12 +11,13 @@ from hustings.operators.sentiment import Lexicon
 from hustings.operators.trends import Windows
 from hustings.plans.study import COMMUNITY, TERMS
 from hustings.sources import sentiment_log, snapshots
-from hustings.sources.archive import validate_archive
+from hustings.sources.archive import read_comments, validate_archive
 from hustings.sources.comment_store import CommentStore
 from hustings.sources.corpus import load_corpus
 from hustings.sources.csv_files import load_labeled_csv
 from hustings.sources.lines import read_lines, read_numbered_lines
 from hustings.sources.mention_volume import MentionVolume
+from hustings.sources.models import load_model
 from hustings.sources.monthly_table import MonthlyTable
 from hustings.sources.report_files import export_trend_report
 from hustings.sources.stopwords import tweet_stopwords
@@ -30,6 +31,11 @@ def load_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return read_numbered_lines(spark, files)
 
 
+def load_comments(spark: SparkSession, files: Sequence[str], *, strict: bool = False) -> DataFrame:
+    """Read archive files as comments, the form of a data folder's `forum_comments` table."""
+    return read_comments(spark, files, strict)
+
+
 def ingest_archive(
     spark: SparkSession,
     source: str,
@@ -82,6 +88,11 @@ def load_labels(spark: SparkSession, sheet: str) -> DataFrame:
     return load_labeled_csv(spark, sheet)
 
 
+def classify_texts(spark: SparkSession, model: str, table: str, *, text: str = "text") -> DataFrame:
+    """Score a Parquet table's texts in bulk with a saved model; equal rows come back as one."""
+    return load_model(spark, model).predict(spark.read.parquet(table), text)
+
+
 def load_snapshot_files(spark: SparkSession, roots: Sequence[str], table: str) -> DataFrame:
     """Load folder trees of snapshot files into a typed table."""
     snapshots.load_snapshots(read_lines(spark, roots), table)

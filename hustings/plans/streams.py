@@ -94,7 +94,12 @@ def stream_to_peak_hours(
 
 
 def stream_to_trend_report(
-    spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS, output: str | None = None
+    spark: SparkSession,
+    data: str,
+    *,
+    terms: Sequence[str] = TERMS,
+    output: str | None = None,
+    report_output: str | None = None,
 ) -> DataFrame:
     """From tweets through snapshot and log files to the whole trend report, with true totals.
 
@@ -109,7 +114,8 @@ def stream_to_trend_report(
         lexicon=lexicon(Tables(spark, data)),
     )
     job.run(_tweets(spark, data, terms))
-    return export_trend_report(job.saved_snapshots(), job.logged_entries(), f"{job.folder}/report")
+    report_folder = report_output or scratch_folder(spark, "report")
+    return export_trend_report(job.saved_snapshots(), job.logged_entries(), report_folder)
 
 
 def trend_backfill(

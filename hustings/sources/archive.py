@@ -119,13 +119,13 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_archive(lines: DataFrame, folder: str) -> DataFrame:
-    """Quarantine the `faulty_lines` below `folder`, and return them from there.
+    """Quarantine the `faulty_lines` in a new `folder`, and return them from there.
 
     The table `fault_counts` beside the `quarantine` reports the `lines` per file and fault.
     """
     faulty = faulty_lines(lines)
-    faulty.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    faulty.write.parquet(f"{folder}/quarantine")
     quarantine = lines.sparkSession.read.schema(faulty.schema).parquet(f"{folder}/quarantine")
     counts = quarantine.groupBy("path", "fault").agg(F.count("*").alias("lines"))
-    counts.write.mode("overwrite").parquet(f"{folder}/fault_counts")
+    counts.write.parquet(f"{folder}/fault_counts")
     return quarantine

@@ -27,7 +27,7 @@ def read_corpus(spark: SparkSession, root: str, pattern: str = "*.txt") -> DataF
 
 
 def load_corpus(spark: SparkSession, root: str, folder: str, pattern: str = "*.txt") -> DataFrame:
-    """Pack a corpus into the Parquet table `documents` below `folder`, and return that table."""
+    """Pack a corpus into the new Parquet table `documents` below `folder`, and return it."""
     documents = read_corpus(spark, root, pattern)
-    documents.hint("rebalance").write.parquet(f"{folder}/documents", mode="overwrite")
+    documents.hint("rebalance").write.parquet(f"{folder}/documents")
     return spark.read.schema(documents.schema).parquet(f"{folder}/documents")

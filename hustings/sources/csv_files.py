@@ -37,13 +37,12 @@ def read_csv(
     return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=True, lineSep=line_end)
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table as CSV to a subfolder of its name, in place of an earlier export.
-
-    Returns the tables as they read back.
-    """
+def export_tables(
+    tables: Mapping[str, DataFrame], folder: str, mode: str = "errorifexists"
+) -> dict[str, DataFrame]:
+    """Write each table as CSV to a subfolder of its name. Returns them as they read back."""
     for name, df in tables.items():
-        write_csv(df, f"{folder}/{name}", mode="overwrite")
+        write_csv(df, f"{folder}/{name}", mode)
     return {
         name: read_csv(df.sparkSession, f"{folder}/{name}", df.schema)
         for name, df in tables.items()

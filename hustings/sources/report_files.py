@@ -9,7 +9,7 @@ from hustings.sources.csv_files import export_tables
 
 
 def export_trend_report(snapshots: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
-    """Write every part of the report to its own subfolder, and return the hourly overview."""
+    """Write every part of the report to a new subfolder, and return the hourly overview."""
     report = trend_report(snapshots, entries)
     export_tables(report._asdict(), folder)
     return report.overview

@@ -153,7 +153,8 @@ class LiveTable(PaneJob):
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of their periods."""
         filed = rows.withColumn("period", self._period_of(self.row_time()))
-        replacing_partitions(filed, ["period"]).parquet(f"{self.folder}/table")
+        in_even_files = filed.hint("rebalance", "period")
+        replacing_partitions(in_even_files, ["period"]).parquet(f"{self.folder}/table")
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/table", self.schema)

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings import filesystem
 from hustings.functions.times import DAY, HOUR, MINUTE, shift_time, utc_hour
-from hustings.operators.naive_bayes import NaiveBayes, count_predicted
+from hustings.operators.naive_bayes import count_predicted
 from hustings.operators.polarity import STANCES, train_stance_model
 from hustings.operators.reports import daily_keywords
 from hustings.operators.trends import Windows
+from hustings.sources.models import has_model, load_model, save_model
 from hustings.sources.partitions import read_table, replacing_partitions
 from hustings.sources.snapshots import parse_snapshots
 from hustings.sources.tables import TWEET_SCHEMA
@@ -97,12 +97,12 @@ class ClassifiedTweets(LiveTable):
     schema = "hour timestamp, positive bigint, negative bigint"
 
     def train_once(self, annotated: DataFrame) -> None:
-        """Train and save the model, unless the stream has already run with one."""
-        if not filesystem.exists(self.spark, f"{self.folder}/progress"):
-            train_stance_model(annotated).save(self.folder)
+        """Train and save the model, unless an earlier run has done so."""
+        if not has_model(self.spark, f"{self.folder}/model"):
+            save_model(train_stance_model(annotated), f"{self.folder}/model")
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        model = NaiveBayes.load(self.spark, self.folder)
+        model = load_model(self.spark, f"{self.folder}/model")
         predictions = model.predict(batch.select(utc_hour("ts").alias("pane"), "text"))
         return predictions.groupBy("pane").agg(*count_predicted(STANCES))
 

@@ -19,11 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named:
+        if not in_use or not in_use.startswith(f"{filesystem.qualified(spark, named)}/"):
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hustings-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hustings-"))
     return context.getCheckpointDir()
 
 

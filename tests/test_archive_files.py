@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings import filesystem
 from hustings.plans import raw_files
+from hustings.plans.archive import monthly_file_summary
 from hustings.sources.archive import parse_lines, read_comments
 from hustings.sources.comment_store import CommentStore
 from hustings.sources.lines import read_numbered_lines
@@ -96,6 +97,11 @@ def test_comments_from_a_file_a_list_or_a_pattern(spark, archive):
         read_comments(spark, may, strict=True).collect()
 
 
+def test_a_summary_straight_from_files(spark, odd_data, archive):
+    summary = monthly_file_summary(spark, odd_data, files=[f"{archive}/*/RC_*"])
+    assert_rows(summary.drop("path"), [(2, 2, "ann:2 lee:2"), (3, 2, "ann:3 lee:3")])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 700)
     configure("spark.sql.files.openCostInBytes", 1)

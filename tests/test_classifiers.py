@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from hustings.operators import polarity
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.splits import assign_folds, split_by_class
-from hustings.plans import classifiers
+from hustings.plans import classifiers, raw_files
+from hustings.sources.models import load_model, save_model
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import evaluate
 
@@ -37,8 +38,10 @@ def test_folds_of_a_class_that_spans_many_partitions(spark, as_if_large):
 
 def test_a_model_worked_by_hand_survives_saving(spark, tmp_path):
     rows = [("pos", "good fun"), ("pos", "Good good"), ("neg", "bad"), ("neg", "bad fun")]
-    NaiveBayes.train(spark.createDataFrame(rows, EXAMPLES), ["pos", "neg"]).save(str(tmp_path))
-    model = NaiveBayes.load(spark, str(tmp_path))
+    for version in (rows[:1], rows):
+        examples = spark.createDataFrame(version, EXAMPLES)
+        save_model(NaiveBayes.train(examples, ["pos", "neg"]), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
 
     assert_rows(
         model.likelihoods().where(F.col("feature") == "good"),
@@ -97,7 +100,8 @@ def test_polarity_model_on_held_out_texts(spark, large_sample_data, tmp_path):
     assert (correct - largest_class) / len(rows) > 0.3
 
     texts = spark.createDataFrame([("1", "A great success"), ("-1", "A TERRIBLE mess")], EXAMPLES)
-    scored = polarity.load_polarity_model(spark, str(tmp_path)).predict(texts)
+    texts.write.parquet(f"{tmp_path}/texts")
+    scored = raw_files.classify_texts(spark, str(tmp_path), f"{tmp_path}/texts")
     assert_rows(scored.select("label", "predicted"), [("1", "1"), ("-1", "-1")])
 
 

@@ -5,9 +5,10 @@ import logging
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from hustings.plans import archive, communities, raw_files, sentiment
+from hustings.plans import archive, communities, labels, raw_files, sentiment
 from hustings.sources.csv_files import load_labeled_csv, read_csv, write_csv
 from hustings.sources.lines import read_lines
 from hustings.sources.snapshots import load_snapshots, read_snapshots, write_snapshots
@@ -165,6 +166,13 @@ def test_saving_a_subset_again_replaces_it_and_nothing_else(spark, odd_data, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_labelling_sheet_is_never_written_over(spark, odd_data, tmp_path):
+    output = write_files(tmp_path, {"sheet/annotated.csv": "position,body,label\n0,x,1\n"})
+    with pytest.raises(AnalysisException, match="already exists"):
+        labels.labeling_sample_export(spark, odd_data, output=output)
+    assert (tmp_path / "sheet/annotated.csv").exists()
+
+
 def test_exporting_again_replaces_both_sheets(spark, odd_data, as_if_large, tmp_path):
     archive.candidate_csv_export(spark, odd_data, output=str(tmp_path))
     export = archive.candidate_csv_export(spark, odd_data, years=[2012], k=1, output=str(tmp_path))
