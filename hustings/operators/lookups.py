@@ -6,6 +6,7 @@ A larger one is joined to the distinct texts, and the result is joined back to t
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
@@ -37,11 +38,12 @@ def inline_lookup(table: DataFrame, key: str, max_rows: int) -> Callable[[Column
     if rows is None:
         return None
     # Spark searches a map entry by entry, so the entries are dealt into many tiny maps by hash.
-    buckets: list[dict] = [{} for _ in range(len(rows) + 1)]
+    # With slots to spare, most unknown keys end at a null.
+    slots, buckets = 3 * len(rows) + 1, defaultdict(dict)
     for code, word, value in rows:
-        buckets[code % len(buckets)][word] = value.asDict()
-    maps = constant(buckets, ArrayType(MapType(StringType(), values)))
-    return lambda word: F.get(maps, F.pmod(F.hash(word), F.lit(len(buckets))))[word]
+        buckets[code % slots][word] = value.asDict()
+    maps = constant([*map(buckets.get, range(slots))], ArrayType(MapType(StringType(), values)))
+    return lambda word: F.get(maps, F.pmod(F.hash(word), F.lit(slots)))[word]
 
 
 def join_by_text(df: DataFrame, text: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:

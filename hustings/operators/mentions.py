@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.expressions import string_table
+from hustings.functions.text import matches
 from hustings.functions.times import opens_year, utc_month
 from hustings.operators.filters import within_years
 from hustings.operators.lookups import TEXT_KEY, collect_if_small, join_by_text
@@ -53,8 +54,7 @@ def _join_names(comments: DataFrame, candidates: DataFrame) -> DataFrame:
     """Find any number of names by joining their first characters to a body's substrings."""
     shortest = F.least(F.min(F.length("candidate")), F.lit(MAX_JOIN_KEY_LENGTH))
     width = candidates.agg(shortest).first()[0]
-    starts = F.sequence(F.lit(1), F.length("body") + 1)
-    substrings = F.array_distinct(F.transform(starts, lambda at: F.substring("body", at, width)))
+    substrings = F.array_distinct(matches("body", f"(?s)(?=(.{{{width}}}))", 1))
     names = candidates.select("candidate", F.substring("candidate", 1, width).alias("_opening"))
     return (
         comments.withColumn("_opening", F.explode(substrings))

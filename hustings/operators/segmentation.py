@@ -36,3 +36,11 @@ def tokenized_sentences(documents: DataFrame) -> DataFrame:
     cut = split_sentences(documents).withColumn("sentence", word_punct_tokens("sentence"))
     summary = {"n_tokens": F.size("sentence"), "tokens": F.array_join("sentence", " ")}
     return cut.withColumns(summary).drop("sentence")
+
+
+def segment_corpus(documents: DataFrame, level: str) -> DataFrame:
+    """Replace `text` by one row per `paragraph`, tokenized `sentence` or `token`."""
+    levels = {"paragraph": split_paragraphs, "sentence": tokenized_sentences, "token": split_tokens}
+    if level not in levels:
+        raise ValueError(f"The level must be one of {list(levels)}, not {level!r}")
+    return levels[level](documents)

@@ -43,6 +43,8 @@ class Lexicon:
         return df.withColumn("tone", F.aggregate(passages, F.lit(0).cast("bigint"), add_passage))
 
     def _tone(self, tokens: Column) -> Column:
+        """Fold over the tokens; `reach` says for how many more of them the last negator holds."""
+
         def read(state: Column, entry: Column) -> Column:
             negated = state["reach"] > 0
             weight = F.coalesce(entry["weight"], F.lit(0))
@@ -54,7 +56,7 @@ class Lexicon:
             )
             return F.when(entry.isNotNull() | negated, following).otherwise(state)
 
-        entries = F.transform(F.transform(tokens, lambda token: F.lower(token)), self._lookup)
+        entries = F.transform(tokens, lambda token: self._lookup(F.lower(token)))
         return F.aggregate(entries, F.expr("struct(0L AS tone, 0 AS reach)"), read)["tone"]
 
     def _join_tone(self, df: DataFrame, passages: Column, tokenizer: Tokenizer) -> DataFrame:

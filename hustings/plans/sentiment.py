@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.text import clean_for_scoring
 from hustings.functions.times import utc_day, utc_month
 from hustings.functions.tweets import place_label
 from hustings.operators.external_scoring import (
@@ -110,8 +111,9 @@ def external_scorer_batches(
 ) -> DataFrame:
     """Score all comments and saved tweet texts through a scorer of your own, in batches.
 
-    Gives each text's `source`, its `origin` there (a comment id, or file and line), the `score`
-    and whether the scorer answered (`scored`). Without a `scorer`, `cue_word_scorer` is used.
+    Gives each `text` as sent, its `source`, its `origin` there (a comment id, or file and line),
+    the `score`, and whether the scorer answered (`scored`). Tweets are sent without their symbols.
+    Without a `scorer`, the minimal `cue_word_scorer` is used.
     """
     tables = Tables(spark, data)
     comments = tables.comments().select(
@@ -122,7 +124,7 @@ def external_scorer_batches(
     tweets = (
         parse_counted_lines(tables.read("snapshot_lines"))
         .where(F.col("kind") == "tweets")
-        .select(F.lit("snapshots"), F.concat_ws(":", "path", "line_no"), "item")
+        .select(F.lit("snapshots"), F.concat_ws(":", "path", "line_no"), clean_for_scoring("item"))
     )
     texts = comments.union(tweets)
     return score_externally(texts, "text", scorer or cue_word_scorer(), batch_size, default)

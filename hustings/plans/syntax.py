@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators import pos
 from hustings.operators.context_tagger import context_tag_counts
-from hustings.operators.segmentation import tokenized_sentences
+from hustings.operators.segmentation import segment_corpus
 from hustings.plans.study import COMMUNITY, TARGET, community_mentions, target_comments
 from hustings.sources.tables import Tables
 from hustings.workspace import spread
 
 
-def corpus_segmentation(spark: SparkSession, data: str) -> DataFrame:
-    """Every sentence of the corpus with its tokens, numbered by file and paragraph."""
+def corpus_segmentation(spark: SparkSession, data: str, *, level: str = "sentence") -> DataFrame:
+    """The corpus by `paragraph`, `sentence` or `token`, with the position of each in its file."""
     documents = spread(Tables(spark, data).read("corpus_files"))
-    return tokenized_sentences(documents.select("file_id", "text"))
+    return segment_corpus(documents.select("file_id", "text"), level)
 
 
 def comment_pos_tagging(

@@ -16,7 +16,6 @@ from hustings.sources.archive import BLANK, MONTHLY_FILE, RECORD, REJECTED, file
 from hustings.sources.lines import read_lines
 from hustings.sources.partitions import read_table, replacing_partitions
 from hustings.sources.tables import COMMENT_SCHEMA, with_comment_time
-from hustings.workspace import task_count
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +70,8 @@ class MonthlyTable:
             # task few months to write, and a large month many tasks.
             piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
             wanted = lines.where(file_month().isin(pending))
-            self._load(wanted.repartition(task_count(self._spark), "path", piece), pending, strict)
+            tasks = max(self._spark.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
+            self._load(wanted.repartition(tasks, "path", piece), pending, strict)
         return pending
 
     def _pending(self, present: Iterable[str], wanted: Collection[str] | None) -> list[str]:

@@ -21,7 +21,6 @@ from hustings.operators.trends import KINDS
 from hustings.sources.commits import FileTable
 from hustings.sources.lines import Paths, read_lines
 from hustings.sources.partitions import replacing_partitions
-from hustings.workspace import task_count
 
 logger = logging.getLogger(__name__)
 
@@ -80,8 +79,10 @@ def write_snapshots(snapshots: DataFrame, root: str) -> None:
     order = ["window_ms", "kind", F.desc("n"), "item"]
     ending = F.when(F.col("kind") == "tweets", " ").otherwise("")
     line = F.concat(on_one_line("item"), F.lit("\t"), F.col("n").cast("string"), ending)
+    # Left to merge small partitions, Spark would have one task create hundreds of folders.
+    cores = snapshots.sparkSession.sparkContext.defaultParallelism
     lines = (
-        rows.repartitionByRange(task_count(snapshots.sparkSession), *order)
+        rows.repartitionByRange(cores, *order)
         .sortWithinPartitions("kind", *order)
         .select("kind", "window_ms", line)
     )

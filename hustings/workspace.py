@@ -60,8 +60,3 @@ def spread(df: DataFrame) -> DataFrame:
     if 0 < 2 * splits <= cores:
         return df.repartition(min(cores, MAX_TASKS_PER_SPLIT * splits))
     return df
-
-
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds slow work and must not be merged by size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

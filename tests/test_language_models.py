@@ -25,7 +25,7 @@ def test_blank_parts_are_dropped_before_numbering(spark):
     rows = [(1, "\n\nHi. Go!?\r\n \r\n\nOk. "), (2, " ")]
     files = spark.createDataFrame(rows, "file int, text string")
     assert_rows(
-        segmentation.split_tokens(files),
+        segmentation.segment_corpus(files, "token"),
         [
             (1, 1, 1, 1, "Hi"),
             (1, 1, 1, 2, "."),
