@@ -1,7 +1,7 @@
-"""Two ways to bring a lookup table to a large table of texts.
+"""Ways to bring a lookup table to a large table of texts or words.
 
-A table whose size has been checked travels inside the plan, and the texts are never shuffled.
-A larger one is joined to the distinct texts, and the result is joined back to the rows.
+A table whose size has been checked is sent to every task, and the texts are never shuffled.
+Each such shortcut has a counterpart that joins a table of any size, with the same result.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from hustings.functions.text import fingerprint
 from hustings.workspace import stage
 
 TEXT_KEY = "_text_key"
+MAX_BROADCAST_ROWS = 500_000
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
@@ -46,6 +47,23 @@ def inline_lookup(table: DataFrame, key: str, max_rows: int) -> Callable[[Column
     return lambda word: F.get(maps, F.pmod(F.hash(word), F.lit(slots)))[word]
 
 
+def join_vocabulary(
+    words: DataFrame, vocabulary: DataFrame, keys: list[str], frequency: Column
+) -> DataFrame:
+    """Left-join word occurrences to a vocabulary that grows with the data.
+
+    A vocabulary too large to broadcast is split by its `frequency`. The common words, which are
+    the hot keys and most of the occurrences, are broadcast; only the rare ones are shuffled.
+    """
+    size, total = vocabulary.agg(F.count("*"), F.sum(frequency)).first()
+    if size <= MAX_BROADCAST_ROWS:
+        return words.join(F.broadcast(vocabulary), keys, "left")
+    # Fewer than n entries can each have more than one n-th of the total.
+    common = F.broadcast(vocabulary.where(frequency > total / MAX_BROADCAST_ROWS))
+    rare = words.join(common, keys, "left_anti").join(vocabulary, keys, "left")
+    return words.join(common, keys).unionByName(rare)
+
+
 def join_by_text(df: DataFrame, text: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add columns that depend on the text alone, working them out once per distinct text.
 

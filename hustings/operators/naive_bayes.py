@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.expressions import constant_table
 from hustings.functions.text import TEXT_MARKER, Tokenizer, presence_features, with_text_marker
+from hustings.operators.lookups import join_vocabulary
 from hustings.operators.ranking import most_first, top_k
 from hustings.workspace import stage
 
@@ -56,11 +57,8 @@ def _classify(
     kept = texts.drop(text).columns
     # Rows are told apart by their content. Generated row numbers could change when a task reruns.
     digest = {"_high": F.xxhash64(text), "_low": F.xxhash64(F.lit(1), text)}
-    evidence = (
-        texts.withColumns(digest)
-        .select(*kept, *digest, _explode_features(text, featurizer))
-        .join(counts, counts.drop("texts").columns, "left")
-    )
+    features = texts.withColumns(digest).select(*kept, *digest, _explode_features(text, featurizer))
+    evidence = join_vocabulary(features, counts, counts.drop("texts").columns, F.array_max("texts"))
 
     having = [F.col("texts")[index] for index in range(len(labels))]
     copies = F.count_if(F.col("feature") == TEXT_MARKER)

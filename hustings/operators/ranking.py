@@ -18,6 +18,7 @@ def most_first(measure: Column | str, item: str) -> Order:
 def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows, with their `rank` in front."""
     leaders = df.orderBy(*order).limit(k)
+    # This window holds only those k rows.
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 

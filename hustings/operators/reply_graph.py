@@ -10,20 +10,40 @@ from hustings.workspace import stage
 SPAN_GROWTH = 4
 
 
+def _thread_nodes(comments: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The comments with their parent as `beyond`, and the candidates they name at `depths` 0.
+
+    Unanswered replies to the same comment are merged into one node of several `posts`, which
+    takes the width out of a wide thread before any join on parents.
+    """
+    parents = comments.groupBy("id").agg(F.min("parent_id").alias("beyond"))
+    named = mentions.groupBy("id").agg(F.sort_array(F.collect_set("candidate")).alias("names"))
+    answered = comments.select(F.col("parent_id").alias("answered_id")).distinct()
+    at_depth_zero = F.map_from_arrays("names", F.transform("names", lambda _: F.lit(0)))
+    return (
+        parents.join(named, "id", "left")
+        .dropna(how="all", subset=["beyond", "names"])
+        .join(answered, F.col("id") == F.col("answered_id"), "left")
+        .groupBy("beyond", "names", "answered_id")
+        .agg(F.min("id").alias("id"), F.count("*").alias("posts"))
+        .select("id", "posts", "beyond", at_depth_zero.alias("depths"))
+    )
+
+
 def _look_further(nodes: DataFrame, span: int) -> DataFrame:
     """Widen each comment's view of its ancestors from `span` levels to `SPAN_GROWTH` times that.
 
     `depths` maps the candidates in view to their distance, and `beyond` is the first ancestor
     out of view. A comment with neither can't pass anything on, and is dropped.
     """
-    ancestors = nodes.toDF("ancestor", "further", "inherited")
+    ancestors = nodes.select("id", "beyond", "depths").toDF("ancestor", "further", "inherited")
     # Comments whose chain has ended join on their own id. As nulls they would share one task.
     meets = F.expr("coalesce(beyond, id) = ancestor AND beyond IS NOT NULL")
     for hop in range(1, SPAN_GROWTH):
         nearest = f"(name, own, theirs) -> coalesce(own, theirs + {hop * span})"
         merged = f"map_zip_with(coalesce(depths, map()), inherited, {nearest})"
         nodes = nodes.join(ancestors, meets, "left").selectExpr(
-            "id", "further AS beyond", f"coalesce({merged}, depths) AS depths"
+            "id", "posts", "further AS beyond", f"coalesce({merged}, depths) AS depths"
         )
     return nodes.dropna(how="all", subset=["beyond", "depths"])
 
@@ -34,10 +54,7 @@ def reply_reach(comments: DataFrame, mentions: DataFrame) -> DataFrame:
     `comments` gives `id` and `parent_id`, and `mentions` gives the `id` and `candidate` of the
     comments at depth 0. Pointer jumping makes the number of passes logarithmic in the depth.
     """
-    parents = comments.groupBy("id").agg(F.min("parent_id").alias("beyond"))
-    at_depth_zero = F.map_from_entries(F.collect_set(F.struct("candidate", F.lit(0))))
-    named = mentions.groupBy("id").agg(at_depth_zero.alias("depths"))
-    nodes = stage(parents.join(named, "id", "left").dropna(how="all", subset=["beyond", "depths"]))
+    nodes = stage(_thread_nodes(comments, mentions))
 
     # Depths have no gaps: if the last one in view doesn't occur, no greater one does. This also
     # ends the search where parents form a cycle.
@@ -47,5 +64,5 @@ def reply_reach(comments: DataFrame, mentions: DataFrame) -> DataFrame:
         nodes = stage(_look_further(nodes, span))
         span *= SPAN_GROWTH
 
-    reached = nodes.select(F.explode("depths").alias("candidate", "depth"))
-    return reached.groupBy("candidate", "depth").agg(F.count("*").alias("posts"))
+    reached = nodes.select("posts", F.explode("depths").alias("candidate", "depth"))
+    return reached.groupBy("candidate", "depth").agg(F.sum("posts").alias("posts"))

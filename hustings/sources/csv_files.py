@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,9 @@ def read_csv(
     spark: SparkSession, path: str, schema: str | StructType, line_end: str = "\n"
 ) -> DataFrame:
     """Read CSV files, naming the columns by position whatever their header says."""
-    return spark.read.options(**_DIALECT).csv(path, schema=schema, multiLine=True, lineSep=line_end)
+    # With a null marker that no text equals, only a field without quotes or content is null.
+    reader = spark.read.options(**_DIALECT, nullValue=secrets.token_hex(16))
+    return reader.csv(path, schema=schema, multiLine=True, lineSep=line_end)
 
 
 def export_tables(
@@ -50,11 +53,12 @@ def export_tables(
 
 
 def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet whose first column is the `label` and whose second is the `text`."""
+    """Read a sheet whose first column is the `label` and second the `text`, null if empty."""
     # A sheet that has been through a spreadsheet program often ends its rows in CRLF.
     header = read_lines(spark, path).first()
     line_end = "\r\n" if header and header.line.endswith("\r") else "\n"
-    return read_csv(spark, path, "label double, text string", line_end)
+    sheet = read_csv(spark, path, "label double, text string", line_end)
+    return sheet.withColumn("text", F.nullif("text", F.lit("")))
 
 
 def load_labeled_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -91,6 +91,7 @@ class PaneJob(StreamJob):
         )
         replacing_partitions(partials, ["period", "batch"]).parquet(f"{self.folder}/panes")
         written = self._read_panes(f"period=*/batch={batch_id}")
+        # One value is collected for each pane of time, whatever the number of rows.
         changed = [pane for (pane,) in written.select(F.unix_seconds("pane")).distinct().collect()]
         if changed:
             self.publish(changed)

@@ -21,8 +21,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # No test runs long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC and with summer time, so that any use of the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",

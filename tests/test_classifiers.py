@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.operators import polarity
+from hustings.operators import lookups, polarity
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.splits import assign_folds, split_by_class
 from hustings.plans import classifiers, raw_files
@@ -64,7 +64,9 @@ def test_a_model_worked_by_hand_survives_saving(spark, tmp_path):
     )
 
 
-def test_three_classes_and_long_texts_against_the_formula(spark, as_if_large):
+@pytest.mark.parametrize("broadcast_rows", [3000, lookups.MAX_BROADCAST_ROWS])
+def test_three_classes_against_the_formula(spark, as_if_large, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     random = Random(2)
     labels = ["x", "y", "z"]
     texts = [set(map(str, random.choices(range(6000), k=size))) for size in [0, 5, 50, 3000] * 9]

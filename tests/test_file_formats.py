@@ -39,7 +39,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     random = Random(8)
     pieces = [*',"\\\n\r\t \0#é🙂a\ufeff\u2028', "\r\n", '""', "null"]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(4000)]
-    rows = list(enumerate([*texts, None, "long, " * 100_000]))
+    rows = list(enumerate([*texts, None, "", "long, " * 100_000]))
     sheet = spark.createDataFrame(rows, "position bigint, text string")
     write_csv(sheet, f"{tmp_path}/sheet")
     assert_rows(read_csv(spark, f"{tmp_path}/sheet", sheet.schema), rows)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.operators import lookups
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.plans import archive, communities, estimates, mentions, reports, sentiment, words
@@ -57,9 +58,14 @@ def hot_texts(spark, as_if_large, configure):
     return spark.range(60_000, numPartitions=16).selectExpr("id", text)
 
 
-def test_a_hot_feature_is_split_when_the_model_is_too_large_to_broadcast(hot_texts):
-    model = NaiveBayes.train(hot_texts.withColumn("label", F.lit("a")), ["a", "b"])
-    assert "skew=true" in final_plan(model.predict(hot_texts))
+@pytest.mark.parametrize("seen_in_training", [True, False])
+def test_a_large_models_hot_feature_is_broadcast_or_split(hot_texts, monkeypatch, seen_in_training):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 100)
+    examples = hot_texts if seen_in_training else hot_texts.where(F.col("text") != "good")
+    model = NaiveBayes.train(examples.withColumn("label", F.lit("a")), ["a", "b"])
+    plan = final_plan(model.predict(hot_texts))
+    assert "SortMergeJoin" in plan
+    assert ("skew=true" in plan) != seen_in_training
 
 
 def test_a_hot_text_is_split_when_its_score_is_joined_back(spark, hot_texts):
