@@ -1,7 +1,7 @@
 """The recurring themes of comments, learned without labels.
 
 The model is a mixture of unigrams (Nigam et al., 2000): a comment has one theme, and a theme is
-a distribution over words. For texts this short it separates themes much better than LDA does.
+a distribution over words. That suits short texts better than LDA's mix of themes in each text.
 It is fitted by expectation maximization. Each pass weighs the comments where they lie and
 shuffles only sums per word, so nothing but the model, vocabulary times themes, is collected.
 """

@@ -20,6 +20,7 @@ from hustings.sources.tables import Tables
 from hustings.streaming.feed import read_comment_stream, read_post_stream
 from hustings.streaming.rollups import HourlyKeywords
 from hustings.streaming.stateful import MentionTotals
+from hustings.streaming.trend_stream import TrendStream
 from hustings.streaming.windows import WindowCounts
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -148,6 +149,20 @@ def test_the_trend_stream_writes_snapshots_and_a_readable_log(spark, odd_data, t
     assert_rows(entries, [(shown("2016-04-15 15:00"), 2), (shown("2016-04-15 15:00"), 1)])
 
 
+def test_a_late_tweet_corrects_the_files_of_all_overlapping_windows(spark, tmp_path):
+    windows = Windows(3 * HOUR, HOUR)
+    job = TrendStream(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"], period=HOUR)
+    on_time = tweet("gask #a", "01:30:00") + tweet("gask #a", "05:00:00")
+    for number, content in enumerate([on_time, tweet("gask #a", "03:59:59")]):
+        feed = write_files(tmp_path / "feed", {f"{number}.json": content})
+        job.run(read_post_stream(spark, feed, ["gask"]))
+    counts = {2: 1, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1, 8: 1}
+    assert_rows(
+        job.saved_snapshots().select("window_end", "n"),
+        [(shown(f"2016-04-15 {hour:02}:00"), n) for hour, n in counts.items()],
+    )
+
+
 def test_a_job_with_a_trigger_keeps_running(spark, tmp_path):
     feed = write_files(tmp_path / "feed", {"1.json": tweet("gask wins", "10:00:00", "10:10:00")})
     job = HourlyKeywords(spark, f"{tmp_path}/job")
