@@ -1,11 +1,15 @@
 """The command line and the shared working folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from hustings import cli, workspace
+from hustings.plans.communities import community_ranking
+from hustings.plans.reports import daily_top_keywords
 from tests.comparison import assert_rows
+from tests.helpers import write_files
 
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, odd_data, tmp_path, monkeypatch):
@@ -16,6 +20,22 @@ def test_a_job_runs_with_options_and_saves_its_result(spark, odd_data, tmp_path,
     assert_rows(saved.select("posts", "previous_posts"), [(0, None), (0, 0)])
 
 
+def test_a_data_folder_can_be_built_from_raw_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    # A made-up comment, and a snapshot from 02:00 UTC on 15 April 2016.
+    files = {
+        "RC_2012-05.json": '{"id": 1, "subreddit": "news"}\n',
+        "keywords/k-1460685600000/part-00000": "rally\t4\n",
+    }
+    raw, data = write_files(tmp_path / "raw", files), f"{tmp_path}/data"
+    cli.main(["load_comments", f"{raw}/RC_*", "--save", f"{data}/forum_comments.parquet"])
+    cli.main(["load_lines", f"{raw}/keywords", "--save", f"{data}/snapshot_lines.parquet"])
+
+    assert_rows(community_ranking(spark, data), [(1, "news", 1, 1, 1)])
+    in_chicago = daily_top_keywords(spark, data, zone="America/Chicago")
+    assert_rows(in_chicago, [(date(2016, 4, 14), 1, "rally", 4)])
+
+
 @pytest.mark.parametrize(
     ("command", "name", "value"),
     [

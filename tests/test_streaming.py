@@ -163,6 +163,15 @@ def test_a_late_tweet_corrects_the_files_of_all_overlapping_windows(spark, tmp_p
     )
 
 
+def test_a_tweet_delivered_again_is_captured_once(spark, tmp_path):
+    for number, received in enumerate(["23:00:00", "10:00:01"]):
+        files = {f"{number}.json": tweet("gask wins", "10:00:00", received)}
+        feed = write_files(tmp_path / "feed", files)
+        captured = raw_files.capture_tweets(spark, feed, f"{tmp_path}/job")
+    posted, first_received = shown("2016-04-15 10:00:00"), shown("2016-04-15 10:00:01")
+    assert_rows(captured, [(1, posted, "gask wins", first_received, 2)])
+
+
 def test_a_job_with_a_trigger_keeps_running(spark, tmp_path):
     feed = write_files(tmp_path / "feed", {"1.json": tweet("gask wins", "10:00:00", "10:10:00")})
     job = HourlyKeywords(spark, f"{tmp_path}/job")
