@@ -36,10 +36,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and remove it when the application ends."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet, and remove it when the application ends."""
+    make_folder(spark, path)
+    system, location = _locate(spark, path)
     system.deleteOnExit(location)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove early a folder of this application's `make_temporary_folder`; refuse any other."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    system.delete(location, True)

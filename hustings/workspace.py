@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +14,27 @@ from hustings import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_TASKS_PER_SPLIT = 8
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a `with` block, and restore the caller's afterwards."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out. It then gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -26,7 +44,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hustings-"))
+        folder = f"{tempfile.gettempdir()}/hustings-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -43,15 +63,50 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    # Nothing reads the shuffle files again once their result is in a table.
+    with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+        df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table. Use this for results that are joined next.
 
     Spark then knows the true size: it broadcasts the table only below its broadcast threshold,
     and otherwise shuffles both sides, which lets adaptive execution split the hot keys.
     """
-    path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession, "stage"))
+
+
+class Slot:
+    """A place for one staged table at a time, such as the state of a loop.
+
+    As a context manager, it also gives up its last table at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder: str | None = None
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Stage `df`, which may read the slot's previous table, and then remove that one."""
+        folder = scratch_folder(self._spark, "stage")
+        staged = _written(df, folder)
+        self._clear()
+        self._folder = folder
+        return staged
+
+    def _clear(self) -> None:
+        if self._folder:
+            filesystem.remove_temporary_folder(self._spark, self._folder)
+            self._folder = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._clear()
 
 
 def spread(df: DataFrame) -> DataFrame:
