@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def existing(spark: SparkSession, root: str, subfolders: Sequence[str]) -> list[str]:
+    """Those of the nested `subfolders`, like `a/b`, that exist. `root` itself is not listed."""
+    return matching(spark, f"{root}/{{{','.join(subfolders)}}}") if subfolders else []
+
+
+def files_below(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The files at any depth whose names match a glob pattern, sorted."""
+    found, level = [], folder
+    while matching(spark, f"{level}/*"):
+        found += matching(spark, f"{level}/{name_pattern}")
+        level += "/*"
+    return sorted(found)
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Make a 64-bit integer the content of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.writeLong(number)
+
+
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """What `write_number` wrote; None if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readLong()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that must not exist yet."""
     system, location = _locate(spark, path)

@@ -44,6 +44,17 @@ def utc_day(time: Time) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The start of a date in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY)
+
+
+def local_hour(time: Time, zone: str) -> Column:
+    """When the hour of a time zone began, which for some zones is not on a UTC hour."""
+    into_hour = F.pmod(F.unix_micros(F.from_utc_timestamp(time, zone)), F.lit(HOUR * 1_000_000))
+    return F.timestamp_micros(F.unix_micros(time) - into_hour)
+
+
 def local_day(time: Time, zone: str) -> Column:
     """The date in a time zone such as `America/Chicago`."""
     return utc_day(F.from_utc_timestamp(time, zone))
@@ -77,8 +88,9 @@ def _twelve_hour_clock(time: Time) -> Column:
     return F.format_string("%d%s", (hour + 11) % 12 + 1, F.when(hour < 12, "am").otherwise("pm"))
 
 
-def hour_ending_label(time: Time) -> Column:
-    """The UTC hour that ends at `time`, for readers: `Apr 15 11am-12pm`."""
-    start = shift_time(time, -HOUR)
-    day = F.date_format(utc_day(start), "MMM dd")
-    return F.format_string("%s %s-%s", day, _twelve_hour_clock(start), _twelve_hour_clock(time))
+def hour_ending_label(time: Time, zone: str = "UTC", dated_by_end: bool = False) -> Column:
+    """The hour that ends at `time`, for readers in a time zone: `Apr 15 11am-12pm`."""
+    end = F.from_utc_timestamp(time, zone)
+    start = shift_time(end, -HOUR)
+    day = F.date_format(utc_day(end if dated_by_end else start), "MMM dd")
+    return F.format_string("%s %s-%s", day, _twelve_hour_clock(start), _twelve_hour_clock(end))

@@ -55,14 +55,17 @@ class Windows:
         end = F.timestamp_seconds(F.col("window_end") * self.slide)
         return numbered.withColumn("window_end", end)
 
+    def ends_between(self, after: int, until: int) -> range:
+        """The window ends later than `after` and not later than `until`, in epoch seconds."""
+        return range(after - after % self.slide + self.slide, until + 1, self.slide)
+
     def ends_holding(self, panes: Iterable[int]) -> set[int]:
         """The ends of the windows that hold any of these panes, all in epoch seconds."""
-        return {
-            end
-            for pane in panes
-            for end in range(pane - pane % self.slide, pane + self.length + 1, self.slide)
-            if end > pane
-        }
+        return {end for pane in panes for end in self.ends_between(pane, pane + self.length)}
+
+    def panes_in(self, ends: Iterable[int]) -> set[int]:
+        """The panes of the windows with these ends, all in epoch seconds."""
+        return {pane for end in ends for pane in range(end - self.length, end, self.pane_length)}
 
     def totals(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """Add up pane counts per `window_end` and key."""

@@ -15,7 +15,6 @@ from hustings.operators import reports, trends
 from hustings.operators.filters import filter_tracked
 from hustings.operators.trends import Windows
 from hustings.plans.study import TERMS, YEARS, lexicon
-from hustings.sources.partitions import read_table
 from hustings.sources.report_files import export_trend_report
 from hustings.sources.stopwords import tweet_stopwords
 from hustings.sources.tables import Tables, with_comment_time
@@ -184,13 +183,14 @@ def stream_closed_windows(
     max_delay: int = 10 * MINUTE,
     output: str | None = None,
 ) -> DataFrame:
-    """Append each window's final trend counts to a table, once the watermark has passed it."""
-    folder = _folder(spark, output)
-    counts = stateful.closed_window_counts(
-        _tweets(spark, data, terms), Windows(), _stopwords(spark, data, terms), max_delay
+    """Write each window's final trend counts once, `max_delay` seconds after its end.
+
+    Tweets that come later than that are kept in the subfolder `late`.
+    """
+    job = windows.FinalWindows(
+        spark, _folder(spark, output), stopwords=_stopwords(spark, data, terms), max_delay=max_delay
     )
-    stateful.append_to_table(counts, folder).awaitTermination()
-    return read_table(spark, f"{folder}/table", windows.WindowCounts.schema)
+    return job.refreshed(_tweets(spark, data, terms))
 
 
 def stream_hourly_keywords(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hustings import filesystem
+from hustings.workspace import session_settings
 
 
 def replacing_partitions(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
@@ -16,6 +18,17 @@ def replacing_partitions(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     return df.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def on_all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Keep Spark from merging a small shuffle, as one task would then create all the folders."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
+def replace_evenly(df: DataFrame, by: Sequence[str], path: str) -> None:
+    """Replace Parquet partitions. A small one becomes one file, and a large one gets many tasks."""
+    with on_all_cores(df.sparkSession):
+        replacing_partitions(df.hint("rebalance", *by), by).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

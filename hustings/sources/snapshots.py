@@ -10,19 +10,15 @@ The second is the one written, since Spark can replace such a folder when late t
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.expressions import computed_once
+from hustings.functions.expressions import computed_once, constant_table
 from hustings.functions.text import first_match, on_one_line
 from hustings.operators.trends import KINDS
 from hustings.sources.commits import FileTable
 from hustings.sources.lines import Paths, read_lines
-from hustings.sources.partitions import replacing_partitions
-
-logger = logging.getLogger(__name__)
+from hustings.sources.partitions import on_all_cores, replacing_partitions
 
 SNAPSHOT_SCHEMA = "path string, kind string, window_end timestamp, item string, n bigint"
 
@@ -73,20 +69,20 @@ def read_snapshots(spark: SparkSession, roots: Paths) -> DataFrame:
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
     """Write or replace a folder per kind and window, with the largest counts first.
 
-    A large window is cut into several files, whose names keep that order.
+    A large window is cut into several files, whose names keep that order. Sorting reads
+    `snapshots` twice, so they should be stored.
     """
     rows = snapshots.select("kind", F.unix_millis("window_end").alias("window_ms"), "item", "n")
     order = ["window_ms", "kind", F.desc("n"), "item"]
     ending = F.when(F.col("kind") == "tweets", " ").otherwise("")
     line = F.concat(on_one_line("item"), F.lit("\t"), F.col("n").cast("string"), ending)
-    # Left to merge small partitions, Spark would have one task create hundreds of folders.
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
     lines = (
-        rows.repartitionByRange(cores, *order)
+        rows.repartitionByRange(*order)
         .sortWithinPartitions("kind", *order)
         .select("kind", "window_ms", line)
     )
-    replacing_partitions(lines, ["kind", "window_ms"]).text(root)
+    with on_all_cores(lines.sparkSession):
+        replacing_partitions(lines, ["kind", "window_ms"]).text(root)
 
 
 def snapshot_table(spark: SparkSession, root: str) -> FileTable:
@@ -95,7 +91,12 @@ def snapshot_table(spark: SparkSession, root: str) -> FileTable:
 
 
 def load_snapshots(lines: DataFrame, root: str) -> int:
-    """Load snapshot files into the `snapshot_table`. Returns the number of lines skipped."""
+    """Load snapshot files into the `snapshot_table`. Returns the number of lines skipped.
+
+    Each load adds its numbers of `loaded` and `skipped` lines to the table `loads` below `root`.
+    """
     read, loaded = snapshot_table(lines.sparkSession, root).load(lines, parse_snapshots(lines))
-    logger.info("Loaded %d snapshot rows and skipped %d lines", loaded, read - loaded)
+    counts = (F.lit(count).cast("bigint") for count in (loaded, read - loaded))
+    report = constant_table(lines.sparkSession, F.current_timestamp(), *counts)
+    report.toDF("loaded_at", "loaded", "skipped").write.parquet(f"{root}/loads", mode="append")
     return read - loaded

@@ -5,24 +5,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hustings.operators.filters import filter_tracked
+from hustings.functions.expressions import computed_once
+from hustings.functions.predicates import has_any_word
+from hustings.functions.text import has_content
 from hustings.sources.archive import parse_comments
-from hustings.sources.lines import file_stream, stream_lines
+from hustings.sources.lines import file_path, file_stream, stream_lines
 from hustings.sources.tables import TWEET_SCHEMA
 
+MALFORMED = "malformed"
+
 
 def read_post_stream(
     spark: SparkSession, folder: str, terms: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
     """The tweets with a tracked term, from JSON-lines files with times in ISO 8601.
 
-    Lines without an id or without their two times, malformed ones included, are no tweets.
+    A line that isn't blank but lacks an id or one of its two times is no tweet. It is passed on
+    with its `path` and `line` in the column `MALFORMED`, and every job puts it in quarantine.
     """
-    reader = file_stream(spark).schema(TWEET_SCHEMA).option("timeZone", "UTC")
+    reader = file_stream(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return filter_tracked(reader.json(folder).dropna(subset=["id", "ts", "received_at"]), terms)
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    origin = F.struct(file_path(), F.col("value").alias("line")).alias("origin")
+    tweet = computed_once(F.from_json("value", TWEET_SCHEMA, {"timeZone": "UTC"})).alias("tweet")
+    incomplete = F.isnull("tweet.id") | F.isnull("tweet.ts") | F.isnull("tweet.received_at")
+    return (
+        lines.where(has_content("value"))
+        .select(origin, tweet)
+        .where(incomplete | has_any_word("tweet.text", terms))
+        .select("tweet.*", F.when(incomplete, F.col("origin")).alias(MALFORMED))
+    )
 
 
 def read_comment_stream(spark: SparkSession, folder: str) -> DataFrame:

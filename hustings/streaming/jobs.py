@@ -1,40 +1,28 @@
 """What the streaming jobs share: saved progress, and results that late rows can still correct.
 
 A watermark bounds Spark's state by dropping late rows, and without one the state grows forever.
-These jobs must count every row however late, so they keep their state in files instead. Each
-micro-batch is reduced to partial aggregates per time pane, which are saved under the batch's id.
-The results that draw on those panes are then computed again and replace their partitions.
+These jobs must count every row however late, so they keep their state in files instead: one merged
+aggregate for each pane of time. A micro-batch is merged into the panes that it has rows for, and
+only the results that draw on those panes are computed again and replace their partitions.
 
-A replayed batch writes the same partials to the same place, and results are a function of the
-partials alone. So a job can be stopped at any moment without losing or doubling a row.
+So a batch's cost doesn't depend on how many came before it. A replayed batch starts from the same
+panes as the first time, so a job can be stopped at any moment without losing or doubling a row.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from hustings import filesystem
-from hustings.functions.times import DAY, floor_time
-from hustings.sources.partitions import empty_table, read_table, replacing_partitions
-from hustings.workspace import spread
-
-
-def with_progress(writer: DataStreamWriter, folder: str, trigger: str | None) -> DataStreamWriter:
-    """Save progress below `folder`, and run at an interval or else just through what is there."""
-    timing = {"processingTime": trigger} if trigger else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**timing)
-
-
-def among(column: str, numbers: Iterable[int]) -> Column:
-    """`isin` for an SQL expression and many integers, built in one call instead of one each."""
-    return F.expr(f"{column} IN ({', '.join(str(int(number)) for number in sorted(numbers))})")
+from hustings.sources.partitions import read_table, replace_evenly, replacing_partitions
+from hustings.streaming.feed import MALFORMED
+from hustings.streaming.saved_state import SavedPanes, among
+from hustings.workspace import Slot, spread
 
 
 @dataclass
@@ -54,8 +42,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Start, or continue from the saved progress. `trigger` is an interval like `1 minute`."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.process)
-        return with_progress(writer, self.folder, trigger).start()
+        timing = {"processingTime": trigger} if trigger else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(self._receive)
+        return writer.trigger(**timing).start(checkpointLocation=f"{self.folder}/progress")
 
     def run(self, stream: DataFrame, trigger: str | None = None) -> None:
         """`start` and wait: until stopped, or without a trigger until all input is processed."""
@@ -66,96 +55,91 @@ class StreamJob(ABC):
         self.run(stream, trigger)
         return self.read()
 
+    def set_aside(self, rows: DataFrame, subfolder: str, batch_id: int) -> None:
+        """Keep rows that the job doesn't count, once however often their batch is replayed."""
+        numbered = rows.withColumn("batch", F.lit(batch_id))
+        replacing_partitions(numbered, ["batch"]).parquet(f"{self.folder}/{subfolder}")
+
+    def quarantine(self) -> DataFrame:
+        """The `path` and `line` of the feed's malformed lines."""
+        return read_table(self.spark, f"{self.folder}/quarantine", "path string, line string")
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        if MALFORMED in batch.columns:
+            malformed = batch.where(F.col(MALFORMED).isNotNull()).select(f"{MALFORMED}.*")
+            self.set_aside(malformed, "quarantine", batch_id)
+            batch = batch.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+        self.process(batch, batch_id)
+
 
 @dataclass(kw_only=True)
-class PaneJob(StreamJob):
-    """A job whose state is partial aggregates, filed by the `period` (in seconds) of their pane.
+class LiveTable(StreamJob):
+    """A Parquet table that a stream keeps current, with a partition for each `period`.
 
-    A batch reads only the periods near its own rows, so its cost doesn't grow with the history.
+    Panes and periods are named by epoch seconds. Unless a subclass says otherwise, each pane makes
+    up one period.
     """
 
-    period: int = DAY
     pane_schema: ClassVar[str]
+    schema: ClassVar[str]
+    period_column: ClassVar[str] = "pane"
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
         """Reduce a batch to rows of `pane_schema`, which includes the timestamp `pane`."""
 
     @abstractmethod
-    def publish(self, changed: list[int]) -> None:
-        """Renew the results that draw on the `changed` panes, given in epoch seconds."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        partials = self.summarize(spread(batch)).withColumns(
-            {"period": self._period_of("pane"), "batch": F.lit(batch_id)}
-        )
-        replacing_partitions(partials, ["period", "batch"]).parquet(f"{self.folder}/panes")
-        written = self._read_panes(f"period=*/batch={batch_id}")
-        # One value is collected for each pane of time, whatever the number of rows.
-        changed = [pane for (pane,) in written.select(F.unix_seconds("pane")).distinct().collect()]
-        if changed:
-            self.publish(changed)
-
-    def panes(self, spans: Iterable[tuple[int, int]] | None = None) -> DataFrame:
-        """The saved partials: all, or those of the periods that hold these first and last times."""
-        if spans is None:
-            return read_table(self.spark, f"{self.folder}/panes", self.pane_schema)
-        return self._read_panes(f"period={{{','.join(map(str, self._periods_in(spans)))}}}")
-
-    def _read_panes(self, pattern: str) -> DataFrame:
-        folders = filesystem.matching(self.spark, f"{self.folder}/panes/{pattern}")
-        if not folders:
-            return empty_table(self.spark, self.pane_schema)
-        return self.spark.read.schema(self.pane_schema).parquet(*folders, recursiveFileLookup=True)
-
-    def period_start(self, time: Column | str) -> Column:
-        """The start of the period that holds `time`."""
-        return floor_time(time, self.period)
-
-    def _period_of(self, time: Column | str) -> Column:
-        return F.unix_seconds(self.period_start(time))
-
-    def _periods_in(self, spans: Iterable[tuple[int, int]]) -> set[int]:
-        return {
-            start
-            for first, last in spans
-            for start in range(first - first % self.period, last + 1, self.period)
-        }
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        """Combine the summaries of several batches into one."""
 
-
-@dataclass(kw_only=True)
-class LiveTable(PaneJob):
-    """A Parquet table that a stream keeps current, one `period` of its rows at a time."""
-
-    schema: ClassVar[str]
-
-    @abstractmethod
     def finish(self, panes: DataFrame) -> DataFrame:
-        """Merge partials into rows of `schema`."""
+        """Turn whole panes into rows of `schema` with their `period_column`."""
+        return panes
 
-    @abstractmethod
-    def row_time(self) -> Column:
-        """The time that a finished row is filed under."""
+    def due_periods(self, batch: DataFrame, batch_id: int, changed: set[int]) -> set[int]:
+        """The periods to write after a batch that has rows for the `changed` panes."""
+        return changed
 
-    def reach(self) -> int:
-        """How many seconds before its `row_time` a row's earliest pane can start."""
-        return 0
+    def panes_of(self, periods: set[int]) -> set[int]:
+        """The panes that these periods draw on."""
+        return periods
 
-    def publish(self, changed: list[int]) -> None:
-        panes, stale = self.stale_rows(changed)
-        self.replace(self.finish(panes).where(stale))
+    def publish(self, panes: DataFrame, periods: set[int]) -> None:
+        """Write these periods, given all their panes."""
+        self.replace(self.within(self.finish(panes), periods))
 
-    def stale_rows(self, changed: list[int]) -> tuple[DataFrame, Column]:
-        """The partials needed to renew all affected periods, and a test for those periods' rows."""
-        periods = self._periods_in((pane, pane + self.reach()) for pane in changed)
-        needed = self.panes((start - self.reach(), start + self.period - 1) for start in periods)
-        return needed, self._period_of(self.row_time()).isin(periods)
+    @property
+    def saved_panes(self) -> SavedPanes:
+        """The job's state."""
+        return SavedPanes(self.spark, f"{self.folder}/panes", self.pane_schema)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        saved = self.saved_panes
+        with Slot(self.spark) as slot:
+            panes = slot.stage(self.summarize(spread(batch)))
+            # One value is collected for each pane of time, whatever the number of rows.
+            starts = panes.select(F.unix_seconds("pane")).distinct().collect()
+            changed = {start for (start,) in starts}
+            periods = self.due_periods(batch, batch_id, changed)
+
+            copies = saved.newest(changed | self.panes_of(periods), before_batch=batch_id)
+            outdated = {pane: copy for pane, copy in copies.items() if pane in changed}
+            if outdated:
+                panes = slot.stage(self.merge(panes.unionByName(saved.read(outdated))))
+            if changed:
+                saved.write(panes, batch_id, spared=outdated)
+            if periods:
+                unchanged = {pane: copy for pane, copy in copies.items() if pane not in changed}
+                self.publish(panes.unionByName(saved.read(unchanged)), periods)
+
+    def within(self, rows: DataFrame, periods: set[int]) -> DataFrame:
+        """The rows of these periods."""
+        return rows.where(among(self.period_column, periods))
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows` in place of their periods."""
-        filed = rows.withColumn("period", self._period_of(self.row_time()))
-        in_even_files = filed.hint("rebalance", "period")
-        replacing_partitions(in_even_files, ["period"]).parquet(f"{self.folder}/table")
+        filed = rows.withColumn("period", F.unix_seconds(self.period_column))
+        replace_evenly(filed, ["period"], f"{self.folder}/table")
 
     def read(self) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/table", self.schema)

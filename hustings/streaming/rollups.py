@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.times import DAY, HOUR, MINUTE, shift_time, utc_hour
+from hustings.functions.times import HOUR, MINUTE, shift_time, utc_hour, utc_midnight
 from hustings.operators.naive_bayes import count_predicted
 from hustings.operators.polarity import STANCES, train_stance_model
 from hustings.operators.reports import daily_keywords
 from hustings.operators.trends import Windows
 from hustings.sources.models import has_model, load_model, save_model
-from hustings.sources.partitions import read_table, replacing_partitions
 from hustings.sources.snapshots import parse_snapshots
-from hustings.sources.tables import TWEET_SCHEMA
 from hustings.streaming.jobs import LiveTable
 from hustings.streaming.windows import WindowCounts
 
@@ -29,19 +27,16 @@ class TweetCapture(LiveTable):
 
     def summarize(self, batch: DataFrame) -> DataFrame:
         deliveries = batch.withColumns(
-            {"first_received": F.col("received_at"), "deliveries": F.lit(1)}
+            {"pane": utc_hour("ts"), "first_received": F.col("received_at"), "deliveries": F.lit(1)}
         )
-        return self.finish(deliveries).withColumn("pane", self.period_start("ts"))
+        return self.merge(deliveries)
 
-    def finish(self, panes: DataFrame) -> DataFrame:
-        return panes.groupBy("id", "ts", "text").agg(
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("pane", "id", "ts", "text").agg(
             F.min("first_received").alias("first_received"),
             F.sum("deliveries").alias("deliveries"),
         )
 
-    def row_time(self) -> Column:
-        return F.col("ts")
-
 
 @dataclass(kw_only=True)
 class HourlyKeywords(WindowCounts):
@@ -60,17 +55,12 @@ class HourlyKeywords(WindowCounts):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("received_at") > shift_time("ts", self.max_delay)
-        set_aside = batch.where(late).withColumn("batch", F.lit(batch_id))
-        replacing_partitions(set_aside, ["batch"]).parquet(f"{self.folder}/late")
+        self.set_aside(batch.where(late), "late", batch_id)
         super().process(batch.where(~late), batch_id)
 
     def finish(self, panes: DataFrame) -> DataFrame:
         return super().finish(panes).select("window_end", F.col("item").alias("keyword"), "n")
 
-    def late_tweets(self) -> DataFrame:
-        """The tweets that were set aside."""
-        return read_table(self.spark, f"{self.folder}/late", TWEET_SCHEMA)
-
 
 @dataclass(kw_only=True)
 class DailyKeywords(LiveTable):
@@ -80,13 +70,10 @@ class DailyKeywords(LiveTable):
     pane_schema = f"{schema}, pane timestamp"
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return daily_keywords(parse_snapshots(batch)).withColumn("pane", self.row_time())
+        return daily_keywords(parse_snapshots(batch)).withColumn("pane", utc_midnight("day"))
 
-    def finish(self, panes: DataFrame) -> DataFrame:
-        return panes.groupBy("day", "keyword").agg(F.sum("n").alias("n"))
-
-    def row_time(self) -> Column:
-        return F.timestamp_seconds(F.unix_date("day").cast("bigint") * DAY)
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("pane", "day", "keyword").agg(F.sum("n").alias("n"))
 
 
 @dataclass(kw_only=True)
@@ -106,9 +93,8 @@ class ClassifiedTweets(LiveTable):
         predictions = model.predict(batch.select(utc_hour("ts").alias("pane"), "text"))
         return predictions.groupBy("pane").agg(*count_predicted(STANCES))
 
-    def finish(self, panes: DataFrame) -> DataFrame:
-        totals = [F.sum(stance).alias(stance) for stance in STANCES]
-        return panes.groupBy(F.col("pane").alias("hour")).agg(*totals)
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("pane").agg(*[F.sum(stance).alias(stance) for stance in STANCES])
 
-    def row_time(self) -> Column:
-        return F.col("hour")
+    def finish(self, panes: DataFrame) -> DataFrame:
+        return panes.withColumn("hour", F.col("pane"))

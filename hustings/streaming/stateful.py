@@ -1,89 +1,65 @@
-"""Streaming jobs that keep their state in Spark's state store."""
+"""A streaming job that keeps a row for each account in Spark's state store, on disk."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hustings.functions.times import utc_midnight
 from hustings.operators.filters import within_years
 from hustings.operators.mentions import known_author, tag_mentions
-from hustings.operators.trends import Windows, trend_items
-from hustings.sources.partitions import read_table, replacing_partitions
-from hustings.streaming.jobs import StreamJob, with_progress
+from hustings.streaming.jobs import LiveTable
+from hustings.workspace import session_settings
 
-
-def _thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each task's Arrow batches, as a stream's `distinct` shuffles them all."""
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 @dataclass(kw_only=True)
-class MentionTotals(StreamJob):
-    """Running totals per candidate and year: posts, exact distinct authors, and the last time."""
+class MentionTotals(LiveTable):
+    """Running totals per candidate and year: posts, exact distinct authors, and the last time.
+
+    The state is keyed by author, so it spreads evenly however popular a candidate is. A batch
+    touches only its own authors there, and the table adds up those who are new.
+    """
 
     candidates: DataFrame
     years: Sequence[int]
 
+    schema = "candidate string, year int, posts bigint, authors bigint, last_seen timestamp"
+    pane_schema = f"{schema}, pane timestamp"
+
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Start on a stream of comments, or continue from the saved progress and state."""
-        mentions = within_years(tag_mentions(stream, self.candidates), self.years)
-        # A stream can't count distinct values, but it can pass on each author's first comment.
-        # That state is keyed by author, so it spreads evenly however popular a candidate is.
-        authors = mentions.select("candidate", "year", known_author().alias("author")).dropna()
-        newcomers = _thin_out_copies(authors).distinct()
-        totals = (
-            mentions.select("candidate", "year", "ts")
-            .unionByName(newcomers, allowMissingColumns=True)
-            .groupBy("candidate", "year")
-            .agg(
-                F.count("ts").alias("posts"),
-                F.count("author").alias("authors"),
-                F.max("ts").alias("last_seen"),
-            )
+        # Every comment also counts under the null author, whose row holds the totals.
+        authors = F.array_distinct(F.array(F.lit(None), known_author()))
+        # In a stream, the current time is that of the batch, and a replay has the same.
+        is_new = F.min("batch_time") == F.max("batch_time")
+        per_author = (
+            within_years(tag_mentions(stream, self.candidates), self.years)
+            .withColumn("author", F.explode(authors))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("candidate", "year", "author")
+            .agg(F.count("*").alias("posts"), F.max("ts").alias("last_seen"), is_new.alias("new"))
+        )
+        with session_settings(stream.sparkSession, ROCKSDB_STATE):
+            return super().start(per_author, trigger)
+
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        new_year = utc_midnight(F.make_date("year", F.lit(1), F.lit(1)))
+        newcomer = F.col("new") & F.col("author").isNotNull()
+        return self.merge(batch.withColumns({"pane": new_year, "authors": newcomer.cast("int")}))
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("pane", "candidate", "year").agg(
+            F.max("posts").alias("posts"),
+            F.sum("authors").alias("authors"),
+            F.max("last_seen").alias("last_seen"),
         )
-        return super().start(totals, trigger)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Each total has a partition to itself, named by a digest since a name may suit no folder.
-        changed = batch.withColumn("key", F.md5(F.concat_ws(" ", "year", "candidate")))
-        replacing_partitions(changed, ["key"]).parquet(f"{self.folder}/table")
-
-    def read(self) -> DataFrame:
-        schema = "candidate string, year int, posts bigint, authors bigint, last_seen timestamp"
-        return read_table(self.spark, f"{self.folder}/table", schema)
-
-
-def closed_window_counts(
-    tweets: DataFrame, windows: Windows, stopwords: DataFrame, max_delay: int
-) -> DataFrame:
-    """A stream of snapshot rows that gives each window once, when it has closed.
-
-    A window closes when the stream's time is `max_delay` seconds past its end; its state is then
-    freed and later tweets are dropped. This suits consumers that can't take corrections.
-    """
-    panes = (
-        trend_items(tweets, windows.time, stopwords)
-        .withWatermark(windows.time, f"{max_delay} seconds")
-        .groupBy(F.window(windows.time, f"{windows.pane_length} seconds"), "kind", "item")
-        .agg(F.sum("n").alias("n"))
-    )
-    # Spark aligns the starts of windows. The offset aligns their ends instead.
-    length, slide, offset = windows.length, windows.slide, -windows.length % windows.slide
-    window = F.window("window", f"{length} seconds", f"{slide} seconds", f"{offset} seconds")
-    totals = panes.groupBy(window, "kind", "item").agg(F.sum("n").alias("n"))
-    return totals.select(F.col("window.end").alias("window_end"), "kind", "item", "n")
-
-
-def append_to_table(stream: DataFrame, folder: str, trigger: str | None = None) -> StreamingQuery:
-    """Append each row of a stream exactly once to the Parquet table `table` below `folder`."""
-    return with_progress(stream.writeStream, folder, trigger).start(f"{folder}/table", "parquet")

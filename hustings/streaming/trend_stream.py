@@ -12,15 +12,19 @@ from hustings.operators.sentiment import Lexicon
 from hustings.sources.partitions import empty_table
 from hustings.sources.sentiment_log import ENTRY_SCHEMA, read_sentiment_log, write_sentiment_log
 from hustings.sources.snapshots import SNAPSHOT_SCHEMA, read_snapshots, write_snapshots
-from hustings.streaming.jobs import among
-from hustings.streaming.windows import WindowCounts
-from hustings.workspace import checkpoint
+from hustings.streaming.windows import ClosingWindows
+from hustings.workspace import Slot
 
 LOGGED_TEXTS = 40
 
 
+def _write_log(job: ClosingWindows, panes: DataFrame, ends: set[int], top_texts: DataFrame) -> None:
+    sizes = job.within(trends.window_cardinalities(panes, job.windows), ends)
+    write_sentiment_log(sizes, top_texts, f"{job.folder}/log", job.windows.slide)
+
+
 @dataclass(kw_only=True)
-class TrendLog(WindowCounts):
+class TrendLog(ClosingWindows):
     """Scores each window's `k` most repeated texts, for the table and for the files in `log`."""
 
     lexicon: Lexicon
@@ -28,18 +32,22 @@ class TrendLog(WindowCounts):
 
     schema = "window_end timestamp, rank int, text string, n bigint, polarity int, score double"
 
-    def publish(self, changed: list[int]) -> None:
-        panes, stale = self.stale_rows(changed)
-        counts = trends.window_counts(panes, self.windows).where(stale)
-        top_texts = checkpoint(trends.window_top_sentiment(counts, self.lexicon, self.k))
-        self.replace(top_texts)
-        sizes = trends.window_cardinalities(panes, self.windows).where(stale)
-        write_sentiment_log(sizes, top_texts, f"{self.folder}/log", self.period)
+    def finish(self, panes: DataFrame) -> DataFrame:
+        return trends.window_top_sentiment(super().finish(panes), self.lexicon, self.k)
+
+    def publish(self, panes: DataFrame, periods: set[int]) -> None:
+        with Slot(self.spark) as slot:
+            top_texts = slot.stage(self.within(self.finish(panes), periods))
+            self.replace(top_texts)
+            _write_log(self, panes, periods, top_texts)
 
 
 @dataclass(kw_only=True)
-class TrendStream(WindowCounts):
-    """Keeps each window's snapshot files current, and with a `lexicon` the `TrendLog` too."""
+class TrendStream(ClosingWindows):
+    """Writes each window's snapshot files, and with a `lexicon` its block of the log too.
+
+    The table has the same counts, with items that keep their tabs and line breaks.
+    """
 
     lexicon: Lexicon | None = None
 
@@ -48,22 +56,14 @@ class TrendStream(WindowCounts):
         """The folder tree of the snapshot files."""
         return f"{self.folder}/snapshots"
 
-    def publish(self, changed: list[int]) -> None:
-        ends = self.windows.ends_holding(changed)
-        counts = self.finish(self.panes((end - self.windows.length, end - 1) for end in ends))
-        write_snapshots(counts.where(among("unix_seconds(window_end)", ends)), self.snapshot_root)
-        if self.lexicon is not None:
-            TrendLog(
-                self.spark,
-                self.folder,
-                period=self.period,
-                windows=self.windows,
-                lexicon=self.lexicon,
-            ).publish(changed)
-
-    def read(self) -> DataFrame:
-        """All windows' counts from the saved panes, where items keep their tabs and line breaks."""
-        return self.finish(self.panes())
+    def publish(self, panes: DataFrame, periods: set[int]) -> None:
+        with Slot(self.spark) as slot:
+            counts = slot.stage(self.within(self.finish(panes), periods))
+            self.replace(counts)
+            write_snapshots(counts, self.snapshot_root)
+            if self.lexicon is not None:
+                top_texts = trends.window_top_sentiment(counts, self.lexicon, LOGGED_TEXTS)
+                _write_log(self, panes, periods, top_texts)
 
     def saved_snapshots(self) -> DataFrame:
         """The rows of the snapshot files written so far."""

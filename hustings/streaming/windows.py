@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.tweets import hashtags, place_label
@@ -13,7 +14,10 @@ from hustings.operators import trends
 from hustings.operators.ranking import most_first, top_k_per_group
 from hustings.operators.sketches import distinct_sketch, merged_estimate
 from hustings.operators.trends import KINDS, Windows
+from hustings.sources.partitions import read_table
+from hustings.sources.tables import TWEET_SCHEMA
 from hustings.streaming.jobs import LiveTable
+from hustings.streaming.saved_state import StreamClock
 
 
 @dataclass(kw_only=True)
@@ -22,11 +26,13 @@ class WindowTable(LiveTable):
 
     windows: Windows = Windows()
 
-    def row_time(self) -> Column:
-        return F.col("window_end")
+    period_column = "window_end"
 
-    def reach(self) -> int:
-        return self.windows.length
+    def due_periods(self, batch: DataFrame, batch_id: int, changed: set[int]) -> set[int]:
+        return self.windows.ends_holding(changed)
+
+    def panes_of(self, periods: set[int]) -> set[int]:
+        return self.windows.panes_in(periods)
 
 
 @dataclass(kw_only=True)
@@ -43,9 +49,80 @@ class WindowCounts(WindowTable):
     def summarize(self, batch: DataFrame) -> DataFrame:
         return trends.pane_counts(batch, self.windows, self.stopwords, self.kinds, self.per_hashtag)
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("pane", "kind", "item").agg(F.sum("n").alias("n"))
+
     def finish(self, panes: DataFrame) -> DataFrame:
         return trends.window_counts(panes, self.windows)
 
+    def late_tweets(self) -> DataFrame:
+        """The tweets that were set aside for coming late, if the job has a deadline."""
+        return read_table(self.spark, f"{self.folder}/late", TWEET_SCHEMA)
+
+
+@dataclass(kw_only=True)
+class ClosingWindows(WindowCounts):
+    """Writes a window when the stream's time is `max_delay` seconds past its end.
+
+    It is written again only for late tweets. The windows that are still open when `run` ends are
+    written as they stand.
+    """
+
+    max_delay: int = 0
+
+    @property
+    def clock(self) -> StreamClock:
+        """The stream's time."""
+        return StreamClock(self.spark, f"{self.folder}/clock")
+
+    def latest_time(self, batch: DataFrame) -> int | None:
+        """The time that a batch moves the clock to."""
+        return batch.agg(F.max(F.unix_seconds(self.windows.time))).first()[0]
+
+    def open_windows(self, time: int | None) -> set[int]:
+        """The windows that can have tweets at this time, but haven't closed."""
+        if time is None:
+            return set()
+        return set(self.windows.ends_between(time - self.max_delay, time + self.windows.length))
+
+    def due_periods(self, batch: DataFrame, batch_id: int, changed: set[int]) -> set[int]:
+        waiting = self.open_windows(self.clock.before(batch_id))
+        now = self.clock.advance(batch_id, self.latest_time(batch))
+        return (waiting | self.windows.ends_holding(changed)) - self.open_windows(now)
+
+    def run(self, stream: DataFrame, trigger: str | None = None) -> None:
+        super().run(stream, trigger)
+        self.flush()
+
+    def flush(self) -> None:
+        """Write the open windows. The stream must not be running."""
+        if ends := self.open_windows(self.clock.now()):
+            copies = self.saved_panes.newest(self.panes_of(ends), before_batch=sys.maxsize)
+            self.publish(self.saved_panes.read(copies), ends)
+
+
+@dataclass(kw_only=True)
+class FinalWindows(ClosingWindows):
+    """Writes each window once, when it closes, for consumers that can't take corrections.
+
+    A tweet that belongs to a window that an earlier batch closed goes to `late_tweets` instead.
+    """
+
+    def latest_time(self, batch: DataFrame) -> int | None:
+        counted = batch.where(F.size(hashtags("text")) > 0) if self.per_hashtag else batch
+        return super().latest_time(counted)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if ends := self.open_windows(self.clock.before(batch_id)):
+            last_closed = F.timestamp_seconds(F.lit(min(ends) - self.windows.slide))
+            late = F.col(self.windows.time) < last_closed
+            self.set_aside(batch.where(late), "late", batch_id)
+            batch = batch.where(~late)
+        super().process(batch, batch_id)
+
+    def flush(self) -> None:
+        """Leave the open windows to a later run."""
+
 
 @dataclass(kw_only=True)
 class TopHashtags(WindowCounts):
@@ -85,6 +162,10 @@ class TopPlaces(WindowTable):
             F.count("*").alias("posts"), F.sum(F.size(hashtags("text"))).alias("hashtag_weight")
         )
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in ("posts", "hashtag_weight")]
+        return summaries.groupBy("pane", "place").agg(*totals)
+
     def finish(self, panes: DataFrame) -> DataFrame:
         totals = self.windows.totals(panes, ["place"], ["posts", "hashtag_weight"])
         return top_k_per_group(totals, ["window_end"], most_first("posts", "place"), self.k)
@@ -114,6 +195,10 @@ class ApproxCardinalities(WindowTable):
             )
         )
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        unions = [F.hll_union_agg(name).alias(name) for name in ("texts", "hashtags", "authors")]
+        return summaries.groupBy("pane").agg(F.sum("posts").alias("posts"), *unions)
+
     def finish(self, panes: DataFrame) -> DataFrame:
         estimates = map(merged_estimate, ("texts", "hashtags", "authors"))
         windows = self.windows.assign(panes).groupBy("window_end")
