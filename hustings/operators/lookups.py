@@ -1,7 +1,7 @@
 """Ways to bring a lookup table to a large table of texts or words.
 
 A table whose size has been checked is sent to every task, and the texts are never shuffled.
-Each such shortcut has a counterpart that joins a table of any size, with the same result.
+Tables that grow with the data have a counterpart that joins them at any size, with the same result.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from hustings.workspace import stage
 
 TEXT_KEY = "_text_key"
 MAX_BROADCAST_ROWS = 500_000
+BROADCAST_KEY_BYTES = 128
+MAX_LIST_BYTES = 16 << 20
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
@@ -27,6 +29,14 @@ def collect_if_small(table: DataFrame, max_rows: int) -> list[Row] | None:
     return rows if len(rows) <= max_rows else None
 
 
+def require_small(table: DataFrame, key: str) -> int:
+    """The number of rows of a table that every task must hold. Raises if that is too much."""
+    rows, key_bytes = table.agg(F.count("*"), F.sum(F.octet_length(key))).first()
+    if (key_bytes or 0) + rows > MAX_LIST_BYTES:
+        raise ValueError(f"The list of each {key} exceeds {MAX_LIST_BYTES} bytes; divide it")
+    return rows
+
+
 def inline_lookup(table: DataFrame, key: str, max_rows: int) -> Callable[[Column], Column] | None:
     """An expression from a string key to a struct of the table's other columns.
 
@@ -52,14 +62,16 @@ def join_vocabulary(
 ) -> DataFrame:
     """Left-join word occurrences to a vocabulary that grows with the data.
 
-    A vocabulary too large to broadcast is split by its `frequency`. The common words, which are
-    the hot keys and most of the occurrences, are broadcast; only the rare ones are shuffled.
+    A vocabulary with too many rows or bytes to broadcast is split by its `frequency`. The short,
+    common words, which are the hot keys and most occurrences, are broadcast; the rest is shuffled.
     """
-    size, total = vocabulary.agg(F.count("*"), F.sum(frequency)).first()
-    if size <= MAX_BROADCAST_ROWS:
+    key_bytes = F.octet_length(F.concat_ws("", *keys))
+    size, n_bytes, total = vocabulary.agg(F.count("*"), F.sum(key_bytes), F.sum(frequency)).first()
+    if max(size, (n_bytes or 0) / BROADCAST_KEY_BYTES) <= MAX_BROADCAST_ROWS:
         return words.join(F.broadcast(vocabulary), keys, "left")
     # Fewer than n entries can each have more than one n-th of the total.
-    common = F.broadcast(vocabulary.where(frequency > total / MAX_BROADCAST_ROWS))
+    is_common = (frequency > total / MAX_BROADCAST_ROWS) & (key_bytes <= BROADCAST_KEY_BYTES)
+    common = F.broadcast(vocabulary.where(is_common))
     rare = words.join(common, keys, "left_anti").join(vocabulary, keys, "left")
     return words.join(common, keys).unionByName(rare)
 

@@ -7,22 +7,22 @@ candidate, once at most, if its body contains the name in the same case.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.expressions import string_table
-from hustings.functions.text import matches
 from hustings.functions.times import opens_year, utc_month
 from hustings.operators.filters import within_years
-from hustings.operators.lookups import TEXT_KEY, collect_if_small, join_by_text
+from hustings.operators.lookups import collect_if_small, require_small
 from hustings.operators.ranking import most_first, top_k_per_group
 
-# Up to this many names, searching every body for each name is cheaper than a join.
+# Up to this many names, searching every body for each name is cheaper than an automaton.
 MAX_INLINE_NAMES = 64
-MAX_JOIN_KEY_LENGTH = 8
 ANONYMOUS_AUTHORS = ("", "[deleted]")
 
 
@@ -36,56 +36,47 @@ def known_author() -> Column:
     return F.when(~F.col("author").isin(*ANONYMOUS_AUTHORS), F.col("author"))
 
 
-def _name_tests(candidates: DataFrame) -> dict[str, Column] | None:
-    """A test of the body for each name in sorted order, or None if there are too many names."""
-    rows = collect_if_small(candidates.select("candidate"), MAX_INLINE_NAMES)
-    if rows is None:
-        return None
-    body = F.col("body")
-    return {name: body.contains(name) for (name,) in sorted(rows)}
+def _scan_for_names(candidates: DataFrame) -> Column:
+    """Find any number of names in one pass over the body (Aho and Corasick, 1975)."""
+    require_small(candidates, "candidate")
+    names = {name for (name,) in candidates.select("candidate").collect()}
+    automaton, in_every_body = ahocorasick.Automaton(), names & {""}
+    for name in names:
+        automaton.add_word(name, name)
+    automaton.make_automaton()
 
+    def names_in(body: str) -> list[str]:
+        return sorted(in_every_body.union(name for _, name in automaton.iter(body)))
 
-def _names_found(tests: Mapping[str, Column]) -> Column:
-    names = F.array(*[F.when(test, name) for name, test in tests.items()])
-    return F.array_compact(names.cast("array<string>"))
+    @F.arrow_udf("array<string>")
+    def find_names(bodies: pa.Array) -> pa.Array:
+        found = [[] if body is None else names_in(body) for body in bodies.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
 
+    return find_names(F.make_valid_utf8("body"))
 
-def _join_names(comments: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Find any number of names by joining their first characters to a body's substrings."""
-    shortest = F.least(F.min(F.length("candidate")), F.lit(MAX_JOIN_KEY_LENGTH))
-    width = candidates.agg(shortest).first()[0]
-    substrings = F.array_distinct(matches("body", f"(?s)(?=(.{{{width}}}))", 1))
-    names = candidates.select("candidate", F.substring("candidate", 1, width).alias("_opening"))
-    return (
-        comments.withColumn("_opening", F.explode(substrings))
-        .join(names, "_opening")
-        .where(F.contains("body", "candidate"))
-        .drop("_opening")
-    )
+
+def _name_search(candidates: DataFrame) -> tuple[Column, Column]:
+    """The sorted names in `body`, and a cheap test that every body with a name passes."""
+    rows = collect_if_small(candidates.select("candidate"), MAX_INLINE_NAMES)
+    if rows is None:
+        return _scan_for_names(candidates), F.col("body").isNotNull()
+    tests = {name: F.col("body").contains(name) for (name,) in sorted(rows)}
+    names = F.array(*[F.when(test, name) for name, test in tests.items()]).cast("array<string>")
+    return F.array_compact(names), reduce(operator.or_, tests.values(), F.lit(False))
 
 
 def tag_mentions(comments: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per comment and `candidate` that it mentions. Works on streams too."""
-    tests = _name_tests(candidates)
-    if tests is None:
-        return _join_names(comments, candidates)
+    names, may_name_anyone = _name_search(candidates)
     # Most comments name nobody. This filter stops them at the scan, ahead of any later ones.
-    names_anyone = reduce(operator.or_, tests.values(), F.lit(False))
-    return comments.where(names_anyone).withColumn("candidate", F.explode(_names_found(tests)))
+    return comments.where(may_name_anyone).withColumn("candidate", F.explode(names))
 
 
 def with_mentions(comments: DataFrame, candidates: DataFrame) -> DataFrame:
     """Add `mentions`, the sorted and possibly empty array of the candidates a comment names."""
-    tests = _name_tests(candidates)
-    if tests is not None:
-        return comments.withColumn("mentions", _names_found(tests))
-
-    def names_per_body(bodies: DataFrame) -> DataFrame:
-        names = F.sort_array(F.collect_list("candidate")).alias("mentions")
-        return _join_names(bodies, candidates).groupBy(TEXT_KEY).agg(names)
-
-    joined = join_by_text(comments, "body", names_per_body)
-    return joined.withColumn("mentions", F.coalesce("mentions", F.array()))
+    names, _ = _name_search(candidates)
+    return comments.withColumn("mentions", names)
 
 
 def mentions_and_overall() -> Column:

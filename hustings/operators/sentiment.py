@@ -6,13 +6,13 @@ tokens before it. Its score squashes the tone into (-1, 1) as in Hutto and Gilbe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.text import Tokenizer, sentences, treebank_tokens
-from hustings.operators.lookups import TEXT_KEY, inline_lookup, join_by_text
+from hustings.operators.lookups import TEXT_KEY, inline_lookup, join_by_text, require_small
 
 NEGATION_REACH = 3
 SCORE_SOFTENING = 15
@@ -22,8 +22,8 @@ MAX_INLINE_WORDS = 50_000
 class Lexicon:
     """Scores texts with a table of `word` (lower case), integer `weight` and `negator`.
 
-    A table of at most `max_inline_words` is applied to each row in place, without a shuffle,
-    and so also to streams. A larger one is joined to the tokens; the tones are the same.
+    A table of at most `max_inline_words` is applied to each row in place, without a shuffle, and a
+    larger one is joined to the tokens. Streams are always scored in place. The tones are the same.
     """
 
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> None:
@@ -34,15 +34,19 @@ class Lexicon:
         self, df: DataFrame, passages: Column, tokenizer: Tokenizer = treebank_tokens
     ) -> DataFrame:
         """Add `tone`, summed over an array of passages. Negation ends with its passage."""
-        if self._lookup is None:
+        lookup = self._lookup
+        if lookup is None and df.isStreaming:
+            lookup = inline_lookup(self._table, "word", require_small(self._table, "word"))
+        if lookup is None:
             return self._join_tone(df, passages, tokenizer)
 
         def add_passage(total: Column, passage: Column) -> Column:
-            return total + F.coalesce(self._tone(tokenizer(passage)), F.lit(0))
+            return total + F.coalesce(self._tone(tokenizer(passage), lookup), F.lit(0))
 
         return df.withColumn("tone", F.aggregate(passages, F.lit(0).cast("bigint"), add_passage))
 
-    def _tone(self, tokens: Column) -> Column:
+    @staticmethod
+    def _tone(tokens: Column, lookup: Callable[[Column], Column]) -> Column:
         """Fold over the tokens; `reach` says for how many more of them the last negator holds."""
 
         def read(state: Column, entry: Column) -> Column:
@@ -56,7 +60,7 @@ class Lexicon:
             )
             return F.when(entry.isNotNull() | negated, following).otherwise(state)
 
-        entries = F.transform(tokens, lambda token: self._lookup(F.lower(token)))
+        entries = F.transform(tokens, lambda token: lookup(F.lower(token)))
         return F.aggregate(entries, F.expr("struct(0L AS tone, 0 AS reach)"), read)["tone"]
 
     def _join_tone(self, df: DataFrame, passages: Column, tokenizer: Tokenizer) -> DataFrame:

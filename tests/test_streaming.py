@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -11,17 +12,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hustings.functions.times import HOUR
-from hustings.operators import trends
+from hustings.operators import mentions, trends
 from hustings.operators.filters import filter_tracked
+from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.operators.trends import Windows
 from hustings.plans import raw_files, streams, streams_sql
 from hustings.sources.sentiment_log import read_sentiment_log
 from hustings.sources.tables import Tables
 from hustings.streaming.feed import read_comment_stream, read_post_stream
-from hustings.streaming.rollups import HourlyKeywords
+from hustings.streaming.rollups import HourlyKeywords, TweetCapture
 from hustings.streaming.stateful import MentionTotals
 from hustings.streaming.trend_stream import TrendStream
-from hustings.streaming.windows import WindowCounts
+from hustings.streaming.windows import ClosingWindows, FinalWindows, WindowCounts
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.helpers import part_lines, shown, utc, write_files
@@ -83,9 +85,8 @@ def test_windows_against_brute_force(spark, length, slide):
 
 
 def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
-    job = WindowCounts(
-        spark, f"{tmp_path}/job", windows=Windows(3 * HOUR, HOUR), kinds=["hashtags"], period=HOUR
-    )
+    windows = Windows(3 * HOUR, HOUR)
+    job = WindowCounts(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"])
     early = tweet("gask #a", "01:30:00") + tweet("gask #a", "05:00:00")
     early += tweet("gask #b", "20:00:00")
     feed = write_files(tmp_path / "feed", {"1.json": early, "2.json": "not a tweet\n"})
@@ -97,15 +98,16 @@ def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
     counts = job.refreshed(read_post_stream(spark, feed, ["gask"]))
     by_hour = {end.hour: n for end, _, _, n in rows_of(counts)}
     assert by_hour == {2: 1, 3: 1, 4: 2, 5: 1, 6: 2, 7: 1, 8: 1, 21: 1, 22: 1, 23: 1}
-    assert len(before - set(tmp_path.glob("job/table/*/part-*"))) <= 4
+    assert len(before - set(tmp_path.glob("job/table/*/part-*"))) == 2
+    assert_rows(job.quarantine().select("line"), [("not a tweet",)])
 
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_failed_batch_is_replayed_without_doubles(spark, odd_data, tmp_path, published):
     class Interrupted(WindowCounts):
-        def publish(self, changed):
+        def publish(self, panes, periods):
             if published:
-                super().publish(changed)
+                super().publish(panes, periods)
             raise InterruptedError
 
     tables = Tables(spark, odd_data)
@@ -116,6 +118,47 @@ def test_a_failed_batch_is_replayed_without_doubles(spark, odd_data, tmp_path, p
     assert_rows(counts, rows_of(at_once))
 
 
+def test_a_replay_merges_into_the_panes_as_they_were_before(spark, tmp_path):
+    job = ClosingWindows(spark, str(tmp_path), windows=Windows(HOUR, HOUR), kinds=["hashtags"])
+    for batch_id, hour in [(0, 1), (1, 1), (1, 1), (2, 5), (2, 5)]:
+        arrival = F.lit(utc(f"2016-04-15 {hour:02}:30")).alias("received_at")
+        job.process(spark.range(1).select(arrival, F.lit("#a").alias("text")), batch_id)
+    assert_rows(job.read().select("window_end", "n"), [(shown("2016-04-15 02:00"), 2)])
+
+
+def test_many_batches_read_few_files_and_write_each_window_once(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    written, files_read = [], []
+
+    class Watched(TrendStream):
+        def publish(self, panes, periods):
+            written.extend(periods)
+            files_read.append(len(panes.inputFiles()))
+            super().publish(panes, periods)
+
+    for number in range(30):
+        name, time = f"{number:02}.json", f"{number // 6:02}:{number % 6}0:00"
+        feed = write_files(tmp_path / "feed", {name: tweet("gask #a", time)})
+        os.utime(tmp_path / "feed" / name, (number, number))
+    job = Watched(spark, f"{tmp_path}/job", windows=Windows(2 * HOUR, HOUR), kinds=["hashtags"])
+    counts = job.refreshed(read_post_stream(spark, feed, ["gask"], files_per_batch=1))
+
+    assert [n for *_, n in rows_of(counts)] == [6, 12, 12, 12, 12, 6]
+    assert len(written) == len(set(written)) == 6
+    assert max(files_read) <= 4
+    assert len(list(tmp_path.glob("job/panes/*/*/part-*"))) == 2 * 5
+
+
+def test_a_captured_tweet_rewrites_only_its_hour(spark, tmp_path):
+    job, files = TweetCapture(spark, f"{tmp_path}/job"), []
+    for number, times in enumerate([["09:00:00", "10:00:00"], ["10:30:00"]]):
+        content = "".join(tweet("gask", time) for time in times)
+        feed = write_files(tmp_path / "feed", {f"{number}.json": content})
+        job.run(read_post_stream(spark, feed, ["gask"]))
+        files.append(set(tmp_path.glob("job/table/*/part-*")))
+    assert (len(files[0] & files[1]), job.read().count()) == (1, 3)
+
+
 def test_the_trend_stream_writes_snapshots_and_a_readable_log(spark, odd_data, tmp_path):
     deliveries = [
         tweet("The GOOD\tGask #a #b", "14:10:00") + tweet("no tag, gask", "14:20:00"),
@@ -151,7 +194,7 @@ def test_the_trend_stream_writes_snapshots_and_a_readable_log(spark, odd_data, t
 
 def test_a_late_tweet_corrects_the_files_of_all_overlapping_windows(spark, tmp_path):
     windows = Windows(3 * HOUR, HOUR)
-    job = TrendStream(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"], period=HOUR)
+    job = TrendStream(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"])
     on_time = tweet("gask #a", "01:30:00") + tweet("gask #a", "05:00:00")
     for number, content in enumerate([on_time, tweet("gask #a", "03:59:59")]):
         feed = write_files(tmp_path / "feed", {f"{number}.json": content})
@@ -216,6 +259,8 @@ def test_closed_windows_are_written_once_and_never_corrected(spark, tmp_path):
     ends.append(shown("2016-04-16 01:00"))
     hashtags = closed.where(F.col("kind") == "hashtags").select("window_end", "n")
     assert_rows(hashtags, [(end, 1) for end in ends])
+    late = FinalWindows(spark, f"{tmp_path}/job").late_tweets()
+    assert_rows(late.select("ts"), [(shown("2016-04-15 01:30"),)])
 
 
 def test_mentions_from_a_stream_of_archive_files(spark, odd_data, tmp_path):
@@ -228,10 +273,30 @@ def test_mentions_from_a_stream_of_archive_files(spark, odd_data, tmp_path):
     for created in (1336000060, 1336000000):
         record = {"author": "ann", "created_utc": created, "body": "J.R. Osztévane"}
         feed = write_files(tmp_path / "feed", {f"2012/{created}.json": json.dumps(record)})
-        job.run(read_comment_stream(spark, feed))
+        query = job.start(read_comment_stream(spark, feed))
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics
+    assert not re.search("Python|Arrow", query._jsq.explainInternal(False))
     assert_rows(job.read(), [("J.R. Osztévane", 2012, 2, 1, shown("2012-05-02 23:07:40"))])
 
 
+def test_long_lists_of_names_and_words_work_on_streams_too(spark, odd_data, lexicon, tmp_path):
+    tables = Tables(spark, odd_data)
+    strangers = [f"Nobody {number}" for number in range(mentions.MAX_INLINE_NAMES)]
+
+    def judged(comments, names, words):
+        named = mentions.with_mentions(comments, mentions.candidate_table(spark, names))
+        return score_sentiment(named, "body", words).select("id", "mentions", "tone")
+
+    long_lexicon = Lexicon(tables.read("sentiment_lexicon"), max_inline_words=0)
+    stream = judged(tables.stream("forum_comments"), ["Gask", *strangers], long_lexicon)
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/rows", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    expected = rows_of(judged(tables.comments(), ["Gask"], lexicon))
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows"), expected)
+
+
 def test_counting_tweets_once_includes_those_without_hashtags(spark, odd_data):
     tweets = filter_tracked(Tables(spark, odd_data).read("tweets"), ["gask"])
     panes = trends.pane_counts(tweets, Windows(), kinds=["places"], per_hashtag=False)
