@@ -62,8 +62,9 @@ def comment_upsert(spark: SparkSession, data: str, *, output: str | None = None)
     """Merge the archive delivery into the stored comments, keeping each one's latest fetch."""
     tables = Tables(spark, data)
     store = CommentStore(spark, output or scratch_folder(spark, "comments"))
-    first_fill = tables.read("forum_comments") if store.is_new() else None
-    store.merge(spread(tables.read("archive_lines")), first_fill)
+    if store.is_new():
+        store.add_stored(tables.read("forum_comments"))
+    store.merge(spread(tables.read("archive_lines")))
     return store.comments().select("id", "source", "retrieved_on", "body")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.expressions import computed_once
-from hustings.functions.text import fingerprint, first_match, has_content, matches
+from hustings.functions.text import fingerprint, first_match, has_content
 from hustings.functions.times import utc_day
 from hustings.sources.lines import Paths, read_lines
 from hustings.sources.tables import with_comment_time
@@ -17,11 +17,13 @@ from hustings.workspace import stage
 RECORD, REJECTED, BLANK = "record", "rejected", "blank"
 MONTHLY_FILE = r"RC_([0-9]{4}-[0-9]{2})\.json"
 
-# Integers are read as variants, so that a value of another type spoils only its own field.
-_RECORD_SCHEMA = (
-    "id variant, parent_id variant, author string, subreddit string, created_utc string, "
-    "retrieved_on variant, body string"
-)
+_TEXT_FIELDS = ("author", "subreddit", "body")
+_NUMBER_FIELDS = ("id", "parent_id", "created_utc", "retrieved_on")
+# Every field is read as a string, so that a value of another type spoils only its own field.
+_RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*_TEXT_FIELDS, *_NUMBER_FIELDS))
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+# Stands before the text of what was a number. No line can guess it.
+_NUMBER_MARK = f"n{secrets.token_hex(8)}n"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,12 +36,20 @@ def file_month() -> Column:
     return first_match("path", rf"{MONTHLY_FILE}\z", 1)
 
 
+def _quote_numbers(line: str) -> Column:
+    """Turn the numbers that we read into marked strings, as the parser would respell them."""
+    keys = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in _NUMBER_FIELDS)
+    field = rf'("(?:{"|".join(keys)})"\s*:\s*)({_JSON_NUMBER})'
+    return F.regexp_replace(line, field, f'$1"{_NUMBER_MARK}$2"')
+
+
 def _with_record(lines: DataFrame) -> DataFrame:
     """Add `record`: the parsed line if it is exactly one JSON object, otherwise null."""
     # Spark's parser stops after the first value and ignores what follows. Put in an envelope whose
     # keys no line can guess, the seal comes second only if the line was one well-formed value.
     values, seal = (f"{key}_{secrets.token_hex(8)}" for key in ("values", "seal"))
-    envelope = F.concat(F.lit(f'{{"{values}":['), "line", F.lit(f',{{"{seal}":true}}]}}'))
+    opening, closing = F.lit(f'{{"{values}":['), F.lit(f',{{"{seal}":true}}]}}')
+    envelope = F.concat(opening, _quote_numbers("line"), closing)
     schema = f"{values} array<struct<{_RECORD_SCHEMA}, {seal} boolean>>, error string"
     parsed = computed_once(F.from_json(envelope, schema, _STANDARD_JSON))
     first, second = (F.get(f"opened.{values}", index) for index in (0, 1))
@@ -49,15 +59,19 @@ def _with_record(lines: DataFrame) -> DataFrame:
 
 def _integer(field: str) -> Column:
     value = F.col(f"record.{field}")
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint")).alias(field)
+    number = F.when(value.startswith(_NUMBER_MARK), F.replace(value, F.lit(_NUMBER_MARK)))
+    return number.try_cast("bigint").alias(field)
 
 
-def _created_as_written() -> Column:
-    """The text of `created_utc`. The parser respells fractions, so those come from the line."""
-    parsed = F.col("record.created_utc")
-    numbers = matches("line", r'"created_utc"\s*:\s*(-?[0-9][-+.0-9Ee]*)', 1)
-    equal = F.filter(numbers, lambda text: text.try_cast("double") == parsed.try_cast("double"))
-    return F.coalesce(F.when(parsed.contains("."), F.get(equal, 0)), parsed).alias("created_utc")
+def _text(field: str) -> Column:
+    """A string as decoded, a number as written, and any other value as JSON."""
+    value = F.col(f"record.{field}")
+    return (
+        F.when(~value.contains(_NUMBER_MARK), value)
+        .when(value.startswith(_NUMBER_MARK), F.replace(value, F.lit(_NUMBER_MARK)))
+        .otherwise(F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1"))
+        .alias(field)
+    )
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -77,11 +91,11 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         status.alias("status"),
         _integer("id"),
         _integer("parent_id"),
-        "record.author",
-        "record.subreddit",
-        _created_as_written(),
+        _text("author"),
+        _text("subreddit"),
+        _text("created_utc"),
         _integer("retrieved_on"),
-        "record.body",
+        _text("body"),
     )
 
 

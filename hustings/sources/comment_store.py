@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Container
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.ranking import top_k_per_group
 from hustings.sources.archive import BLANK, RECORD, parse_lines
 from hustings.sources.commits import Commits
+from hustings.sources.partitions import empty_table
 from hustings.sources.tables import COMMENT_SCHEMA
-from hustings.workspace import stage
+from hustings.workspace import Slot
 
 STORED, ARCHIVE = "stored", "archive"
 # Versions of a comment are compared by these fields in turn, after fetch time and source.
 _CONTENT = ("body", "created_utc", "subreddit", "author", "parent_id")
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per `id`: the one fetched last, then the one from the archive, then by content."""
-    precedence = ["retrieved_on", F.col("source") == ARCHIVE, *_CONTENT]
-    return top_k_per_group(versions, ["id"], [*map(F.desc_nulls_last, precedence)], 1).drop("rank")
+def _as_versions(comments: DataFrame, source: Column, is_new: bool) -> DataFrame:
+    marks = source.alias("source"), F.lit(is_new).alias("is_new")
+    return comments.select("id", "retrieved_on", *_CONTENT, *marks)
 
 
-def _as_versions(comments: DataFrame, source: str) -> DataFrame:
-    return comments.select("id", "retrieved_on", *_CONTENT, F.lit(source).alias("source"))
+def _new_winners(versions: DataFrame) -> DataFrame:
+    """Per `id`, the version fetched last, then from the archive, unless the table has it."""
+    precedence = ["retrieved_on", F.col("source") == ARCHIVE, *_CONTENT, ~F.col("is_new")]
+    winners = top_k_per_group(versions, ["id"], [*map(F.desc_nulls_last, precedence)], 1)
+    return winners.where("is_new").drop("rank", "is_new")
 
 
 class CommentStore:
     """The latest version of each comment. Readers see a merge whole or not at all.
 
-    A merge writes only the comments that it touches, each with the number of the commit whose row
-    it `replaces`. So it costs one scan of the table, and never a rewrite.
+    Ids are cut into ranges of `range_ids`, which are dealt in turn to at most `partitions`
+    folders; both must stay the same for a table. A merge writes anew only the partitions in which
+    a comment changes, and a reader scans the newest version of each.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, range_ids: int = 1 << 20, partitions: int = 8192
+    ) -> None:
+        self._spark = spark
         self._commits = Commits(spark, root)
+        self._partition = F.expr(f"pmod(id DIV {range_ids}, {partitions})")
 
     def is_new(self) -> bool:
         """Whether nothing has been merged yet."""
@@ -42,42 +52,51 @@ class CommentStore:
 
     def comments(self) -> DataFrame:
         """One row per id, with the `source` that its version came from."""
-        return self._current().drop("commit")
+        return self._read()
 
     def quarantine(self) -> DataFrame:
         """The distinct delivered lines that were `malformed` or had `no_id`, by `fault`."""
         schema = "path string, line string, fault string"
-        return self._commits.read_all("quarantine", schema).distinct()
+        return self._commits.read_all("quarantine", schema)
+
+    def add_stored(self, comments: DataFrame) -> None:
+        """Merge comments that were stored elsewhere."""
+        no_lines = self.quarantine().limit(0)
+        self._commit(_as_versions(comments, F.lit(STORED), is_new=True), no_lines)
 
-    def merge(self, delivery: DataFrame, stored: DataFrame | None = None) -> None:
-        """Merge the lines of an archive delivery, and with it any comments `stored` elsewhere."""
+    def merge(self, delivery: DataFrame) -> None:
+        """Merge the lines of an archive delivery."""
         unusable = F.col("id").isNull()
-        parsed = stage(
-            parse_lines(delivery.select("path", "line"))
-            .where(F.col("status") != BLANK)
-            .withColumn("line", F.when(unusable, F.col("line")))
-        )
         fault = F.when(F.col("status") == RECORD, "no_id").otherwise("malformed")
-        set_aside = parsed.where(unusable).select("path", "line", fault.alias("fault"))
-
-        incoming = _as_versions(parsed.where(~unusable), ARCHIVE)
-        if stored is not None:
-            incoming = incoming.unionByName(_as_versions(stored, STORED))
-        winners = latest_versions(incoming) if self.is_new() else self._contest(incoming)
-
-        with self._commits.update() as number:
-            winners.write.parquet(self._commits.folder("comments", number))
+        with Slot(self._spark) as slot:
+            parsed = slot.stage(
+                parse_lines(delivery.select("path", "line"))
+                .where(F.col("status") != BLANK)
+                .withColumn("line", F.when(unusable, F.col("line")))
+            )
+            incoming = _as_versions(parsed.where(~unusable), F.lit(ARCHIVE), is_new=True)
+            set_aside = parsed.where(unusable).select("path", "line", fault.alias("fault"))
+            self._commit(incoming, set_aside.subtract(self.quarantine()))
+
+    def _commit(self, incoming: DataFrame, set_aside: DataFrame) -> None:
+        held = self._read(self._partitions_of(incoming))
+        rivals = held.join(incoming.select("id").distinct(), "id", "left_semi")
+        versions = incoming.unionByName(_as_versions(rivals, F.col("source"), is_new=False))
+        with Slot(self._spark) as slot, self._commits.update() as number:
+            changes = slot.stage(_new_winners(versions))
+            unchanged = self._read(self._partitions_of(changes)).join(changes, "id", "left_anti")
+            rows = unchanged.unionByName(changes).withColumn("part", self._partition)
+            writer = rows.hint("rebalance", "part").write.partitionBy("part")
+            writer.parquet(self._commits.folder("comments", number))
             set_aside.write.parquet(self._commits.folder("quarantine", number))
 
-    def _contest(self, incoming: DataFrame) -> DataFrame:
-        holders = stage(self._current().join(incoming.select("id").distinct(), "id", "left_semi"))
-        winners = latest_versions(holders.drop("commit").unionByName(incoming))
-        return winners.join(holders.select("id", F.col("commit").alias("replaces")), "id", "left")
+    def _partitions_of(self, comments: DataFrame) -> set[int]:
+        return {part for (part,) in comments.select(self._partition).distinct().collect()}
 
-    def _current(self) -> DataFrame:
+    def _read(self, partitions: Container[int] | None = None) -> DataFrame:
         schema = f"{COMMENT_SCHEMA}, source string"
-        merges = self._commits.completed()
-        later = self._commits.read("comments", "id bigint, replaces int", merges[1:])
-        replaced = later.select("id", F.col("replaces").alias("commit"))
-        rows = self._commits.read("comments", schema, merges)
-        return rows.join(replaced, ["id", "commit"], "left_anti")
+        newest = self._commits.newest_partitions("comments", "part")
+        folders = [newest[part] for part in newest if partitions is None or part in partitions]
+        if not folders:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*folders)

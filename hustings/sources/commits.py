@@ -53,6 +53,15 @@ class Commits:
         reader = self._spark.read.schema(schema).option("basePath", f"{self._root}/{table}")
         return reader.parquet(*[self.folder(table, number) for number in numbers])
 
+    def newest_partitions(self, table: str, column: str) -> dict[int, str]:
+        """For each value of an integer partition column, the folder that was written last."""
+        completed, folders = set(self.completed()), []
+        for path in filesystem.matching(self._spark, f"{self._root}/{table}/commit=*/{column}=*"):
+            number, value = (int(name.partition("=")[2]) for name in path.split("/")[-2:])
+            if number in completed:
+                folders.append((number, value, path))
+        return {value: path for _, value, path in sorted(folders)}
+
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A table that every update adds to."""
         return self.read(table, schema, self.completed()).drop("commit")

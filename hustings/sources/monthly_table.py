@@ -42,15 +42,14 @@ class MonthlyTable:
     def ingest_folder(
         self, source: str, months: Collection[str] | None = None, strict: bool = False
     ) -> list[str]:
-        """Load the monthly files in `source` or its yearly subfolders. Returns the new months.
+        """Load the monthly files at any depth below `source`. Returns the new months.
 
         Only files of the given `months` (by default all) that aren't loaded yet are opened.
         If `strict`, a rejected line fails the load.
         """
         month_of_file = {
             path: found[1]
-            for pattern in (f"{source}/*.json", f"{source}/*/*.json")
-            for path in filesystem.matching(self._spark, pattern)
+            for path in filesystem.files_below(self._spark, source, "*.json")
             if (found := re.search(f"{MONTHLY_FILE}$", path))
         }
         pending = self._pending(month_of_file.values(), months)

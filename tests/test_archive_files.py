@@ -16,7 +16,7 @@ from hustings.sources.comment_store import CommentStore
 from hustings.sources.lines import read_numbered_lines
 from hustings.sources.monthly_table import MonthlyTable
 from tests.comparison import assert_rows
-from tests.helpers import write_files
+from tests.helpers import final_plan, write_files
 
 APRIL, MAY = 1333300000, 1336000000
 
@@ -82,6 +82,9 @@ def test_one_unusable_field_leaves_the_others(spark):
         '"id": 1.0, "x": {"created_utc": 2.5}, "created_utc": 1e3': (None, "1e3"),
         '"id": {"id": 1}, "created_utc": null': (None, None),
         '"\\u0069d": -4': (-4, None),
+        '"id": 2, "created_utc": -0': (2, "-0"),
+        '"id": 3e0, "created_utc": 1e400': (None, "1e400"),
+        '"id": 1, "parent_id": {"a": 1, "a": 2}': (1, None),
     }
     records = parsed(spark, [f'{{{text}, "body": "\\u00e9"}}' for text in fields])
     expected = [(*row, "é") for row in fields.values()]
@@ -184,6 +187,25 @@ def test_a_merge_is_whole_repeatable_and_never_goes_back(spark, tmp_path, stop_b
     assert_rows(store.quarantine().select("fault"), [("malformed",), ("no_id",)])
 
 
+def test_a_merge_writes_only_the_id_ranges_that_change(spark, tmp_path):
+    store = CommentStore(spark, str(tmp_path), range_ids=10)
+    newer = comment(12, retrieved_on=5, body="edited")
+    for lines in ([comment(1), comment(11), comment(12)], [comment(1), newer], [comment(1), newer]):
+        store.merge(spark.createDataFrame([("f", line) for line in lines], ["path", "line"]))
+
+    written = [len(list(tmp_path.glob(f"comments/commit={n}/part=*"))) for n in (1, 2, 3)]
+    assert written == [2, 1, 0]
+    bodies = store.comments().select("id", "body")
+    assert_rows(bodies, [(1, "Ann Lee"), (11, "Ann Lee"), (12, "edited")])
+    assert "Join" not in final_plan(bodies)
+
+
+def test_monthly_files_are_found_at_any_depth(spark, tmp_path):
+    files = {"RC_2012-04.json": comment(1), "disk/2/2012/RC_2012-05.json": comment(2)}
+    table = MonthlyTable(spark, f"{tmp_path}/table")
+    assert table.ingest_folder(write_files(tmp_path / "archive", files)) == ["2012-04", "2012-05"]
+
+
 def test_each_file_is_counted_once_also_after_a_stop(spark, archive, tmp_path, stop_before_commit):
     def count(pattern):
         files, volume = f"{archive}/{pattern}", f"{tmp_path}/volume"
