@@ -2,104 +2,113 @@
 
 The model is a mixture of unigrams (Nigam et al., 2000): a comment has one theme, and a theme is
 a distribution over words. That suits short texts better than LDA's mix of themes in each text.
-It is fitted by expectation maximization. Each pass weighs the comments where they lie and
-shuffles only sums per word, so nothing but the model, vocabulary times themes, is collected.
+
+A pass sums the texts' theme weights per word, and weighs each text anew by the sums of its words
+less its own part in them, as in collapsed variational inference (Asuncion et al., 2009). So no text
+is held in place by its own rare words, and every word can take part. Weights and sums are both
+tables; only a few numbers per theme are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hustings.functions.text import alnum_words
+from hustings.functions.expressions import constant
+from hustings.functions.text import alnum_words, fingerprint
 from hustings.operators.keywords import remove_stopwords
-from hustings.operators.lookups import inline_lookup
-from hustings.operators.ranking import most_first, top_k
-from hustings.workspace import checkpoint
-
-MIN_WORD_LENGTH = 3
-MIN_TEXTS_PER_WORD = 3
-# Each theme starts with this many words' worth of the overall distribution.
-SMOOTHING = 1500.0
-# Overshooting each step saves passes (Salakhutdinov and Roweis, 2003).
-STEP_SIZE = 1.5
-RANDOM_STARTS = 4
-WORDS_PER_THEME = 8
+from hustings.operators.lookups import join_vocabulary
+from hustings.operators.ranking import most_first, top_k_per_group
+from hustings.workspace import Slot
 
-Weigher = Callable[[pa.ListArray], tuple[np.ndarray, np.ndarray]]
-
-
-def _vocabulary(words: DataFrame, stopwords: DataFrame, size: int) -> DataFrame:
-    """The model's words by `rank`: the `size` that occur in most texts, of which they have `n`."""
-    occurrences = words.select(F.explode("words").alias("word"))
-    counts = (
-        remove_stopwords(occurrences, stopwords)
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where((F.col("n") >= MIN_TEXTS_PER_WORD) & (F.length("word") >= MIN_WORD_LENGTH))
-    )
-    return checkpoint(top_k(counts, most_first("n", "word"), size))
+logger = logging.getLogger(__name__)
 
+# Every word starts with so many imaginary texts, spread over the themes like all words.
+SMOOTHING = 3.0
+RANDOM_STARTS = 2
+# The first passes only amplify the noise of the start, and gain little.
+LEAST_PASSES = 5
+WORDS_PER_THEME = 8
 
-def _normalized(log_weights: np.ndarray) -> np.ndarray:
-    return log_weights - np.logaddexp.reduce(log_weights, axis=-1, keepdims=True)
+# For each mixture that is being fitted, the names of the columns with its themes' weights.
+Mixtures = Sequence[Sequence[str]]
 
 
-def _weigher(log_words: np.ndarray, log_priors: np.ndarray) -> Weigher:
-    """A function from texts to their theme weights and log-likelihood under several mixtures.
+def _random_weights(texts: DataFrame, mixtures: Mixtures, seed: int) -> DataFrame:
+    drawn = (
+        f"double(pmod(xxhash64({seed}, {m}, key), {len(names)}) = {t}) AS {name}"
+        for m, names in enumerate(mixtures)
+        for t, name in enumerate(names)
+    )
+    gains = (f"double('-inf') AS {names[0]}_gain" for names in mixtures)
+    return texts.selectExpr("key", "size", *drawn, *gains)
+
+
+def _totals(weights: DataFrame, mixtures: Mixtures) -> Row:
+    """Each theme's share of the texts (`prior`) and of the words, and each mixture's `gain`."""
+    columns = [f"coalesce(sum({names[0]}_gain), 0) AS {names[0]}_gain" for names in mixtures]
+    for names in mixtures:
+        for name in names:
+            for unit, label in (("1", "prior"), ("size", "share")):
+                ratio = f"(sum({unit} * {name}) + 1) / (sum({unit}) + {len(names)})"
+                columns.append(f"coalesce({ratio}, 1 / {len(names)}) AS {name}_{label}")
+    return weights.selectExpr(*columns).first()
+
+
+def _word_sums(weighted_words: DataFrame, names: Sequence[str]) -> DataFrame:
+    sums = (F.expr(f"sum({name}) AS {name}_sum") for name in names)
+    return weighted_words.groupBy("word").agg(F.count("*").alias("texts"), *sums)
+
+
+def _reweighed(
+    weighted_words: DataFrame, sums: DataFrame, totals: Row, mixtures: Mixtures
+) -> DataFrame:
+    """The texts' next weights, with each mixture's `gain` in log-likelihood over having none."""
+
+    def log_joint(name: str) -> Column:
+        others = f"greatest({name}_sum - {name}, 0) * {1 / totals[f'{name}_share']!r}D"
+        lift = f"({others} + {SMOOTHING}D) / (texts - 1 + {SMOOTHING}D)"
+        return F.expr(f"ln({totals[f'{name}_prior']!r}D) + sum(ln({lift})) AS {name}")
+
+    evidence = join_vocabulary(weighted_words, sums, ["word"], F.col("texts"))
+    joint = evidence.groupBy("key", "size").agg(*map(log_joint, chain(*mixtures)))
+    tops = (f"array_max(array({', '.join(own)})) AS {own[0]}_top" for own in mixtures)
+    gains = (
+        f"{own[0]}_top + ln({' + '.join(f'exp({name} - {own[0]}_top)' for name in own)})"
+        f" AS {own[0]}_gain"
+        for own in mixtures
+    )
+    weights = {name: F.expr(f"exp({name} - {own[0]}_gain)") for own in mixtures for name in own}
+    return joint.selectExpr("*", *tops).selectExpr("*", *gains).withColumns(weights)
 
-    `log_words` is indexed by mixture, theme and word. The results have the text as last index.
-    """
 
-    def weigh(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        words, owners = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-        evidence = [
-            [np.bincount(owners, theme[words], len(texts)) for theme in mixture]
-            for mixture in log_words
-        ]
-        joint = np.array(evidence) + log_priors[..., None]
-        likelihood = np.logaddexp.reduce(joint, axis=1, keepdims=True)
-        return np.exp(joint - likelihood), likelihood
-
-    return weigh
-
-
-def _expected_counts(encoded: DataFrame, weigh: Weigher, shape: tuple[int, ...]) -> np.ndarray:
-    """Per mixture and theme: the weight of each word, then of all texts, then the likelihood."""
-    mixtures, themes, vocabulary = shape
-    names = [f"theme_{index}" for index in range(mixtures * themes)]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((mixtures, themes, vocabulary + 2))
-        for batch in batches:
-            texts = batch["words"]
-            weights, likelihood = weigh(texts)
-            words, owners = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
-            for theme in np.ndindex(mixtures, themes):
-                sums[theme][:-2] += np.bincount(words, weights[theme][owners], vocabulary)
-            sums[..., -2] += weights.sum(axis=-1)
-            sums[..., -1] += likelihood.sum(axis=-1)
-        columns = [np.arange(vocabulary + 2), *sums.reshape(len(names), -1)]
-        yield pa.record_batch(columns, names=["slot", *names])
-
-    schema = ", ".join(["slot bigint", *[f"{name} double" for name in names]])
-    partial = encoded.select("words").mapInArrow(sum_partition, schema)
-    totals = partial.groupBy("slot").sum(*names).toArrow().sort_by("slot").drop_columns("slot")
-    return np.array([column.to_numpy() for column in totals.columns]).reshape(mixtures, themes, -1)
+def _top_words(sums: DataFrame, totals: Row, names: Sequence[str]) -> list[str]:
+    """For each theme, the words that contribute most to its distance from the rest."""
+    saliences = (
+        F.expr(f"{name}_sum * ln({name}_sum / texts / {totals[f'{name}_share']!r}D)")
+        for name in names
+    )
+    words = sums.select("word", F.posexplode(F.array(*saliences)).alias("theme", "salience"))
+    order = most_first(F.round("salience", 6), "word")
+    leaders = sorted(top_k_per_group(words, ["theme"], order, WORDS_PER_THEME).collect())
+    return [" ".join(row.word for row in leaders if row.theme == n) for n in range(len(names))]
 
 
 @dataclass(frozen=True)
 class Themes:
-    """Fitted themes, the most common first, and the texts that they were learned from."""
+    """Fitted themes, the most common first.
+
+    `weighted_texts` has the other columns of the texts, and `weights`: each theme's probability.
+    """
 
     top_words: Sequence[str]
-    _encoded: DataFrame
-    _weigh: Weigher
+    weighted_texts: DataFrame
+    passes: int
 
     @classmethod
     def fit(
@@ -108,56 +117,52 @@ class Themes:
         text: str,
         stopwords: DataFrame,
         themes: int,
-        vocabulary_size: int = 3000,
-        passes: int = 12,
+        tolerance: float = 0.002,
+        max_passes: int = 200,
         seed: int = 0,
     ) -> Themes:
-        """Fit several random starts side by side, in the same passes, and keep the likeliest."""
-        if themes < 1 or passes < 1:
+        """Fit several random starts side by side to all words but stop words; keep the likeliest.
+
+        Passes go on until none gains more than the share `tolerance` in likelihood. A repeated
+        text teaches the model only once, and a text without words gets the themes' priors.
+        """
+        if themes < 1 or max_passes < 1:
             raise ValueError("The numbers of themes and of passes must be at least 1")
-        words = F.array_distinct(alnum_words(text))
-        tokenized = checkpoint(df.withColumn("words", words).drop(text))
-        vocabulary = _vocabulary(tokenized, stopwords, vocabulary_size)
-        rank_of = inline_lookup(vocabulary.select("word", "rank"), "word", vocabulary_size)
-        numbers = F.array_compact(F.transform("words", lambda word: rank_of(word)["rank"] - 1))
-        encoded = checkpoint(tokenized.withColumn("words", numbers).hint("rebalance"))
-
-        entries = sorted(vocabulary.collect())
-        overall = np.array([entry.n for entry in entries], float)
-        overall /= max(overall.sum(), 1)
-        shape = (RANDOM_STARTS, themes, len(entries))
-        trial = _normalized(np.log(overall) + np.random.default_rng(seed).normal(0, 0.5, shape))
-        log_priors = _normalized(np.zeros(shape[:2]))
-        for _ in range(passes):
-            sums = _expected_counts(encoded, _weigher(trial, log_priors), shape)
-            log_words = _normalized(np.log(sums[..., :-2] + SMOOTHING * overall))
-            log_priors = _normalized(np.log(sums[..., -2] + 1))
-            trial = _normalized(trial + STEP_SIZE * (log_words - trial))
-
-        best = sums[:, 0, -1].argmax()
-        order = np.argsort(-log_priors[best], kind="stable")
-        log_words, log_priors = log_words[best, order], log_priors[best, order]
-        # A theme is described by the words that contribute most to its distance from the rest.
-        salience = np.exp(log_words) * (log_words - np.log(overall))
-        leaders = np.argsort(-salience, kind="stable")[:, :WORDS_PER_THEME]
-        top_words = [" ".join(entries[index].word for index in theme) for theme in leaders]
-        return cls(top_words, encoded, _weigher(log_words[None], log_priors[None]))
-
-    def weighted_texts(self) -> DataFrame:
-        """The texts' other columns, with `weights`: the probability of each theme."""
-        weigh, themes = self._weigh, len(self.top_words)
-
-        @F.arrow_udf("array<double>")
-        def theme_weights(texts: pa.Array) -> pa.Array:
-            weights, _ = weigh(texts)
-            starts = np.arange(len(texts) + 1) * themes
-            return pa.ListArray.from_arrays(starts, weights[0].T.ravel())
-
-        return self._encoded.withColumn("weights", theme_weights("words")).drop("words")
+        spark, keyed = df.sparkSession, df.withColumn("key", fingerprint(text))
+        mixtures = [[f"w{m}_{t}" for t in range(themes)] for m in range(RANDOM_STARTS)]
+        names, gains = list(chain(*mixtures)), [f"{own[0]}_gain" for own in mixtures]
+
+        distinct = keyed.select("key", text).distinct()
+        words = distinct.select("key", F.explode(F.array_distinct(alnum_words(text))).alias("word"))
+        weight_slot = Slot(spark)
+        with Slot(spark) as word_slot, Slot(spark) as sum_slot:
+            words = word_slot.stage(remove_stopwords(words, stopwords))
+            texts = words.groupBy("key").agg(F.count("*").alias("size"))
+            weights = weight_slot.stage(_random_weights(texts, mixtures, seed))
+            totals = _totals(weights, mixtures)
+            for passes in range(1, max_passes + 1):
+                weighted = words.join(weights, "key")
+                sums = sum_slot.stage(_word_sums(weighted, names))
+                weights = weight_slot.stage(_reweighed(weighted, sums, totals, mixtures))
+                before, totals = totals, _totals(weights, mixtures)
+                settled = all(totals[g] - before[g] <= tolerance * max(totals[g], 1) for g in gains)
+                if settled and passes >= LEAST_PASSES:
+                    break
+            else:
+                logger.warning("The themes have not settled after %d passes", max_passes)
+
+            best = max(mixtures, key=lambda own: totals[f"{own[0]}_gain"])
+            best = sorted(best, key=lambda name: -totals[f"{name}_prior"])
+            top_words = _top_words(_word_sums(words.join(weights, "key"), best), totals, best)
+
+        priors = constant([totals[f"{name}_prior"] for name in best], "array<double>")
+        fitted = keyed.join(weights.select("key", F.array(*best).alias("weights")), "key", "left")
+        fitted = fitted.withColumn("weights", F.coalesce("weights", priors))
+        return cls(top_words, fitted.drop("key", text), passes)
 
     def shares(self, by: Sequence[Column | str]) -> DataFrame:
         """Per group and `theme`: its `top_words`, the `posts` it is likeliest for, its `share`."""
-        grouped = self.weighted_texts().select(*by, "weights")
+        grouped = self.weighted_texts.select(*by, "weights")
         keys = grouped.columns[:-1]
         return (
             grouped.withColumn("likeliest", F.array_position("weights", F.array_max("weights")))
