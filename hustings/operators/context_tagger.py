@@ -1,142 +1,232 @@
-"""A part-of-speech tagger that is trained on the comments themselves.
+"""A part-of-speech tagger learned from hand-tagged sentences and a lexicon.
 
-Nobody has tagged the archive by hand, but the lexicon tags most of its tokens. Those serve as
-training examples for a classifier over a word's ending and its two neighbours. It then tags the
-words that the lexicon lacks, and overrules the lexicon where the neighbours leave little doubt.
+A token gets the tag for which P(tag | word) * P(tag | neighbours) / P(tag) is highest. Both
+estimates rest on a chain of ever finer clues, from a word's shape to its exact spelling and from
+one neighbour to both. Each clue's tag counts correct the estimate of the coarser ones, so a known
+word keeps its habits and an unknown one is judged by its ending and its company.
+
+The model is two tables, trained by groupings and applied by joins.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.expressions import constant
-from hustings.functions.text import Text
-from hustings.operators.lookups import TEXT_KEY, join_by_text
-from hustings.operators.naive_bayes import NaiveBayes
-from hustings.operators.pos import (
-    explode_tokens,
-    is_capitalized,
-    opens_sentence,
-    symbol_tag,
-    with_listed_tag,
-)
-from hustings.workspace import checkpoint, stage
-
-# The Penn Treebank tags that new words can have, most common first. Other classes are closed.
-OPEN_TAGS = ("NN", "JJ", "NNS", "VBG", "VBD", "RB", "VBP")
-# The other tags that an English word of a given tag can take without changing its spelling.
-ALTERNATIVE_TAGS = {
-    "NN": ("JJ", "VBP"),
-    "JJ": ("NN", "VBP"),
-    "VBP": ("NN", "JJ"),
-    "VBG": ("NN", "JJ"),
-    "VBD": ("JJ",),
-}
-# A listed word takes an alternative tag if its neighbours favour that by at least these odds.
-OVERRULING_ODDS = 1000
-_EDGE, _UNLISTED = "^", "UNLISTED"
-
-
-def _plain_prose(text: Text) -> Column:
-    """Straighten apostrophes and blank links and HTML entities, whose pieces look like words."""
-    return F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), r"https?://[^\s)]+|&\w+;", " ")
-
-
-def _neighbour_class(token: str, tag: str) -> Column:
-    """A function word or mark stands for itself, and any other word for its listed tag."""
-    word_class = F.col(tag)
-    return (
-        F.when(F.col(token).isNull(), _EDGE)
-        .when(word_class.isin(*OPEN_TAGS), word_class)
-        .when(word_class.isNotNull() | (F.length(token) == 1), F.lower(token))
-        .otherwise(_UNLISTED)
+from hustings.operators.lookups import TEXT_KEY, collect_if_small, join_by_text
+from hustings.operators.pos import explode_tokens, is_capitalized, symbol_tag, with_neighbours
+from hustings.workspace import spread, stage
+
+# The Penn Treebank tags of words that stand for themselves as neighbours. Others stand for a class.
+FUNCTION_TAGS = "CC DT EX IN MD POS PRP PRP$ TO WDT WP WRB".split()
+# Verbs that govern the form of the next one, and so stand for themselves too.
+AUXILIARIES = "am are be been being is was were do does did had has have 'm 're 's 've".split()
+DEFAULT_TAG = "NN"
+MAX_TAGS = 500
+# How many observations the estimate from coarser clues is worth.
+WORD_BACKOFF, CONTEXT_BACKOFF = 1.0, 10.0
+# The share of uses in which neighbours say nothing, as in headlines and fragments.
+CONTEXT_NOISE = 0.05
+_EDGE, _ANY_TOKEN = "^", "token"
+
+
+def _shape(token: Column) -> Column:
+    return F.coalesce(
+        symbol_tag(token),
+        F.when(token.rlike("[/_]"), "link").when(token.rlike(r"\A\p{Lu}{2,}\z"), "upper"),
+        F.when(is_capitalized(token), "title").otherwise("lower"),
     )
 
 
-def token_contexts(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """One row per `token`, with its `listed_tag` and the classes `before` and `after` it."""
-    tokens = explode_tokens(df.withColumn(text, _plain_prose(text)), text)
-    tokens = with_listed_tag(tokens, "token", lexicon, "listed_tag")
+def _clue(*parts: Column | str) -> Column:
+    return F.concat_ws(" ", *map(F.lit, parts))
+
+
+def _spelling_clues() -> dict[str, Column]:
+    shape, word = F.col("shape"), F.lower("token")
+    endings = {f"last{n}": _clue(f"last{n}", shape, F.right(word, F.lit(n))) for n in (1, 2, 3)}
+    return {"shaped": _clue("shaped", shape), **endings}
+
+
+def _lexicon_clues() -> dict[str, Column]:
+    listed = F.col("listed_tag")
+    return {"listed": F.when(listed.isNotNull(), _clue("listed", F.col("shape"), listed))}
+
+
+def _word_clues() -> dict[str, Column]:
+    return {"lowered": _clue("lowered", F.lower("token")), "exact": _clue("exact", F.col("token"))}
+
+
+def _context_clues() -> dict[str, Column]:
+    before, after = F.col("before"), F.col("after")
+    return {
+        "follows": _clue("follows", before),
+        "precedes": _clue("precedes", after),
+        "between": _clue("between", before, after),
+    }
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _corrected(rows: DataFrame, counts: Column, backoff: float) -> DataFrame:
+    """Move the distribution `estimate` toward tag counts, which may be null."""
+    total = F.col("_total") + backoff
+    moved = F.zip_with(counts, "estimate", lambda n, share: (n + backoff * share) / total)
+    # The generator makes Spark work out each step once, instead of once for every tag.
+    step = F.struct(_total(counts).alias("_total"), F.col("estimate").alias("_coarse"))
+    rows = rows.select(*rows.drop("estimate").columns, F.inline(F.array(step)))
+    rows = rows.withColumnRenamed("_coarse", "estimate")
+    return rows.withColumn("estimate", F.coalesce(moved, "estimate")).drop("_total")
+
+
+def _with_entry(df: DataFrame, token: str, words: DataFrame, field: str, name: str) -> DataFrame:
+    entries = words.select(F.col("word").alias("_word"), F.col(field).alias(name))
+    return df.join(entries, F.lower(token) == F.col("_word"), "left").drop("_word")
+
+
+def _described(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    listed = _with_entry(tokens, "token", words, "listed_tag", "listed_tag")
+    return listed.withColumn("shape", _shape(F.col("token")))
+
+
+def _in_context(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """Replace the `previous` and `next` token by their classes, `before` and `after`."""
     for neighbour, side in (("previous", "before"), ("next", "after")):
-        tokens = with_listed_tag(tokens, neighbour, lexicon, side)
-        tokens = tokens.withColumn(side, _neighbour_class(neighbour, side)).drop(neighbour)
+        token = F.col(neighbour)
+        edge = F.when(token.isNull() | token.isin(".", "!", "?"), _EDGE)
+        tokens = _with_entry(tokens, neighbour, words, "word_class", side)
+        tokens = tokens.withColumn(side, F.coalesce(edge, side, _shape(token))).drop(neighbour)
     return tokens
 
 
-def _clues(with_spelling: bool) -> Column:
-    """A token's features, separated by spaces."""
-    clues = {"before": F.col("before"), "after": F.col("after")}
-    if with_spelling:
-        clues["between"] = F.concat_ws("|", "before", "after")
-        clues |= {f"last{size}": F.right(F.lower("token"), F.lit(size)) for size in (1, 2, 3)}
-    return F.concat_ws(" ", *[F.concat(F.lit(f"{name}="), clue) for name, clue in clues.items()])
+def _word_classes(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each known `word` with its `listed_tag`, and the `word_class` that it has as a neighbour."""
+    uses = tokens.select(F.lower("token").alias("word"), "tag", F.lit(False).alias("listed"))
+    uses = uses.unionByName(lexicon.select("word", "tag", F.lit(True).alias("listed")))
+    tags = uses.groupBy("word", "tag").agg(F.count("*").alias("n"), F.max("listed").alias("listed"))
+    usual = F.max(F.struct("n", "listed", "tag"))["tag"]
+    itself = usual.isin(FUNCTION_TAGS) | F.col("word").isin(AUXILIARIES)
+    return tags.groupBy("word").agg(
+        F.max(F.when(F.col("listed"), F.col("tag"))).alias("listed_tag"),
+        F.when(itself, F.col("word")).otherwise(usual).alias("word_class"),
+    )
 
 
-def _split_clues(clues: Text) -> Column:
-    return F.split(clues, " ")
+def _observed(rows: DataFrame, clues: Mapping[str, Column], n: Column) -> DataFrame:
+    return rows.select(F.explode(F.array(*clues.values())).alias("clue"), "tag", n.alias("n"))
 
 
 @dataclass(frozen=True)
 class ContextTagger:
-    """Tags the rows of `token_contexts`, one by one or grouped.
+    """A trained model.
 
-    `names` is a lexicon of the unlisted words that are mostly capitalized inside sentences.
+    `words` has each known `word`, its `listed_tag` and its `word_class`. `clues` has the `counts`
+    of each `clue`, in the order of `tags`.
     """
 
-    model: NaiveBayes
-    names: DataFrame
+    tags: tuple[str, ...]
+    words: DataFrame
+    clues: DataFrame
 
     @classmethod
-    def train(cls, contexts: DataFrame) -> ContextTagger:
-        """Learn from the texts. A word counts once per context, or a few would drown the rest."""
-        usages = contexts.select("token", "listed_tag", "before", "after").distinct()
-        examples = usages.select(
-            F.col("listed_tag").alias("label"), _clues(with_spelling=True).alias("text")
-        )
-        names = (
-            usages.where(F.col("listed_tag").isNull() & ~opens_sentence(F.col("before")))
-            .groupBy(F.lower("token").alias("word"))
-            .agg(F.avg(is_capitalized(F.col("token")).cast("int")).alias("capitalized"))
-            .where(F.col("capitalized") > 0.5)
-            .select("word", F.lit("NNP").alias("tag"))
+    def train(cls, sentences: DataFrame, lexicon: DataFrame) -> ContextTagger:
+        """Learn from lists of `tokens`, each a `token` and `tag`. Untagged ones are context."""
+        entries = with_neighbours(F.col("tokens.token"), F.col("tokens.tag").alias("tag"))
+        tokens = sentences.select(F.inline(entries)).dropna(subset=["token", "tag"])
+        words = stage(_word_classes(tokens, lexicon))
+
+        # Unknown words resemble rare ones, so for spelling each word counts once in all.
+        uses = tokens.groupBy("token", "tag").count()
+        totals = uses.groupBy("token").agg(F.sum("count").alias("total"))
+        forms = _described(uses.join(totals, "token"), words)
+        share = F.col("count") / F.col("total")
+        listed = _described(lexicon.select(F.col("word").alias("token"), "tag"), words)
+        of_tokens = {"any": F.lit(_ANY_TOKEN)} | _word_clues() | _context_clues()
+        counts = stage(
+            _observed(_in_context(tokens, words), of_tokens, F.lit(1.0))
+            .union(_observed(forms, _spelling_clues() | _lexicon_clues(), share))
+            .union(_observed(listed, _spelling_clues(), F.lit(1.0)))
+            .dropna(subset="clue")
+            .groupBy("clue", "tag")
+            .agg(F.round(F.sum("n"), 6).alias("n"))
         )
-        return cls(NaiveBayes.train(examples, OPEN_TAGS, featurizer=_split_clues), stage(names))
 
-    def tag(self, contexts: DataFrame) -> DataFrame:
-        """Add the `tag` of every row."""
-        listed = F.col("listed_tag")
-        clues = F.coalesce(
-            F.when(listed.isNull(), _clues(with_spelling=True)),
-            F.when(listed.isin(*ALTERNATIVE_TAGS), _clues(with_spelling=False)),
-        )
-        judged = join_by_text(contexts.withColumn("_clues", clues), "_clues", self._judge)
-        named = with_listed_tag(judged, "token", self.names, "_name_tag")
-
-        scores, predicted = F.col("_verdict.scores"), F.col("_verdict.predicted")
-        lead = F.array_max(scores) - F.map_from_arrays(F.lit(list(OPEN_TAGS)), scores)[listed]
-        alternatives = constant(ALTERNATIVE_TAGS, "map<string, array<string>>")[listed]
-        overrules = F.array_contains(alternatives, predicted) & (lead >= math.log(OVERRULING_ODDS))
-        tag = F.coalesce(
-            F.when(overrules, predicted), listed, symbol_tag(F.col("token")), "_name_tag", predicted
+        seen = collect_if_small(counts.select("tag").distinct(), MAX_TAGS)
+        if seen is None:
+            raise ValueError(f"The sentences and the lexicon use more than {MAX_TAGS} tags")
+        tags = (DEFAULT_TAG, *sorted({row.tag for row in seen} - {DEFAULT_TAG}))
+        by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "n"))).alias("by_tag")
+        in_order = F.transform(
+            constant(tags, "array<string>"),
+            lambda tag: F.coalesce(F.try_element_at("by_tag", tag), F.lit(0.0)),
         )
-        return named.select(*contexts.columns, tag.alias("tag"))
-
-    def _judge(self, clues: DataFrame) -> DataFrame:
-        verdict = F.struct("predicted", "scores").alias("_verdict")
-        return self.model.predict(clues, "_clues").select(TEXT_KEY, verdict)
+        clues = counts.groupBy("clue").agg(by_tag).select("clue", in_order.alias("counts"))
+        return cls(tags, words, clues)
 
+    def contexts(self, df: DataFrame, text: str) -> DataFrame:
+        """Replace `text` by a row for every `token`, with the classes `before` and `after` it."""
+        return _in_context(explode_tokens(df, text), self.words)
 
-def context_tag_counts(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Train a tagger on the texts, and count (`n`) each `word` as written under each `tag`."""
-    # Tokens in the same context get the same tag, so one pass over the texts serves both steps.
-    contexts = checkpoint(
-        token_contexts(df.select(text), text, lexicon)
-        .groupBy("token", "listed_tag", "before", "after")
-        .agg(F.count("*").alias("n"))
-    )
-    tagged = ContextTagger.train(contexts).tag(contexts).withColumnRenamed("token", "word")
-    return tagged.groupBy("tag", "word", "listed_tag").agg(F.sum("n").alias("n"))
+    def tag(self, contexts: DataFrame) -> DataFrame:
+        """Add `listed_tag` and `tag` to the rows of `contexts`, one by one or grouped."""
+        overall = self.clues.where(F.col("clue") == _ANY_TOKEN).first()
+        uses = [n + 1 for n in (overall.counts if overall else [0] * len(self.tags))]
+        prior = constant([n / sum(uses) for n in uses], "array<double>")
+
+        rows = contexts.withColumn("_around", F.to_json(F.struct("before", "after")))
+        rows = join_by_text(rows, "token", lambda tokens: self._habits(tokens, prior))
+        rows = join_by_text(rows, "_around", lambda pairs: self._fits(pairs, prior))
+        scores = F.zip_with("_habits", "_fits", lambda habit, fit: habit * fit)
+        best = F.array_position("_scores", F.array_max("_scores")).cast("int")
+        tag = F.element_at(constant(self.tags, "array<string>"), best).alias("tag")
+        return rows.withColumn("_scores", scores).select(*contexts.columns, "listed_tag", tag)
+
+    def tag_counts(self, df: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
+        """Per group, how often (`n`) each `word` as written has each `tag`; also `listed_tag`."""
+        # Tokens in the same context get the same tag, so they are counted before they are judged.
+        contexts = self.contexts(df.select(*by, text), text)
+        uses = stage(contexts.groupBy(*by, "token", "before", "after").count())
+        tagged = self.tag(spread(uses)).withColumnRenamed("token", "word")
+        return tagged.groupBy(*by, "tag", "word", "listed_tag").agg(F.sum("count").alias("n"))
+
+    def _with_counts(self, rows: DataFrame, clues: Mapping[str, Column]) -> DataFrame:
+        for name, clue in clues.items():
+            counts = self.clues.toDF("_clue", name)
+            rows = rows.join(counts, clue == F.col("_clue"), "left").drop("_clue")
+        return rows
+
+    def _habits(self, tokens: DataFrame, prior: Column) -> DataFrame:
+        """P(tag | word) for each distinct token."""
+        clues = _spelling_clues() | _lexicon_clues() | _word_clues()
+        rows = self._with_counts(_described(tokens, self.words), clues)
+        # The lexicon's own entry, or a symbol's obvious tag, is one more observation.
+        entry = F.coalesce("listed_tag", F.when(F.col("shape").isin(*self.tags), F.col("shape")))
+        vote = F.transform(
+            constant(self.tags, "array<string>"), lambda tag: tag.eqNullSafe(entry).cast("double")
+        )
+        rows = rows.withColumns({"estimate": prior, "entry": vote})
+        for name in (*_spelling_clues(), "entry", *_lexicon_clues(), *_word_clues()):
+            rows = _corrected(rows, F.col(name), WORD_BACKOFF)
+        return rows.select(TEXT_KEY, "listed_tag", F.col("estimate").alias("_habits"))
+
+    def _fits(self, pairs: DataFrame, prior: Column) -> DataFrame:
+        """P(tag | neighbours) / P(tag) for each distinct pair of neighbouring classes."""
+        sides = F.from_json("_around", "before string, after string").alias("sides")
+        rows = pairs.select(TEXT_KEY, sides).select(TEXT_KEY, "sides.*")
+        rows = self._with_counts(rows, _context_clues())
+        for side in ("follows", "precedes"):
+            rows = _corrected(rows.withColumn("estimate", prior), F.col(side), CONTEXT_BACKOFF)
+            rows = rows.withColumn(side, F.col("estimate"))
+
+        product = F.zip_with("follows", "precedes", lambda first, second: first * second)
+        rows = rows.withColumn("joint", F.zip_with(product, prior, lambda both, p: both / p))
+        rows = _corrected(rows, F.col("joint"), backoff=0.0)
+        rows = _corrected(rows, F.col("between"), CONTEXT_BACKOFF)
+        fits = F.zip_with("estimate", prior, lambda share, p: share / p + CONTEXT_NOISE)
+        return rows.select(TEXT_KEY, fits.alias("_fits"))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from hustings.functions.text import plain_words, treebank_tokens
 from hustings.operators.keywords import remove_stopwords
+from hustings.operators.ranking import most_first, top_k_per_group
 
+# The Penn Treebank tag of each kind of term that is reported.
+TERM_TAGS = {"nouns": "NN", "gerunds": "VBG", "adjectives": "JJ"}
 # Penn Treebank tags of the tokens that are no words. The first pattern that matches decides.
 _SYMBOL_TAGS = (
     (r"\A[.!?]\z", "."),
@@ -53,16 +56,22 @@ def with_listed_tag(df: DataFrame, token: str, lexicon: DataFrame, name: str) ->
     return df.join(entries, F.lower(token) == F.col("_entry"), "left").drop("_entry")
 
 
-def explode_tokens(df: DataFrame, text: str) -> DataFrame:
-    """Replace `text` by one row per `token`, with `position`, `n_words` and its two neighbours."""
-    tokenized = df.withColumn("_tokens", treebank_tokens(text)).drop(text)
-    tokens, size = F.col("_tokens"), F.size("_tokens")
+def with_neighbours(tokens: Column, *further: Column) -> Column:
+    """Zip an array into entries of `token`, `previous`, `next` and any `further` arrays."""
     # Zipping the neighbours in keeps the whole array from being copied into every token's row.
-    zipped = F.arrays_zip(
+    size = F.array_size(tokens)
+    return F.arrays_zip(
         tokens.alias("token"),
         F.slice(F.array_prepend(tokens, F.lit(None).cast("string")), 1, size).alias("previous"),
         F.slice(tokens, 2, size).alias("next"),
+        *further,
     )
+
+
+def explode_tokens(df: DataFrame, text: str) -> DataFrame:
+    """Replace `text` by one row per `token`, with `position`, `n_words` and its two neighbours."""
+    tokenized = df.withColumn("_tokens", treebank_tokens(text)).drop(text)
+    zipped, size = with_neighbours(F.col("_tokens")), F.size("_tokens")
     kept = df.drop(text).columns
     return (
         tokenized.withColumn("n_words", size)
@@ -95,3 +104,19 @@ def tagged_word_counts(comments: DataFrame, lexicon: DataFrame, by: Sequence[str
 def terms_by_pos(tagged: DataFrame, tags: Sequence[str], stopwords: DataFrame) -> DataFrame:
     """The rows with one of `tags` whose `word`, in the case it has, is no stop word."""
     return remove_stopwords(tagged.where(F.col("tag").isin(*tags)), stopwords)
+
+
+def term_counts(tagged: DataFrame, stopwords: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and plain `word`: its `occurrences`, and those under each of the `TERM_TAGS`."""
+    words = remove_stopwords(tagged.where(F.col("word").rlike(r"\A\p{Alnum}+\z")), stopwords)
+    kinds = [
+        F.sum(F.when(F.col("tag") == tag, F.col("n")).otherwise(0)).alias(kind)
+        for kind, tag in TERM_TAGS.items()
+    ]
+    return words.groupBy(*by, "word").agg(F.sum("n").alias("occurrences"), *kinds)
+
+
+def top_terms(terms: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """From `term_counts`, each group's `k` most frequent words of each `kind`."""
+    counts = terms.unpivot([*by, "word"], list(TERM_TAGS), "kind", "n").where(F.col("n") > 0)
+    return top_k_per_group(counts, [*by, "kind"], most_first("n", "word"), k)

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators import pos
-from hustings.operators.context_tagger import context_tag_counts
+from hustings.operators.context_tagger import ContextTagger
 from hustings.operators.segmentation import segment_corpus
 from hustings.plans.study import COMMUNITY, TARGET, community_mentions, target_comments
+from hustings.sources.csv_files import write_csv
+from hustings.sources.models import has_model, load_tagger, save_tagger
 from hustings.sources.tables import Tables
-from hustings.workspace import spread
+from hustings.workspace import scratch_folder, spread, stage
 
 
 def corpus_segmentation(spark: SparkSession, data: str, *, level: str = "sentence") -> DataFrame:
@@ -43,11 +45,44 @@ def candidate_pos_counts(
     return pos.terms_by_pos(counts, tags, tables.read("stopwords"))
 
 
-def context_pos_tagging(spark: SparkSession, data: str) -> DataFrame:
-    """Tag the whole archive with a model that uses context, and count each word under each tag.
+def _saved_tagger(spark: SparkSession, tables: Tables, folder: str | None) -> ContextTagger:
+    """The tagger saved in `folder`. If there is none yet, one is trained and saved first."""
+    folder = folder or scratch_folder(spark, "tagger")
+    if not has_model(spark, folder):
+        sentences, lexicon = tables.read("tagged_sentences"), tables.read("tag_lexicon")
+        save_tagger(ContextTagger.train(sentences, lexicon), folder)
+    return load_tagger(spark, folder)
+
+
+def context_pos_tagging(spark: SparkSession, data: str, *, model: str | None = None) -> DataFrame:
+    """Tag the whole archive with a model that uses context, and count each token under each tag.
 
     `listed_tag` is null for the words that the lexicon lacks, and differs from `tag` where the
-    model overruled it. The noun and adjective counts are the rows of `NN` and `JJ`.
+    model overruled it. The noun and adjective counts are the rows of `NN` and `JJ`. The model is
+    kept in the folder `model`, and trained on the hand-tagged sentences if that has none.
     """
     tables = Tables(spark, data)
-    return context_tag_counts(spread(tables.comments()), "body", tables.read("tag_lexicon"))
+    return _saved_tagger(spark, tables, model).tag_counts(spread(tables.comments()), "body")
+
+
+def candidate_context_terms(
+    spark: SparkSession,
+    data: str,
+    *,
+    community: str = COMMUNITY,
+    k: int = 15,
+    model: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """How often each word around a candidate is used as a noun, a gerund and an adjective.
+
+    Whole comments are tagged as in `context_pos_tagging` before stop words are removed. Each
+    candidate's `k` top words of each kind are exported to `top_terms` in `output`.
+    """
+    tables, by = Tables(spark, data), ["candidate"]
+    tagger = _saved_tagger(spark, tables, model)
+    tagged = tagger.tag_counts(community_mentions(tables, community), "body", by)
+    terms = stage(pos.term_counts(tagged, tables.read("stopwords"), by))
+    leaders = pos.top_terms(terms, by, k).orderBy(*by, "kind", "rank")
+    write_csv(leaders, f"{output or scratch_folder(spark, 'terms')}/top_terms")
+    return terms

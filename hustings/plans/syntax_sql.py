@@ -51,3 +51,18 @@ SELECT candidate, tag, token AS word, count(*) AS n
 FROM {plain_words(mentions(POLITICS))} JOIN tag_lexicon USING (word)
 WHERE tag IN ('NN', 'VBG', 'JJ') AND token NOT IN (SELECT word FROM stopwords)
 GROUP BY candidate, tag, token"""
+
+# What the context tagger's counts must add up to, and the tags that it should mostly keep.
+TOKEN_COUNTS = f"""
+SELECT token, count(*) AS n
+FROM (SELECT unnest({tokens("body")}) AS token FROM forum_comments) GROUP BY ALL"""
+
+TERM_OCCURRENCES = f"""
+SELECT candidate, token AS word, count(*) AS occurrences FROM {plain_words(mentions(POLITICS))}
+WHERE token NOT IN (SELECT word FROM stopwords) GROUP BY candidate, token"""
+
+USUAL_TAGS = """
+SELECT token, tag
+FROM (SELECT entry.token, entry.tag, count(*) AS n
+      FROM (SELECT unnest(tokens) AS entry FROM tagged_sentences) GROUP BY ALL)
+QUALIFY sum(n) OVER (PARTITION BY token) BETWEEN 10 AND n / 0.9"""

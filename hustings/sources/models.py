@@ -1,11 +1,13 @@
-"""Saved classifiers. Each save adds a version, so a running job never loses the one it reads."""
+"""Saved models. Each save adds a version, so a running job never loses the one it reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.expressions import constant, constant_table
 from hustings.functions.text import presence_features
+from hustings.operators.context_tagger import ContextTagger
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.polarity import negation_features
 from hustings.sources.commits import Commits
@@ -38,3 +40,24 @@ def load_model(spark: SparkSession, folder: str) -> NaiveBayes:
         raise FileNotFoundError(f"No model has been saved to {folder}")
     counts = saved.select("feature", "texts")
     return NaiveBayes(tuple(described.labels), counts, _FEATURIZERS[described.featurizer])
+
+
+def save_tagger(tagger: ContextTagger, folder: str) -> None:
+    """Save a part-of-speech tagger."""
+    spark = tagger.words.sparkSession
+    tags = constant_table(spark, constant(tagger.tags, "array<string>").alias("tags"))
+    versions = Commits(spark, folder)
+    with versions.update() as number:
+        for name, table in {"tags": tags, "words": tagger.words, "clues": tagger.clues}.items():
+            table.write.parquet(versions.folder(name, number))
+
+
+def load_tagger(spark: SparkSession, folder: str) -> ContextTagger:
+    """The tagger that was saved to `folder` last."""
+    versions = Commits(spark, folder)
+    if not (latest := versions.completed()[-1:]):
+        raise FileNotFoundError(f"No tagger has been saved to {folder}")
+    tags, words, clues = (
+        spark.read.parquet(versions.folder(name, *latest)) for name in ("tags", "words", "clues")
+    )
+    return ContextTagger(tuple(tags.first().tags), words, clues)

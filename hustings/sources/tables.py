@@ -24,6 +24,7 @@ SCHEMAS = {
     "log_lines": LINES_SCHEMA,
     "corpus_files": "file_id string, text string, label string",
     "labeled_texts": "sample_id bigint, label double, polarity_code int, text string",
+    "tagged_sentences": "sentence_id bigint, tokens array<struct<token: string, tag: string>>",
     "candidates": "candidate string",
     "stopwords": "word string",
     "stopword_lines": "line_no bigint, line string",

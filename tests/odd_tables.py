@@ -45,6 +45,12 @@ LOOKUPS = {
         *[("good", "JJ"), ("bad", "JJ"), ("the", "DT"), ("n't", "RB"), (".", ".")],
     ],
 }
+TAGGED_SENTENCES = (
+    None,
+    [],
+    [("The", "DT"), ("plan", "NN"), ("is", None), ("winning", "VBG"), (".", ".")],
+    [("GASK", "NNP"), None, (None, "NN"), ("", "SYM"), ("a b", "NN"), ("plan", "VB")] * 500,
+)
 
 
 def odd_text(random: Random, most_words: int = 14) -> str:
@@ -156,7 +162,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             for number in range(150)
         ],
     }
-    return LOOKUPS | {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
+    return LOOKUPS | shuffled | {"tagged_sentences": list(enumerate(TAGGED_SENTENCES))}
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

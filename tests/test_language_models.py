@@ -1,24 +1,21 @@
 """Segmentation, the two part-of-speech taggers, and themes."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from hustings.operators import pos, segmentation
-from hustings.operators.context_tagger import (
-    OPEN_TAGS,
-    ContextTagger,
-    context_tag_counts,
-    token_contexts,
-)
+from hustings.operators.context_tagger import ContextTagger
 from hustings.operators.themes import Themes
 from hustings.plans.streams_sql import STREAM_CANDIDATE_MENTIONS
-from hustings.plans.syntax import context_pos_tagging
+from hustings.plans.syntax import candidate_context_terms, context_pos_tagging
+from hustings.plans.syntax_sql import TERM_OCCURRENCES, TOKEN_COUNTS, USUAL_TAGS
 from hustings.plans.words import candidate_themes
-from hustings.sources.tables import Tables
+from hustings.sources.tables import SCHEMAS, Tables
 from tests.comparison import assert_rows, rows_of, run_sql
+from tests.helpers import part_lines
 
 
 def test_blank_parts_are_dropped_before_numbering(spark):
@@ -45,10 +42,13 @@ def test_unlisted_tokens_are_tagged_by_shape_and_ending(spark, odd_data):
 
 
 def test_the_same_word_gets_the_tag_that_its_context_calls_for(spark):
-    nouns, verbs = [f"n{number}" for number in range(150)], [f"v{number}" for number in range(150)]
-    entries = [("they", "PRP"), ("it", "PRP"), ("the", "DT"), ("is", "VBZ"), ("vote", "NN")]
-    entries += [(noun, "NN") for noun in nouns] + [(verb, "VBP") for verb in verbs]
-    lexicon = spark.createDataFrame(entries, "word string, tag string")
+    texts = [f"the/DT n{number}/NN is/VBZ" for number in range(150)]
+    texts += [f"they/PRP v{number}/VBP it/PRP" for number in range(150)]
+    texts += [f"the/DT Name{number}/NNP is/VBZ" for number in range(50)]
+    texts += ["the/DT plan/NN is/VBZ", "they/PRP plan/VBP it/PRP"]
+    rows = [(0, [tuple(pair.split("/")) for pair in text.split()]) for text in texts]
+    sentences = spark.createDataFrame(rows, SCHEMAS["tagged_sentences"])
+    lexicon = spark.createDataFrame([("vote", "NN"), ("plan", "NN")], SCHEMAS["tag_lexicon"])
     expected = {
         "the vote is": "NN",
         "they vote it": "VBP",
@@ -57,33 +57,75 @@ def test_the_same_word_gets_the_tag_that_its_context_calls_for(spark):
         "the Gask is": "NNP",
         ". Gask is": "NNP",
     }
-    texts = [f"the {noun} is" for noun in nouns] + [f"they {verb} it" for verb in verbs]
-    rows = [(text, text) for text in [*texts, *expected]]
-    comments = spark.createDataFrame(rows, ["key", "text"])
+    comments = spark.createDataFrame([(text, text) for text in expected], ["key", "text"])
 
-    contexts = token_contexts(comments, "text", lexicon)
-    tagged = ContextTagger.train(contexts).tag(contexts)
-    middle = tagged.where(F.col("key").isin(*expected) & (F.col("position") == 2))
+    tagger = ContextTagger.train(sentences, lexicon)
+    middle = tagger.tag(tagger.contexts(comments, "text")).where(F.col("position") == 2)
     assert_rows(middle.select("key", "tag"), list(expected.items()))
 
 
-def test_context_tagger_on_words_held_out_of_the_lexicon(spark, sample_data):
-    tables = Tables(spark, sample_data)
-    lexicon = tables.read("tag_lexicon")
-    held_out = F.col("tag").isin(*OPEN_TAGS) & (F.xxhash64("word") % 5 == 0)
-    counts = context_tag_counts(tables.comments(), "body", lexicon.where(~held_out))
-    checked = pos.with_listed_tag(counts, "word", lexicon.where(held_out), "true_tag")
-    right = F.when(F.col("tag") == F.col("true_tag"), F.col("n"))
-    correct, tokens = checked.dropna(subset="true_tag").agg(F.sum(right), F.sum("n")).first()
-    assert tokens > 5000
-    assert correct / tokens > 0.85
+def test_context_tagger_beats_the_lexicon_on_held_out_sentences(spark, sample_data):
+    tables, held_out = Tables(spark, sample_data), F.xxhash64("tokens.token") % 4 == 0
+    sentences, lexicon = tables.read("tagged_sentences"), tables.read("tag_lexicon")
+    unseen = sentences.where(held_out).withColumn("text", F.array_join("tokens.token", " "))
+    truth = {
+        (row.sentence_id, position, token): tag
+        for row in unseen.collect()
+        for position, (token, tag) in enumerate(row.tokens or [], 1)
+        if tag
+    }
+    texts, place = unseen.drop("tokens"), ["sentence_id", "position", "token"]
+    tagger = ContextTagger.train(sentences.where(~held_out), lexicon)
+    by_lexicon = pos.tag_pos(texts, "text", lexicon).select(*place, F.col("tag").alias("guess"))
+    rows = tagger.tag(tagger.contexts(texts, "text")).join(by_lexicon, place).collect()
+    checked = [(row, truth[row[:3]]) for row in rows if row[:3] in truth]
+
+    uses = Counter((row.token, tag) for row, tag in checked)
+    readings = Counter(token for (token, _), n in uses.items() if n >= 3)
+    ambiguous = [(row, tag) for row, tag in checked if readings[row.token] > 1]
+    unlisted = [(row, tag) for row, tag in checked if not row.listed_tag and row.token.isalpha()]
+
+    def accuracy(cases, column="tag"):
+        return sum(row[column] == tag for row, tag in cases) / len(cases)
+
+    assert len(checked) > 5000 and len(ambiguous) > 300
+    assert accuracy(checked) > 0.9 and accuracy(unlisted) > 0.85
+    assert accuracy(ambiguous) > accuracy(ambiguous, "guess") + 0.1
 
 
-def test_context_tagger_tags_every_odd_token(spark, odd_data):
-    tables = Tables(spark, odd_data)
-    tokens = token_contexts(tables.comments(), "body", tables.read("tag_lexicon"))
+def test_context_tagger_tags_every_token_of_the_unaltered_bodies(spark, odd_data):
     tagged = context_pos_tagging(spark, odd_data).dropna(subset="tag")
-    assert_rows(tagged.groupBy("word").sum("n"), rows_of(tokens.groupBy("token").count()))
+    assert_rows(tagged.groupBy("word").sum("n"), rows_of(run_sql(TOKEN_COUNTS, odd_data)))
+
+
+def test_terms_around_candidates_keep_their_usual_tags(spark, large_sample_data, tmp_path):
+    terms = candidate_context_terms(spark, large_sample_data, k=1, output=str(tmp_path))
+    occurrences = rows_of(run_sql(TERM_OCCURRENCES, large_sample_data))
+    assert_rows(terms.select("candidate", "word", "occurrences"), occurrences)
+
+    usual = dict(rows_of(run_sql(USUAL_TAGS, large_sample_data)))
+    cases = [
+        (row[kind], row.occurrences * (usual[row.word] == tag))
+        for row in terms.collect()
+        for kind, tag in pos.TERM_TAGS.items()
+        if row.word in usual
+    ]
+    right, (given, due) = sum(map(min, cases)), map(sum, zip(*cases, strict=True))
+    assert right / given >= 0.97 and right / due >= 0.97
+    exported = part_lines(tmp_path / "top_terms")
+    assert sum(line.startswith("Orvel Gask,") for line in exported) == len(pos.TERM_TAGS)
+
+
+def test_a_minority_theme_of_rare_words_is_found_in_a_large_vocabulary(spark):
+    random, sizes = Random(5), {"tax": 1600, "ward": 1600, "visa": 1600}
+    rows = [
+        (theme, " ".join(f"{theme}{random.randrange(sizes[theme])}" for _ in range(25)))
+        for theme in random.choices(list(sizes), weights=[2, 2, 1], k=3000)
+    ]
+    texts = spark.createDataFrame(rows, ["planted", "text"])
+    model = Themes.fit(texts, "text", spark.createDataFrame([("the",)], ["word"]), themes=3)
+    shares = {(row.planted, row.theme): row.share for row in model.shares(["planted"]).collect()}
+    assert shares["visa", 3] > 0.95 and model.passes < 50
 
 
 def test_planted_themes_are_recovered(spark):
