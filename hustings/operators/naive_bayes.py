@@ -155,6 +155,17 @@ class NaiveBayes:
 
     def without_weak_features(self, min_chi_square: float) -> NaiveBayes:
         """Drop the features that are spread over the classes about as chance would spread them."""
+        return replace(self, counts=self.counts.where(self._is_telling(F.lit(min_chi_square))))
+
+    def accuracy_by_cut(self, examples: DataFrame, cuts: Sequence[float]) -> DataFrame:
+        """The `classifier_accuracy` `without_weak_features` for each `cut`, in one pass."""
+        each_cut = F.explode(F.lit(list(cuts)))
+        models = self.counts.withColumn("cut", each_cut).where(self._is_telling(F.col("cut")))
+        texts = examples.select("label", "text").withColumn("cut", each_cut)
+        predictions = _classify(texts, "text", self.featurizer, models, self.labels)
+        return classifier_accuracy(predictions, ["cut"])
+
+    def _is_telling(self, min_chi_square: Column) -> Column:
         sizes = self.class_sizes()
         having = [F.col("texts")[index] for index in range(len(sizes))]
         chi_square = F.lit(0.0)
@@ -162,8 +173,7 @@ class NaiveBayes:
             if size:
                 expected = sum(having) * (size / sum(sizes))
                 chi_square += (observed - expected) ** 2 / expected
-        telling = (F.col("feature") == TEXT_MARKER) | (chi_square >= min_chi_square)
-        return replace(self, counts=self.counts.where(telling))
+        return (F.col("feature") == TEXT_MARKER) | (chi_square >= min_chi_square)
 
 
 def count_predicted(labels: Sequence[str]) -> list[Column]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from operator import itemgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.text import Text, matches, word_punct_tokens
+from hustings.functions.text import Text, matches, presence_features, word_punct_tokens
 from hustings.operators.labeling import label_name, recode_polarity, weak_labels
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.sentiment import Lexicon
@@ -14,8 +16,9 @@ from hustings.workspace import checkpoint
 STANCES = ("positive", "negative")
 # Neutral comes first and so wins ties.
 POLARITIES = ("0", "1", "-1")
-# The 5% critical value of chi-square with two degrees of freedom.
-MIN_CHI_SQUARE = 5.99
+# No cut, and the 5%, 1% and 0.1% critical values of chi-square with two degrees of freedom.
+CHI_SQUARE_CUTS = (0.0, 5.99, 9.21, 13.82)
+TUNING_FOLDS = 4
 _NEGATION = r"(?:\b(?:hardly|never|no|not|without)|n['’]t)((?:\s+[\p{L}\p{N}_]+){1,3})"
 
 
@@ -34,9 +37,19 @@ def coded_examples(annotated: DataFrame) -> DataFrame:
 
 
 def train_polarity_model(examples: DataFrame) -> NaiveBayes:
-    """Fit a three-class model to `coded_examples`."""
-    model = NaiveBayes.train(examples, POLARITIES, featurizer=negation_features)
-    return model.without_weak_features(MIN_CHI_SQUARE)
+    """Fit a three-class model to `coded_examples`.
+
+    The kind of features and the chi-square cut are those that do best on a quarter of the examples
+    when trained on the rest.
+    """
+    held_out = F.pmod(F.xxhash64("sample_id"), F.lit(TUNING_FOLDS)) == 0
+    trials = [(0, 0.0, negation_features)]
+    for featurizer in (negation_features, presence_features):
+        trial = NaiveBayes.train(examples.where(~held_out), POLARITIES, featurizer=featurizer)
+        results = trial.accuracy_by_cut(examples.where(held_out), CHI_SQUARE_CUTS).collect()
+        trials += [(row.correct, row.cut, featurizer) for row in sorted(results)]
+    _, cut, featurizer = max(trials, key=itemgetter(0))
+    return NaiveBayes.train(examples, POLARITIES, featurizer=featurizer).without_weak_features(cut)
 
 
 def train_stance_model(annotated: DataFrame) -> NaiveBayes:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from hustings.sources.models import load_model, save_model
 from hustings.sources.tables import Tables
 from hustings.workspace import checkpoint, scratch_folder, spread
 
-logger = logging.getLogger(__name__)
-
 REVIEW_LABELS = ("pos", "neg")
 
 
@@ -57,11 +54,13 @@ def training_examples(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def review_classifier(spark: SparkSession, data: str, *, k: int = 10) -> DataFrame:
-    """Train on three quarters of the reviews, test on the rest, and log the telling features."""
+def review_classifier(
+    spark: SparkSession, data: str, *, k: int = 10, output: str | None = None
+) -> DataFrame:
+    """Train on three quarters of the reviews, test on the rest, and save the telling features."""
     model, test = _train_on_reviews(spark, data)
-    for row in model.informative_features(k).collect():
-        logger.info("Feature %r favors %s by %.1f to 1", row.feature, row.favors, row.ratio)
+    folder = output or scratch_folder(spark, "reviews")
+    model.informative_features(k).write.parquet(f"{folder}/informative_features")
     return classifier_accuracy(model.predict(test.drop("file_id"))).select(
         F.lit(sum(model.class_sizes())).cast("bigint").alias("train_files"),
         F.col("tested").alias("test_files"),
@@ -104,13 +103,17 @@ def classifier_cross_validation(spark: SparkSession, data: str, *, folds: int =
 
 
 def polarity_classifier(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
-    """Learn and save a negative, neutral or positive classifier, and test it on held-out texts."""
+    """Learn and save a negative, neutral or positive classifier, and test it on held-out texts.
+
+    Each run adds its test size and accuracy to the table `accuracy` beside the model.
+    """
     examples = polarity.coded_examples(Tables(spark, data).read("labeled_texts"))
     train, test = train_and_test(spread(split_by_class(examples, "sample_id", polarity.POLARITIES)))
-    model = _saved(spark, polarity.train_polarity_model(train), output)
+    folder = output or scratch_folder(spark, "model")
+    model = _saved(spark, polarity.train_polarity_model(checkpoint(train)), folder)
     predictions = checkpoint(model.predict(test))
-    quality = classifier_accuracy(predictions).first()
-    logger.info("Accuracy %s on %d held-out texts", quality.accuracy, quality.tested)
+    quality = classifier_accuracy(predictions).withColumn("tested_at", F.current_timestamp())
+    quality.write.parquet(f"{folder}/accuracy", mode="append")
     return predictions.select(
         "sample_id", F.col("label").cast("int").alias("actual"), F.col("predicted").cast("int")
     )
