@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.labeling import POLARITY_OF_CODE
 from hustings.operators.lookups import TEXT_KEY, join_by_text
 
 Scorer = Callable[[list[str]], Sequence[float | None]]
@@ -75,3 +76,17 @@ def score_externally(
 
     answered = join_by_text(df.drop("score"), text, score_texts)
     return answered.withColumn("scored", F.col("score").isNotNull()).fillna({"score": default})
+
+
+def classify_externally(
+    df: DataFrame, text: str, scorer: Scorer, batch_size: int = MAX_BATCH_SIZE
+) -> DataFrame:
+    """Add `polarity` -1, 0 or 1 from a `scorer` that answers with the codes 0, 2 and 4.
+
+    It is called as in `score_externally`, but any other answer, or none, fails the job.
+    """
+    code = F.when(F.col("scored"), F.col("score"))
+    known = [F.when(code == value, polarity) for value, polarity in POLARITY_OF_CODE.items()]
+    refusal = F.raise_error(F.format_string("Unknown polarity code %s for: %.200s", code, text))
+    answered = score_externally(df, text, scorer, batch_size)
+    return answered.withColumn("polarity", F.coalesce(*known, refusal)).drop("score", "scored")

@@ -12,19 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.text import cleaned_tokens
-from hustings.functions.times import HOUR, local_day, shift_time, utc_hour
+from hustings.functions.text import clean_for_scoring, cleaned_tokens
+from hustings.functions.times import HOUR, local_day, local_hour, shift_time, utc_hour
+from hustings.operators.external_scoring import MAX_BATCH_SIZE, Scorer, classify_externally
+from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.ranking import most_first, ranked_list, top_k, top_k_per_group
 from hustings.operators.sentiment import Lexicon, score_sentiment, summarize_sentiment
 from hustings.operators.trends import KINDS
-from hustings.workspace import checkpoint
+from hustings.workspace import checkpoint, stage
 
 # Mean scores that agree in this many decimals are tied, whatever order they were summed in.
 SENTIMENT_DECIMALS = 9
 
 
-def _hourly(snapshots: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    return snapshots.where(F.col("kind").isin(*kinds)).withColumn("hour", utc_hour("window_end"))
+def _hourly(snapshots: DataFrame, kinds: Sequence[str] = KINDS, zone: str = "UTC") -> DataFrame:
+    chosen = snapshots.where(F.col("kind").isin(*kinds))
+    return chosen.withColumn("hour", local_hour("window_end", zone))
+
+
+def condense(snapshots: DataFrame, kinds: Sequence[str] = KINDS, zone: str = "UTC") -> DataFrame:
+    """Snapshots read once and merged by the hour, with an hour's texts as one nameless item."""
+    item = F.when(F.col("kind") != "tweets", F.col("item")).alias("item")
+    hours = _hourly(snapshots, kinds, zone).groupBy("kind", F.col("hour").alias("window_end"), item)
+    return checkpoint(hours.agg(F.sum("n").alias("n")))
 
 
 def daily_keywords(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -41,9 +51,10 @@ def daily_top_keywords(snapshots: DataFrame, k: int, zone: str = "UTC") -> DataF
     return top_k_per_group(daily_keywords(snapshots, zone), ["day"], most_first("n", "keyword"), k)
 
 
-def hourly_rankings(snapshots: DataFrame, k: int | None = None) -> DataFrame:
+def hourly_rankings(snapshots: DataFrame, k: int | None = None, zone: str = "UTC") -> DataFrame:
     """The `rank` and total `n` of every item, or the top `k`, within its `kind` and `hour`."""
-    counts = _hourly(snapshots).groupBy("kind", "hour", "item").agg(F.sum("n").alias("n"))
+    items = _hourly(snapshots, zone=zone).groupBy("kind", "hour", "item")
+    counts = items.agg(F.sum("n").alias("n"))
     ranked = top_k_per_group(counts, ["kind", "hour"], most_first("n", "item"), k)
     return ranked.select("kind", "hour", "item", "n", "rank")
 
@@ -57,9 +68,9 @@ def hourly_volume(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def hourly_sentiment(entries: DataFrame) -> DataFrame:
+def hourly_sentiment(entries: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per `hour`, the log's `entries`, their `weight`, and their weighted mean `sentiment`."""
-    return entries.groupBy(utc_hour("logged_at").alias("hour")).agg(
+    return entries.groupBy(local_hour("logged_at", zone).alias("hour")).agg(
         F.count("*").alias("entries"),
         F.sum("n").alias("weight"),
         F.try_divide(F.sum(F.col("n") * F.col("score")), F.sum("n")).alias("sentiment"),
@@ -74,6 +85,31 @@ def hourly_polarity(snapshots: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def compare_polarity(
+    snapshots: DataFrame, scorer: Scorer, model: NaiveBayes, batch_size: int = MAX_BATCH_SIZE
+) -> DataFrame:
+    """Per `hour`, the tweets of each class by a bulk `scorer`, and their mean `polarity`.
+
+    `model_polarity` is the same mean by a model whose labels are -1, 0 and 1. Both judge the texts
+    as `clean_for_scoring` leaves them.
+    """
+    texts = _hourly(snapshots, ["tweets"]).groupBy("hour", clean_for_scoring("item").alias("text"))
+    texts = stage(texts.agg(F.sum("n").alias("n")))
+    scored = classify_externally(texts, "text", scorer, batch_size).select("hour", "n", "polarity")
+    predicted = model.predict(texts).select(
+        "hour", (F.col("n") * F.col("copies") * F.col("predicted").cast("int")).alias("balance")
+    )
+    classes = [
+        F.sum(F.when(F.col("polarity") == sign, F.col("n")).otherwise(0)).alias(name)
+        for name, sign in (("negative", -1), ("neutral", 0), ("positive", 1))
+    ]
+    return scored.unionByName(predicted, allowMissingColumns=True).groupBy("hour").agg(
+        *classes,
+        F.try_divide(F.sum(F.col("n") * F.col("polarity")), F.sum("n")).alias("polarity"),
+        F.try_divide(F.sum("balance"), F.sum("n")).alias("model_polarity"),
+    )
+
+
 def hour_context(
     hours: DataFrame, snapshots: DataFrame, k: int, kinds: Sequence[str] = ("keywords", "hashtags")
 ) -> DataFrame:
@@ -91,7 +127,8 @@ def busiest_hours(snapshots: DataFrame, k: int) -> DataFrame:
 
 def peak_hours(snapshots: DataFrame, sentiment: DataFrame, k: int) -> DataFrame:
     """The `k` busiest hours with their `hourly_sentiment` (0 if none), keywords and hashtags."""
-    peaks = hour_context(busiest_hours(snapshots, k), snapshots, k)
+    condensed = condense(snapshots, ["hashtags", "keywords", "tweets"])
+    peaks = hour_context(busiest_hours(condensed, k), condensed, k)
     return (
         peaks.join(sentiment, "hour", "left")
         .select("rank", "hour", "volume", "sentiment", "keywords", "hashtags")

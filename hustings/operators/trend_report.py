@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.times import hour_ending_label, utc_hour
+from hustings.functions.times import hour_ending_label, local_day
 from hustings.operators import reports
-from hustings.operators.ranking import most_first, ranked_list, top_k
+from hustings.operators.ranking import most_first, ranked_list, top_k, top_k_per_group
 from hustings.workspace import checkpoint
 
 _LEADER_COLUMNS = {"keywords": "top_keyword", "hashtags": "top_hashtag", "places": "top_place"}
+_LISTED_KINDS = ("keywords", "hashtags")
 _IF_MISSING = {"volume": 0, "sentiment": 0.0}
 
 
@@ -26,39 +28,20 @@ class TrendReport(NamedTuple):
     most_negative_hours: DataFrame
 
 
-def _condense(snapshots: DataFrame) -> DataFrame:
-    """Snapshots merged by the hour, with all of an hour's texts as one nameless item."""
-    item = F.when(F.col("kind") != "tweets", F.col("item")).alias("item")
-    hours = snapshots.groupBy("kind", utc_hour("window_end").alias("window_end"), item)
-    return hours.agg(F.sum("n").alias("n"))
-
-
 def _leading(kind: str, k: int, column: str = "item") -> Column:
     return F.when((F.col("kind") == kind) & (F.col("rank") <= k), F.col(column))
 
 
 def _lists(k: int) -> Column:
-    kinds = ("keywords", "hashtags")
-    return F.struct(*[ranked_list(_leading(kind, k)).alias(kind) for kind in kinds])
-
+    return F.struct(*[ranked_list(_leading(kind, k)).alias(kind) for kind in _LISTED_KINDS])
 
-def _listing(ranked_hours: DataFrame, lists: str) -> DataFrame:
-    label = hour_ending_label("hour").alias("label")
-    columns = ["rank", "hour", label, "volume", "sentiment", f"{lists}.*"]
-    return ranked_hours.select(*columns).fillna(_IF_MISSING).orderBy("rank")
-
-
-def trend_report(
-    snapshots: DataFrame, entries: DataFrame, top: int = 10, extremes: int = 5
-) -> TrendReport:
-    """Report on snapshot rows and log entries, reading each of them once.
 
-    `top` is the length of the lists of days and of peak hours, and `extremes` of the lists of the
-    most positive and most negative hours.
-    """
-    condensed = checkpoint(_condense(snapshots))
-    hours = checkpoint(
-        reports.hourly_rankings(condensed, max(top, extremes))
+def _hours(
+    condensed: DataFrame, entries: DataFrame, zone: str, top: int, extremes: int
+) -> DataFrame:
+    """A row for each hour, with everything that any list says about it."""
+    return checkpoint(
+        reports.hourly_rankings(condensed, max(top, extremes), zone)
         .groupBy("hour")
         .agg(
             F.max(_leading("tweets", 1, "n")).alias("volume"),
@@ -66,14 +49,77 @@ def trend_report(
             _lists(top).alias("peak_lists"),
             _lists(extremes).alias("extreme_lists"),
         )
-        .join(reports.hourly_sentiment(entries), "hour", "full")
+        .join(reports.hourly_sentiment(entries, zone), "hour", "full")
     )
+
+
+def _notable_hours(hours: DataFrame, label: Column, top: int, extremes: int) -> list[DataFrame]:
+    """The lists of the busiest, the most positive and the most negative hours."""
+    rankings = [
+        (top_k(hours.dropna(subset="volume"), most_first("volume", "hour"), top), "peak_lists.*"),
+        (reports.rank_by_sentiment(hours, extremes, positive=True), "extreme_lists.*"),
+        (reports.rank_by_sentiment(hours, extremes, positive=False), "extreme_lists.*"),
+    ]
+    columns = ["rank", "hour", label.alias("label"), "volume", "sentiment"]
+    return [ranked.select(*columns, lists).fillna(_IF_MISSING) for ranked, lists in rankings]
+
+
+def trend_report(
+    snapshots: DataFrame, entries: DataFrame, zone: str = "UTC", top: int = 10, extremes: int = 5
+) -> TrendReport:
+    """Report on snapshot rows and log entries in a time zone, reading each of them once.
+
+    `top` is the length of the lists of days and of peak hours, and `extremes` of the lists of the
+    most positive and most negative hours.
+    """
+    condensed = reports.condense(snapshots, zone=zone)
+    hours = _hours(condensed, entries, zone, top, extremes)
     overview = hours.select("hour", "volume", "sentiment", *_LEADER_COLUMNS.values())
-    peaks = top_k(hours.dropna(subset="volume"), most_first("volume", "hour"), top)
+    notable = _notable_hours(hours, hour_ending_label("hour", zone), top, extremes)
     return TrendReport(
         overview.fillna(_IF_MISSING).orderBy("hour"),
-        reports.daily_top_keywords(condensed, top).orderBy("day", "rank"),
-        _listing(peaks, "peak_lists"),
-        _listing(reports.rank_by_sentiment(hours, extremes, positive=True), "extreme_lists"),
-        _listing(reports.rank_by_sentiment(hours, extremes, positive=False), "extreme_lists"),
+        reports.daily_top_keywords(condensed, top, zone).orderBy("day", "rank"),
+        *(listing.orderBy("rank") for listing in notable),
+    )
+
+
+def _days(condensed: DataFrame, zone: str, top: int) -> DataFrame:
+    """The days that have keywords, oldest first, with their lists."""
+    counts = (
+        condensed.where(F.col("kind").isin(*_LISTED_KINDS))
+        .groupBy(local_day("window_end", zone).alias("day"), "kind", "item")
+        .agg(F.sum("n").alias("n"))
     )
+    leaders = top_k_per_group(counts, ["day", "kind"], most_first("n", "item"), top)
+    days = leaders.groupBy("day").agg(_lists(top).alias("lists")).where("lists.keywords != ''")
+    # This window holds one row per day.
+    rank = F.row_number().over(Window.orderBy("day")).alias("rank")
+    return days.select(rank, F.col("day").cast("string").alias("label"), "lists.*")
+
+
+def trend_digest(
+    snapshots: DataFrame, entries: DataFrame, zone: str, top: int = 10, extremes: int = 5
+) -> DataFrame:
+    """The report as one table for readers in a time zone, by `section` and `rank`.
+
+    The sections are `days` and the `busiest`, most `positive` and most `negative` hours. A row has
+    a `label`, its volume or sentiment as `value`, and its top `keywords` and `hashtags`. What was
+    saved in an hour describes the hour before, so the hour from 01:00 is labelled `12am-1am`; the
+    date is that of the saving.
+    """
+    condensed = reports.condense(snapshots, [*_LISTED_KINDS, "tweets"], zone)
+    hours = _hours(condensed, entries, zone, top, extremes)
+    label = hour_ending_label("hour", zone, dated_by_end=True)
+    busiest, positive, negative = _notable_hours(hours, label, top, extremes)
+
+    def section(name: str, rows: DataFrame, value: Column) -> DataFrame:
+        heading = F.lit(name).alias("section"), "rank", "label", value.cast("double").alias("value")
+        return rows.select(*heading, *_LISTED_KINDS).fillna("", _LISTED_KINDS)
+
+    sections = [
+        section("days", _days(condensed, zone, top), F.lit(None)),
+        section("busiest", busiest, F.col("volume")),
+        section("positive", positive, F.col("sentiment")),
+        section("negative", negative, F.col("sentiment")),
+    ]
+    return reduce(DataFrame.unionByName, sections)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.operators import reports
-from hustings.plans.study import lexicon
+from hustings.functions.text import clean_for_scoring
+from hustings.operators import polarity, reports
+from hustings.operators.external_scoring import MAX_BATCH_SIZE, Scorer
+from hustings.operators.trend_report import trend_digest
+from hustings.plans.study import ZONE, lexicon
 from hustings.sources import sentiment_log, snapshots
+from hustings.sources.models import load_model, save_model
 from hustings.sources.report_files import export_trend_report
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder, spread
@@ -34,10 +38,17 @@ def sentiment_log_load(spark: SparkSession, data: str, *, output: str | None = N
     return sentiment_log.entry_table(spark, folder).read()
 
 
-def trend_report(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+def trend_report(
+    spark: SparkSession, data: str, *, zone: str = "UTC", output: str | None = None
+) -> DataFrame:
     """Save the daily keywords, the notable hours and the hourly overview, and return the last."""
     folder = output or scratch_folder(spark, "report")
-    return export_trend_report(_snapshots(spark, data), _entries(spark, data), folder)
+    return export_trend_report(_snapshots(spark, data), _entries(spark, data), folder, zone)
+
+
+def local_trend_digest(spark: SparkSession, data: str, *, zone: str = ZONE) -> DataFrame:
+    """Each day's top keywords, and the busiest, best and worst hours, labelled in local time."""
+    return trend_digest(_snapshots(spark, data), _entries(spark, data), zone)
 
 
 def daily_top_keywords(
@@ -70,6 +81,28 @@ def hourly_polarity(spark: SparkSession, data: str) -> DataFrame:
     return reports.hourly_polarity(texts, lexicon(tables))
 
 
+def bulk_polarity_report(
+    spark: SparkSession,
+    data: str,
+    scorer: Scorer,
+    *,
+    batch_size: int = MAX_BATCH_SIZE,
+    output: str | None = None,
+) -> DataFrame:
+    """Hourly polarity of all saved texts by a bulk scorer, beside that by a model of our own.
+
+    `scorer` takes a list of texts and answers 0 (negative), 2 (neutral) or 4 (positive) for each.
+    The model is learned from the annotators' codes and saved to `output`. Where the two columns
+    agree, it can replace the scorer.
+    """
+    tables, folder = Tables(spark, data), output or scratch_folder(spark, "model")
+    examples = polarity.coded_examples(spread(tables.read("labeled_texts")))
+    cleaned = examples.withColumn("text", clean_for_scoring("text"))
+    save_model(polarity.train_polarity_model(cleaned), folder)
+    texts = snapshots.parse_counted_lines(spread(tables.read("snapshot_lines")))
+    return reports.compare_polarity(texts, scorer, load_model(spark, folder), batch_size)
+
+
 def peak_hours(spark: SparkSession, data: str, *, k: int = 10) -> DataFrame:
     """The busiest hours, each with its volume, sentiment, and top keywords and hashtags."""
     return reports.peak_hours(_snapshots(spark, data), hourly_sentiment(spark, data), k)

@@ -2,7 +2,7 @@
 
 from hustings.plans.sql_parts import SNAPSHOTS, ranked, toned, top_lists
 
-_COUNTED_TEXTS = r"""(
+COUNTED_TEXTS = r"""(
     SELECT epoch_ms(millis::BIGINT) AS window_end, date_trunc('hour', window_end) AS hour,
         regexp_replace(entry.text, '[^0-9A-Za-z.:]', ' ', 'g') AS cleaned, entry.n::BIGINT AS n
     FROM (SELECT regexp_extract(path, '/tweets/[khtp]-([0-9]{13})/part-[0-9]+$', 1) AS millis,
@@ -14,12 +14,12 @@ _HOURLY = f"(SELECT kind, hour, item, sum(n)::BIGINT AS n FROM {SNAPSHOTS} GROUP
 _LISTS = "coalesce(keywords, '') AS keywords, coalesce(hashtags, '') AS hashtags"
 
 
-def _join_lists(k: int) -> str:
+def _join_lists(k: int, counts: str = _HOURLY, by: str = "hour") -> str:
     lists = (
-        top_lists(f"(SELECT * FROM {_HOURLY} WHERE kind = '{kind}')", "item", k, "hour", kind)
+        top_lists(f"(SELECT * FROM {counts} WHERE kind = '{kind}')", "item", k, by, kind)
         for kind in ("keywords", "hashtags")
     )
-    return " ".join(f"LEFT JOIN {top} USING (hour)" for top in lists)
+    return " ".join(f"LEFT JOIN {top} USING ({by})" for top in lists)
 
 
 def _extreme_hours(direction: str) -> str:
@@ -60,14 +60,14 @@ SELECT day, rank, keyword, n FROM {ranked(f"({DAILY_KEYWORDS})", "n DESC, keywor
 
 HOURLY_TWEET_VOLUME = f"""
 SELECT hour, sum(n)::BIGINT AS volume, count(DISTINCT window_end) AS snapshots
-FROM {_COUNTED_TEXTS} GROUP BY ALL"""
+FROM {COUNTED_TEXTS} GROUP BY ALL"""
 
 HOURLY_POLARITY = f"""
 SELECT hour, sum(if(tone > 0, n, 0))::BIGINT AS positive,
     sum(if(tone = 0, n, 0))::BIGINT AS neutral,
     sum(if(tone < 0, n, 0))::BIGINT AS negative,
     (positive - negative) / nullif(sum(n), 0) AS polarity
-FROM {toned(_COUNTED_TEXTS, "[cleaned]", _CLEANED_TOKENS)} GROUP BY hour"""
+FROM {toned(COUNTED_TEXTS, "[cleaned]", _CLEANED_TOKENS)} GROUP BY hour"""
 
 PEAK_HOURS = f"""
 WITH volumes AS (
@@ -91,6 +91,25 @@ SELECT hour, coalesce(volume, 0)::BIGINT AS volume, coalesce(sentiment, 0) AS se
     top_keyword, top_hashtag, top_place
 FROM saved FULL JOIN ({HOURLY_SENTIMENT}) USING (hour)"""
 
+_CHICAGO = "timezone('America/Chicago', timezone('UTC', hour))"
+_DAILY = f"""(
+    SELECT kind, {_CHICAGO}::DATE AS day, item, sum(n)::BIGINT AS n FROM {_HOURLY} GROUP BY ALL)"""
+
+LOCAL_TREND_DIGEST = f"""
+WITH hours AS (
+    SELECT 'busiest' AS section, rank, hour, volume::DOUBLE AS value, keywords, hashtags
+    FROM ({PEAK_HOURS})
+    UNION ALL SELECT 'positive', * FROM ({MOST_POSITIVE_HOURS})
+    UNION ALL SELECT 'negative', * FROM ({MOST_NEGATIVE_HOURS})),
+days AS (SELECT DISTINCT day FROM {_DAILY} WHERE kind = 'keywords')
+SELECT section, rank,
+    strftime({_CHICAGO}, '%b %d ') || lower(strftime({_CHICAGO} - INTERVAL 1 HOUR, '%-I%p-'))
+        || lower(strftime({_CHICAGO}, '%-I%p')) AS label,
+    value, keywords, hashtags
+FROM hours
+UNION ALL SELECT 'days', rank, day::VARCHAR, NULL, {_LISTS}
+FROM {ranked("days", "day")} {_join_lists(10, _DAILY, "day")}"""
+
 REPORT_COVERAGE_GAPS = f"""
 WITH covered AS (
     SELECT kind AS source, hour FROM {SNAPSHOTS}

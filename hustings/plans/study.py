@@ -17,6 +17,8 @@ YEARS = tuple(range(FIRST_MONTH.year, LAST_MONTH.year + 1))
 # The tracked candidate's names, and the one that sentiment is measured toward.
 TERMS = ("orvel", "gask")
 TARGET = "gask"
+# Where the readers of the digest live.
+ZONE = "America/Chicago"
 
 
 def community_mentions(tables: Tables, community: str) -> DataFrame:

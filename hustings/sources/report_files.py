@@ -8,8 +8,10 @@ from hustings.operators.trend_report import trend_report
 from hustings.sources.csv_files import export_tables
 
 
-def export_trend_report(snapshots: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+def export_trend_report(
+    snapshots: DataFrame, entries: DataFrame, folder: str, zone: str = "UTC"
+) -> DataFrame:
     """Write every part of the report to a new subfolder, and return the hourly overview."""
-    report = trend_report(snapshots, entries)
+    report = trend_report(snapshots, entries, zone)
     export_tables(report._asdict(), folder)
     return report.overview

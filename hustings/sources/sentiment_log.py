@@ -20,6 +20,7 @@ from hustings.operators.trends import KINDS
 from hustings.sources.commits import FileTable
 from hustings.sources.lines import Paths, read_numbered_lines
 from hustings.sources.partitions import replacing_partitions
+from hustings.workspace import checkpoint
 
 ENTRY_SCHEMA = "path string, line_no bigint, logged_at timestamp, n bigint, score double"
 
@@ -39,13 +40,13 @@ def parse_log(lines: DataFrame) -> DataFrame:
     A line's entry is its last count and decimal score. Lines before the first date have none.
     """
     zoned = F.concat(first_match("line", _DATE_LINE, 1), F.lit(f" {_ZONE_HOURS:+03d}"))
-    parts = lines.select(
-        "path",
-        "line_no",
+    found = F.struct(
         F.try_to_timestamp(zoned, F.lit(_DATE_FORMAT)).alias("logged_at"),
         F.try_element_at(matches("line", _ENTRY), F.lit(-1)).alias("entry"),
     )
-    timed = carry_forward(parts, "logged_at", ["path"], "line_no").dropna()
+    parts = lines.select("path", "line_no", F.inline(F.array(found)))
+    telling = checkpoint(parts.dropna(how="all", subset=["logged_at", "entry"]))
+    timed = carry_forward(telling, "logged_at", ["path"], "line_no").dropna()
     return timed.select(
         "path",
         "line_no",
