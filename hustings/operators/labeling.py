@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.expressions import string_table
 from hustings.operators.ordering import number_rows
+from hustings.operators.ranking import top_k
 from hustings.operators.sentiment import Lexicon, score_targeted
 from hustings.workspace import checkpoint
 
@@ -15,7 +16,8 @@ POLARITY_OF_CODE = {0: -1, 2: 0, 4: 1}
 LABEL_NAMES = ("positive", "negative", "none")
 
 
-def _in_sheet_order(comments: DataFrame) -> DataFrame:
+def in_sheet_order(comments: DataFrame) -> DataFrame:
+    """Each comment's `position` from 0 in the order of `id` and `body`."""
     # Sorting reads its input twice, and the selection is small beside the archive it comes from.
     selection = checkpoint(comments.select("id", "body"))
     numbered = number_rows(selection, [], ["id", "body"], "number")
@@ -25,13 +27,15 @@ def _in_sheet_order(comments: DataFrame) -> DataFrame:
 def labeling_batches(comments: DataFrame, size: int) -> DataFrame:
     """Give every comment a `position` from 0, by id and body, and its `batch` of `size` rows."""
     batch = F.floor(F.col("position") / size).alias("batch")
-    return _in_sheet_order(comments).select("position", batch, "id", "body")
+    return in_sheet_order(comments).select("position", batch, "id", "body")
 
 
 def labeling_sample(comments: DataFrame, size: int, offset: int = 0) -> DataFrame:
-    """A sheet of `size` comments from position `offset` on, with the placeholder `label` 0."""
-    sheet = _in_sheet_order(comments).where(F.col("position").between(offset, offset + size - 1))
-    return sheet.select("position", "body", F.lit(0).alias("label"))
+    """`size` rows of `in_sheet_order` from position `offset` on. The first need no full sort."""
+    if offset:
+        return in_sheet_order(comments).where(F.col("position").between(offset, offset + size - 1))
+    first = top_k(comments.select("id", "body"), ["id", "body"], size)
+    return first.select((F.col("rank") - 1).cast("bigint").alias("position"), "id", "body")
 
 
 def drop_unlabeled(df: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.operators import labeling
 from hustings.plans.study import COMMUNITY, TARGET, lexicon, target_comments
 from hustings.sources.csv_files import export_tables, load_labeled_csv
+from hustings.sources.labeling_sheets import export_sheet
 from hustings.sources.tables import Tables
 from hustings.workspace import scratch_folder, spread
 
@@ -35,8 +37,15 @@ def labeling_sample_export(
 ) -> DataFrame:
     """Export the first comments on the target as a CSV sheet for annotators, and read it back."""
     comments = target_comments(Tables(spark, data), community, target)
-    sheet = labeling.labeling_sample(comments, size, offset).orderBy("position")
-    return export_tables({"sheet": sheet}, output or scratch_folder(spark, "labeling"))["sheet"]
+    sample = labeling.labeling_sample(comments, size, offset)
+    return export_sheet(sample, output or scratch_folder(spark, "labeling"))
+
+
+def relabeling_export(spark: SparkSession, data: str, *, output: str | None = None) -> DataFrame:
+    """Export all annotated texts without their labels as a sheet, for a second opinion."""
+    annotated = Tables(spark, data).read("labeled_texts").where(F.col("text") != "")
+    texts = labeling.in_sheet_order(annotated.select("sample_id", "text").toDF("id", "body"))
+    return export_sheet(texts, output or scratch_folder(spark, "labeling"))
 
 
 def weak_label_export(
@@ -53,7 +62,7 @@ def weak_label_export(
     labelled = labeling.weak_labels(texts, "text", target, lexicon(tables))
     folder = output or scratch_folder(spark, "labeling")
     export_tables({"weak_labels": labelled.select("label", "text")}, folder)
-    return load_labeled_csv(spark, f"{folder}/weak_labels")
+    return load_labeled_csv(spark, f"{folder}/weak_labels", report=folder)
 
 
 def weak_label_agreement(spark: SparkSession, data: str, *, target: str = TARGET) -> DataFrame:

@@ -32,3 +32,7 @@ SELECT count(*) FILTER (polarity_code = 0) AS negative,
     count(*) FILTER (polarity_code IS NULL) AS uncoded,
     avg(polarity_code / 2 - 1) FILTER (polarity_code IN (0, 2, 4)) AS mean_polarity
 FROM labeled_texts"""
+
+RELABELING_EXPORT = """
+SELECT row_number() OVER (ORDER BY sample_id) - 1 AS position, text AS body, 0 AS label
+FROM labeled_texts WHERE text <> ''"""

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.mentions import candidate_table
 from hustings.operators.sentiment import Lexicon
+from hustings.operators.trend_report import trend_digest
 from hustings.operators.trends import Windows
-from hustings.plans.study import COMMUNITY, TERMS
+from hustings.plans.study import COMMUNITY, TERMS, ZONE
 from hustings.sources import sentiment_log, snapshots
 from hustings.sources.archive import read_comments, validate_archive
 from hustings.sources.comment_store import CommentStore
 from hustings.sources.corpus import load_corpus
 from hustings.sources.csv_files import load_labeled_csv
+from hustings.sources.labeling_sheets import load_filled_sheet
 from hustings.sources.lines import read_lines, read_numbered_lines
 from hustings.sources.mention_volume import MentionVolume
 from hustings.sources.models import load_model
@@ -83,9 +85,20 @@ def load_documents(
     return load_corpus(spark, root, output, pattern)
 
 
-def load_labels(spark: SparkSession, sheet: str) -> DataFrame:
+def load_labels(spark: SparkSession, sheet: str, *, report: str | None = None) -> DataFrame:
     """Read an annotated CSV sheet of label and text, and keep the rows with a usable label."""
-    return load_labeled_csv(spark, sheet)
+    return load_labeled_csv(spark, sheet, report)
+
+
+def load_annotated_sheet(
+    spark: SparkSession, sheet: str, exported_to: str, *, report: str | None = None
+) -> DataFrame:
+    """Load an exported sheet that annotators have filled in, and give each label its text's id.
+
+    `exported_to` is the output folder of the export. The numbers of rows with and without a usable
+    label are saved in `report`.
+    """
+    return load_filled_sheet(spark, sheet, exported_to, report)
 
 
 def classify_texts(spark: SparkSession, model: str, table: str, *, text: str = "text") -> DataFrame:
@@ -117,7 +130,7 @@ def follow_trends(
     trigger: str | None = None,
     lexicon: str | None = None,
 ) -> DataFrame:
-    """Follow a feed of JSON-lines tweets, and keep each window's snapshot files current.
+    """Follow a feed of JSON-lines tweets, and write each window's snapshot files as it closes.
 
     `length` and `slide` are in seconds. With a `trigger` interval such as `1 minute` the job runs
     until it is stopped; without, until it has caught up. With the path of a `lexicon` table, it
@@ -145,7 +158,17 @@ def capture_tweets(
     return TweetCapture(spark, output).refreshed(read_post_stream(spark, feed, terms), trigger)
 
 
-def report_trends(spark: SparkSession, snapshot_root: str, logs: str, output: str) -> DataFrame:
+def report_trends(
+    spark: SparkSession, snapshot_root: str, logs: str, output: str, *, zone: str = "UTC"
+) -> DataFrame:
     """Export the trend report from the stream's snapshot folders and log files."""
-    entries = sentiment_log.read_sentiment_log(spark, logs)
-    return export_trend_report(snapshots.read_snapshots(spark, snapshot_root), entries, output)
+    saved = snapshots.read_snapshots(spark, snapshot_root)
+    return export_trend_report(saved, sentiment_log.read_sentiment_log(spark, logs), output, zone)
+
+
+def digest_trends(
+    spark: SparkSession, snapshot_root: str, logs: str, *, zone: str = ZONE
+) -> DataFrame:
+    """The days and notable hours of the stream's snapshot folders and log files, in local time."""
+    saved = snapshots.read_snapshots(spark, snapshot_root)
+    return trend_digest(saved, sentiment_log.read_sentiment_log(spark, logs), zone)

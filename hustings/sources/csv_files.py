@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import secrets
 from collections.abc import Mapping
 
@@ -12,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from hustings.operators.labeling import drop_unlabeled, has_label
 from hustings.sources.lines import read_lines
-
-logger = logging.getLogger(__name__)
+from hustings.workspace import scratch_folder
 
 # Spark's defaults trim fields, escape with backslashes and rewrite line ends inside quotes.
 _DIALECT = {
@@ -52,18 +50,39 @@ def export_tables(
     }
 
 
-def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet whose first column is the `label` and second the `text`, null if empty."""
+def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """`read_csv` for a sheet that people have edited. A row of another width fails the read."""
     # A sheet that has been through a spreadsheet program often ends its rows in CRLF.
     header = read_lines(spark, path).first()
     line_end = "\r\n" if header and header.line.endswith("\r") else "\n"
-    sheet = read_csv(spark, path, "label double, text string", line_end)
+
+    names = StructType.fromDDL(schema).names
+    cells = spark.read.options(**_DIALECT).csv(
+        path,
+        schema=", ".join(f"{name} string" for name in [*names, "_misfit"]),
+        header=False,
+        multiLine=True,
+        lineSep=line_end,
+        columnNameOfCorruptRecord="_misfit",
+    )
+    if misfit := cells.dropna(subset="_misfit").first():
+        raise ValueError(f"{path} must have the columns {names}, but has {misfit[-1][:200]!r}")
+    return read_csv(spark, path, schema, line_end)
+
+
+def usable_rows(sheet: DataFrame, report: str | None) -> DataFrame:
+    """The rows with a finite label. The table `row_counts` in `report` says how many those are."""
+    counts = sheet.agg(F.count("*").alias("rows"), F.count_if(has_label()).alias("usable"))
+    counts.write.parquet(f"{report or scratch_folder(sheet.sparkSession, 'sheet')}/row_counts")
+    return drop_unlabeled(sheet)
+
+
+def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a sheet of two columns: the `label`, and the `text`, null if empty."""
+    sheet = read_sheet(spark, path, "label double, text string")
     return sheet.withColumn("text", F.nullif("text", F.lit("")))
 
 
-def load_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a labelled sheet with a finite label. Logs how many of how many those are."""
-    sheet = read_labeled_csv(spark, path)
-    rows, usable = sheet.agg(F.count("*"), F.count_if(has_label())).first()
-    logger.info("%s has %d rows, %d of them with a usable label", path, rows, usable)
-    return drop_unlabeled(sheet)
+def load_labeled_csv(spark: SparkSession, path: str, report: str | None = None) -> DataFrame:
+    """The `usable_rows` of a sheet of label and text."""
+    return usable_rows(read_labeled_csv(spark, path), report)

@@ -1,7 +1,7 @@
 """Round trips through sheets, corpora, snapshots, logs and saved tables, with made-up texts."""
 
+import csv
 import json
-import logging
 from random import Random
 
 import pytest
@@ -15,6 +15,7 @@ from hustings.sources.snapshots import load_snapshots, read_snapshots, write_sna
 from hustings.sources.stopwords import english_stopwords, read_stopwords
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import part_lines, shown, utc, write_files
+from tests.odd_tables import write_tables
 
 LOG = """early\t5\t0.9
 Fri Apr 15 09:10:11 CDT 2016
@@ -46,13 +47,39 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_labelled_sheets_are_read_by_position(spark, tmp_path, caplog, line_end):
+def test_labelled_sheets_are_read_by_position(spark, tmp_path, line_end):
     lines = ["0,1", '1,"a,\r\nb"', "0.0, plain", ",none", "NaN,nan", "Inf,inf", "maybe,word", "2,"]
-    sheet = write_files(tmp_path, {"sheet.csv": line_end.join(lines) + line_end})
-    with caplog.at_level(logging.INFO, "hustings"):
-        usable = load_labeled_csv(spark, sheet)
+    sheet = write_files(tmp_path / "sheet", {"sheet.csv": line_end.join(lines) + line_end})
+    usable = load_labeled_csv(spark, sheet, report=str(tmp_path))
     assert_rows(usable, [(1.0, "a,\r\nb"), (0.0, " plain"), (2.0, None)])
-    assert "7 rows, 3 of them" in caplog.text
+    assert_rows(spark.read.parquet(f"{tmp_path}/row_counts"), [(7, 3)])
+
+
+def test_an_exported_sheet_comes_back_with_the_annotators_labels(spark, tmp_path):
+    texts = [(9, 'same, "text"\n'), (4, 'same, "text"\n'), (5, ""), (7, " é\\"), (8, "unsure")]
+    rows = [(sample_id, 0.0, None, text) for sample_id, text in texts]
+    data, export = write_tables(tmp_path / "data", {"labeled_texts": rows}), tmp_path / "export"
+    labels.relabeling_export(spark, data, output=str(export))
+
+    (sheet,) = export.glob("sheet/part-*")
+    with sheet.open(newline="") as source, (tmp_path / "filled.csv").open("w") as target:
+        header, *blank = csv.reader(source)
+        filled = [[*row[:2], label] for row, label in zip(blank, [1, -1, "", 0], strict=True)]
+        csv.writer(target).writerows([header, *reversed(filled)])
+
+    assert_rows(
+        raw_files.load_annotated_sheet(spark, f"{tmp_path}/filled.csv", str(export)),
+        [(0, *texts[1], 1.0), (1, *texts[3], -1.0), (3, *texts[0], 0.0)],
+    )
+    with pytest.raises(ValueError, match="must have the columns"):
+        raw_files.load_labels(spark, f"{tmp_path}/filled.csv")
+
+
+@pytest.mark.parametrize("content", ["a,b\n1,x\n", "a,b,c,d\n", "a,b,c\n0,x,1\n1,x,y,1\n"])
+def test_a_filled_sheet_of_another_width_is_refused(spark, tmp_path, content):
+    sheet = write_files(tmp_path, {"sheet.csv": content})
+    with pytest.raises(ValueError, match="must have the columns"):
+        raw_files.load_annotated_sheet(spark, sheet, sheet)
 
 
 def test_stop_files_may_be_untidy(spark, tmp_path):
@@ -96,6 +123,7 @@ def test_a_large_snapshot_is_written_by_many_tasks_in_order(spark, tmp_path):
 def test_a_snapshot_file_loaded_again_replaces_its_own_rows(spark, tmp_path):
     root, table = write_files(tmp_path / "first", SNAPSHOT_FILES), f"{tmp_path}/table"
     assert load_snapshots(read_lines(spark, root), table) == 3
+    assert_rows(spark.read.parquet(f"{table}/loads").select("skipped"), [(3,)])
 
     changed = {
         "keywords/k-1460729411000/part-00000": "rally\t6\n",
