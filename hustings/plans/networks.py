@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.operators import hashtag_graph, retweet_graph, trends
 from hustings.operators.filters import filter_tracked
 from hustings.operators.reply_graph import reply_reach
+from hustings.operators.retweet_spread import spread_of_texts
 from hustings.plans.study import COMMUNITY, TERMS, community_mentions
 from hustings.sources.tables import Tables
 
@@ -37,6 +38,11 @@ def retweet_influence(
     return retweet_graph.retweet_influence(Tables(spark, data).read("tweets"), damping, tolerance)
 
 
+def retweet_spread(spark: SparkSession, data: str, *, terms: Sequence[str] = TERMS) -> DataFrame:
+    """For every retweeted text on the topic: how often it was passed on, how fast, and its peak."""
+    return spread_of_texts(filter_tracked(Tables(spark, data).read("tweets"), terms))
+
+
 def mention_reply_reach(spark: SparkSession, data: str, *, community: str = COMMUNITY) -> DataFrame:
     """How much discussion each candidate's mentions set off: the replies at every depth."""
     tables = Tables(spark, data)

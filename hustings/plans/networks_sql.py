@@ -28,3 +28,14 @@ reached AS (
                    FROM reached JOIN parents ON parent_id = reached.id)
     ANTI JOIN named USING (candidate, id))
 SELECT candidate, depth, count(*) AS posts FROM reached GROUP BY ALL"""
+
+RETWEET_SPREAD = f"""
+WITH retweets AS (
+    SELECT lower(text) AS text, lower(regexp_extract(text, '^RT @([A-Za-z0-9_]+):', 1)) AS account,
+        ts, date_trunc('hour', ts) AS hour
+    FROM (SELECT DISTINCT id, ts, text FROM {TRACKED}))
+SELECT text, account, count(*) AS retweets, min(ts) AS first_seen,
+    list(ts ORDER BY ts)[(count(*) + 1) // 2] AS half_at, max(ts) AS last_seen,
+    first(hour ORDER BY n DESC, hour) AS peak_hour, max(n) AS peak_retweets
+FROM (SELECT *, count(*) OVER (PARTITION BY text, hour) AS n FROM retweets WHERE account <> '')
+GROUP BY text, account"""
