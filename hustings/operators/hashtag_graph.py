@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.tweets import normalized_hashtags
-from hustings.workspace import stage
+from hustings.workspace import Slot, stage
 
 HOPS_PER_CONTRACTION = 4
 
@@ -45,16 +45,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one_way = links.toDF("node", "neighbour")
     two_ways = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
-    edges = stage(one_way.select(two_ways.alias("node", "neighbour")).distinct())
-
-    members = leaders = stage(_nearby_leaders(edges, seed=0))
-    for seed in count(1):
-        edges = stage(_contract(edges, leaders))
-        if edges.isEmpty():
-            break
-        leaders = stage(_nearby_leaders(edges, seed))
-        promoted = members.join(leaders.toDF("leader", "higher"), "leader", "left")
-        members = promoted.select("node", F.coalesce("higher", "leader").alias("leader"))
+    with Slot(links.sparkSession) as slot:
+        edges = slot.stage(one_way.select(two_ways.alias("node", "neighbour")).distinct())
+        members = leaders = stage(_nearby_leaders(edges, seed=0))
+        for seed in count(1):
+            edges = slot.stage(_contract(edges, leaders))
+            if edges.isEmpty():
+                break
+            leaders = stage(_nearby_leaders(edges, seed))
+            promoted = members.join(leaders.toDF("leader", "higher"), "leader", "left")
+            members = promoted.select("node", F.coalesce("higher", "leader").alias("leader"))
 
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

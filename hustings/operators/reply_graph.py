@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.workspace import stage
+from hustings.workspace import Slot
 
 SPAN_GROWTH = 4
 
@@ -54,14 +54,15 @@ def reply_reach(comments: DataFrame, mentions: DataFrame) -> DataFrame:
     `comments` gives `id` and `parent_id`, and `mentions` gives the `id` and `candidate` of the
     comments at depth 0. Pointer jumping makes the number of passes logarithmic in the depth.
     """
-    nodes = stage(_thread_nodes(comments, mentions))
+    slot = Slot(comments.sparkSession)
+    nodes = slot.stage(_thread_nodes(comments, mentions))
 
     # Depths have no gaps: if the last one in view doesn't occur, no greater one does. This also
     # ends the search where parents form a cycle.
     deepest = F.max(F.array_max(F.map_values("depths")))
     span = 1
     while span == 1 or nodes.agg(deepest).first()[0] == span - 1:
-        nodes = stage(_look_further(nodes, span))
+        nodes = slot.stage(_look_further(nodes, span))
         span *= SPAN_GROWTH
 
     reached = nodes.select("posts", F.explode("depths").alias("candidate", "depth"))

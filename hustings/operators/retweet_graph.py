@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.tweets import retweeted_account
-from hustings.workspace import stage
+from hustings.workspace import Slot, stage
 
 STEPS_PER_CHECK = 7
 MAX_LINKS_PER_SHARD = 1_000_000
@@ -90,6 +90,7 @@ def page_rank(
     ranks = transitions.where("source = target").selectExpr(
         "source", "1D AS rank", "0D AS last_rank", "degree", "shards", "0L AS incoming"
     )
+    slot = Slot(links.sparkSession)
     while True:
         nodes, total, stranded, change, shards = ranks.selectExpr(
             "count(*)",
@@ -106,7 +107,7 @@ def page_rank(
         base = ((1 - damping) * total + damping * stranded) / nodes
         for _ in range(STEPS_PER_CHECK):
             ranks = _step(ranks, transitions, base, damping, sharded=shards > 1)
-        ranks = stage(ranks)
+        ranks = slot.stage(ranks)
     share = F.col("rank") / (total or 1.0)
     return ranks.select(F.col("source").alias("node"), "incoming", share.alias("rank"))
 

@@ -21,6 +21,8 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1000
 # A frequent-items sketch with m counters is off by at most 3.5 / m of all items.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of so many tasks are merged together, and then the results of that.
+SKETCHES_PER_MERGE = 1000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -82,11 +84,16 @@ def frequent_words(comments: DataFrame, stopwords: DataFrame, min_share: float)
     """
     counters = 2 ** math.ceil(math.log2(_FREQUENT_ITEMS_ERROR / (min_share / 4)))
     most_words = math.ceil(2 / min_share)
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(most_words), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch")
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {most_words})")
     words = comments.select(F.explode(alnum_words("body")).alias("word"))
     return (
         remove_stopwords(words, stopwords)
-        .agg(leaders.alias("leaders"), F.count("*").alias("total"))
+        .withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("merge")
+        .agg(sketch, F.count("*").alias("total"))
+        .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select(F.inline("leaders").alias("word", "n"), "total")
         .where(F.col("n") >= F.col("total") * (0.75 * min_share))
     )

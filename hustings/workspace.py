@@ -14,7 +14,12 @@ from hustings import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_TASKS_PER_SPLIT = 8
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Nothing reads the shuffle files again once their result is in a table.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a join's hot keys even where that costs another shuffle, whoever built the session.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 @contextmanager
@@ -64,8 +69,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _written(df: DataFrame, folder: str) -> DataFrame:
-    # Nothing reads the shuffle files again once their result is in a table.
-    with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(df.sparkSession, _WHILE_STAGING):
         df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.operators import lookups
+from hustings.operators import hashtag_graph, lookups, reply_graph, sketches
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.plans import archive, communities, estimates, mentions, reports, sentiment, words
+from hustings.workspace import stage
+from tests.comparison import assert_rows, rows_of
 from tests.helpers import final_plan
 
 
@@ -74,6 +76,28 @@ def test_a_hot_text_is_split_when_its_score_is_joined_back(spark, hot_texts):
     assert "skew=true" in final_plan(scored)
 
 
+def test_a_hub_is_split_in_the_joins_of_hashtags_and_replies(spark, hot_texts, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    edges = stage(hot_texts.selectExpr("if(id % 3 = 0, 0, id) AS node", "id AS neighbour"))
+    leaders = stage(hot_texts.selectExpr("id AS node", "id AS leader"))
+    replies = edges.selectExpr("neighbour id", "1 posts", "node beyond", "map('a', 0) depths")
+    assert "skew=true" in final_plan(hashtag_graph._nearby_leaders(edges, seed=0))
+    assert "skew=true" in final_plan(hashtag_graph._contract(edges, leaders))
+    assert "skew=true" in final_plan(reply_graph._look_further(stage(replies), span=1))
+
+
+def test_peak_hours_reads_its_tables_only_to_condense_them(spark, sample_data):
+    assert not scans_of(final_plan(reports.peak_hours(spark, sample_data)), "line")
+
+
+def test_word_sketches_are_merged_in_two_levels(spark, odd_data, monkeypatch):
+    at_once = rows_of(estimates.approx_frequent_keywords(spark, odd_data))
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 1)
+    in_groups = estimates.approx_frequent_keywords(spark, odd_data)
+    assert "hashpartitioning(merge" in final_plan(in_groups)
+    assert_rows(in_groups, at_once)
+
+
 def test_a_line_is_parsed_once(spark, sample_data):
     assert final_plan(archive.archive_records(spark, sample_data)).count("from_json") == 1
 
