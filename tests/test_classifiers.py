@@ -1,6 +1,5 @@
 """Splits, Naive Bayes, and the held-out accuracy of the learned sentiment models."""
 
-import logging
 import math
 from collections import Counter
 from random import Random
@@ -100,6 +99,9 @@ def test_polarity_model_on_held_out_texts(spark, large_sample_data, tmp_path):
     correct = sum(actual == predicted for _, actual, predicted in rows)
     assert len(rows) >= 1000
     assert (correct - largest_class) / len(rows) > 0.3
+    print("FIGURES polarity", correct, len(rows))
+    report = spark.read.parquet(f"{tmp_path}/accuracy")
+    assert_rows(report.select("tested", "correct"), [(len(rows), correct)])
 
     texts = spark.createDataFrame([("1", "A great success"), ("-1", "A TERRIBLE mess")], EXAMPLES)
     texts.write.parquet(f"{tmp_path}/texts")
@@ -113,7 +115,6 @@ def test_polarity_model_is_repeatable_on_odd_rows(spark, odd_data):
     assert_rows(classifiers.polarity_classifier(spark, odd_data), first)
 
 
-def test_the_review_classifier_reports_its_telling_features(spark, odd_data, caplog):
-    with caplog.at_level(logging.INFO, "hustings"):
-        classifiers.review_classifier(spark, odd_data)
-    assert sum("favors" in message for message in caplog.messages) == 10
+def test_the_review_classifier_reports_its_telling_features(spark, odd_data, tmp_path):
+    classifiers.review_classifier(spark, odd_data, output=str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/informative_features").count() == 10
