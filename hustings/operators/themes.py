@@ -24,7 +24,7 @@ from hustings.functions.text import alnum_words, fingerprint
 from hustings.operators.keywords import remove_stopwords
 from hustings.operators.lookups import join_vocabulary
 from hustings.operators.ranking import most_first, top_k_per_group
-from hustings.workspace import Slot
+from hustings.workspace import Slot, spread
 
 logger = logging.getLogger(__name__)
 
@@ -132,7 +132,7 @@ class Themes:
         mixtures = [[f"w{m}_{t}" for t in range(themes)] for m in range(RANDOM_STARTS)]
         names, gains = list(chain(*mixtures)), [f"{own[0]}_gain" for own in mixtures]
 
-        distinct = keyed.select("key", text).distinct()
+        distinct = spread(keyed.select("key", text).distinct())
         words = distinct.select("key", F.explode(F.array_distinct(alnum_words(text))).alias("word"))
         weight_slot = Slot(spark)
         with Slot(spark) as word_slot, Slot(spark) as sum_slot:
