@@ -68,7 +68,20 @@ def _shared_parts(profiles: DataFrame) -> DataFrame:
     busy = parts.where(is_crowded(signature, flags))
     counted = busy.groupBy(signature).agg(holders.alias("holders"), anchor.alias("anchor"))
     busy = busy.join(stage(counted.where("holders > 1")), "signature")
-    return quiet.where("holders > 1").unionByName(busy)
+    return quiet.where("holders > 1").unionByName(busy).drop("signature")
+
+
+def _equal_sets(profiles: DataFrame) -> DataFrame:
+    documents = profiles.dropna(subset="digest").select("doc_id", "n_shingles", "digest")
+    copied = (
+        documents.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+    )
+    set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
+    sets = documents.join(stage(copied), "digest", "left")
+    return sets.select("doc_id", "n_shingles", set_id.alias("set_id"))
 
 
 def group_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -84,23 +97,14 @@ def group_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     )
     with Slot(texts.sparkSession) as slot:
         profiles = slot.stage(map_rows(texts, partial(_profile, similarity=similarity), schema))
+        sets = stage(_equal_sets(profiles))
 
-        commonest = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "signature")
+        # Parts that tie in this order lead to the same anchor, so their signatures can stay behind.
+        commonest = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "anchor")
         meetings = (
-            _shared_parts(profiles)
+            slot.stage(_shared_parts(profiles))
             .withColumn("rank", F.row_number().over(commonest))
             .where("rank >= agreeing AND doc_id != anchor")
         )
         neighbourhoods = components(meetings.select("doc_id", "anchor").distinct())
-
-        documents = profiles.dropna(subset="digest").select("doc_id", "n_shingles", "digest")
-        copied = (
-            documents.where("n_shingles > 0")
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last")
-        )
-        set_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
-        sets = documents.join(stage(copied), "digest", "left")
-        sets = stage(sets.select("doc_id", "n_shingles", set_id.alias("set_id")))
     return sets, neighbourhoods.withColumnRenamed("component", "neighbourhood")
