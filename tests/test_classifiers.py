@@ -99,7 +99,6 @@ def test_polarity_model_on_held_out_texts(spark, large_sample_data, tmp_path):
     correct = sum(actual == predicted for _, actual, predicted in rows)
     assert len(rows) >= 1000
     assert (correct - largest_class) / len(rows) > 0.3
-    print("FIGURES polarity", correct, len(rows))
     report = spark.read.parquet(f"{tmp_path}/accuracy")
     assert_rows(report.select("tested", "correct"), [(len(rows), correct)])
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from hustings.operators.labeling import labeling_batches, labeling_sample
 from hustings.operators.ordering import carry_forward, number_rows, sort_evenly
 from hustings.operators.ranking import most_first, ranked_list, top_k_per_group
+from hustings.sources.labeling_sheets import export_sheet
 from tests.comparison import assert_rows
+from tests.helpers import final_plan
 
 
 @pytest.fixture
@@ -67,11 +69,15 @@ def test_values_are_carried_across_chunks_but_not_across_groups(spark, as_if_lar
     assert_rows(carry_forward(df, "value", ["group"], "position", chunk_size=16), expected)
 
 
-def test_a_sheet_can_start_at_any_offset(spark):
+def test_a_sheet_can_start_at_any_offset(spark, tmp_path):
     comments = spark.createDataFrame(
         [(2, "b"), (1, "z"), (2, "a"), (2, "a"), (3, "c")], "id bigint, body string"
     )
-    assert_rows(labeling_sample(comments, size=2, offset=2), [(2, "a", 0), (3, "b", 0)])
+    later = export_sheet(labeling_sample(comments, size=2, offset=2), str(tmp_path))
+    assert_rows(later, [(2, "a", 0), (3, "b", 0)])
+    first = labeling_sample(comments, size=2)
+    assert_rows(first, [(0, 1, "z"), (1, 2, "a")])
+    assert "TakeOrdered" in final_plan(first) and "rangepartitioning" not in final_plan(first)
     assert_rows(
         labeling_batches(comments, size=2),
         [(0, 0, 1, "z"), (1, 0, 2, "a"), (2, 1, 2, "a"), (3, 1, 2, "b"), (4, 2, 3, "c")],
