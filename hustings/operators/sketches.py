@@ -93,6 +93,8 @@ def frequent_words(comments: DataFrame, stopwords: DataFrame, min_share: float)
         .withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("merge")
         .agg(sketch, F.count("*").alias("total"))
+        # Without a key, a task that got no sketch would try to combine none, which fails.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("total").alias("total"))
         .select(F.inline("leaders").alias("word", "n"), "total")
         .where(F.col("n") >= F.col("total") * (0.75 * min_share))

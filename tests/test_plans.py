@@ -90,7 +90,7 @@ def test_peak_hours_reads_its_tables_only_to_condense_them(spark, sample_data):
     assert not scans_of(final_plan(reports.peak_hours(spark, sample_data)), "line")
 
 
-def test_word_sketches_are_merged_in_two_levels(spark, odd_data, monkeypatch):
+def test_word_sketches_are_merged_in_two_levels(spark, odd_data, monkeypatch, as_if_large):
     at_once = rows_of(estimates.approx_frequent_keywords(spark, odd_data))
     monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 1)
     in_groups = estimates.approx_frequent_keywords(spark, odd_data)
