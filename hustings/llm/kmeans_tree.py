@@ -71,13 +71,13 @@ class KMeansTree:
 
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, by always opening the waiting node that promises the largest product."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+        # The tree is small, so one product for all nodes is cheaper than one for each opened.
+        priority = (-self.centres.dot(query) - np.linalg.norm(query) * self.reach).tolist()
+        queue = [(priority[0], 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if below := self.children[node]:
-                nodes = slice(below.start, below.stop)
-                promise = self.centres[nodes] @ query + length * self.reach[nodes]
-                for entry in zip((-promise).tolist(), below, strict=True):
-                    heapq.heappush(queue, entry)
+                for child in below:
+                    heapq.heappush(queue, (priority[child], child))
             else:
                 yield node

@@ -213,15 +213,17 @@ class VectorIndex:
         `queries` has the columns of the indexed table, and a query never finds its own id.
         """
         route = partial(_route, tree=self._tree, layout=self._layout, leaf_visits=leaf_visits, k=k)
+        # Queries are small but costly, so Spark must not merge their partitions by size.
+        n_tasks = shuffle_partitions(queries.sparkSession)
         visits = map_rows(
-            usable_vectors(queries).distinct(),
+            usable_vectors(queries).distinct().repartition(n_tasks, "vec_id"),
             route,
             "shard long, vec_id long, leaves array<int>, vector binary",
         )
         arrivals = (
             visits.withColumn("is_query", F.lit(True))
             .unionByName(self._sharded_entries().withColumn("is_query", F.lit(False)))
-            .repartition(shuffle_partitions(queries.sparkSession), "shard")
+            .repartition(n_tasks, "shard")
             .sortWithinPartitions("shard", "is_query")
             .select("shard", "is_query", "vec_id", "leaves", "vector")
         )
