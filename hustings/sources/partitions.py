@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from hustings import filesystem
 from hustings.workspace import session_settings
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def replacing_partitions(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     """A writer that replaces the partitions that `df` has rows for, and leaves all others."""
@@ -40,4 +42,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of a Parquet table; no rows if nothing has been written yet."""
     if not filesystem.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    # Spark would otherwise start a task of its own to list each partition.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LISTING_TASKS: cores}):
+        return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
