@@ -2,16 +2,20 @@
 
 The tree is fitted on a bounded sample, and every vector is then filed under a leaf. The leaves
 are laid end to end and cut into shards of equal size, so that a crowded leaf spans many. A query
-walks the tree and travels only to the shards of the leaves that it visits.
+walks the tree and travels only to the shards of the leaves that it visits. A shard that many
+queries visit is searched in several lanes, each with a share of them.
+
+Equal vectors tie, and ties go to the smaller id. So only the first few of a mass of copies can be
+anyone's neighbours, and the search never pairs the copies with each other.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -27,6 +31,7 @@ from hustings.workspace import stage
 
 WIDENING = 1.1
 _VECTORS_AT_ONCE = 2048
+_QUERIES_AT_ONCE = 128
 _NEAREST_SCHEMA = "query_id long, nearest array<struct<vec_id: long, score: double, leaf: int>>"
 
 
@@ -63,11 +68,32 @@ class _Block:
         self.vectors = np.array([np.frombuffer(vector) for _, vector in by_id.values()])
         self._rounding = 1e-10 * np.abs(self.vectors).max()
 
-    def nearest(self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> list[tuple]:
+    @cached_property
+    def _members(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """The rows and the vectors of each leaf."""
+        rows = {leaf: np.flatnonzero(self.leaves == leaf) for leaf in set(self.leaves.tolist())}
+        return {leaf: (own, self.vectors[own]) for leaf, own in rows.items()}
+
+    def visit(self, queries: np.ndarray, leaves: Sequence[list[int]]) -> Iterator[tuple]:
+        """The number of each query that meets any vector here, its rows and its products."""
+        visitors, met = defaultdict(list), defaultdict(list)
+        for number, visited in enumerate(leaves):
+            for leaf in self._members.keys() & visited:
+                visitors[leaf].append(number)
+        for leaf, numbers in visitors.items():
+            rows, vectors = self._members[leaf]
+            for number, products in zip(numbers, queries[numbers] @ vectors.T, strict=True):
+                met[number].append((rows, products))
+        for number, pieces in met.items():
+            yield number, *map(np.concatenate, zip(*pieces, strict=True))
+
+    def nearest(
+        self, query_id: int, query: np.ndarray, rows: np.ndarray, products: np.ndarray, k: int
+    ) -> list[tuple]:
         """The `k` best of the given rows as (id, score, leaf), without the query's own."""
-        rows = rows[self.ids[rows] != query_id]
+        others = self.ids[rows] != query_id
+        rows, rough = rows[others], products[others]
         if len(rows) > k:
-            rough = self.vectors[rows] @ query
             rows = rows[rough >= np.partition(rough, -k)[-k] - self._rounding * np.abs(query).sum()]
         # A matrix product rounds by position. Summed in order, equal vectors tie exactly.
         scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
@@ -86,8 +112,10 @@ def _file_under_leaves(rows: Iterator[tuple], tree: KMeansTree) -> Iterator[tupl
 def _search_exactly(rows: Iterator[tuple], queries: dict, k: int) -> Iterator[tuple]:
     best = {query_id: [] for query_id in queries}
     for block in map(_Block, batched(rows, _VECTORS_AT_ONCE)):
+        every_row = np.arange(len(block.ids))
         for query_id, query in queries.items():
-            found = {*best[query_id], *block.nearest(query_id, query, np.arange(len(block.ids)), k)}
+            nearest = block.nearest(query_id, query, every_row, block.vectors @ query, k)
+            found = {*best[query_id], *nearest}
             best[query_id] = sorted(found, key=lambda entry: (-entry[1], entry[0]))[:k]
     yield from best.items()
 
@@ -95,7 +123,7 @@ def _search_exactly(rows: Iterator[tuple], queries: dict, k: int) -> Iterator[tu
 def _route(
     rows: Iterator[tuple], tree: KMeansTree, layout: _Layout, leaf_visits: int, k: int
 ) -> Iterator[tuple]:
-    """Send each query to its shards. It visits more leaves if it hasn't yet seen `k` others."""
+    """Each query with its leaves by shard. It visits more if it hasn't yet seen `k` others."""
     for query_id, vector in rows:
         (query,) = _matrix([vector], tree.centres.shape[1])
         visits, seen = defaultdict(list), 0
@@ -105,19 +133,31 @@ def _route(
             seen += layout.sizes[leaf]
             if visited >= leaf_visits and seen > k:
                 break
-        yield from ((shard, query_id, leaves, bytes(query)) for shard, leaves in visits.items())
+        yield query_id, bytes(query), list(visits.items())
 
 
-def _search_shards(rows: Iterator[tuple], k: int) -> Iterator[tuple]:
-    """Hold one shard's vectors, which come first, and stream its queries past them."""
+def _search_lanes(rows: Iterator[tuple], k: int) -> Iterator[tuple]:
+    """Hold one shard's vectors, which come first, and stream its lane's queries past them."""
     loaded, block = None, None
-    for (shard, are_queries), group in groupby(rows, itemgetter(0, 1)):
+    for (*lane, are_queries), group in groupby(rows, itemgetter(0, 1, 2)):
         if not are_queries:
-            loaded, block = shard, _Block(group)
-        elif shard == loaded:
-            for *_, query_id, leaves, query in group:
-                visited = np.flatnonzero(np.isin(block.leaves, leaves, kind="table"))
-                yield query_id, block.nearest(query_id, np.frombuffer(query), visited, k)
+            loaded, block = lane, _Block(group)
+        elif lane == loaded:
+            for chunk in batched(group, _QUERIES_AT_ONCE):
+                *_, ids, leaves, packed = zip(*chunk, strict=True)
+                queries = np.array([np.frombuffer(query) for query in packed])
+                for n, visited, products in block.visit(queries, leaves):
+                    yield ids[n], block.nearest(ids[n], queries[n], visited, products, k)
+
+
+def _in_lanes(visits: DataFrame, entries: DataFrame, lane_queries: int) -> DataFrame:
+    """Deal a shard's visits to `lane`s of about `lane_queries`, and give each all its entries."""
+    lanes = stage(visits.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes")))
+    dealt = F.pmod(F.xxhash64("vec_id", "shard"), "lanes")
+    every = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    visits = visits.join(lanes, "shard").withColumns({"lane": dealt, "is_query": F.lit(True)})
+    entries = entries.join(lanes, "shard").withColumns({"lane": every, "is_query": F.lit(False)})
+    return visits.unionByName(entries)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -138,6 +178,14 @@ class _Layout:
         start, size = self.starts[leaf], self.sizes[leaf]
         return range(start // self.shard_rows, (start + size - 1) // self.shard_rows + 1)
 
+    def sharded(self, entries: DataFrame) -> DataFrame:
+        """Each entry with its `shard`, drawn among those of its leaf."""
+        start = constant(self.starts, "array<long>")[F.col("leaf")]
+        size = constant(self.sizes, "array<long>")[F.col("leaf")]
+        shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / self.shard_rows)
+        leaves = F.array("leaf").alias("leaves")
+        return entries.select(shard.alias("shard"), "vec_id", leaves, "vector")
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -176,9 +224,7 @@ class VectorIndex:
 
         file = partial(_file_under_leaves, tree=self._tree)
         self._entries = stage(map_rows(vectors, file, "vec_id long, leaf int, vector binary"))
-        counts = dict(self._entries.groupBy("leaf").count().collect())
-        sizes = [counts.get(node, 0) for node in range(len(self._tree.children))]
-        self._layout = _Layout(np.cumsum([0, *sizes[:-1]]).tolist(), sizes, shard_rows)
+        self._shard_rows = shard_rows
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, trials: int = 256
@@ -207,32 +253,40 @@ class VectorIndex:
                 return Calibration(visits, float(reached.mean()))
             visits = math.ceil(visits * WIDENING)
 
-    def search(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, leaf_visits: int, lane_queries: int = 1 << 15
+    ) -> DataFrame:
         """Each query's `k` nearest found: `query_id`, `rank`, `vec_id` and the exact `score`.
 
-        `queries` has the columns of the indexed table, and a query never finds its own id.
+        `queries` has the columns of the indexed table, and a query never finds its own id. A lane
+        takes about `lane_queries` of them.
         """
-        route = partial(_route, tree=self._tree, layout=self._layout, leaf_visits=leaf_visits, k=k)
+        entries, layout = self._contenders(k)
+        route = partial(_route, tree=self._tree, layout=layout, leaf_visits=leaf_visits, k=k)
         # Queries are small but costly, so Spark must not merge their partitions by size.
         n_tasks = shuffle_partitions(queries.sparkSession)
-        visits = map_rows(
+        routes = map_rows(
             usable_vectors(queries).distinct().repartition(n_tasks, "vec_id"),
             route,
-            "shard long, vec_id long, leaves array<int>, vector binary",
+            "vec_id long, vector binary, visits array<struct<shard: long, leaves: array<int>>>",
         )
+        visits = stage(routes).select("vec_id", "vector", F.inline("visits"))
         arrivals = (
-            visits.withColumn("is_query", F.lit(True))
-            .unionByName(self._sharded_entries().withColumn("is_query", F.lit(False)))
-            .repartition(n_tasks, "shard")
-            .sortWithinPartitions("shard", "is_query")
-            .select("shard", "is_query", "vec_id", "leaves", "vector")
+            _in_lanes(visits, layout.sharded(entries), lane_queries)
+            .repartition(n_tasks, "shard", "lane")
+            .sortWithinPartitions("shard", "lane", "is_query")
+            .select("shard", "lane", "is_query", "vec_id", "leaves", "vector")
         )
-        found = map_rows(arrivals, partial(_search_shards, k=k), _NEAREST_SCHEMA)
+        found = map_rows(arrivals, partial(_search_lanes, k=k), _NEAREST_SCHEMA)
         return _ranked(found, k).drop("leaf")
 
-    def _sharded_entries(self) -> DataFrame:
-        start = constant(self._layout.starts, "array<long>")[F.col("leaf")]
-        size = constant(self._layout.sizes, "array<long>")[F.col("leaf")]
-        shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / self._layout.shard_rows)
-        leaves = F.array("leaf").alias("leaves")
-        return self._entries.select(shard.alias("shard"), "vec_id", leaves, "vector")
+    def _contenders(self, k: int) -> tuple[DataFrame, _Layout]:
+        """The entries that can be among `k` nearest: of equal ones, `k` and the query itself."""
+        entries = self._entries.withColumn("digest", F.unhex(F.sha2("vector", 256)))
+        leading = top_k_per_group(entries.select("digest", "vec_id"), ["digest"], ["vec_id"], k + 1)
+        last = leading.where(F.col("rank") == k + 1).select("digest", F.col("vec_id").alias("last"))
+        entries = entries.join(stage(last), "digest", "left")
+        entries = entries.where("last IS NULL OR vec_id <= last")
+        counts = dict(entries.groupBy("leaf").count().collect())
+        sizes = [counts.get(node, 0) for node in range(len(self._tree.children))]
+        return entries, _Layout(np.cumsum([0, *sizes[:-1]]).tolist(), sizes, self._shard_rows)

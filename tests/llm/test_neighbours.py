@@ -54,6 +54,20 @@ def test_clustered_vectors_of_any_length_with_a_hot_copy(spark, as_if_large):
     assert_rows(index.search(queries, 10, leaf_visits=10**6), exact)
 
 
+def test_a_mass_of_copies_and_a_popular_shard_leave_the_results_exact(spark, as_if_large):
+    vectors = np.random.default_rng(2).integers(-9, 10, (600, 6)).astype(float)
+    vectors[::3] = 20.0
+    rows = list(enumerate(vectors.tolist()))
+    embeddings = table(spark, rows, SCHEMA)
+    index = VectorIndex(embeddings, branching=4, leaf_size=20, shard_rows=100)
+
+    contenders, _ = index._contenders(k=5)
+    copies = contenders.where("vec_id % 3 = 0").select("vec_id")
+    assert_rows(copies, [(vec_id,) for vec_id in range(0, 18, 3)])
+    found = index.search(embeddings, 5, leaf_visits=10**6, lane_queries=64)
+    assert_rows(found, brute_force(rows, range(600), 5))
+
+
 def test_unusable_repeated_and_short_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (3, [3.0]), (2, [1.0, 1.0]), (None, [5.0, 5.0])]
