@@ -8,7 +8,9 @@ under one of its own.
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,8 @@ from hustings.workspace import Slot, stage
 
 ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Keeps rounding from losing a candidate that lies exactly at a threshold.
+_JUST_UNDER = 1 - 1e-9
 
 
 def url_host(url: Column | str) -> Column:
@@ -91,39 +95,101 @@ def listed_labels(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return fitting.groupBy("page_id", "url").agg(verdict).drop("page_id")
 
 
-def _frequent_tokens(examples: DataFrame, least: float, block_share: float) -> DataFrame:
-    """Each frequent `token`, with its `uses` and how far its labels `lean` from the mean."""
-    surplus = F.sum((F.col("label") == BLOCK).cast("int") * F.col("n")) - F.sum("n") * block_share
-    tokens = examples.select(F.explode("tokens").alias("token"), "label", "n").groupBy("token")
-    lean = F.round(surplus * surplus / F.sum("n"), 6).alias("lean")
-    return tokens.agg(F.sum("n").alias("uses"), lean).where(F.col("uses") >= least)
+def _twin_tokens(examples: DataFrame, least: float) -> DataFrame:
+    """The frequent tokens that stand in the very same URLs, as `twins`, and their first `token`."""
+    holders = F.bit_xor(F.xxhash64("example")).alias("holders")
+    return (
+        examples.select("example", "n", F.explode("tokens").alias("twin"))
+        .groupBy("twin")
+        .agg(F.sum("n").alias("uses"), holders)
+        .where(F.col("uses") >= least)
+        .groupBy("uses", "holders")
+        .agg(F.min("twin").alias("token"), F.collect_list("twin").alias("twins"))
+        .drop("holders")
+    )
 
 
-def _proposed_rules(
-    examples: DataFrame, frequent: DataFrame, miner: FPGrowth, rule_tokens: int, basket_tokens: int
-) -> DataFrame:
-    """The `antecedent`, index `key` and `verdict` of FP-growth's rules that predict a label."""
-    telling = F.sort_array(F.collect_list(F.struct("lean", "token")), asc=False)["token"]
-    baskets = (
-        examples.withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy("tokens", "label", "salt", "n")
-        .agg(F.array_append(F.slice(telling, 1, basket_tokens), F.col("label")).alias("items"))
-        .select("items", F.explode(F.sequence(F.lit(1), "n")))
+def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The `label` and count `n` of each example, with its frequent `tokens` in order."""
+    return (
+        examples.select("example", "label", "n", F.explode("tokens").alias("token"))
+        .join(frequent.select("token"), "token")
+        .groupBy("example", "label", "n")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("example")
     )
-    with Slot(examples.sparkSession) as slot:
-        rules = miner.fit(slot.stage(baskets.select("items"))).associationRules
+
+
+def _grown_rules(baskets: DataFrame, miner: FPGrowth, rule_tokens: int) -> DataFrame:
+    """The `antecedent` and `verdict` of FP-growth's rules that predict a label."""
+    items = F.array_append("tokens", F.col("label")).alias("items")
+    transactions = baskets.select(items, F.explode(F.sequence(F.lit(1), "n"))).select("items")
+    with Slot(baskets.sparkSession) as slot:
+        rules = miner.fit(slot.stage(transactions)).associationRules
         return stage(
             rules.select(F.array_sort("antecedent"), F.col("consequent")[0])
             .toDF("antecedent", "verdict")
             .where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("antecedent") <= rule_tokens))
-            .withColumn("token", F.explode("antecedent"))
-            .join(frequent, "token")
-            .groupBy("antecedent", "verdict")
-            .agg(F.min(F.struct("uses", "token"))["token"].alias("key"))
         )
 
 
+def _counted_rules(baskets: DataFrame, above: float, rule_tokens: int) -> Iterator[DataFrame]:
+    """For each length, the `antecedent`s that have a `verdict` in more than `above` baskets."""
+    rule, nothing = ["antecedent", "verdict"], F.array().cast("array<string>")
+    growing = baskets.select(nothing, "label", "n", "tokens").toDF(*rule, "n", "rest")
+    for _ in range(rule_tokens):
+        growing = growing.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("antecedent", F.col("token")).alias("antecedent"),
+            "verdict",
+            "n",
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        )
+        counts = growing.groupBy(rule).agg(F.sum("n").alias("n"))
+        common = stage(counts.where(F.col("n") > above).select(rule))
+        yield common
+        growing = growing.join(common, rule, "semi")
+
+
+def _proposed_rules(
+    baskets: DataFrame, least: float, min_confidence: float, rule_tokens: int, basket_tokens: int
+) -> DataFrame:
+    """Candidates that include every confident rule that `least` baskets support.
+
+    Long baskets are allowed up to half of that support. A rule that has more from them is found
+    among them. Any other has the remainder from the short ones, where FP-growth finds it with both
+    thresholds lowered by what the allowance could add.
+    """
+    is_long = F.size("tokens") > basket_tokens
+    sizes = Counter(dict(baskets.groupBy(is_long).sum("n").collect()))
+    allowance = min(sizes[True], least / 2)
+    remainder = least - allowance
+    support = min(1.0, remainder / max(sizes[False], 1))
+    confidence = min_confidence * remainder / (least - min_confidence * allowance)
+    miner = FPGrowth(minSupport=support, minConfidence=confidence * _JUST_UNDER)
+    proposed = _grown_rules(baskets.where(~is_long), miner, rule_tokens)
+    if sizes[True] <= allowance:
+        return proposed
+    counted = _counted_rules(baskets.where(is_long), allowance, rule_tokens)
+    return reduce(DataFrame.union, counted, proposed).distinct()
+
+
+def _rarest_first(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add `members`: the rows of `frequent` for the tokens of each antecedent, by rising uses."""
+    members = F.sort_array(F.collect_list(F.struct(*frequent.columns))).alias("members")
+    tokens = rules.withColumn("token", F.explode("antecedent")).join(frequent, "token")
+    return tokens.groupBy(rules.columns).agg(members)
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame, rule_tokens: int) -> DataFrame:
+    """Each rule with every choice among the twins of its tokens, and its index `key`."""
+    rules, choices = _rarest_first(rules, frequent), [f"choice_{n}" for n in range(rule_tokens)]
+    for place, choice in enumerate(choices):
+        rules = rules.withColumn(choice, F.explode_outer(F.get("members.twins", place)))
+    antecedent = F.array_sort(F.array_compact(F.array(*choices))).alias("antecedent")
+    key = F.col(choices[0]).alias("key")
+    return rules.select(antecedent, key, "verdict", "support", "confidence")
+
+
 def mine_url_rules(
     labels: DataFrame,
     min_support: float = 0.005,
@@ -131,39 +197,47 @@ def mine_url_rules(
     rule_tokens: int = 3,
     basket_tokens: int = 12,
 ) -> DataFrame:
-    """Rules from all `labels` (`url`, `verdict`), as a staged table.
+    """All rules that all `labels` (`url`, `verdict`) bear out, as a staged table.
 
     A rule has an `antecedent` of up to `rule_tokens` tokens, an index `key`, a `verdict`, and its
     `support` and `confidence`. It is dropped if a rule with fewer of its tokens is as confident.
 
-    FP-growth is exponential in the length of a basket, so each URL proposes rules from its
-    `basket_tokens` most telling frequent tokens. Support and confidence are then counted on whole
-    URLs. Other verdicts are passed over, repeated rows count again, and no labels give no rules.
+    FP-growth is exponential in the length of a basket. So tokens that always stand together are
+    mined as one, and the combinations in a URL that still has more than `basket_tokens` frequent
+    ones are counted length by length. Neither changes the rules. Other verdicts are passed over,
+    repeated rows count again, and no labels give no rules.
     """
-    usable = labels.where(F.col("verdict").isin(ALLOW, BLOCK))
-    with Slot(labels.sparkSession) as slot:
+    if not 0 < min_support <= 1 or rule_tokens < 1:
+        raise ValueError("A rule needs a token, and a support above 0 and up to 1")
+    spark, usable = labels.sparkSession, labels.where(F.col("verdict").isin(ALLOW, BLOCK))
+    with Slot(spark) as slot:
         examples = slot.stage(
             usable.select(url_tokens("url"), "verdict", F.spark_partition_id())
             .toDF("tokens", "label", "salt")
             .groupBy("tokens", "label", "salt")
             .agg(F.count("*").alias("n"))
+            .select(F.monotonically_increasing_id().alias("example"), "tokens", "label", "n")
         )
-        sizes = dict(examples.groupBy("label").sum("n").collect())
-        total = sum(sizes.values()) or 1
-        frequent = _frequent_tokens(examples, min_support * total, sizes.get(BLOCK, 0) / total)
-        miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence)
-        proposed = _proposed_rules(examples, stage(frequent), miner, rule_tokens, basket_tokens)
+        total = examples.agg(F.sum("n")).first()[0] or 1
+        least = min_support * total * _JUST_UNDER
+        frequent = stage(_twin_tokens(examples, least))
+        baskets = slot.stage(_baskets(examples, frequent))
+        proposed = _proposed_rules(baskets, least, min_confidence, rule_tokens, basket_tokens)
+        filed = _rarest_first(proposed, frequent.drop("twins"))
+        filed = stage(filed.select(*proposed.columns, F.col("members.token")[0].alias("key")))
 
         right = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("n")))
-        rules = stage(
-            _fitting_rules(examples, proposed)
+        rules = slot.stage(
+            _fitting_rules(baskets, filed)
             .groupBy("antecedent", "key", "verdict")
             .agg((right / total).alias("support"), (right / F.sum("n")).alias("confidence"))
             .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
         )
-    narrow = rules.select(F.col("antecedent").alias("tokens"), F.col("confidence").alias("own"))
-    redundant = _fitting_rules(narrow, rules).where("antecedent != tokens AND confidence >= own")
-    return stage(rules.join(redundant.select("tokens").toDF("antecedent"), "antecedent", "anti"))
+        narrow = rules.select(F.col("antecedent").alias("tokens"), F.col("confidence").alias("own"))
+        beaten = _fitting_rules(narrow, rules).where("antecedent != tokens AND confidence >= own")
+        rule = ["antecedent", "confidence"]
+        kept = rules.drop("key").join(beaten.select("tokens", "own").toDF(*rule), rule, "anti")
+        return stage(_for_all_twins(kept, frequent, rule_tokens))
 
 
 def judge_urls(

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
+
+import pytest
 
 from hustings.llm.jobs import SITES, url_verdicts
 from hustings.llm.url_filter import judge_urls, mine_url_rules, site_list
@@ -94,3 +97,48 @@ def test_a_hot_url_of_many_tokens_does_not_explode(spark):
     rules = mine_url_rules(labels(spark, rows), basket_tokens=6)
     judged = judge_urls(table(spark, [(1, hot)], PAGES), site_list(spark, {}), rules)
     assert judged.first().verdict == "block"
+
+
+def all_rules(examples, min_support, min_confidence, rule_tokens):
+    """Antecedent, verdict, support and confidence, by counting every combination of path words."""
+    seen, right = Counter(), Counter()
+    for words, verdict in examples:
+        for size in range(1, rule_tokens + 1):
+            for antecedent in combinations(sorted(f"path:{word}" for word in words), size):
+                seen[antecedent] += 1
+                right[antecedent, verdict] += 1
+    rules = [(*rule, n / len(examples), n / seen[rule[0]]) for rule, n in right.items()]
+    rules = [rule for rule in rules if rule[2] >= min_support and rule[3] >= min_confidence]
+    return [
+        (" ".join(own[0]), *own[1:])
+        for own in rules
+        if not any(set(other[0]) < set(own[0]) and other[3] >= own[3] for other in rules)
+    ]
+
+
+def mined_rules(spark, examples, *settings):
+    urls = [(":///" + "/".join(words), verdict) for words, verdict in examples]
+    rules = mine_url_rules(labels(spark, urls), *settings)
+    assert rules.where("NOT array_contains(antecedent, key)").isEmpty()
+    return rules.selectExpr("array_join(antecedent, ' ')", "verdict", "support", "confidence")
+
+
+@pytest.mark.parametrize("long_share", [0.02, 0.5, 1.0])
+def test_long_urls_lose_no_rule_of_words_that_say_nothing_alone(spark, long_share):
+    rng, examples = random.Random(9), []
+    for _ in range(200):
+        pair = rng.choice(["free", "paid"]), rng.choice(["pills", "books"])
+        verdict = "block" if pair in {("free", "pills"), ("paid", "books")} else "allow"
+        leaning = ascii_lowercase[:17] if verdict == "block" else ascii_lowercase[3:20]
+        others = rng.sample(leaning, 14 if rng.random() < long_share else 2)
+        examples.append(([*pair, *["gratis"] * (pair[0] == "free"), *others], verdict))
+    expected = all_rules(examples, 0.1, 0.9, 3)
+    assert {"path:free path:pills", "path:gratis path:pills"} <= {rule[0] for rule in expected}
+    assert_rows(mined_rules(spark, examples, 0.1, 0.9, 3), expected)
+
+
+def test_thousands_of_words_that_always_stand_together_are_not_combined(spark):
+    words = ["".join(letters) for letters in combinations(ascii_lowercase, 3)]
+    examples = [([*words, "casino"], "block"), ([*words, "library"], "allow")]
+    expected = [("path:casino", "block", 0.5, 1.0), ("path:library", "allow", 0.5, 1.0)]
+    assert_rows(mined_rules(spark, examples), expected)
