@@ -25,10 +25,11 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
-def replace_evenly(df: DataFrame, by: Sequence[str], path: str) -> None:
+def replace_evenly(df: DataFrame, by: Sequence[str], path: str, order: Sequence[str] = ()) -> None:
     """Replace Parquet partitions. A small one becomes one file, and a large one gets many tasks."""
+    rows = df.hint("rebalance", *by).sortWithinPartitions(*by, *order)
     with on_all_cores(df.sparkSession):
-        replacing_partitions(df.hint("rebalance", *by), by).parquet(path)
+        replacing_partitions(rows, by).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -111,7 +111,7 @@ class LiveTable(StreamJob):
     @property
     def saved_panes(self) -> SavedPanes:
         """The job's state."""
-        return SavedPanes(self.spark, f"{self.folder}/panes", self.pane_schema)
+        return SavedPanes(self.spark, self.folder, self.pane_schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         saved = self.saved_panes

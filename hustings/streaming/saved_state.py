@@ -2,6 +2,9 @@
 
 Everything is kept twice. A batch reads the newer copy and replaces the older, so a batch that is
 replayed finds what it found the first time, and nothing grows with the number of batches.
+
+A job's first batch is its backlog, which can span any number of panes. It is saved once, in a
+folder per day, and a pane gets copies of its own only when a later batch changes it.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings import filesystem
+from hustings.functions.times import DAY
 from hustings.sources.partitions import empty_table, replace_evenly
 
-# For each pane's start in epoch seconds, which of its two copies is the newer.
+# For each pane's start in epoch seconds, where it is newest: in copy 0, copy 1 or the backlog.
 Copies = dict[int, int]
+BACKLOG = -1
 
 
 def among(time: str, seconds: Iterable[int]) -> Column:
@@ -27,38 +32,61 @@ def among(time: str, seconds: Iterable[int]) -> Column:
 
 @dataclass(frozen=True)
 class SavedPanes:
-    """Aggregates of `schema`, filed by their timestamp `pane`."""
+    """Aggregates of `schema`, filed by their timestamp `pane` below a job's `folder`."""
 
     spark: SparkSession
-    root: str
+    folder: str
     schema: str
 
-    def newest(self, panes: Iterable[int], before_batch: int) -> Copies:
+    def newest(self, panes: set[int], before_batch: int) -> Copies:
         """The copies that earlier batches left of these panes. Panes without rows have none."""
-        names = [f"start={pane}/copy={copy}" for pane in panes for copy in (0, 1)]
-        if not (folders := filesystem.existing(self.spark, self.root, names)):
+        if before_batch == 0:
             return {}
-        reader = self.spark.read.schema("batch bigint, start bigint, copy int")
-        copies = reader.option("basePath", self.root).parquet(*folders)
-        earlier = copies.where(F.col("batch") < before_batch)
-        return dict(earlier.groupBy("start").agg(F.max_by("copy", "batch")).collect())
+        copies = self._own_copies(panes, before_batch)
+        if (backlog := self._backlog(panes - copies.keys())) is not None:
+            starts = backlog.select(F.unix_seconds("pane")).distinct().collect()
+            copies |= {start: BACKLOG for (start,) in starts}
+        return copies
 
     def read(self, copies: Copies) -> DataFrame:
         """The rows of these copies."""
-        if not copies:
-            return empty_table(self.spark, self.schema)
-        folders = [f"{self.root}/start={pane}/copy={copy}" for pane, copy in copies.items()]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        own = {pane: copy for pane, copy in copies.items() if copy != BACKLOG}
+        folders = [f"{self.folder}/panes/start={pane}/copy={copy}" for pane, copy in own.items()]
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*folders) if folders else empty_table(self.spark, self.schema)
+        backlog = self._backlog(copies.keys() - own.keys())
+        return rows if backlog is None else rows.unionByName(backlog)
 
     def write(self, rows: DataFrame, batch_id: int, spared: Copies) -> None:
         """Save whole panes, each beside its `spared` copy."""
+        rows = rows.withColumn("start", F.unix_seconds("pane"))
+        if batch_id == 0:
+            dated = rows.withColumn("epoch_day", F.floor(F.col("start") / DAY))
+            replace_evenly(dated, ["epoch_day"], f"{self.folder}/backlog", order=["start"])
+            return
         second = among("pane", (pane for pane, copy in spared.items() if copy == 0))
-        filing = {
-            "batch": F.lit(batch_id).cast("bigint"),
-            "start": F.unix_seconds("pane"),
-            "copy": second.cast("int"),
-        }
-        replace_evenly(rows.withColumns(filing), ["start", "copy"], self.root)
+        filing = {"batch": F.lit(batch_id).cast("bigint"), "copy": second.cast("int")}
+        replace_evenly(rows.withColumns(filing), ["start", "copy"], f"{self.folder}/panes")
+
+    def _own_copies(self, panes: set[int], before_batch: int) -> Copies:
+        root = f"{self.folder}/panes"
+        names = [f"start={pane}/copy={copy}" for pane in panes for copy in (0, 1)]
+        if not (folders := filesystem.existing(self.spark, root, names)):
+            return {}
+        reader = self.spark.read.schema("batch bigint, start bigint, copy int")
+        copies = reader.option("basePath", root).parquet(*folders)
+        earlier = copies.where(F.col("batch") < before_batch)
+        return dict(earlier.groupBy("start").agg(F.max_by("copy", "batch")).collect())
+
+    def _backlog(self, panes: set[int]) -> DataFrame | None:
+        """The first batch's rows of these panes; None if it had none of their days."""
+        days = [f"epoch_day={day}" for day in {pane // DAY for pane in panes}]
+        if not (folders := filesystem.existing(self.spark, f"{self.folder}/backlog", days)):
+            return None
+        rows = self.spark.read.schema(f"{self.schema}, start bigint").parquet(*folders)
+        # The range reaches the scan, which then skips the row groups of the other panes.
+        in_range = F.col("start").between(min(panes), max(panes))
+        return rows.where(in_range & among("pane", panes)).drop("start")
 
 
 @dataclass(frozen=True)

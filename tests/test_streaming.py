@@ -21,6 +21,7 @@ from hustings.sources.sentiment_log import read_sentiment_log
 from hustings.sources.tables import Tables
 from hustings.streaming.feed import read_comment_stream, read_post_stream
 from hustings.streaming.rollups import HourlyKeywords, TweetCapture
+from hustings.streaming.saved_state import SavedPanes
 from hustings.streaming.stateful import MentionTotals
 from hustings.streaming.trend_stream import TrendStream
 from hustings.streaming.windows import ClosingWindows, FinalWindows, WindowCounts
@@ -126,6 +127,31 @@ def test_a_replay_merges_into_the_panes_as_they_were_before(spark, tmp_path):
     assert_rows(job.read().select("window_end", "n"), [(shown("2016-04-15 02:00"), 2)])
 
 
+def test_the_backlog_is_saved_by_day_and_later_batches_copy_only_their_panes(spark, tmp_path):
+    saved = SavedPanes(spark, str(tmp_path), "pane timestamp, n bigint")
+    starts = set(range(-24 * 3600, 48 * 3600, 3600))
+
+    def save(batch_id, panes, n):
+        rows = spark.createDataFrame([(start, n) for start in panes], "start bigint, n bigint")
+        rows = rows.select(F.timestamp_seconds("start").alias("pane"), "n")
+        saved.write(rows, batch_id, spared=saved.newest(panes, batch_id))
+
+    def before(batch_id):
+        copies = saved.newest({-3600, 0, 7200, 48 * 3600}, batch_id)
+        return saved.read(copies).select(F.unix_seconds("pane"), "n")
+
+    for _ in range(2):
+        save(0, starts, 1)
+    backlog = set(tmp_path.rglob("part-*"))
+    assert len(backlog) == 3
+    for _ in range(2):
+        save(1, {0}, 5)
+    assert len(set(tmp_path.rglob("part-*")) ^ backlog) == 1
+    assert_rows(before(0), [])
+    assert_rows(before(1), [(-3600, 1), (0, 1), (7200, 1)])
+    assert_rows(before(2), [(-3600, 1), (0, 5), (7200, 1)])
+
+
 def test_many_batches_read_few_files_and_write_each_window_once(spark, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", 1)
     written, files_read = [], []
