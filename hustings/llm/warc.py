@@ -15,14 +15,12 @@ import hashlib
 import io
 import json
 import posixpath
-import shutil
-import tempfile
 import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
@@ -40,7 +38,7 @@ from hustings.workspace import Slot, stage
 
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".index.jsonl"
 _BUFFER_BYTES = 1 << 20
-_MEMBER_BYTES_IN_MEMORY = 1 << 25
+_DAMAGE = (MalformedRecord, EOFError, gzip.BadGzipFile, zlib.error)
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
@@ -57,8 +55,13 @@ def _published(path: str) -> Iterator[BinaryIO]:
     """A stream to a hidden file, which takes its name at the end of the block."""
     system, location = _locate(path)
     hidden = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except _DAMAGE:
+        system.delete_file(hidden)
+        raise
     system.move(hidden, location)
 
 
@@ -125,37 +128,41 @@ def write_archives(
 
 
 def _copy_records(source: BinaryIO, archive: BinaryIO, level: int) -> Iterator[dict]:
-    """Copy each whole record as a member, and give its index entry."""
-    while True:
-        with tempfile.SpooledTemporaryFile(_MEMBER_BYTES_IN_MEMORY) as member:
-            if (fields := copy_as_member(source, member, level)) is None:
-                return
-            offset, length = archive.tell(), member.tell()
-            member.seek(0)
-            shutil.copyfileobj(member, archive)
+    """Copy each record as a member, and give its index entry."""
+    offset = 0
+    while (fields := copy_as_member(source, archive, level)) is not None:
+        length = archive.tell() - offset
         kind, url = fields.get("warc-type"), fields.get("warc-target-uri")
         yield {"offset": offset, "length": length, "record_type": kind, "url": url}
+        offset += length
+
+
+def _rewrite(path: str, target: str, level: int, n_records: int | None = None) -> Iterator[dict]:
+    """Write an archive's records, or its first `n_records`, and their index, entry by entry."""
+    with (
+        _opened(path) as file,
+        gzip.GzipFile(fileobj=file, mode="rb") as source,
+        _published(target + INDEX_SUFFIX) as index,
+        _published(target) as archive,
+    ):
+        for entry in islice(_copy_records(source, archive, level), n_records):
+            index.write(f"{json.dumps({'file': posixpath.basename(target)} | entry)}\n".encode())
+            yield entry
 
 
 def _normalise_files(rows: Iterator[tuple], folder: str, level: int) -> Iterator[tuple]:
     for (path,) in rows:
         # Files of one name may come from several folders.
         stem = posixpath.basename(path).removesuffix(ARCHIVE_SUFFIX)
-        name = f"{stem}-{hashlib.sha256(path.encode()).hexdigest()[:12]}{ARCHIVE_SUFFIX}"
+        target = f"{folder}/{stem}-{hashlib.sha256(path.encode()).hexdigest()[:12]}{ARCHIVE_SUFFIX}"
         n_records, fault = 0, None
-        with (
-            _opened(path) as file,
-            gzip.GzipFile(fileobj=file, mode="rb") as source,
-            _published(f"{folder}/{name}{INDEX_SUFFIX}") as index,
-            _published(f"{folder}/{name}") as archive,
-        ):
-            try:
-                for entry in _copy_records(source, archive, level):
-                    index.write(f"{json.dumps({'file': name} | entry)}\n".encode())
-                    n_records += 1
-            except (MalformedRecord, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                fault = str(error)
-        yield path, f"{folder}/{name}", n_records, fault
+        try:
+            for _ in _rewrite(path, target, level):
+                n_records += 1
+        except _DAMAGE as error:
+            # The first attempt may end in half a member, so the sound records are written anew.
+            n_records, fault = sum(1 for _ in _rewrite(path, target, level, n_records)), str(error)
+        yield path, target, n_records, fault
 
 
 def normalise_archives(

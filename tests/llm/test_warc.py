@@ -92,6 +92,9 @@ def test_damaged_archives_are_refused_or_reported(spark, tmp_path):
     assert [(row.n_records, bool(row.fault)) for row in report.collect()] == [(1, True)] * 3
     payloads = read_records(read_index(spark, str(tmp_path / "out"))).select("payload")
     assert_rows(payloads, [(b"fine",)] * 3)
+    archives = (tmp_path / "out").glob("*.warc.gz")
+    assert [gzip.decompress(archive.read_bytes()) for archive in archives] == [good] * 3
+    assert len(list((tmp_path / "out").iterdir())) == 6
 
 
 def test_no_pages(spark, tmp_path):
