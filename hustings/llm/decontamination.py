@@ -2,7 +2,9 @@
 
 The normalised test items are compiled into a suffix automaton, which goes to every task. The
 documents stream through it next to the scan, and are never shuffled for a benchmark that fits one
-automaton. A larger benchmark is divided among several, with one pass for each.
+automaton. A larger benchmark is divided among several. A Bloom filter then picks out the stretches
+of text that may hold a window, and the further automata read only those, so the documents are
+scanned twice however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 from hustings.llm.suffix_automaton import WindowAutomaton
 from hustings.llm.tasks import in_chunks, map_rows, per_text, utf8
+from hustings.llm.window_screen import WindowScreen
 from hustings.llm.words import merged_spans
-from hustings.workspace import stage
+from hustings.workspace import Slot, stage
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -78,11 +81,37 @@ def _judge(text: bytes, earlier: list | None, automaton: WindowAutomaton, limits
     return len(words), n_hit, sorted(items), contaminated, spans, cut_text
 
 
-def _partial_matches(rows: Iterator[tuple], automaton: WindowAutomaton) -> Iterator[tuple]:
+def _item_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+    return ((normal_words(text),) for (text,) in rows)
+
+
+def _suspect_stretches(rows: Iterator[tuple], screen: WindowScreen) -> Iterator[tuple]:
     for digest, text in rows:
-        spans, items = _matches(automaton, normal_words(text))
+        words = normal_words(text)
+        for first, stop in screen.suspect_spans(words):
+            yield digest, first, b" ".join(words[first:stop])
+
+
+def _stretch_matches(rows: Iterator[tuple], automaton: WindowAutomaton) -> Iterator[tuple]:
+    for digest, offset, stretch in rows:
+        spans, items = _matches(automaton, stretch.split())
         if spans:
-            yield digest, (spans, sorted(items))
+            yield digest, ([(offset + a, offset + b) for a, b in spans], sorted(items))
+
+
+def _further_matches(
+    documents: DataFrame, screen: WindowScreen, automata: Iterable[WindowAutomaton]
+) -> DataFrame:
+    """What the automata have `found` in each text with a match, by the text's `digest`."""
+    texts = documents.select(F.sha2(utf8("text"), 256).alias("digest"), utf8("text").alias("text"))
+    screened = partial(_suspect_stretches, screen=screen)
+    with Slot(documents.sparkSession) as slot:
+        suspects = map_rows(texts, screened, "digest string, offset long, stretch binary")
+        suspects = slot.stage(suspects.distinct())
+        scans = (partial(_stretch_matches, automaton=automaton) for automaton in automata)
+        schema = f"digest string, found {_MATCHES}"
+        found = reduce(DataFrame.union, [stage(map_rows(suspects, scan, schema)) for scan in scans])
+    return stage(found.groupBy("digest").agg(F.collect_set("found").alias("found")))
 
 
 def _automata(benchmark: DataFrame, window_words: int, max_bytes: int) -> Iterator[WindowAutomaton]:
@@ -119,14 +148,13 @@ def find_contamination(
     judge = per_text(partial(_judge, automaton=next(automata), limits=limits), _FINDING)
 
     text = utf8(documents["text"])
-    texts = documents.select(F.sha2(text, 256).alias("digest"), text.alias("text"))
-    passes = (partial(_partial_matches, automaton=automaton) for automaton in automata)
-    further = [stage(map_rows(texts, scan, f"digest string, found {_MATCHES}")) for scan in passes]
-    if not further:
+    if (second := next(automata, None)) is None:
         nothing = F.lit(None).cast(f"array<{_MATCHES}>")
         return documents.withColumn("contamination", judge(text, nothing))
-    found = reduce(DataFrame.union, further).groupBy("digest")
-    found = stage(found.agg(F.collect_set("found").alias("found")))
+    items = benchmark.select(utf8("text").alias("text"))
+    items = map_rows(items, _item_words, "words array<binary>")
+    screen = WindowScreen.of(items, limits.window_words)
+    found = _further_matches(documents, screen, chain([second], automata))
     joined = documents.join(found, F.sha2(text, 256) == found["digest"], "left")
     judged = joined.withColumn("contamination", judge(text, found["found"]))
     return judged.drop(found["digest"], found["found"])

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from hustings.llm.decontamination import Limits, cut_benchmark_spans, find_contamination
 from hustings.llm.jobs import benchmark_overlap
 from hustings.llm.suffix_automaton import WindowAutomaton
+from hustings.llm.window_screen import WindowScreen
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, stored, table
 
@@ -69,6 +70,35 @@ def test_odd_rows_with_one_automaton_or_several(spark, as_if_large, automaton_by
     assert_rows(found, brute_force(rows, items))
 
 
+def test_many_automata_scan_the_documents_only_twice(spark):
+    rng = random.Random(8)
+    items = [(n, " ".join(prose(rng, 30))) for n in range(8)]
+    rows = [(n, " ".join([*prose(rng, 50), items[n % 8][1] * (n < 8)])) for n in range(20)]
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows).select("doc_id", "text")
+    tables = docs.mapInArrow(counted, docs.schema), table(spark, items, ITEMS)
+    found = find_contamination(*tables, automaton_bytes=100).select("doc_id", "contamination.*")
+    assert_rows(found.drop("spans", "cut_text").toArrow(), brute_force(rows, items))
+    assert scanned.value == 2 * len(rows)
+
+
+def test_the_screen_passes_every_window_and_little_else(spark):
+    rng = random.Random(9)
+    *items, filler = ([w.encode() for w in prose(rng, n)] for n in (0, 3, 13, 500, 20_000))
+    given = spark.createDataFrame([(words,) for words in items], "words array<binary>")
+    screen = WindowScreen.of(given, 13)
+    spans = screen.suspect_spans([*items[1], *items[3][100:120], *filler])
+    passed = {place for first, stop in spans for place in range(first, stop)}
+    assert passed >= set(range(23)) and len(passed) < 100
+    assert screen.suspect_spans([]) == screen.suspect_spans(filler[:2]) == []
+
+
 def test_spans_are_cut_by_length_or_by_coverage(spark):
     items = table(spark, [(1, "a b c d e")], ITEMS)
     filler = " é" * 20
