@@ -1,13 +1,20 @@
-"""Connected components of links between documents."""
+"""Connected components of links between documents.
+
+Each task first reduces its own links to connected pieces. Only the bridges between pieces that
+share a document are left to solve (Lattanzi, Moseley, Suri and Vassilvitskii, 2011).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hustings.llm.tasks import in_chunks
 from hustings.operators.hashtag_graph import connected_components
 from hustings.workspace import Slot, stage
 
@@ -27,23 +34,37 @@ def _smallest_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np
     return root
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if ends := [np.column_stack(batch.columns) for batch in batches]:
-        nodes, links = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+def _label_pieces(batches: Iterator[pa.RecordBatch], n_links: int) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches, len, n_links):
+        ends = np.concatenate([np.column_stack(batch.columns) for batch in chunk])
+        nodes, links = np.unique(ends.ravel(), return_inverse=True)
         root = _smallest_reachable(links[0::2], links[1::2], len(nodes))
-        yield pa.record_batch({"doc_id": nodes, "component": nodes[root]})
+        yield pa.record_batch({"doc_id": nodes, "piece": nodes[root]})
+
+
+def _pieces(links: DataFrame, n_links: int) -> DataFrame:
+    """Among each `n_links` of a partition, every `doc_id` with the smallest id of its `piece`."""
+    return links.mapInArrow(partial(_label_pieces, n_links=n_links), "doc_id long, piece long")
+
+
+def _joined_pieces(bridges: DataFrame, links_per_task: int) -> DataFrame:
+    """Each piece in a stored table of bridges, with the smallest piece that it can reach."""
+    if bridges.count() > links_per_task:
+        return connected_components(bridges).select("node", "component")
+    return _pieces(bridges.coalesce(1), links_per_task)
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `doc_id` in a two-column table of links, with the smallest id of its `component`.
 
-    A graph that is counted and found to have at most `links_per_task` links is labelled by one
-    task. A larger one is contracted across the cluster, with the same result.
+    The links are reduced where they lie, about `links_per_task` at a time, and may repeat. If no
+    more bridges than that remain, one task joins them. More are contracted across the cluster,
+    with the same result.
     """
-    with Slot(links.sparkSession) as slot:
-        links = slot.stage(links)
-        if links.count() > links_per_task:
-            labels = connected_components(links).select("node", "component")
-        else:
-            labels = links.coalesce(1).mapInArrow(_label_small_graph, "doc_id long, component long")
-        return stage(labels.toDF("doc_id", "component"))
+    with Slot(links.sparkSession) as for_pieces, Slot(links.sparkSession) as for_bridges:
+        pieces = for_pieces.stage(_pieces(links, links_per_task))
+        leaders = pieces.groupBy("doc_id").agg(F.min("piece").alias("leader"))
+        bridges = pieces.join(leaders, "doc_id").where("piece != leader").drop("doc_id")
+        joined = _joined_pieces(for_bridges.stage(bridges.distinct()), links_per_task)
+        labels = leaders.join(joined.toDF("leader", "component"), "leader", "left")
+        return stage(labels.select("doc_id", F.coalesce("component", "leader").alias("component")))

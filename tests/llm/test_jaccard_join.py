@@ -78,11 +78,15 @@ def test_no_documents(spark):
 
 
 @pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_small_and_large_graphs_are_labelled_alike(spark, links_per_task):
+def test_small_and_large_graphs_are_labelled_alike(spark, configure, links_per_task):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     chain = random.Random(2).sample(range(40), 40)
-    links = [*zip(chain, chain[1:], strict=False), (70, 60), (60, 80), (90, 90)]
-    labels = components(spark.createDataFrame(links, "a long, b long"), links_per_task)
-    assert_rows(labels, [*((n, 0) for n in range(40)), (60, 60), (70, 60), (80, 60), (90, 90)])
+    links = [*zip(chain, chain[1:], strict=False), (70, 60), (60, 80), (60, 80), (90, 90)]
+    links += [(200, spoke) for spoke in range(100, 200)]
+    scattered = spark.createDataFrame(links, "a long, b long").repartition(7)
+    expected = [*((n, 0) for n in range(40)), (60, 60), (70, 60), (80, 60), (90, 90)]
+    expected += [(n, 100) for n in range(100, 201)]
+    assert_rows(components(scattered, links_per_task), expected)
 
 
 @given(st.sets(st.integers(0, 500), min_size=1), st.sets(st.integers(0, 500), min_size=1))
