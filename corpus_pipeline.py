@@ -1,8 +1,9 @@
 """From raw documents to training shards.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-Null, empty and very long texts, repeated rows and further columns pass the three filters like any
-clean document, and no documents give no rows. The operators' docstrings have the details.
+Null, empty and very long texts and further columns pass the three filters like any clean document.
+A repeated row with words is a copy, and stays once. No documents give no rows. The operators'
+docstrings have the details.
 """
 
 from __future__ import annotations

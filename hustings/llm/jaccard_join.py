@@ -197,7 +197,15 @@ class JaccardJoin:
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each linked group.
 
-    Rows that `JaccardJoin` links with nothing stay, and so do repeats of a row that stays.
+    Rows that repeat its id and text are copies too, and one of them stays. Rows without words or
+    without an id link with nothing, and all stay.
     """
-    later = JaccardJoin(documents, similarity).groups().where("doc_id != component_id")
-    return documents.join(stage(later.select("doc_id")), "doc_id", "anti").to(documents.schema)
+    groups = JaccardJoin(documents, similarity).groups().where("n_shingles > 0").dropna()
+    is_later = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_later")
+    surplus = groups.groupBy("doc_id").agg(is_later, F.count("*").alias("n_rows"))
+    surplus = stage(surplus.where("is_later OR n_rows > 1"))
+    kept = documents.join(surplus.select("doc_id"), "doc_id", "anti")
+    if not (repeated := surplus.where("NOT is_later").select("doc_id")).isEmpty():
+        once = documents.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.unionByName(once)
+    return kept.to(documents.schema.toNullable())

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hustings.llm.components import components
-from hustings.llm.jaccard_join import JaccardJoin, bitmaps, overlap_bounds
+from hustings.llm.jaccard_join import JaccardJoin, bitmaps, drop_near_duplicates, overlap_bounds
 from hustings.llm.jobs import near_duplicate_groups
 from hustings.llm.shingles import Similarity, band_of, band_top
 from tests.comparison import assert_rows
@@ -73,6 +73,14 @@ def test_sample_documents(spark, sample_data):
     assert_rows(near_duplicate_groups(spark, sample_data), groups)
 
 
+def test_one_row_of_each_group_stays_even_if_it_is_repeated(spark):
+    staying = [(1, "a b c"), (3, "d e"), (4, ""), (4, ""), (None, "a b c"), (None, "a b c")]
+    docs = documents(spark, [*staying, (1, "a b c"), (2, "A B C"), (2, "A B C"), (3, "d e")])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_no_documents(spark):
     assert JaccardJoin(documents(spark, [])).groups().count() == 0
 
