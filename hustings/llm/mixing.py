@@ -145,7 +145,7 @@ class Mix:
     """A mix and the documents that it was drawn from.
 
     `pieces` says what to read: at `offset` in block number `slot`, `n_words` words of `doc_id`
-    from `first_word` on, in that `epoch` of its `source`.
+    from `first_word` on, in that `epoch` of its `source`. The document has `size` words in all.
     """
 
     pieces: DataFrame
@@ -153,8 +153,11 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`."""
-        taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-        used = self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
+        # In a struct, the null source equals itself.
+        document = F.struct("doc_id", "source", "size").alias("document")
+        taken = self.pieces.groupBy(document).agg(F.sum("n_words").alias("taken"))
+        used = self.documents.select("*", document).join(taken, "document", "left")
+        used = used.fillna(0, "taken")
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -173,9 +176,9 @@ def mix_sources(
     rounded target, so its last document and block may be cut short.
 
     The null source is a source of its own. Null and empty texts have size 0 and are not taken; a
-    long text spans several blocks. A repeated row is one document, rows without an id are left
-    out, other columns are ignored, and no documents give an empty mix. The order depends on
-    `seed` and the ids alone. One task holds a row for each source.
+    long text spans several blocks. Rows of equal id, source and size are one document, rows
+    without an id are left out, other columns are ignored, and no documents give an empty mix. The
+    order depends on `seed` and the ids alone. One task holds a row for each source.
     """
     sizes = documents.select("doc_id", "source", word_count("text").alias("size"))
     sizes = stage(sizes.dropna(subset="doc_id").distinct())
@@ -194,14 +197,17 @@ def mix_sources(
         _cut_into_blocks(_shuffled_stream(sized, seed), block_words)
         .join(source_schedule(sources), ["source_no", "block"])
         .join(sources.select("source_no", "source"), "source_no")
-        .select("slot", "offset", "source", "epoch", "doc_id", "first_word", "n_words")
+        .select("slot", "offset", "source", "epoch", "doc_id", "size", "first_word", "n_words")
     )
     return Mix(pieces, sized)
 
 
 def repeat_as_mixed(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Each row of `documents`, whole, as many times as the mix reads at least half of it."""
-    readings = F.round(F.col("taken") / F.col("size")).cast("int")
-    wanted = mix.usage().where("taken > 0")
-    wanted = wanted.select(F.explode(F.array_repeat("doc_id", readings)).alias("doc_id"))
+    """Each row of `documents`, whole, as many times as the mix reads at least half of it.
+
+    Rows that share an id are repeated alike, by the share of all their words that is taken.
+    """
+    readings = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("readings")
+    wanted = mix.usage().where("size > 0").groupBy("doc_id").agg(readings)
+    wanted = wanted.select(F.explode(F.array_repeat("doc_id", F.col("readings"))).alias("doc_id"))
     return documents.join(stage(wanted), "doc_id").to(documents.schema)

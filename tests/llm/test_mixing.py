@@ -8,7 +8,13 @@ from itertools import accumulate, cycle
 import pytest
 
 from hustings.llm.jobs import source_mix
-from hustings.llm.mixing import cyclic_weights, mix_sources, named_weights, source_schedule
+from hustings.llm.mixing import (
+    cyclic_weights,
+    mix_sources,
+    named_weights,
+    repeat_as_mixed,
+    source_schedule,
+)
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, runs_python, stored, table, words_of
 
@@ -76,6 +82,14 @@ def test_unweighted_sources_give_nothing(spark):
     assert_rows(usage.select("doc_id", "taken"), [(1, 4), (2, 0), (3, 0)])
 
 
+def test_documents_that_share_an_id_are_counted_apart(spark):
+    rows = [(1, None, "x"), (1, None, "x " * 9), (2, None, "x y")]
+    documents = table(spark, rows, SCHEMA)
+    mix = mix_sources(documents, cyclic_weights([1]), share=3.0)
+    assert_rows(mix.usage().select("doc_id", "size", "taken"), [(1, 1, 3), (1, 9, 27), (2, 2, 6)])
+    assert_rows(repeat_as_mixed(documents, mix).select("doc_id", "source", "text"), rows * 3)
+
+
 def test_schedule_is_the_van_der_corput_sequence(spark):
     blocks = [300, 0, 1, 120, 57]
     bounds, used, expected = list(accumulate(blocks)), Counter(), []
