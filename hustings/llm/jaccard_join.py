@@ -198,7 +198,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity | None = N
     """Keep, with all its columns, the document with the smallest id of each linked group.
 
     Rows that repeat its id and text are copies too, and one of them stays. Rows without words or
-    without an id link with nothing, and all stay.
+    without an id link with nothing, and all stay. Different texts of one id stay or go together.
     """
     groups = JaccardJoin(documents, similarity).groups().where("n_shingles > 0").dropna()
     is_later = F.bool_and(F.col("doc_id") != F.col("component_id")).alias("is_later")
