@@ -57,11 +57,13 @@ def _joined_pieces(bridges: DataFrame, links_per_task: int) -> DataFrame:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each `doc_id` in a two-column table of links, with the smallest id of its `component`.
 
-    The links are reduced where they lie, about `links_per_task` at a time, and may repeat. If no
+    Links may repeat. Each partition of them is reduced, about `links_per_task` at a time. If no
     more bridges than that remain, one task joins them. More are contracted across the cluster,
     with the same result.
     """
     with Slot(links.sparkSession) as for_pieces, Slot(links.sparkSession) as for_bridges:
+        # Links often come from a Python step, and a second one would double a task's workers.
+        links = for_pieces.stage(links)
         pieces = for_pieces.stage(_pieces(links, links_per_task))
         leaders = pieces.groupBy("doc_id").agg(F.min("piece").alias("leader"))
         bridges = pieces.join(leaders, "doc_id").where("piece != leader").drop("doc_id")
