@@ -23,7 +23,8 @@ from hustings.workspace import Slot
 STEM_LETTERS = range(3, 11)
 # A term is considered if toxic texts have it so many times as often as clean ones.
 LEAST_LIFT = 6
-CANDIDATE_TERMS = 2000
+# How many terms are fetched at a time. The terms chosen are the same for any number.
+TERMS_PER_BATCH = 2000
 # The share of a toxic text's label that is still unexplained after each insult found in it.
 UNEXPLAINED = 0.7
 LEAST_GAIN = 1.25
@@ -78,8 +79,8 @@ def _terms_of(word: str) -> Column:
     return F.explode(F.array(word, *stems)).alias("term")
 
 
-def _candidate_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
-    """The terms that lean most to toxic texts, with their `cost` and their `hits` in each."""
+def _candidate_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """All terms that lean to toxic texts, with their `cost` and their `hits` in each."""
     in_clean = (
         sample.where("NOT toxic")
         .select(F.explode(F.array_distinct(_words("text"))).alias("word"))
@@ -101,31 +102,66 @@ def _candidate_terms(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "count"))).alias("hits"))
         .where(F.size("hits") >= max(2, n_toxic // 500))
     )
-    margin = F.size("hits") - F.col("cost")
-    leaning = hits.join(in_clean, "term", "left").fillna(0.0, "cost").where(margin > 0)
-    return leaning.orderBy(margin.desc(), "term").limit(CANDIDATE_TERMS).toArrow()
+    costed = hits.join(in_clean, "term", "left").fillna(0.0, "cost")
+    return costed.withColumn("margin", F.size("hits") - F.col("cost")).where("margin > 0")
 
 
-def _covering_terms(candidates: pa.Table) -> tuple[str, ...]:
-    """Greedily take the term that explains most of what the toxic texts still have unexplained.
+def _explained(hits: pa.Array, texts: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
+    """For each term's `hits`, how much they explain of what the sorted `texts` have left."""
+    ids, counts = (column.to_numpy() for column in hits.flatten().flatten())
+    shares = unexplained[np.searchsorted(texts, ids)] * (1 - UNEXPLAINED**counts)
+    return np.bincount(pc.list_parent_indices(hits).to_numpy(), shares, len(hits))
 
-    This passes over the words that merely happen to stand in a much-copied toxic text.
-    """
-    terms, hits = candidates["term"].to_pylist(), candidates["hits"].combine_chunks()
-    term, counts = pc.list_parent_indices(hits).to_numpy(), hits.flatten().field("count").to_numpy()
-    texts, text = np.unique(hits.flatten().field("doc_id").to_numpy(), return_inverse=True)
+
+def _best_terms(
+    candidates: DataFrame, chosen: list[str], texts: np.ndarray, unexplained: np.ndarray
+) -> pa.Table:
+    """The batch with the highest present `gain`, of all terms that overlap no `chosen` one."""
+
+    def explained(hits):
+        return pa.array(_explained(hits, texts, unexplained), pa.float64())
+
+    def covers(term: Column, other: Column) -> Column:
+        by_stem = other.startswith(F.replace(term, F.lit(ANY_ENDING)))
+        return F.when(term.endswith(ANY_ENDING), by_stem).otherwise(other == term)
+
+    term, taken = F.col("term"), F.lit(chosen).cast("array<string>")
     # Among equals, a whole word beats a stem, and a long stem a short one.
-    narrowness = np.array([len(name) + 100 * (not name.endswith(ANY_ENDING)) for name in terms])
-    cost = candidates["cost"].to_numpy() * (1 - UNEXPLAINED) - 1e-9 * narrowness
+    narrowness = F.length(term) + F.when(term.endswith(ANY_ENDING), 0).otherwise(100)
+    return (
+        candidates.where(~F.exists(taken, lambda one: covers(one, term) | covers(term, one)))
+        .withColumn("cost", F.col("cost") * (1 - UNEXPLAINED) - 1e-9 * narrowness)
+        .withColumn("gain", F.arrow_udf(explained, "double")("hits") - F.col("cost"))
+        .orderBy(F.desc("gain"), F.desc("margin"), "term")
+        .limit(TERMS_PER_BATCH)
+        .toArrow()
+        .sort_by([("margin", "descending"), ("term", "ascending")])
+    )
 
-    unexplained, left_by_hit, chosen = np.ones(len(texts)), UNEXPLAINED**counts, []
-    while terms:
-        gains = np.bincount(term, unexplained[text] * (1 - left_by_hit), len(terms)) - cost
-        if gains[best := gains.argmax()] < LEAST_GAIN:
-            break
-        chosen.append(terms[best])
-        unexplained[text[term == best]] *= left_by_hit[term == best]
-        cost[[_covers(terms[best], name) or _covers(name, terms[best]) for name in terms]] = np.inf
+
+def _covering_terms(candidates: DataFrame, texts: np.ndarray) -> tuple[str, ...]:
+    """Greedily take the term that explains most of what the toxic `texts` still have unexplained.
+
+    This passes over the words that merely happen to stand in a much-copied toxic text.
+
+    Gains only fall, so the best term of a batch is the best of all while it beats the lowest gain
+    that the batch came with. After that all candidates are ranked anew, until none gains enough.
+    """
+    unexplained, chosen = np.ones(len(texts)), []
+    while len(batch := _best_terms(candidates, chosen, texts, unexplained)):
+        terms, hits = batch["term"].to_pylist(), batch["hits"].combine_chunks()
+        gains, cost = batch["gain"].to_numpy(), batch["cost"].to_numpy().copy()
+        best_outside = gains.min() if len(batch) == TERMS_PER_BATCH else -np.inf
+        while True:
+            if gains[best := gains.argmax()] < LEAST_GAIN:
+                return tuple(chosen)
+            chosen.append(term := terms[best])
+            ids, counts = (column.to_numpy() for column in hits[best].values.flatten())
+            unexplained[np.searchsorted(texts, ids)] *= UNEXPLAINED**counts
+            cost[[_covers(term, name) or _covers(name, term) for name in terms]] = np.inf
+            gains = _explained(hits, texts, unexplained) - cost
+            if best_outside >= max(gains.max(), LEAST_GAIN):
+                break
     return tuple(chosen)
 
 
@@ -162,12 +198,14 @@ def train_toxicity(
     usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic") == 1)
     drawn = usable.toDF("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample_size)
     examples = documents.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
-    with Slot(documents.sparkSession) as slot:
+    with Slot(documents.sparkSession) as slot, Slot(documents.sparkSession) as term_slot:
         sample = slot.stage(examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id")))
         sizes = dict(sample.groupBy("toxic").count().collect())
         if len(sizes) < 2:
             return model
-        terms = _covering_terms(_candidate_terms(sample, sizes[True], sizes[False]))
+        candidates = term_slot.stage(_candidate_terms(sample, sizes[True], sizes[False]))
+        toxic_ids = sample.where("toxic").select("doc_id").toArrow()["doc_id"]
+        terms = _covering_terms(candidates, np.unique(toxic_ids.to_numpy()))
         model, text = replace(model, terms=terms), F.col("text")
         columns = F.col("toxic").cast("double"), *_features(model.clauses(text), text)
         rows = np.array(sorted(sample.select(*columns).collect()))

@@ -1,10 +1,11 @@
 """The grammar of abuse and the scores drawn from it. All insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import pytest
 
-from hustings.llm import jobs
+from hustings.llm import jobs, toxicity
 from hustings.llm.abuse_grammar import Grammar
 from hustings.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, table
@@ -62,6 +63,29 @@ def test_a_learned_term_is_negated_and_reported_like_a_listed_one(spark):
     assert [row.score >= 0.7 for row in scored.orderBy("doc_id").collect()] == [True, *[False] * 3]
 
 
+def test_a_rare_insult_is_learned_beside_a_long_toxic_text_with_100_near_copies(spark):
+    rng = random.Random(5)
+    long = " ".join("".join(rng.choices(ascii_lowercase, k=11)) for _ in range(400))
+    rows = [(n, " ".join(prose(rng, 30)) + " you" + " zarnok" * (n < 12)) for n in range(200)]
+    rows += [(n, f"{long} {'you grelbin ' * 15}{n}") for n in range(200, 300)]
+    labels = table(spark, [(n, int(n < 12 or n >= 200)) for n in range(300)], LABELS)
+    model = train_toxicity(documents(spark, rows), labels)
+
+    assert model.terms == ("grelbin", "zarnok")
+    kept = drop_toxic(documents(spark, [(1, "you zarnok"), (2, "you there")]), model, 0.7)
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
+def test_the_learned_terms_do_not_depend_on_the_batch_size(spark, monkeypatch):
+    rng = random.Random(6)
+    insults = ["zarnok", "zarnoks", "zarnul", "grelbin", "grelbins", "vumpt", "skorf", "quozz"]
+    rows = [(n, " ".join(prose(rng, 9) + rng.choices(insults, k=3 * (n < 40)))) for n in range(99)]
+    tables = documents(spark, rows), table(spark, [(n, int(n < 40)) for n in range(99)], LABELS)
+    at_once = train_toxicity(*tables)
+    monkeypatch.setattr(toxicity, "TERMS_PER_BATCH", 2)
+    assert len(at_once.terms) > 2 and train_toxicity(*tables) == at_once
+
+
 def test_held_out_precision_and_recall(spark, large_sample_data):
     toxic = dict(stored(large_sample_data, "labels", "doc_id", "toxic"))
     held_out = jobs.toxicity_scores(spark, large_sample_data).where("held_out").collect()
