@@ -11,6 +11,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import count
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -120,40 +121,78 @@ def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
-def _grown_rules(baskets: DataFrame, miner: FPGrowth, rule_tokens: int) -> DataFrame:
+def _grown_rules(baskets: DataFrame, miner: FPGrowth, rule_tokens: int | None) -> DataFrame:
     """The `antecedent` and `verdict` of FP-growth's rules that predict a label."""
     items = F.array_append("tokens", F.col("label")).alias("items")
     transactions = baskets.select(items, F.explode(F.sequence(F.lit(1), "n"))).select("items")
+    wanted = F.size("antecedent") <= rule_tokens if rule_tokens else F.lit(True)
     with Slot(baskets.sparkSession) as slot:
         rules = miner.fit(slot.stage(transactions)).associationRules
         return stage(
             rules.select(F.array_sort("antecedent"), F.col("consequent")[0])
             .toDF("antecedent", "verdict")
-            .where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("antecedent") <= rule_tokens))
+            .where(F.col("verdict").isin(ALLOW, BLOCK) & wanted)
         )
 
 
-def _counted_rules(baskets: DataFrame, above: float, rule_tokens: int) -> Iterator[DataFrame]:
-    """For each length, the `antecedent`s that have a `verdict` in more than `above` baskets."""
+def _shortened(rules: DataFrame) -> DataFrame:
+    """Each rule with every `shorter` antecedent that lacks just one of its tokens."""
+    shorter = F.transform("antecedent", lambda token: F.array_remove("antecedent", token))
+    return rules.withColumn("shorter", F.explode(shorter))
+
+
+def _counted_rules(
+    baskets: DataFrame, is_long: Column, above: float, rule_tokens: int | None
+) -> Iterator[DataFrame]:
+    """For each length, the `antecedent`s that have a `verdict` in more than `above` long baskets.
+
+    Each token must shut out some basket of another label. Otherwise the rule is as confident
+    without that token, and so is any rule that extends it. For the same reason a rule that is
+    never `wrong` is not extended. Counting ends when no rule is left to extend.
+    """
     rule, nothing = ["antecedent", "verdict"], F.array().cast("array<string>")
-    growing = baskets.select(nothing, "label", "n", "tokens").toDF(*rule, "n", "rest")
-    for _ in range(rule_tokens):
+    verdicts = F.explode(F.array(F.lit(ALLOW), F.lit(BLOCK)))
+    growing = baskets.select(nothing, verdicts, "label", "n", is_long, "tokens")
+    growing, right = growing.toDF(*rule, "label", "n", "long", "rest"), F.expr("label = verdict")
+    found = None
+    for length in count(1):
         growing = growing.select("*", F.posexplode("rest").alias("place", "token")).select(
             F.array_append("antecedent", F.col("token")).alias("antecedent"),
             "verdict",
+            "label",
             "n",
+            "long",
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
-        counts = growing.groupBy(rule).agg(F.sum("n").alias("n"))
-        common = stage(counts.where(F.col("n") > above).select(rule))
-        yield common
-        growing = growing.join(common, rule, "semi")
+        counts = growing.groupBy(rule).agg(
+            F.sum(F.when(right & F.col("long"), F.col("n"))).alias("n"),
+            F.sum(F.when(right, 0).otherwise(F.col("n"))).alias("wrong"),
+        )
+        common = counts.where(F.col("n") > above).drop("n")
+        found = stage(common if found is None else _without_idle_tokens(common, found))
+        yield found.select(rule)
+        fallible = found.where("wrong > 0")
+        if length == rule_tokens or fallible.isEmpty():
+            return
+        growing = growing.join(fallible, rule, "semi")
+
+
+def _without_idle_tokens(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, less any one token, are among the `shorter` ones and more often `wrong`."""
+    shorter = shorter.selectExpr("antecedent AS shorter", "verdict", "wrong AS wrong_without")
+    pairs = _shortened(rules).join(shorter, ["shorter", "verdict"]).where("wrong < wrong_without")
+    useful = pairs.groupBy(rules.columns).count()
+    return useful.where(F.col("count") == F.size("antecedent")).drop("count")
 
 
 def _proposed_rules(
-    baskets: DataFrame, least: float, min_confidence: float, rule_tokens: int, basket_tokens: int
+    baskets: DataFrame,
+    least: float,
+    min_confidence: float,
+    rule_tokens: int | None,
+    basket_tokens: int,
 ) -> DataFrame:
-    """Candidates that include every confident rule that `least` baskets support.
+    """Candidates that include every confident, unbeaten rule that `least` baskets support.
 
     Long baskets are allowed up to half of that support. A rule that has more from them is found
     among them. Any other has the remainder from the short ones, where FP-growth finds it with both
@@ -169,7 +208,7 @@ def _proposed_rules(
     proposed = _grown_rules(baskets.where(~is_long), miner, rule_tokens)
     if sizes[True] <= allowance:
         return proposed
-    counted = _counted_rules(baskets.where(is_long), allowance, rule_tokens)
+    counted = _counted_rules(baskets, is_long, allowance, rule_tokens)
     return reduce(DataFrame.union, counted, proposed).distinct()
 
 
@@ -180,9 +219,22 @@ def _rarest_first(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     return tokens.groupBy(rules.columns).agg(members)
 
 
-def _for_all_twins(rules: DataFrame, frequent: DataFrame, rule_tokens: int) -> DataFrame:
+def _unbeaten(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every rule with fewer of their tokens."""
+    rule = ["antecedent", "confidence"]
+    # Most long rules lose to one with a single token less, which a join on equality finds.
+    rivals = rules.selectExpr("antecedent AS shorter", "confidence AS rival")
+    beaten = _shortened(rules).join(rivals, "shorter").where("rival >= confidence")
+    rules = stage(rules.join(beaten.select(rule), rule, "anti"))
+    narrow = rules.select(F.col("antecedent").alias("tokens"), F.col("confidence").alias("own"))
+    beaten = _fitting_rules(narrow, rules).where("antecedent != tokens AND confidence >= own")
+    return stage(rules.drop("key").join(beaten.select("tokens", "own").toDF(*rule), rule, "anti"))
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """Each rule with every choice among the twins of its tokens, and its index `key`."""
-    rules, choices = _rarest_first(rules, frequent), [f"choice_{n}" for n in range(rule_tokens)]
+    longest = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
+    rules, choices = _rarest_first(rules, frequent), [f"choice_{n}" for n in range(longest)]
     for place, choice in enumerate(choices):
         rules = rules.withColumn(choice, F.explode_outer(F.get("members.twins", place)))
     antecedent = F.array_sort(F.array_compact(F.array(*choices))).alias("antecedent")
@@ -194,20 +246,21 @@ def mine_url_rules(
     labels: DataFrame,
     min_support: float = 0.005,
     min_confidence: float = 0.95,
-    rule_tokens: int = 3,
+    rule_tokens: int | None = None,
     basket_tokens: int = 12,
 ) -> DataFrame:
     """All rules that all `labels` (`url`, `verdict`) bear out, as a staged table.
 
-    A rule has an `antecedent` of up to `rule_tokens` tokens, an index `key`, a `verdict`, and its
-    `support` and `confidence`. It is dropped if a rule with fewer of its tokens is as confident.
+    A rule has an `antecedent` of tokens, an index `key`, a `verdict`, and its `support` and
+    `confidence`. It is dropped if a rule with fewer of its tokens is as confident. Rules are of
+    any length, unless the caller asks for at most `rule_tokens` tokens.
 
     FP-growth is exponential in the length of a basket. So tokens that always stand together are
     mined as one, and the combinations in a URL that still has more than `basket_tokens` frequent
     ones are counted length by length. Neither changes the rules. Other verdicts are passed over,
     repeated rows count again, and no labels give no rules.
     """
-    if not 0 < min_support <= 1 or rule_tokens < 1:
+    if not 0 < min_support <= 1 or (rule_tokens is not None and rule_tokens < 1):
         raise ValueError("A rule needs a token, and a support above 0 and up to 1")
     spark, usable = labels.sparkSession, labels.where(F.col("verdict").isin(ALLOW, BLOCK))
     with Slot(spark) as slot:
@@ -233,11 +286,7 @@ def mine_url_rules(
             .agg((right / total).alias("support"), (right / F.sum("n")).alias("confidence"))
             .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
         )
-        narrow = rules.select(F.col("antecedent").alias("tokens"), F.col("confidence").alias("own"))
-        beaten = _fitting_rules(narrow, rules).where("antecedent != tokens AND confidence >= own")
-        rule = ["antecedent", "confidence"]
-        kept = rules.drop("key").join(beaten.select("tokens", "own").toDF(*rule), rule, "anti")
-        return stage(_for_all_twins(kept, frequent, rule_tokens))
+        return stage(_for_all_twins(_unbeaten(rules), frequent))
 
 
 def judge_urls(

@@ -137,6 +137,22 @@ def test_long_urls_lose_no_rule_of_words_that_say_nothing_alone(spark, long_shar
     assert_rows(mined_rules(spark, examples, 0.1, 0.9, 3), expected)
 
 
+@pytest.mark.parametrize("settings", [(), (0.005, 0.95, None, 3)], ids=["grown", "counted"])
+def test_a_verdict_that_follows_only_from_four_words_together_gets_its_rule(spark, settings):
+    words = ["buy", "cheap", "pills", "now"]
+    examples = [(words, "block")] * 5 + [(some, "allow") for some in combinations(words, 3)] * 5
+    expected = all_rules(examples, 0.005, 0.95, len(words))
+    assert expected == [("path:buy path:cheap path:now path:pills", "block", 0.2, 1.0)]
+    assert_rows(mined_rules(spark, examples, *settings), expected)
+
+
+def test_words_that_add_no_confidence_are_not_combined_further(spark):
+    words = [a + b for a, b in combinations("abcdefghi", 2)]
+    examples = [(some, "block") for some in combinations(words, 35)] * 20 + [(words, "allow")]
+    expected = [(f"path:{word}", "block", 700 / 721, 700 / 701) for word in words]
+    assert_rows(mined_rules(spark, examples), expected)
+
+
 def test_thousands_of_words_that_always_stand_together_are_not_combined(spark):
     words = ["".join(letters) for letters in combinations(ascii_lowercase, 3)]
     examples = [([*words, "casino"], "block"), ([*words, "library"], "allow")]
