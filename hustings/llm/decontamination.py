@@ -2,9 +2,9 @@
 
 The normalised test items are compiled into a suffix automaton, which goes to every task. The
 documents stream through it next to the scan, and are never shuffled for a benchmark that fits one
-automaton. A larger benchmark is divided among several. A Bloom filter then picks out the stretches
-of text that may hold a window, and the further automata read only those, so the documents are
-scanned twice however large the benchmark is.
+automaton. A larger benchmark is divided into shares, whose automata are built in the tasks. A Bloom
+filter then picks out the stretches of text that may hold a window, and each goes to the shares that
+have one of its windows, so the documents are scanned twice however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain, pairwise
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.llm.suffix_automaton import WindowAutomaton
-from hustings.llm.tasks import in_chunks, map_rows, per_text, utf8
+from hustings.llm.tasks import map_rows, per_text, shuffle_partitions, utf8
 from hustings.llm.window_screen import WindowScreen
-from hustings.llm.words import merged_spans
+from hustings.llm.words import gram_hashes, merged_spans, word_hashes
 from hustings.workspace import Slot, stage
 
+# A share gets a further task for so many bytes of stretches per byte of its automaton.
+STRETCH_BYTES_PER_ITEM_BYTE = 32
 # Words are runs of ASCII letters, digits and anything beyond ASCII.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(bytes([byte])) else 32 for byte in range(256)).lower()
@@ -92,37 +96,77 @@ def _suspect_stretches(rows: Iterator[tuple], screen: WindowScreen) -> Iterator[
             yield digest, first, b" ".join(words[first:stop])
 
 
-def _stretch_matches(rows: Iterator[tuple], automaton: WindowAutomaton) -> Iterator[tuple]:
+def _share_keys(rows: Iterator[tuple], window_words: int) -> Iterator[tuple]:
+    for share, text in rows:
+        if words := normal_words(text):
+            keys = gram_hashes(word_hashes(words), min(window_words, len(words)))
+            yield share, np.unique(keys.view(np.int64))
+
+
+def _stretch_keys(rows: Iterator[tuple], widths: tuple[int, ...]) -> Iterator[tuple]:
     for digest, offset, stretch in rows:
-        spans, items = _matches(automaton, stretch.split())
-        if spans:
-            yield digest, ([(offset + a, offset + b) for a, b in spans], sorted(items))
+        hashes = word_hashes(stretch.split())
+        for width in widths:
+            yield digest, offset, np.unique(gram_hashes(hashes, width).view(np.int64))
 
 
-def _further_matches(
-    documents: DataFrame, screen: WindowScreen, automata: Iterable[WindowAutomaton]
+def _routed(
+    suspects: DataFrame, items: DataFrame, widths: tuple[int, ...], window_words: int
+) -> DataFrame:
+    """Each stretch with every `share` that has the hash of one of its windows."""
+    of_items = partial(_share_keys, window_words=window_words)
+    of_stretches, key = partial(_stretch_keys, widths=widths), F.explode("keys").alias("key")
+    held = map_rows(items.select("share", "text"), of_items, "share long, keys array<long>")
+    sought = map_rows(suspects, of_stretches, "digest string, offset long, keys array<long>")
+    met = sought.select("digest", "offset", key).join(held.select("share", key).distinct(), "key")
+    return suspects.join(met.drop("key").distinct(), ["digest", "offset"])
+
+
+def _lane_matches(rows: Iterator[tuple], window_words: int) -> Iterator[tuple]:
+    """Build an automaton of each lane's items, and search the stretches that follow them."""
+    for (_, _, is_stretch), run in groupby(rows, itemgetter(0, 1, 2)):
+        if not is_stretch:
+            share = ((item, normal_words(text)) for *_, item, _, text in run)
+            automaton = WindowAutomaton(share, window_words)
+            continue
+        for *_, digest, offset, stretch in run:
+            spans, items = _matches(automaton, stretch.split())
+            if spans:
+                yield digest, ([(offset + a, offset + b) for a, b in spans], sorted(items))
+
+
+def _in_lanes(items: DataFrame, routed: DataFrame, lane_bytes: int) -> DataFrame:
+    """Sorted runs of a share's items, each followed by about `lane_bytes` of its stretches."""
+    n_lanes = F.ceil(F.sum(F.octet_length("stretch")) / lane_bytes).alias("n_lanes")
+    lanes, order = routed.groupBy("share").agg(n_lanes), ["share", "lane", "is_stretch"]
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    one_lane = F.pmod(F.xxhash64("digest", "offset"), "n_lanes")
+    items, routed = items.join(lanes, "share"), routed.join(lanes, "share")
+    return (
+        items.select("share", every_lane, F.lit(False), "item_id", F.lit(0), "text")
+        .toDF(*order, "name", "offset", "text")
+        .union(routed.select("share", one_lane, F.lit(True), "digest", "offset", "stretch"))
+        .repartition(shuffle_partitions(items.sparkSession), "share", "lane")
+        .sortWithinPartitions(order)
+    )
+
+
+def _matches_by_shares(
+    documents: DataFrame, items: DataFrame, window_words: int, lane_bytes: int
 ) -> DataFrame:
-    """What the automata have `found` in each text with a match, by the text's `digest`."""
+    """What the shares of `items` have `found` in each text with a match, by the text's `digest`."""
+    words = map_rows(items.select("text"), _item_words, "words array<binary>")
+    screen = WindowScreen.of(words, window_words)
     texts = documents.select(F.sha2(utf8("text"), 256).alias("digest"), utf8("text").alias("text"))
     screened = partial(_suspect_stretches, screen=screen)
+    search = partial(_lane_matches, window_words=window_words)
     with Slot(documents.sparkSession) as slot:
         suspects = map_rows(texts, screened, "digest string, offset long, stretch binary")
         suspects = slot.stage(suspects.distinct())
-        scans = (partial(_stretch_matches, automaton=automaton) for automaton in automata)
-        schema = f"digest string, found {_MATCHES}"
-        found = reduce(DataFrame.union, [stage(map_rows(suspects, scan, schema)) for scan in scans])
-    return stage(found.groupBy("digest").agg(F.collect_set("found").alias("found")))
-
-
-def _automata(benchmark: DataFrame, window_words: int, max_bytes: int) -> Iterator[WindowAutomaton]:
-    """Automata that together hold all items; at least one. Items arrive a partition at a time."""
-    rows = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    arriving = rows.repartition(n_bytes // max_bytes + 1).toLocalIterator()
-    shares = in_chunks(arriving, lambda row: len(row.text) + 1, max_bytes)
-    for share in chain([next(shares, [])], shares):
-        items = ((item, normal_words(bytes(text))) for item, text in share)
-        yield WindowAutomaton(items, window_words)
+        routed = slot.stage(_routed(suspects, items, screen.widths, window_words))
+        lanes = _in_lanes(items, routed, lane_bytes)
+        found = map_rows(lanes, search, f"digest string, found {_MATCHES}")
+        return stage(found.groupBy("digest").agg(F.collect_set("found").alias("found")))
 
 
 def find_contamination(
@@ -144,17 +188,22 @@ def find_contamination(
     `automaton_bytes` of item text.
     """
     limits = limits or Limits()
-    automata = _automata(benchmark, limits.window_words, automaton_bytes)
-    judge = per_text(partial(_judge, automaton=next(automata), limits=limits), _FINDING)
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    fits_one = n_bytes <= automaton_bytes
+    at_hand = items.collect() if fits_one else []
+    words = ((row.item_id, normal_words(bytes(row.text))) for row in at_hand)
+    automaton = WindowAutomaton(words, limits.window_words)
+    judge = per_text(partial(_judge, automaton=automaton, limits=limits), _FINDING)
 
     text = utf8(documents["text"])
-    if (second := next(automata, None)) is None:
+    if fits_one:
         nothing = F.lit(None).cast(f"array<{_MATCHES}>")
         return documents.withColumn("contamination", judge(text, nothing))
-    items = benchmark.select(utf8("text").alias("text"))
-    items = map_rows(items, _item_words, "words array<binary>")
-    screen = WindowScreen.of(items, limits.window_words)
-    found = _further_matches(documents, screen, chain([second], automata))
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_bytes // automaton_bytes + 1))
+    shares = items.withColumn("share", share)
+    lane_bytes = STRETCH_BYTES_PER_ITEM_BYTE * automaton_bytes
+    found = _matches_by_shares(documents, shares, limits.window_words, lane_bytes)
     joined = documents.join(found, F.sha2(text, 256) == found["digest"], "left")
     judged = joined.withColumn("contamination", judge(text, found["found"]))
     return judged.drop(found["digest"], found["found"])

@@ -88,6 +88,23 @@ def test_many_automata_scan_the_documents_only_twice(spark):
     assert scanned.value == 2 * len(rows)
 
 
+def test_the_automata_of_a_large_benchmark_are_built_in_the_tasks(spark, monkeypatch):
+    rng, built_here, build = random.Random(11), [], WindowAutomaton.__init__
+
+    def recording(self, items, window_words):
+        built_here.extend(items := list(items))
+        build(self, items, window_words)
+
+    monkeypatch.setattr(WindowAutomaton, "__init__", recording)
+    items = [(n, " ".join(prose(rng, 30))) for n in range(8)]
+    # The first item is quoted so often that its share takes several lanes.
+    rows = [(n, " ".join([*prose(rng, 20), items[n * (n < 8)][1]])) for n in range(150)]
+    tables = documents(spark, rows), table(spark, items, ITEMS)
+    found = find_contamination(*tables, automaton_bytes=250).select("doc_id", "contamination.*")
+    assert_rows(found.drop("spans", "cut_text"), brute_force(rows, items))
+    assert built_here == []
+
+
 def test_the_screen_passes_every_window_and_little_else(spark):
     rng = random.Random(9)
     *items, filler = ([w.encode() for w in prose(rng, n)] for n in (0, 3, 13, 500, 20_000))
