@@ -7,11 +7,15 @@ A pass sums the texts' theme weights per word, and weighs each text anew by the
 less its own part in them, as in collapsed variational inference (Asuncion et al., 2009). So no text
 is held in place by its own rare words, and every word can take part. Weights and sums are both
 tables; only a few numbers per theme are collected.
+
+The texts are stored once, in buckets, and each pass stores their weights in the same buckets. So a
+pass shuffles only the sums per word, as long as the words that texts share can be broadcast.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -34,11 +38,34 @@ RANDOM_STARTS = 2
 # The first passes only amplify the noise of the start, and gain little.
 LEAST_PASSES = 5
 WORDS_PER_THEME = 8
+# A bucket is one task's work. Each has its own sums to shuffle, so few large ones are cheapest.
+LEAST_BUCKET_WORDS = 50_000
+MOST_BUCKET_WORDS = 8_000_000
 
 # For each mixture that is being fitted, the names of the columns with its themes' weights.
 Mixtures = Sequence[Sequence[str]]
 
 
+def _text_rows(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per text, its `size`, the words that it has `shared` with others, and its `own` ones."""
+    shared = vocabulary.where(F.col("texts") > 1)
+    marked = join_vocabulary(words, shared, ["word"], F.col("texts"))
+    return marked.groupBy("key").agg(
+        F.count("*").alias("size"),
+        F.collect_list(F.when(F.isnotnull("texts"), F.col("word"))).alias("shared"),
+        F.collect_list(F.when(F.isnull("texts"), F.col("word"))).alias("own"),
+    )
+
+
+def _bucket_count(words: int, cores: int) -> int:
+    waves = math.ceil(words / (cores * MOST_BUCKET_WORDS))
+    return max(1, min(waves * cores, words // LEAST_BUCKET_WORDS))
+
+
+def _weighted_words(texts: DataFrame, weights: DataFrame, word: Column) -> DataFrame:
+    return texts.join(weights.hint("merge"), "key").select(*weights.columns, word.alias("word"))
+
+
 def _random_weights(texts: DataFrame, mixtures: Mixtures, seed: int) -> DataFrame:
     drawn = (
         f"double(pmod(xxhash64({seed}, {m}, key), {len(names)}) = {t}) AS {name}"
@@ -73,10 +100,11 @@ def _reweighed(
     def log_joint(name: str) -> Column:
         others = f"greatest({name}_sum - {name}, 0) * {1 / totals[f'{name}_share']!r}D"
         lift = f"({others} + {SMOOTHING}D) / (texts - 1 + {SMOOTHING}D)"
-        return F.expr(f"ln({totals[f'{name}_prior']!r}D) + sum(ln({lift})) AS {name}")
+        return F.expr(f"ln({totals[f'{name}_prior']!r}D) + coalesce(sum(ln({lift})), 0) AS {name}")
 
     evidence = join_vocabulary(weighted_words, sums, ["word"], F.col("texts"))
-    joint = evidence.groupBy("key", "size").agg(*map(log_joint, chain(*mixtures)))
+    size = F.max("size").alias("size")
+    joint = evidence.groupBy("key").agg(size, *map(log_joint, chain(*mixtures)))
     tops = (f"array_max(array({', '.join(own)})) AS {own[0]}_top" for own in mixtures)
     gains = (
         f"{own[0]}_top + ln({' + '.join(f'exp({name} - {own[0]}_top)' for name in own)})"
@@ -84,7 +112,7 @@ def _reweighed(
         for own in mixtures
     )
     weights = {name: F.expr(f"exp({name} - {own[0]}_gain)") for own in mixtures for name in own}
-    return joint.selectExpr("*", *tops).selectExpr("*", *gains).withColumns(weights)
+    return joint.selectExpr("*", *tops).selectExpr(*joint.columns, *gains).withColumns(weights)
 
 
 def _top_words(sums: DataFrame, totals: Row, names: Sequence[str]) -> list[str]:
@@ -137,13 +165,18 @@ class Themes:
         weight_slot = Slot(spark)
         with Slot(spark) as word_slot, Slot(spark) as sum_slot:
             words = word_slot.stage(remove_stopwords(words, stopwords))
-            texts = words.groupBy("key").agg(F.count("*").alias("size"))
-            weights = weight_slot.stage(_random_weights(texts, mixtures, seed))
+            buckets = _bucket_count(words.count(), spark.sparkContext.defaultParallelism)
+            vocabulary = sum_slot.stage(_word_sums(words, []))
+            texts = word_slot.stage_in_buckets(_text_rows(words, vocabulary), "key", buckets)
+            start, texts = _random_weights(texts, mixtures, seed), texts.drop("size")
+            weights = weight_slot.stage_in_buckets(start, "key", buckets)
             totals = _totals(weights, mixtures)
             for passes in range(1, max_passes + 1):
-                weighted = words.join(weights, "key")
-                sums = sum_slot.stage(_word_sums(weighted, names))
-                weights = weight_slot.stage(_reweighed(weighted, sums, totals, mixtures))
+                # A word that no other text has favours no theme: its lift is exactly 1.
+                weighted = _weighted_words(texts, weights, F.explode_outer("shared"))
+                sums = sum_slot.stage(_word_sums(weighted.dropna(subset="word"), names))
+                reweighed = _reweighed(weighted, sums, totals, mixtures)
+                weights = weight_slot.stage_in_buckets(reweighed, "key", buckets)
                 before, totals = totals, _totals(weights, mixtures)
                 settled = all(totals[g] - before[g] <= tolerance * max(totals[g], 1) for g in gains)
                 if settled and passes >= LEAST_PASSES:
@@ -153,7 +186,8 @@ class Themes:
 
             best = max(mixtures, key=lambda own: totals[f"{own[0]}_gain"])
             best = sorted(best, key=lambda name: -totals[f"{name}_prior"])
-            top_words = _top_words(_word_sums(words.join(weights, "key"), best), totals, best)
+            weighted = _weighted_words(texts, weights, F.explode(F.concat("shared", "own")))
+            top_words = _top_words(_word_sums(weighted, best), totals, best)
 
         priors = constant([totals[f"{name}_prior"] for name in best], "array<double>")
         fitted = keyed.join(weights.select("key", F.array(*best).alias("weights")), "key", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -74,6 +74,19 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def _written_in_buckets(df: DataFrame, folder: str, key: str, buckets: int) -> DataFrame:
+    spark, name = df.sparkSession, f"hustings_stage_{uuid.uuid4().hex}"
+    # With a partition for each bucket, rows that were just grouped by the key aren't moved again.
+    with session_settings(spark, {**_WHILE_STAGING, "spark.sql.shuffle.partitions": str(buckets)}):
+        writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=f"{folder}/rows")
+    # Only the catalog can tell a reader of the buckets. The files outlast their entry there.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table. Use this for results that are joined next.
 
@@ -95,8 +108,15 @@ class Slot:
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Stage `df`, which may read the slot's previous table, and then remove that one."""
+        return self._fill(lambda folder: _written(df, folder))
+
+    def stage_in_buckets(self, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Like `stage`. Tables with equal buckets are joined and grouped by `key` unshuffled."""
+        return self._fill(lambda folder: _written_in_buckets(df, folder, key, buckets))
+
+    def _fill(self, write: Callable[[str], DataFrame]) -> DataFrame:
         folder = scratch_folder(self._spark, "stage")
-        staged = _written(df, folder)
+        staged = write(folder)
         self._clear()
         self._folder = folder
         return staged

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.operators import pos, segmentation
+from hustings.operators import lookups, pos, segmentation, themes
 from hustings.operators.context_tagger import ContextTagger
 from hustings.operators.themes import Themes
 from hustings.plans.streams_sql import STREAM_CANDIDATE_MENTIONS
@@ -15,7 +15,7 @@ from hustings.plans.syntax_sql import TERM_OCCURRENCES, TOKEN_COUNTS, USUAL_TAGS
 from hustings.plans.words import candidate_themes
 from hustings.sources.tables import SCHEMAS, Tables
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.helpers import part_lines
+from tests.helpers import final_plan, part_lines
 
 
 def test_blank_parts_are_dropped_before_numbering(spark):
@@ -152,6 +152,39 @@ def test_planted_themes_are_recovered(spark):
     assert shares["none", 1] == pytest.approx(0.5, abs=0.05)
 
 
+@pytest.fixture
+def fit_themes(spark):
+    """Fits two passes to texts that share some words, and to one that shares none."""
+    rows = [(n, f"tax{n % 2} ward{n % 5} the once{n}") for n in range(30)] + [(30, "all alone")]
+    texts = spark.createDataFrame(rows, ["id", "text"])
+    stopwords = spark.createDataFrame([("the",)], ["word"])
+    return lambda: Themes.fit(texts, "text", stopwords, themes=2, max_passes=2)
+
+
+def test_a_pass_shuffles_neither_texts_nor_weights(spark, fit_themes, as_if_large, monkeypatch):
+    plans, reweighed = [], themes._reweighed
+
+    def recorded(*arguments):
+        weights = reweighed(*arguments)
+        plans.append(final_plan(weights))
+        return weights
+
+    monkeypatch.setattr(themes, "_reweighed", recorded)
+    fit_themes()
+    assert len(plans) == 2 and not any("Exchange hashpartitioning" in plan for plan in plans)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_themes_are_the_same_in_many_buckets_and_with_a_joined_vocabulary(fit_themes, monkeypatch):
+    small = fit_themes()
+    monkeypatch.setattr(themes, "LEAST_BUCKET_WORDS", 30)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
+    large = fit_themes()
+    expected = {row.id: pytest.approx(row.weights) for row in small.weighted_texts.collect()}
+    assert dict(large.weighted_texts.collect()) == expected
+    assert large.top_words == small.top_words and "once" in " ".join(large.top_words)
+
+
 def test_every_mention_is_in_one_theme_and_shares_add_up(spark, odd_data):
     posts, shares = defaultdict(int), defaultdict(float)
     for row in candidate_themes(spark, odd_data, themes=2).collect():
