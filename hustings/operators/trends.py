@@ -47,11 +47,15 @@ class Windows:
 
     def assign(self, panes: DataFrame) -> DataFrame:
         """Repeat each row for every window that holds its `pane`, adding `window_end`."""
+        return self._repeated(panes, *self._reach())
+
+    def _reach(self) -> tuple[Column, Column]:
+        """The first and last window that hold a row's `pane`, counted in slides since the epoch."""
         start = F.unix_seconds("pane")
-        slides = F.sequence(
-            F.floor(start / self.slide) + 1, F.floor((start + self.length) / self.slide)
-        )
-        numbered = panes.withColumn("window_end", F.explode(slides))
+        return F.floor(start / self.slide) + 1, F.floor((start + self.length) / self.slide)
+
+    def _repeated(self, rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+        numbered = rows.withColumn("window_end", F.explode(F.sequence(first, last)))
         end = F.timestamp_seconds(F.col("window_end") * self.slide)
         return numbered.withColumn("window_end", end)
 
@@ -69,9 +73,35 @@ class Windows:
 
     def totals(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
         """Add up pane counts per `window_end` and key."""
-        # A key has one row per pane. Shuffling those first keeps the repeats off the network.
-        windowed = self.assign(panes.repartition(*keys)).groupBy("window_end", *keys)
-        return windowed.agg(*[F.sum(name).alias(name) for name in sums])
+        spans = self._spans(panes, keys, sums)
+        # Rows are repeated per window only when they are final, so no task has to hold the repeats.
+        return self._repeated(spans, "_first", "_last").select("window_end", *keys, *sums)
+
+    def _spans(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+        """A key's totals, once for all windows from `_first` to `_last` with the same panes of it.
+
+        They are running sums: a pane is added at its first window and taken off after its last.
+        """
+        first, last = self._reach()
+        steps = [
+            F.struct(window.alias("_first"), F.lit(sign).alias("_sign"))
+            for window, sign in ((first, 1), (last + 1, -1))
+        ]
+        changes = panes.repartition(*keys).select(*keys, *sums, F.inline(F.array(*steps)))
+        # However frequent a key is, it has two rows for each of its panes.
+        history = Window.partitionBy(*keys).orderBy("_first")
+        so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def held(amount: Column | int) -> Column:
+            return F.sum(F.col("_sign") * amount).over(so_far)
+
+        totals = [
+            F.when(held(F.isnotnull(name).cast("int")) > 0, held(F.col(name))).alias(name)
+            for name in sums
+        ]
+        until = (F.lead("_first").over(history) - 1).alias("_last")
+        spans = changes.select(*keys, "_first", until, held(1).alias("_panes"), *totals)
+        return spans.where("_panes > 0 AND _first <= _last").drop("_panes")
 
 
 def explode_hashtags(tweets: DataFrame) -> DataFrame:

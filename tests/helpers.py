@@ -56,3 +56,17 @@ def final_plan(df: DataFrame) -> str:
         skipped_below = depth if "== Initial Plan ==" in line else None
         lines.append(line)
     return "\n".join(lines)
+
+
+def held_bytes(df: DataFrame) -> int:
+    """Run a query, and add up the peak memory of the sorts and aggregations in all its tasks."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        peak, children = node.metrics().get("peakMemory"), node.children()
+        own = peak.get().value() if peak.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())

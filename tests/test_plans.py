@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.operators import hashtag_graph, lookups, reply_graph, sketches
+from hustings.operators import hashtag_graph, lookups, reply_graph, sketches, trends
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.plans import archive, communities, estimates, mentions, reports, sentiment, words
 from hustings.workspace import stage
 from tests.comparison import assert_rows, rows_of
-from tests.helpers import final_plan
+from tests.helpers import final_plan, held_bytes
 
 
 def scans_of(plan, column):
@@ -106,3 +106,18 @@ def test_a_line_is_parsed_once(spark, sample_data):
 def test_top_lists_are_cut_before_a_group_is_gathered(spark, sample_data, job):
     lines = final_plan(job(spark, sample_data)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+
+
+@pytest.fixture
+def long_items(spark):
+    """One pane with 2 MB of different texts."""
+    columns = ("timestamp_seconds(0) pane", "'tweets' kind", "rpad(string(id), 2000, '.') item")
+    return spark.range(1000, numPartitions=1).selectExpr(*columns, "1L n")
+
+
+def test_counting_takes_no_more_memory_when_windows_overlap(long_items):
+    def memory(length):
+        counts = trends.window_counts(long_items, trends.Windows(length, slide=1))
+        return held_bytes(counts.agg(F.sum(F.octet_length("item") * F.col("n"))))
+
+    assert 0 < memory(length=200) < 1.5 * memory(length=1)

@@ -6,6 +6,7 @@ import re
 import shutil
 from collections import Counter
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,6 +86,23 @@ def test_windows_against_brute_force(spark, length, slide):
     assert windows.ends_holding(starts) == set(expected)
 
 
+@pytest.fixture
+def odd_panes(spark):
+    """Pane counts with gaps, ties, repeated rows, zeros and nulls."""
+    random = Random(3)
+    values = ([None, *range(-20, 60)], [None, *"abcdefg"], [0, 1, 1, 2], [None, None, 0, 5])
+    rows = [tuple(map(random.choice, values)) for _ in range(150)]
+    panes = spark.createDataFrame(rows + rows[:20], "pane long, item string, n long, tags long")
+    return panes.withColumn("pane", F.timestamp_seconds("pane"))
+
+
+@pytest.mark.parametrize(("length", "slide"), [(1, 1), (12, 1), (5, 2)])
+def test_running_totals_equal_the_sums_of_each_windows_panes(odd_panes, length, slide):
+    windows = Windows(length, slide)
+    summed = windows.assign(odd_panes).groupBy("window_end", "item").sum("n", "tags")
+    assert_rows(windows.totals(odd_panes, ["item"], ["n", "tags"]), rows_of(summed))
+
+
 def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
     windows = Windows(3 * HOUR, HOUR)
     job = WindowCounts(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"])
