@@ -71,9 +71,19 @@ class Windows:
         """The panes of the windows with these ends, all in epoch seconds."""
         return {pane for end in ends for pane in range(end - self.length, end, self.pane_length)}
 
-    def totals(self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-        """Add up pane counts per `window_end` and key."""
+    def totals(
+        self, panes: DataFrame, keys: Sequence[str], sums: Sequence[str], top: int | None = None
+    ) -> DataFrame:
+        """Add up pane counts per `window_end` and key.
+
+        Give `top` if the last key is then ranked by the first sum, in the order `most_first`, per
+        window and other keys. Rows that can't reach that rank may then be left out.
+        """
         spans = self._spans(panes, keys, sums)
+        if top is not None:
+            # What `top` rows with the same span beat is beaten in every window of that span.
+            rivals = [*keys[:-1], "_first", "_last"]
+            spans = top_k_per_group(spans, rivals, most_first(sums[0], keys[-1]), top)
         # Rows are repeated per window only when they are final, so no task has to hold the repeats.
         return self._repeated(spans, "_first", "_last").select("window_end", *keys, *sums)
 
@@ -166,9 +176,12 @@ def pane_counts(
     return items.groupBy("pane", "kind", "item").agg(F.sum("n").alias("n"))
 
 
-def window_counts(panes: DataFrame, windows: Windows) -> DataFrame:
-    """Snapshot rows, `window_end`, `kind`, `item` and `n`, from `pane_counts`."""
-    return windows.totals(panes, ["kind", "item"], ["n"])
+def window_counts(panes: DataFrame, windows: Windows, top: int | None = None) -> DataFrame:
+    """Snapshot rows, `window_end`, `kind`, `item` and `n`, from `pane_counts`.
+
+    With `top`, just enough of them to find that many `window_leaders` of each kind exactly.
+    """
+    return windows.totals(panes, ["kind", "item"], ["n"], top)
 
 
 def window_cardinalities(panes: DataFrame, windows: Windows) -> DataFrame:

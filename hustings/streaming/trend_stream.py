@@ -18,6 +18,10 @@ from hustings.workspace import Slot
 LOGGED_TEXTS = 40
 
 
+def _top_texts(job: ClosingWindows, panes: DataFrame, lexicon: Lexicon, k: int) -> DataFrame:
+    return trends.window_top_sentiment(trends.window_counts(panes, job.windows, top=k), lexicon, k)
+
+
 def _write_log(job: ClosingWindows, panes: DataFrame, ends: set[int], top_texts: DataFrame) -> None:
     sizes = job.within(trends.window_cardinalities(panes, job.windows), ends)
     write_sentiment_log(sizes, top_texts, f"{job.folder}/log", job.windows.slide)
@@ -33,7 +37,7 @@ class TrendLog(ClosingWindows):
     schema = "window_end timestamp, rank int, text string, n bigint, polarity int, score double"
 
     def finish(self, panes: DataFrame) -> DataFrame:
-        return trends.window_top_sentiment(super().finish(panes), self.lexicon, self.k)
+        return _top_texts(self, panes, self.lexicon, self.k)
 
     def publish(self, panes: DataFrame, periods: set[int]) -> None:
         with Slot(self.spark) as slot:
@@ -62,8 +66,8 @@ class TrendStream(ClosingWindows):
             self.replace(counts)
             write_snapshots(counts, self.snapshot_root)
             if self.lexicon is not None:
-                top_texts = trends.window_top_sentiment(counts, self.lexicon, LOGGED_TEXTS)
-                _write_log(self, panes, periods, top_texts)
+                top_texts = _top_texts(self, panes, self.lexicon, LOGGED_TEXTS)
+                _write_log(self, panes, periods, self.within(top_texts, periods))
 
     def saved_snapshots(self) -> DataFrame:
         """The rows of the snapshot files written so far."""

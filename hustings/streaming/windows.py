@@ -134,7 +134,8 @@ class TopHashtags(WindowCounts):
     schema = "window_end timestamp, rank int, hashtag string, n bigint"
 
     def finish(self, panes: DataFrame) -> DataFrame:
-        leaders = trends.window_leaders(super().finish(panes), "hashtags", self.k)
+        counts = trends.window_counts(panes, self.windows, top=self.k)
+        leaders = trends.window_leaders(counts, "hashtags", self.k)
         return leaders.withColumnRenamed("item", "hashtag")
 
 
@@ -167,7 +168,7 @@ class TopPlaces(WindowTable):
         return summaries.groupBy("pane", "place").agg(*totals)
 
     def finish(self, panes: DataFrame) -> DataFrame:
-        totals = self.windows.totals(panes, ["place"], ["posts", "hashtag_weight"])
+        totals = self.windows.totals(panes, ["place"], ["posts", "hashtag_weight"], top=self.k)
         return top_k_per_group(totals, ["window_end"], most_first("posts", "place"), self.k)
 
 

@@ -7,6 +7,7 @@ from hustings.operators import hashtag_graph, lookups, reply_graph, sketches, tr
 from hustings.operators.naive_bayes import NaiveBayes
 from hustings.operators.sentiment import Lexicon, score_sentiment
 from hustings.plans import archive, communities, estimates, mentions, reports, sentiment, words
+from hustings.streaming.trend_stream import TrendLog
 from hustings.workspace import stage
 from tests.comparison import assert_rows, rows_of
 from tests.helpers import final_plan, held_bytes
@@ -121,3 +122,12 @@ def test_counting_takes_no_more_memory_when_windows_overlap(long_items):
         return held_bytes(counts.agg(F.sum(F.octet_length("item") * F.col("n"))))
 
     assert 0 < memory(length=200) < 1.5 * memory(length=1)
+
+
+def test_ranking_takes_no_more_memory_when_windows_overlap(spark, long_items, lexicon, tmp_path):
+    def memory(length):
+        windows = trends.Windows(length, slide=1)
+        job = TrendLog(spark, str(tmp_path), windows=windows, lexicon=lexicon, k=1)
+        return held_bytes(job.finish(long_items))
+
+    assert 0 < memory(length=200) < 1.5 * memory(length=1)

@@ -103,6 +103,19 @@ def test_running_totals_equal_the_sums_of_each_windows_panes(odd_panes, length,
     assert_rows(windows.totals(odd_panes, ["item"], ["n", "tags"]), rows_of(summed))
 
 
+@pytest.mark.parametrize(("length", "slide"), [(12, 1), (25, 10)])
+def test_cutting_counts_early_keeps_every_leader(spark, length, slide):
+    random, windows = Random(7), Windows(length, slide)
+    values = (range(0, 30, 5), ["hashtags", "tweets"], [f"item{n}" for n in range(200)], [1, 1, 2])
+    rows = [tuple(map(random.choice, values)) for _ in range(600)]
+    panes = spark.createDataFrame(rows, "pane long, kind string, item string, n long")
+    panes = panes.withColumn("pane", F.timestamp_seconds("pane"))
+    whole, cut = trends.window_counts(panes, windows), trends.window_counts(panes, windows, top=3)
+    assert cut.count() < whole.count() / 2
+    expected = rows_of(trends.window_leaders(whole, "tweets", 3))
+    assert_rows(trends.window_leaders(cut, "tweets", 3), expected)
+
+
 def test_a_late_tweet_renews_only_the_periods_it_reaches(spark, tmp_path):
     windows = Windows(3 * HOUR, HOUR)
     job = WindowCounts(spark, f"{tmp_path}/job", windows=windows, kinds=["hashtags"])
