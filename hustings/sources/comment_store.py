comment_upsert: fill a new table in one pass

Symptom: Filling an empty comment table went over all its comments four times.
Evidence: With 800,000 comments, two scans only listed partitions to look up in a table that had none, and a third read back a 65 MB scratch copy of the winning versions.
Fix: A new table gets its winning versions written directly, and the shuffle files are freed after the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 635 s, shuffle 5.55 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 257 -> 223 MB; at 6 GB of input CPU 2373 -> 2185 s, shuffle 33.13 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 11.99 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 750 -> 603 s, shuffle 5.49 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 257 -> 223 MB.

@@ -6,17 +6,21 @@ from collections.abc import Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings.operators.ranking import top_k_per_group
 from hustings.sources.archive import BLANK, RECORD, parse_lines
 from hustings.sources.commits import Commits
 from hustings.sources.partitions import empty_table
 from hustings.sources.tables import COMMENT_SCHEMA
-from hustings.workspace import Slot
+from hustings.workspace import Slot, session_settings
 
 STORED, ARCHIVE = "stored", "archive"
+_SCHEMA = f"{COMMENT_SCHEMA}, source string"
 # Versions of a comment are compared by these fields in turn, after fetch time and source.
 _CONTENT = ("body", "created_utc", "subreddit", "author", "parent_id")
+# Nothing reads the shuffle files again once the comments are written.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _as_versions(comments: DataFrame, source: Column, is_new: bool) -> DataFrame:
@@ -79,24 +83,30 @@ class CommentStore:
             self._commit(incoming, set_aside.subtract(self.quarantine()))
 
     def _commit(self, incoming: DataFrame, set_aside: DataFrame) -> None:
-        held = self._read(self._partitions_of(incoming))
-        rivals = held.join(incoming.select("id").distinct(), "id", "left_semi")
-        versions = incoming.unionByName(_as_versions(rivals, F.col("source"), is_new=False))
         with Slot(self._spark) as slot, self._commits.update() as number:
-            changes = slot.stage(_new_winners(versions))
-            unchanged = self._read(self._partitions_of(changes)).join(changes, "id", "left_anti")
-            rows = unchanged.unionByName(changes).withColumn("part", self._partition)
+            # A new table has no rows to compare with or to carry over.
+            rows = _new_winners(incoming) if self.is_new() else self._merged(incoming, slot)
+            rows = rows.select(*StructType.fromDDL(_SCHEMA).names, self._partition.alias("part"))
             writer = rows.hint("rebalance", "part").write.partitionBy("part")
-            writer.parquet(self._commits.folder("comments", number))
+            with session_settings(self._spark, _WHILE_WRITING):
+                writer.parquet(self._commits.folder("comments", number))
             set_aside.write.parquet(self._commits.folder("quarantine", number))
 
+    def _merged(self, incoming: DataFrame, slot: Slot) -> DataFrame:
+        """The new contents of the partitions in which a comment changes."""
+        held = self._read(self._partitions_of(incoming))
+        rivals = held.join(incoming.select("id").distinct(), "id", "left_semi")
+        versions = incoming.unionByName(_as_versions(rivals, F.col("source"), is_new=False))
+        changes = slot.stage(_new_winners(versions))
+        unchanged = self._read(self._partitions_of(changes)).join(changes, "id", "left_anti")
+        return unchanged.unionByName(changes)
+
     def _partitions_of(self, comments: DataFrame) -> set[int]:
         return {part for (part,) in comments.select(self._partition).distinct().collect()}
 
     def _read(self, partitions: Container[int] | None = None) -> DataFrame:
-        schema = f"{COMMENT_SCHEMA}, source string"
         newest = self._commits.newest_partitions("comments", "part")
         folders = [newest[part] for part in newest if partitions is None or part in partitions]
         if not folders:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*folders)
+            return empty_table(self._spark, _SCHEMA)
+        return self._spark.read.schema(_SCHEMA).parquet(*folders)

@@ -15,6 +15,7 @@ from hustings.sources.archive import parse_lines, read_comments
 from hustings.sources.comment_store import CommentStore
 from hustings.sources.lines import read_numbered_lines
 from hustings.sources.monthly_table import MonthlyTable
+from hustings.sources.tables import COMMENT_SCHEMA
 from tests.comparison import assert_rows
 from tests.helpers import final_plan, write_files
 
@@ -26,6 +27,10 @@ def comment(id_, created=MAY, body="Ann Lee", **fields):
     return json.dumps(record | fields) + "\n"
 
 
+def stored(id_, retrieved_on, body, author="ann"):
+    return id_, None, author, "politics", str(MAY), retrieved_on, body
+
+
 def parsed(spark, lines):
     return parse_lines(spark.createDataFrame([("f", line) for line in lines], ["path", "line"]))
 
@@ -200,6 +205,27 @@ def test_a_merge_writes_only_the_id_ranges_that_change(spark, tmp_path):
     assert "Join" not in final_plan(bodies)
 
 
+def test_a_new_store_reads_its_comments_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(id_):
+        reads.add(1)
+        return stored(id_, 5, "text")
+
+    comments = spark.sparkContext.range(30, numSlices=2).map(read).toDF(COMMENT_SCHEMA)
+    store = CommentStore(spark, str(tmp_path), range_ids=10)
+    store.add_stored(comments)
+    assert reads.value == store.comments().count() == 30
+
+
+def test_a_new_store_keeps_one_version_of_repeated_and_incomplete_comments(spark, tmp_path):
+    winners = [stored(1, 5, None), stored(2, None, ""), stored(-13, 5, "a"), (24, *[None] * 6)]
+    losers = [stored(1, None, "a"), stored(2, None, None), stored(-13, 5, "a", author=None)]
+    store = CommentStore(spark, str(tmp_path), range_ids=10)
+    store.add_stored(spark.createDataFrame(losers + winners * 2, COMMENT_SCHEMA))
+    assert_rows(store.comments(), [(*row, "stored") for row in winners])
+
+
 def test_monthly_files_are_found_at_any_depth(spark, tmp_path):
     files = {"RC_2012-04.json": comment(1), "disk/2/2012/RC_2012-05.json": comment(2)}
     table = MonthlyTable(spark, f"{tmp_path}/table")
