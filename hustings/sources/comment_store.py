comment_upsert: scan stored comments once in a large merge

Symptom: Merging a large delivery scanned the stored comments twice and shuffled them by id twice.
Evidence: Two stages each read 793,334 stored rows and shuffled 100 MB. A scratch table of 145,232 changes was written between them and read back three times.
Fix: One plan splits the stored rows by the delivered ids, so both joins share a scan and shuffle and the scratch table is gone. Still only changed partitions are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 635 s, shuffle 5.55 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 257 -> 223 MB; at 6 GB of input CPU 2373 -> 2185 s, shuffle 33.13 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 21.32 -> 11.99 GB, longest task 22 -> 29 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 750 -> 603 s, shuffle 5.49 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.99 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 257 -> 223 MB.

@@ -28,11 +28,17 @@ def _as_versions(comments: DataFrame, source: Column, is_new: bool) -> DataFrame
     return comments.select("id", "retrieved_on", *_CONTENT, *marks)
 
 
+def _winners(versions: DataFrame) -> DataFrame:
+    """Per `id`, the version fetched last, then from the archive; of equal ones, the table's."""
+    content = map(F.desc_nulls_last, _CONTENT)
+    # ARCHIVE sorts before STORED. Ordered by plain columns, all uses can share one shuffle.
+    precedence = [F.desc_nulls_last("retrieved_on"), "source", *content, "is_new"]
+    return top_k_per_group(versions, ["id"], precedence, 1).drop("rank")
+
+
 def _new_winners(versions: DataFrame) -> DataFrame:
-    """Per `id`, the version fetched last, then from the archive, unless the table has it."""
-    precedence = ["retrieved_on", F.col("source") == ARCHIVE, *_CONTENT, ~F.col("is_new")]
-    winners = top_k_per_group(versions, ["id"], [*map(F.desc_nulls_last, precedence)], 1)
-    return winners.where("is_new").drop("rank", "is_new")
+    """The winning versions that the table doesn't have yet."""
+    return _winners(versions).where("is_new").drop("is_new")
 
 
 class CommentStore:
@@ -83,23 +89,27 @@ class CommentStore:
             self._commit(incoming, set_aside.subtract(self.quarantine()))
 
     def _commit(self, incoming: DataFrame, set_aside: DataFrame) -> None:
-        with Slot(self._spark) as slot, self._commits.update() as number:
+        with self._commits.update() as number:
             # A new table has no rows to compare with or to carry over.
-            rows = _new_winners(incoming) if self.is_new() else self._merged(incoming, slot)
+            rows = _new_winners(incoming) if self.is_new() else self._merged(incoming)
             rows = rows.select(*StructType.fromDDL(_SCHEMA).names, self._partition.alias("part"))
             writer = rows.hint("rebalance", "part").write.partitionBy("part")
             with session_settings(self._spark, _WHILE_WRITING):
                 writer.parquet(self._commits.folder("comments", number))
             set_aside.write.parquet(self._commits.folder("quarantine", number))
 
-    def _merged(self, incoming: DataFrame, slot: Slot) -> DataFrame:
+    def _merged(self, incoming: DataFrame) -> DataFrame:
         """The new contents of the partitions in which a comment changes."""
-        held = self._read(self._partitions_of(incoming))
-        rivals = held.join(incoming.select("id").distinct(), "id", "left_semi")
+        # Spark adds this filter to a semi join only. With it, both joins can share one shuffle.
+        held = self._read(self._partitions_of(incoming)).where(F.col("id").isNotNull())
+        # Each id once, by the sort that the joins need anyway. `distinct` would add a hash table.
+        ids = top_k_per_group(incoming.select("id"), ["id"], ["id"], 1).drop("rank")
+        rivals, others = held.join(ids, "id", "left_semi"), held.join(ids, "id", "left_anti")
         versions = incoming.unionByName(_as_versions(rivals, F.col("source"), is_new=False))
-        changes = slot.stage(_new_winners(versions))
-        unchanged = self._read(self._partitions_of(changes)).join(changes, "id", "left_anti")
-        return unchanged.unionByName(changes)
+        rows = others.unionByName(_winners(versions).drop("is_new"))
+        changed = _new_winners(versions).select(self._partition.alias("part")).distinct()
+        # At most a row per partition. A semi join would be pushed below the shared shuffles.
+        return rows.withColumn("part", self._partition).join(F.broadcast(changed), "part")
 
     def _partitions_of(self, comments: DataFrame) -> set[int]:
         return {part for (part,) in comments.select(self._partition).distinct().collect()}

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hustings import filesystem
@@ -31,6 +32,10 @@ def stored(id_, retrieved_on, body, author="ann"):
     return id_, None, author, "politics", str(MAY), retrieved_on, body
 
 
+def delivered(spark, lines):
+    return spark.createDataFrame([("f", line) for line in lines], "path string, line string")
+
+
 def parsed(spark, lines):
     return parse_lines(spark.createDataFrame([("f", line) for line in lines], ["path", "line"]))
 
@@ -226,6 +231,50 @@ def test_a_new_store_keeps_one_version_of_repeated_and_incomplete_comments(spark
     assert_rows(store.comments(), [(*row, "stored") for row in winners])
 
 
+def test_a_large_merge_scans_the_table_once(spark, tmp_path, as_if_large, configure, monkeypatch):
+    store = CommentStore(spark, str(tmp_path), range_ids=10)
+    store.add_stored(spark.createDataFrame([stored(n, 5, "a") for n in range(30)], COMMENT_SCHEMA))
+    steps, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        steps.extend(final_plan(writer._df).split("\n"))
+        write(writer, path)
+
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    store.merge(delivered(spark, [comment(1), comment(12, retrieved_on=6), comment(31)]))
+
+    assert sum("FileScan" in step and "/comments/commit=" in step for step in steps) == 1
+    assert sum("LeftSemi" in step for step in steps) == 1
+    assert store.comments().count() == 31
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_merge_settles_ties_repeats_and_missing_fields(
+    spark, tmp_path, configure, broadcast_threshold
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    kept = [stored(1, 5, None), (2, *[None] * 6), stored(11, 5, ""), stored(21, None, "a")]
+    replaced = [stored(3, 5, "z"), stored(4, None, "z"), stored(-13, 5, "z")]
+    store = CommentStore(spark, str(tmp_path), range_ids=10, partitions=8)
+    store.add_stored(spark.createDataFrame(kept + replaced, COMMENT_SCHEMA))
+
+    winners = [(3, 5, "b"), (4, None, None), (-13, 6, ""), (31, None, None)]
+    losers = [(1, None, "z"), (3, 5, "a"), (3, 5, None), (11, 4, "z")]
+    lines = [
+        comment(id_, body=body, retrieved_on=fetched, author="ann")
+        for id_, fetched, body in winners + losers
+    ] + [comment(None), "oops", ""]
+    expected = [(*row, "stored") for row in kept] + [(*stored(*row), "archive") for row in winners]
+    for delivery in (lines * 2, lines, []):
+        store.merge(delivered(spark, delivery))
+        assert_rows(store.comments(), expected)
+
+    written = [{p.name for p in tmp_path.glob(f"comments/commit={n}/part=*")} for n in (2, 3, 4)]
+    assert written == [{"part=0", "part=3", "part=7"}, set(), set()]
+    assert_rows(store.quarantine().select("fault"), [("malformed",), ("no_id",)])
+
+
 def test_monthly_files_are_found_at_any_depth(spark, tmp_path):
     files = {"RC_2012-04.json": comment(1), "disk/2/2012/RC_2012-05.json": comment(2)}
     table = MonthlyTable(spark, f"{tmp_path}/table")
